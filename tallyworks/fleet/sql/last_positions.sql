@@ -1,0 +1,6 @@
+-- Each vehicle's newest capture, as it was first reported.
+-- uses: silver
+SELECT prefixo_veiculo, timestamp_captura, codigo_linha, letreiro_linha, latitude, longitude, ingestion_timestamp_utc
+FROM silver
+WHERE prefixo_veiculo IS NOT NULL
+QUALIFY timestamp_captura = max(timestamp_captura) OVER (PARTITION BY prefixo_veiculo)

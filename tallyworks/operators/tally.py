@@ -23,7 +23,10 @@ class Tally:
         """The measures, once the write has succeeded; 0 where there was nothing to measure."""
         try:
             observed = self._observation.get
-        except Py4JJavaError:
-            # Spark drops the measuring step, and reports nothing, when it finds the input empty.
+        except Py4JJavaError as error:
+            # When Spark finds the input empty it drops the measuring step, and then fails to
+            # convert the row without fields that it has instead.
+            if "toPyRow" not in str(error):
+                raise
             observed = {}
         return {name: observed.get(name) or 0 for name in self._measures}

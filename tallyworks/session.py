@@ -4,9 +4,11 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+import tallyworks
+
 RUNTIME_DEFAULTS = {
     # JSON permits a key to be repeated; the last one wins instead of the document being refused.
     "spark.sql.variant.allowDuplicateKeys": "true",
@@ -32,6 +34,11 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def ship_with_tasks() -> None:
+    """Send this library's Python functions along with the tasks, so that executors need not have it installed."""
+    cloudpickle.register_pickle_by_value(tallyworks)
+
+
 def build_session(name: str = "tallyworks", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults; ``settings`` override them."""
     builder = SparkSession.builder.appName(name).config(map={**STARTUP_DEFAULTS, **(settings or {})})

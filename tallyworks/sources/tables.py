@@ -155,9 +155,9 @@ class DailyTable:
         self.schema = schema
         self.day_column = day_column
 
-    def exists(self) -> bool:
-        """Whether any day is stored."""
-        return bool(self._folders())
+    def days(self) -> list[date]:
+        """The stored days, in order."""
+        return [date.fromisoformat(folder.split("=")[1]) for folder in self._folders()]
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """All days, which fails if there are none, or those of the named days that are stored.
