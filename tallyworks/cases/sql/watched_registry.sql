@@ -1,0 +1,6 @@
+-- Each case's current details, with the time of its newest payload and whether that was readable.
+-- uses: refreshed_registry, newest_statuses
+SELECT id, numero_processo, data_consulta AS status_fetched_at, document IS NOT NULL AS refreshed,
+       r.* EXCLUDE (id, cliente_id, numero_processo, tribunal_alias, ultima_atualizacao)
+FROM refreshed_registry r
+LEFT JOIN newest_statuses ON processo_id = id
