@@ -14,7 +14,7 @@ from tallyworks.fleet import schemas
 from tallyworks.fleet.columns import INGEST_DAY, INGESTED, POLL
 from tallyworks.functions.dates import format_instant, parse_instant, utc_day
 from tallyworks.functions.json import evaluated_once, field, has_field, is_object, list_length, parse_strict
-from tallyworks.sources.files import matching_paths
+from tallyworks.sources.files import exists, matching_paths
 from tallyworks.sources.tables import no_rows
 
 # How far the clock of the storage may lag behind the clock that timed a poll.
@@ -133,3 +133,8 @@ def unprocessed_inputs(listing: DataFrame, processed: DataFrame) -> DataFrame:
     listed = listing.groupBy("path").agg(F.count("*").alias("polls"))
     waiting = listed.join(processed.select("path").distinct(), "path", "left_anti")
     return waiting.select("path", _folder_date("path").alias(INGEST_DAY), "polls")
+
+
+def read_processed_record(spark: SparkSession, record: str) -> DataFrame:
+    """The paths in a text file, or folder of text files, with one per line. A missing record has none."""
+    return spark.read.text(record).toDF("path") if exists(spark, record) else no_rows(spark, "path string")

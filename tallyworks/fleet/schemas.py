@@ -11,6 +11,11 @@ BRONZE_DOCUMENT = "struct<coleta_id: bigint, ingestion_timestamp_utc: string, so
 QUARANTINE = """
     coleta_id bigint, ingestion_timestamp_utc timestamp, ingest_date date, fonte string, corpo string, reason string"""
 
+POSITIONS = """
+    coleta_id bigint, line_pos int, vehicle_pos int, ingestion_timestamp_utc timestamp, hora_referencia_api string,
+    codigo_linha bigint, letreiro_linha string, sentido bigint, qtd_veiculos_linha bigint, prefixo_veiculo string,
+    acessivel boolean, timestamp_captura timestamp, latitude double, longitude double"""
+
 SILVER = """
     ingestion_timestamp_utc timestamp, hora_referencia_api string, codigo_linha bigint, letreiro_linha string,
     sentido bigint, qtd_veiculos_linha bigint, prefixo_veiculo string, acessivel boolean,

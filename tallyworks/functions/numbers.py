@@ -40,3 +40,8 @@ def rounded_ratio(numerator: Column, denominator: Column, precision: int, scale:
     magnitude = F.try_divide(shifted - F.try_mod(shifted, divisor), divisor * 10**scale)
     sign = F.when((numerator < 0) != (denominator < 0), -1).otherwise(1)
     return (magnitude * sign).try_cast(f"decimal({precision},{scale})")
+
+
+def two_places(number: Column) -> Column:
+    """Round to ``decimal(10,2)``, halves to even; null if it does not fit."""
+    return F.bround(number, 2).try_cast("decimal(10,2)")

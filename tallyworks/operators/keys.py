@@ -9,8 +9,10 @@ from tallyworks.workspace import materialize
 
 KEY_LANES = 4096
 
-# ``monotonically_increasing_id`` keeps a row's position within its partition in this many low bits.
-_POSITION_BITS = 33
+
+def place_in_partition() -> Column:
+    """A row's position within its partition, from 0: the low 33 bits of Spark's increasing id."""
+    return F.monotonically_increasing_id() % 2**33
 
 
 def greatest_key(rows: DataFrame, column: str) -> Column:
@@ -35,11 +37,11 @@ def number_in_order(rows: DataFrame, name: str, order: Sequence[str], above: Col
     The rows are sorted across the cluster and checkpointed with their place in their partition.
     Each partition is then offset by the sizes of those before it, which takes one row per partition.
     """
-    placed = materialize(rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()))
-    placed = placed.withColumn("_partition", F.shiftright("_place", _POSITION_BITS))
+    places = {"_partition": F.spark_partition_id(), "_place": place_in_partition()}
+    placed = materialize(rows.orderBy(*order).withColumns(places))
     rows_before = F.sum("count").over(Window.orderBy("_partition")) - F.col("count")
     offsets = placed.groupBy("_partition").count().select("_partition", rows_before.alias("_offset"))
-    number = F.col("_offset") + F.col("_place") % (1 << _POSITION_BITS) + 1 + above
+    number = F.col("_offset") + F.col("_place") + 1 + above
     return placed.join(offsets, "_partition").select(*rows.columns, number.alias(name))
 
 

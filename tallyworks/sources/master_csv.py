@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, TimestampNTZType
 
+from tallyworks.operators.keys import place_in_partition
+
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 
 # Spark reads unquoted empty fields as null anyway. Naming some other text as the null value keeps
@@ -40,10 +42,11 @@ def _csv_field(field: StructField) -> Column:
 
 
 def write_master_csv(rows: DataFrame, path: str) -> None:
-    """Write a folder of exports in the dialect that ``read_master_csv`` reads.
+    """Write a folder of exports, one per partition, in the dialect that ``read_master_csv`` reads.
 
-    Spark quotes the header only if it also quotes nulls, so the fields are quoted here and its own
-    quoting is switched off.
+    Spark's CSV writer quotes the header only if it also quotes nulls, so the lines are built here.
     """
-    quoted = rows.select(*[_csv_field(field).alias(f'"{field.name}"') for field in rows.schema])
-    quoted.write.options(header=True, quote="", lineSep="\n").csv(path)
+    header = ",".join(f'"{name}"' for name in rows.columns) + "\n"
+    fields = [F.coalesce(_csv_field(field), F.lit("")) for field in rows.schema]
+    opening = F.when(place_in_partition() == 0, header).otherwise("")
+    rows.select(F.concat(opening, F.concat_ws(",", *fields))).write.option("maxRecordsPerFile", 0).text(path)

@@ -3,9 +3,10 @@
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyworks.fleet import schemas
 from tallyworks.fleet.bronze import parse_documents
 from tallyworks.fleet.gold import last_positions
 from tallyworks.fleet.silver import POSITION_COLUMNS, clean_positions
@@ -28,6 +29,11 @@ def stream_positions(lake: FleetLake, output: str, files_per_batch: int | None =
     return positions.writeStream.format("parquet").options(path=output, checkpointLocation=_checkpoint(lake, "positions"))
 
 
+def read_positions(spark: SparkSession, output: str) -> DataFrame:
+    """What ``stream_positions`` has committed to ``output``."""
+    return spark.read.schema(schemas.POSITIONS).parquet(output)
+
+
 def stream_merge_silver(lake: FleetLake, run: int | None = None, files_per_batch: int | None = None) -> DataStreamWriter:
     """Merge each batch's unseen captures into their own days of silver, marked with ``run``."""
     return each_batch(
