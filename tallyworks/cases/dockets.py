@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tallyworks.cases import schemas
 from tallyworks.cases.columns import CASE, CUSTOMER, FETCHED, NUMBER
 from tallyworks.cases.payloads import DOCUMENT, newest_payloads, readable, with_document
-from tallyworks.functions.json import evaluated_once, field
+from tallyworks.functions.evaluation import evaluated_once
+from tallyworks.functions.json import field
 from tallyworks.functions.numbers import parse_integer
 from tallyworks.operators.joins import lookup
 from tallyworks.workspace import materialize

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tallyworks.cases.columns import CASE, COURT, FETCHED, NUMBER, PAYLOAD
 from tallyworks.functions.dates import wall_clock
-from tallyworks.functions.json import evaluated_once, field, is_object, list_length, parse_strict
+from tallyworks.functions.evaluation import evaluated_once
+from tallyworks.functions.json import field, is_object, list_length, parse_strict
 from tallyworks.operators.dedup import latest_per_key
 from tallyworks.session import ship_with_tasks
 
@@ -27,7 +28,8 @@ _ANSWERS_PER_BATCH = 256
 def lookup_recorded(cases: DataFrame, answers: DataFrame) -> DataFrame:
     """Search in recorded answers: a case gets the last one for exactly its court and number."""
     last = latest_per_key(answers, [NUMBER, COURT], ["resposta_id"])
-    return cases.join(last, [NUMBER, COURT], "left").select("id", "http_status", "corpo")
+    # Bodies are far larger than their compressed files suggest, so they must not be broadcast.
+    return cases.join(last.hint("merge"), [NUMBER, COURT], "left").select("id", "http_status", "corpo")
 
 
 def lookup_remote(cases: DataFrame, transport: Transport, tasks: int = 8, threads: int = 4) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.cases.columns import COURT, NUMBER
+from tallyworks.functions.evaluation import evaluated_once
 from tallyworks.functions.text import digits_only
 
 NUMBER_DIGITS = 20
@@ -35,7 +36,7 @@ def decode_requests(requests: DataFrame) -> DataFrame:
     """Add each request's normalised number, its court, and the ``outcome`` of decoding them."""
     outcome = F.when(F.isnull(NUMBER), "bad_length").when(F.isnull(COURT), "unknown_court").otherwise("ok")
     return (
-        requests.withColumn(NUMBER, normalize_case_number("numero"))
+        requests.withColumn(NUMBER, evaluated_once(normalize_case_number("numero")))
         .withColumn(COURT, decode_court(NUMBER))
         .withColumn("outcome", outcome)
     )

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyworks.cases import schemas
 from tallyworks.cases.columns import CASE, FETCHED, PAYLOAD
-from tallyworks.functions.json import evaluated_once, field, is_object, parse_strict
+from tallyworks.functions.evaluation import evaluated_once
+from tallyworks.functions.json import field, is_object, parse_strict
 from tallyworks.functions.numbers import parse_integer
 from tallyworks.operators.dedup import latest_per_key
 

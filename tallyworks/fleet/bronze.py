@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tallyworks.fleet import schemas
 from tallyworks.fleet.columns import INGEST_DAY, INGESTED, POLL
 from tallyworks.functions.dates import format_instant, parse_instant, utc_day
-from tallyworks.functions.json import evaluated_once, field, has_field, is_object, list_length, parse_strict
+from tallyworks.functions.evaluation import evaluated_once
+from tallyworks.functions.json import field, has_field, is_object, list_length, parse_strict
 from tallyworks.sources.files import exists, matching_paths
 from tallyworks.sources.tables import no_rows
 

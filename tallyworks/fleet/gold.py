@@ -14,6 +14,7 @@ from tallyworks.functions.sketches import distinct_sketch, quantiles
 from tallyworks.operators.dedup import dedup_keep_first
 from tallyworks.operators.ranking import subtotals, top_rows
 from tallyworks.operators.sequences import Ordering, so_far, throughout, with_lags
+from tallyworks.workspace import materialize
 
 HOUR = "data_hora"
 
@@ -101,8 +102,7 @@ def vehicle_sessions(silver: DataFrame, silence_seconds: int = SESSION_SILENCE_S
 
     No such silence fits inside a time slot of that length, so captures are first merged per slot.
     """
-    span = [F.min("start").alias("start"), F.max("end").alias("end")]
-    visits = (
+    visits = materialize(
         _identified(silver)
         .groupBy(VEHICLE, time_slot(CAPTURED, silence_seconds).alias("slot"), LINE)
         .agg(F.min(CAPTURED).alias("start"), F.max(CAPTURED).alias("end"), F.count("*").alias("captures"))
@@ -112,7 +112,7 @@ def vehicle_sessions(silver: DataFrame, silence_seconds: int = SESSION_SILENCE_S
     opening = F.when(silence.isNull() | (silence > silence_seconds), F.struct("start", silence))
     slots = (
         visits.groupBy(VEHICLE, "slot")
-        .agg(*span)
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
         .withColumn("silence", seconds_between(F.lag("end").over(in_time), "start"))
         .select(VEHICLE, "slot", F.last(opening, ignorenulls=True).over(so_far(in_time)).alias("session"))
     )

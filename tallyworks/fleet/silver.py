@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyworks.fleet import schemas
 from tallyworks.fleet.columns import ARRIVAL_ORDER, CAPTURE_DAY, CAPTURE_KEY, CAPTURED, LINE, SIGN, VEHICLE
 from tallyworks.functions.dates import parse_instant, utc_day
+from tallyworks.functions.evaluation import evaluated_once
 from tallyworks.functions.json import field
 from tallyworks.functions.numbers import parse_finite, parse_integer
 from tallyworks.operators.dedup import dedup_keep_first
@@ -38,14 +39,14 @@ def _line_columns(line: Column) -> dict[str, Column]:
     }
 
 
-def _vehicle_columns(vehicle: Column) -> dict[str, Column]:
-    return {
-        VEHICLE: vehicle["p"],
-        "acessivel": vehicle["a"].try_cast("boolean"),
-        CAPTURED: parse_instant(vehicle["ta"]),
-        "latitude": parse_finite(vehicle["py"]),
-        "longitude": parse_finite(vehicle["px"]),
-    }
+def _capture(vehicle: Column) -> Column:
+    return F.struct(
+        vehicle["p"].alias(VEHICLE),
+        vehicle["a"].try_cast("boolean").alias("acessivel"),
+        parse_instant(vehicle["ta"]).alias(CAPTURED),
+        parse_finite(vehicle["py"]).alias("latitude"),
+        parse_finite(vehicle["px"]).alias("longitude"),
+    )
 
 
 def flatten_positions(snapshots: DataFrame, keep_empty: bool = False) -> DataFrame:
@@ -59,8 +60,9 @@ def flatten_positions(snapshots: DataFrame, keep_empty: bool = False) -> DataFra
         .select("*", F.posexplode_outer("_lines").alias("line_pos", "_line"))
         .withColumns(_line_columns(F.col("_line")))
         .select("*", F.posexplode_outer("_line.vs").alias("vehicle_pos", "_vehicle"))
-        .withColumns(_vehicle_columns(F.col("_vehicle")))
-        .drop("data", "_lines", "_line", "_vehicle")
+        .withColumn("_capture", evaluated_once(_capture(F.col("_vehicle"))))
+        .select("*", "_capture.*")
+        .drop("data", "_lines", "_line", "_vehicle", "_capture")
     )
     return positions if keep_empty else positions.where("vehicle_pos IS NOT NULL")
 

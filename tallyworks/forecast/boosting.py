@@ -78,22 +78,44 @@ def _best_cuts(pull: np.ndarray, rank: np.ndarray, sizes: np.ndarray) -> tuple[n
     return stray[:, cut].argmax(axis=0), np.where(pays, cut, last)
 
 
+def _informative(inputs: np.ndarray, series: np.ndarray, presorted: np.ndarray) -> np.ndarray:
+    """The features worth searching.
+
+    One that is constant within each series, or merely rises with an earlier one, as the quarter does
+    with the month, offers no cut of its own.
+    """
+    same_series = np.diff(np.sort(series)) == 0
+    kept, covered = [], np.zeros(inputs.shape[1], bool)
+    for feature, order in enumerate(presorted):
+        if not covered[feature]:
+            kept.append(feature)
+            rises = np.diff(inputs[order], axis=0)[same_series]
+            covered |= ((rises == 0) | (rises > 0) & (rises[:, [feature]] > 0)).all(axis=0)
+    return np.array(kept)
+
+
+def _left_then_right(order: np.ndarray, goes_right: np.ndarray) -> np.ndarray:
+    """Rearrange each feature's rows into all left children, then all right ones; each stays together and sorted."""
+    side = goes_right.take(order).ravel()
+    return np.hstack([order.compress(half).reshape(len(order), -1) for half in (~side, side)])
+
+
 def fit(inputs: np.ndarray, target: np.ndarray, series: np.ndarray, params: BoostingParams) -> Ensembles:
     """Fit one model per series. ``series`` numbers the rows' series from 0, without gaps."""
     counts, rows = np.bincount(series), len(target)
     shape = (len(counts), params.trees, 2**params.depth)
-    model = Ensembles(np.bincount(series, target) / counts, np.zeros(shape, int), np.full(shape, np.inf), np.zeros(shape))
-    varying = np.flatnonzero(np.ptp(inputs, axis=0))
-    if not len(varying):
-        return model
+    base = np.bincount(series, target) / counts
+    model = Ensembles(base, np.zeros(shape, int), np.full(shape, np.inf), np.zeros(shape))
 
-    values = inputs[:, varying].T
+    presorted = np.array([np.lexsort((column, series)) for column in inputs.T])
+    searched = _informative(inputs, series, presorted)
+    values, presorted = inputs.T[searched], presorted[searched]
     ranks = np.concatenate([np.unique(column, return_inverse=True)[1] for column in values]).astype(np.int32)
-    presorted = np.array([np.lexsort((column, series)) for column in values])
-    positions, feature_start = np.arange(rows), np.arange(len(varying))[:, None] * rows
-    residual = target - model.base[series]
+    positions, feature_start = np.arange(rows), np.arange(len(searched))[:, None] * rows
+    residual = target - base[series]
 
     for tree in range(params.trees):
+        # Cuts are sought on residuals in fixed point, scaled so that no sum within a series overflows.
         spread = np.maximum(np.bincount(series, np.abs(residual)), 1e-12)
         pull = (residual * (2**29 / spread)[series]).astype(np.int32)
         order, sizes, nodes, leaf = presorted, counts, np.arange(len(counts)), series
@@ -102,25 +124,21 @@ def fit(inputs: np.ndarray, target: np.ndarray, series: np.ndarray, params: Boos
             right_sizes = np.cumsum(sizes) - 1 - cut
             split = np.flatnonzero(right_sizes)
             owner, place = np.divmod(nodes[split], 2**level)
-            column, below = feature[split], cut[split]
-            model.feature[owner, tree, 2**level + place] = varying[column]
-            model.threshold[owner, tree, 2**level + place] = (
-                values[column, order[column, below]] + values[column, order[column, below + 1]]
-            ) / 2
+            start = feature[split] * rows
+            below, above = (values.take(start + order.take(start + cut[split] + step)) for step in (0, 1))
+            model.feature[owner, tree, 2**level + place] = searched[feature[split]]
+            model.threshold[owner, tree, 2**level + place] = (below + above) / 2
 
             goes_right = np.empty(rows, bool)
             goes_right[order.take(np.repeat(feature * rows, sizes) + positions)] = positions > np.repeat(cut, sizes)
             leaf = 2 * leaf + goes_right
             if level + 1 < params.depth:
-                # All left children, then all right children: each stays together and sorted.
-                side = goes_right.take(order)
-                halves = [order.take(np.flatnonzero(half)).reshape(len(varying), -1) for half in (~side, side)]
-                order = np.hstack(halves)
+                order = _left_then_right(order, goes_right)
                 sizes = np.concatenate([sizes - right_sizes, right_sizes[split]])
                 nodes = np.concatenate([2 * nodes, 2 * nodes[split] + 1])
 
         cells = len(counts) * shape[2]
-        step = params.learning_rate * np.bincount(leaf, residual, cells) / (np.bincount(leaf, minlength=cells) + DAMPING)
-        model.leaf[:, tree] = step.reshape(len(counts), -1)
-        residual = residual - step[leaf]
+        means = np.bincount(leaf, residual, cells) / (np.bincount(leaf, minlength=cells) + DAMPING)
+        model.leaf[:, tree] = params.learning_rate * means.reshape(len(counts), -1)
+        residual = residual - params.learning_rate * means[leaf]
     return model

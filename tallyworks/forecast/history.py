@@ -3,6 +3,7 @@
 import math
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ def history_window(weekly: DataFrame, settings: ForecastSettings) -> DataFrame:
 
 @dataclass(frozen=True)
 class History:
-    """A checkpointed ``history_window``, with the sizes that decide how it is processed."""
+    """A stored ``history_window``, with the sizes that decide how it is processed."""
 
     rows: DataFrame
     settings: ForecastSettings
@@ -56,13 +57,16 @@ class History:
         needed = math.ceil(self.row_count / max(self.settings.max_task_rows, _LEAST_ROWS_PER_TASK))
         return rows.repartition(max(1, worthwhile, needed), *SERIES)
 
+    @cached_property
     def features(self) -> DataFrame:
         """The usable rows, with lags, calendar features, ``is_holdout`` and their series' ``usable_rows``."""
         if self.has_oversized_series:
-            rows, ordering = self.rows, Ordering(SERIES, [WEEK, LOT], dated_lot_block(WEEK))
+            in_chunks = Ordering(SERIES, [WEEK, LOT], dated_lot_block(WEEK))
+            usable = materialize(chronological_split(materialize(lag_features(self.rows, in_chunks)), in_chunks))
         else:
-            rows, ordering = self.by_series(self.rows), Ordering(SERIES, [WEEK, LOT])
-        return chronological_split(lag_features(rows, ordering).withColumns(seasonal_features(WEEK)), ordering)
+            whole = Ordering(SERIES, [WEEK, LOT])
+            usable = chronological_split(lag_features(self.by_series(self.rows), whole), whole)
+        return usable.withColumns(seasonal_features(WEEK))
 
 
 def lag_features(rows: DataFrame, ordering: Ordering) -> DataFrame:

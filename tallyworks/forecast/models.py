@@ -137,11 +137,10 @@ def _with_models(history: History, result: Callable, schema: str) -> DataFrame:
     """Fit every series that has enough usable rows, and gather what ``result`` takes from each fit."""
     settings, size = history.settings, F.col("usable_rows")
     params = settings.model
-    features = history.features().where(size >= settings.min_model_rows)
+    features = history.features.where(size >= settings.min_model_rows)
 
     parts = []
     if history.has_oversized_series:
-        features = materialize(features)
         oversized = features.where(size > settings.max_task_rows).select(*SERIES, size).distinct()
         for room, product, rows in oversized.toLocalIterator():
             one_series = features.where((F.col(ROOM) == room) & (F.col(PRODUCT) == product))

@@ -28,7 +28,7 @@ def _floored(value: Column) -> Column:
 
 
 def _flat_outlook(history: History) -> DataFrame:
-    usable = history.features().groupBy(*SERIES).agg(F.count("*").alias("usable_rows"), F.avg(OUTFLOW).alias("level"))
+    usable = history.features.groupBy(*SERIES).agg(F.count("*").alias("usable_rows"), F.avg(OUTFLOW).alias("level"))
     return (
         eligible_series(demand_statistics(history.rows), history.settings)
         .join(usable, SERIES, "left")
@@ -91,7 +91,7 @@ def linear_forecast(history: History) -> DataFrame:
     weeks = history.settings.horizon
     oldest_first = F.max_by(F.array(*reversed(LAGS)), F.struct(WEEK, LOT)).cast("array<double>")
     paths = (
-        history.features()
+        history.features
         .where(F.col("usable_rows") >= history.settings.min_model_rows)
         .groupBy(*SERIES)
         .agg(oldest_first.alias("path"))

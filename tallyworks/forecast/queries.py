@@ -6,8 +6,10 @@ Those that store a run do so in a fresh workspace and return what they stored.
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.forecast import advice, chain, evaluation, models, predictions
+from tallyworks.forecast.columns import MODEL_INPUTS, OUTFLOW
 from tallyworks.forecast.history import History, history_window
 from tallyworks.forecast.settings import ForecastSettings
+from tallyworks.inventory.columns import LOT, SERIES, WEEK
 from tallyworks.inventory.dimensions import PRODUCT_DIMENSION
 from tallyworks.inventory.facts import weekly_movements
 from tallyworks.inventory.queries import REPORTING_DATE
@@ -30,7 +32,8 @@ def _stored_run(spark: SparkSession, data_dir: str, settings: ForecastSettings)
 
 def forecast_features(spark: SparkSession, data_dir: str, settings: ForecastSettings = SETTINGS) -> DataFrame:
     """The model inputs: four lagged outflows, calendar features and the holdout flag."""
-    return History.of(_weekly(spark, data_dir), settings).features().drop("usable_rows")
+    features = History.of(_weekly(spark, data_dir), settings).features
+    return features.select(*SERIES, WEEK, LOT, OUTFLOW, *MODEL_INPUTS, "ano", "is_holdout")
 
 
 def forecast_model_scores(spark: SparkSession, data_dir: str, settings: ForecastSettings = SETTINGS) -> DataFrame:

@@ -24,11 +24,6 @@ def parse_strict(text: Column | str) -> Column:
     )[0]
 
 
-def evaluated_once(value: Column) -> Column:
-    """Keep the optimizer from copying a costly expression into every filter that uses it."""
-    return F.explode(F.array(value))
-
-
 def field(document: Column | str, path: str, data_type: str = "string") -> Column:
     """The value at a path as ``data_type``; null wherever it is missing or does not fit."""
     return F.try_variant_get(document, path, data_type)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import lookup
+from tallyworks.workspace import materialize
 
 
 def dedup_keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -33,8 +34,9 @@ def latest_period_rows(rows: DataFrame, keys: Sequence[str], period: str) -> Dat
     """All rows of each key's greatest period. Rows with a null key or period are dropped.
 
     Ties are kept, so this joins back to the maxima: a ranking window would gather them in one task.
+    The maxima are stored first. Spark then knows their size, and leaves the rows unshuffled if it is small.
     """
-    latest = rows.groupBy(*keys).agg(F.max(period).alias(period))
+    latest = materialize(rows.groupBy(*keys).agg(F.max(period).alias(period)))
     return lookup(rows, latest, [*keys, period], "left_semi")
 
 

@@ -34,7 +34,7 @@ def assign_surrogate_keys(rows: DataFrame, name: str, natural_key: Sequence[str]
 def number_in_order(rows: DataFrame, name: str, order: Sequence[str], above: Column | int = 0) -> DataFrame:
     """Number rows ``above + 1, above + 2, ...`` without gaps, following a total order.
 
-    The rows are sorted across the cluster and checkpointed with their place in their partition.
+    The rows are sorted across the cluster and stored with their place in their partition.
     Each partition is then offset by the sizes of those before it, which takes one row per partition.
     """
     places = {"_partition": F.spark_partition_id(), "_place": place_in_partition()}

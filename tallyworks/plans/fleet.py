@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.fleet import bronze, gold, schemas
-from tallyworks.fleet.columns import CAPTURE_DAY, INGESTED, LINE, POLL, VEHICLE
+from tallyworks.fleet.columns import CAPTURE_DAY, CAPTURED, INGESTED, LINE, POLL, VEHICLE
 from tallyworks.fleet.silver import build_silver, sift_positions, unseen_captures
 from tallyworks.functions.dates import utc_day
 from tallyworks.functions.numbers import total
@@ -18,6 +18,7 @@ from tallyworks.operators.ranking import ordered_output
 from tallyworks.operators.tally import Tally
 from tallyworks.session import prepare, run_together
 from tallyworks.sources.tables import DailyTable, Table
+from tallyworks.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -52,7 +53,7 @@ class FleetLake:
         self.multiline = multiline
         self.bronze = f"{folder}/bronze"
         self.quarantine = Table(spark, f"{folder}/rejected/polls", schemas.QUARANTINE)
-        self.silver = DailyTable(spark, f"{folder}/silver", schemas.SILVER, CAPTURE_DAY)
+        self.silver = DailyTable(spark, f"{folder}/silver", schemas.SILVER, CAPTURE_DAY, CAPTURED)
         self.gap_summaries = DailyTable(spark, f"{folder}/gold/gap_summaries", schemas.GAP_SUMMARIES, CAPTURE_DAY)
         self.sketches = DailyTable(spark, f"{folder}/gold/vehicle_sketches", schemas.VEHICLE_SKETCHES, CAPTURE_DAY)
         self.activity = Table(spark, f"{folder}/gold/veiculos_ativos_por_linha_hora", schemas.ACTIVITY)
@@ -151,7 +152,8 @@ class FleetLake:
             ),
         ]
         stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-        return stacked.agg(*[total(name).alias(name) for name in stacked.columns])
+        # Computed at once: Spark would take a later scan of the same folders for this very scan.
+        return materialize(stacked.agg(*[total(name).alias(name) for name in stacked.columns]))
 
     def _not_landed(self, polls: DataFrame) -> DataFrame:
         if not bronze.has_documents(self.spark, self.bronze):

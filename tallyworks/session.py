@@ -16,11 +16,15 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Also the smallest file split. Compressed JSON bodies are costly per byte, so keep it low.
     "spark.sql.files.openCostInBytes": "256k",
+    # Narrow rows compress so well that the default megabyte would merge seconds of sorting into one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
 STARTUP_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # One batch of a stream generates more classes than the default 100, and the next needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -2,12 +2,14 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyworks.functions.dates import utc_hour
 from tallyworks.operators.keys import greatest_key, with_row_key
 from tallyworks.operators.tally import Tally
 from tallyworks.sources.files import create_marker, matching_paths
@@ -16,16 +18,19 @@ _PUBLISHED = "_PUBLISHED"
 _FULL, _ADDED = "full", "added"
 
 
+@cache
+def _column_types(schema: str) -> dict[str, str]:
+    return {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
+
+
 def conform(rows: DataFrame, schema: str) -> DataFrame:
     """Select a schema's columns in its order and types."""
-    fields = StructType.fromDDL(schema)
-    return rows.selectExpr(*[f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields])
+    return rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in _column_types(schema).items()])
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, so that joins against it vanish."""
-    fields = StructType.fromDDL(schema)
-    columns = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in fields)
+    columns = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in _column_types(schema).items())
     return spark.sql(f"SELECT {columns} LIMIT 0")
 
 
@@ -147,13 +152,20 @@ class Table:
 
 
 class DailyTable:
-    """A Parquet table with one ``<day_column>=YYYY-MM-DD`` folder per day, changed a day at a time."""
+    """A Parquet table with one ``<day_column>=YYYY-MM-DD`` folder per day, changed a day at a time.
+
+    Args:
+        instant_column: A timestamp whose hours are written in parallel, and kept together in the files.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, day_column: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, day_column: str, instant_column: str | None = None
+    ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
         self.day_column = day_column
+        self.instant_column = instant_column
 
     def days(self) -> list[date]:
         """The stored days, in order."""
@@ -189,7 +201,8 @@ class DailyTable:
         return matching_paths(self.spark, self.path, f"{self.day_column}=*")
 
     def _write(self, rows: DataFrame, mode: str, last_step: Callable[[DataFrame], DataFrame] | None) -> None:
-        # Rebalancing merges quiet days into few files and still spreads a busy day over many tasks.
-        by_day = rows.hint("rebalance", self.day_column)
-        writer = conform(last_step(by_day) if last_step else by_day, self.schema).write.partitionBy(self.day_column)
+        # Rebalancing merges quiet periods into few files and still spreads a busy one over many tasks.
+        period = utc_hour(self.instant_column) if self.instant_column else F.col(self.day_column)
+        spread = rows.withColumn("_period", period).hint("rebalance", "_period")
+        writer = conform(last_step(spread) if last_step else spread, self.schema).write.partitionBy(self.day_column)
         writer.option("partitionOverwriteMode", "dynamic").mode(mode).parquet(self.path)

@@ -32,6 +32,11 @@ def new_workspace(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and keep them in the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute rows once and keep them in the shared folder, where they outlive any executor.
+
+    A written table, unlike a checkpoint, tells later plans its true size and lets them skip columns.
+    """
+    spark = rows.sparkSession
+    path = new_workspace(spark, "intermediate")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
