@@ -2,7 +2,7 @@ import pytest
 
 from tallyworks.definitions import definition
 from tallyworks.inventory import queries
-from tests.support import assert_matches_sql, values
+from tests.support import assert_matches_sql, is_close_count, is_close_quantile, run_sql, values
 
 DEFINED = {
     queries.abc_curve: "abc_curve",
@@ -39,6 +39,15 @@ KEYED_DIMENSIONS = [
     (queries.dim_lot_rebuild, "lot_dimension", "lote_key"),
 ]
 
+EXACT_PROFILE = """
+SELECT medicamento_id, count(*), max(semana_referencia), count(DISTINCT sala_id), count(DISTINCT lote_id),
+       list(saidas) FILTER (saidas IS NOT NULL)
+FROM estoque_movimentacao_semanal
+WHERE medicamento_id IS NOT NULL
+GROUP BY medicamento_id
+ORDER BY medicamento_id
+"""
+
 
 @pytest.mark.parametrize("query", DEFINED)
 def test_query_equals_its_sql_definition(spark, data_dir, query):
@@ -51,3 +60,12 @@ def test_dimension_equals_its_sql_definition_and_has_unique_keys(spark, data_dir
     assert_matches_sql(dimension, data_dir, definition(name), ignore=[key])
     keys = values(dimension, key)
     assert keys[0] > 0 and len(set(keys)) == len(keys)
+
+
+def test_the_product_profile_is_close_to_the_exact_one(spark, data_dir):
+    exact = [tuple(row.values()) for row in run_sql(data_dir, EXACT_PROFILE).to_pylist()]
+    estimated = values(queries.approx_product_profile(spark, data_dir))
+    assert [row[:3] for row in estimated] == [row[:3] for row in exact]
+    for (*_, rooms, lots, median, tail), (*_, true_rooms, true_lots, outflows) in zip(estimated, exact):
+        assert is_close_count(rooms, true_rooms) and is_close_count(lots, true_lots)
+        assert is_close_quantile(median, 0.5, outflows) and is_close_quantile(tail, 0.95, outflows)

@@ -1,12 +1,16 @@
 """Helpers for building rows and for comparing results with their SQL definitions."""
 
 import math
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyworks.sources.raw import SCHEMAS
@@ -20,7 +24,7 @@ def frame(spark: SparkSession, schema: str, *rows: dict) -> DataFrame:
     """Rows of a schema, or of the raw table of that name; columns that a row leaves out are null."""
     fields = StructType.fromDDL(SCHEMAS.get(schema, schema))
     assert all(set(row) <= set(fields.names) for row in rows), "a row names an unknown column"
-    return spark.createDataFrame([tuple(row.get(name) for name in fields.names) for row in rows], fields)
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(fields)), fields)
 
 
 def _sort_key(row: tuple) -> tuple:
@@ -63,7 +67,60 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str, ignore:
         assert all(map(_same, found, wanted)), f"{found} != {wanted}"
 
 
+def _steps(node) -> Iterator[str]:
+    name = node.nodeName()
+    if name == "AdaptiveSparkPlan":
+        yield from _steps(node.executedPlan())
+    elif name.endswith("QueryStage"):
+        yield from _steps(node.plan())
+    elif name != "ReusedExchange":
+        yield node.simpleString(1000)
+        for place in range(node.children().size()):
+            yield from _steps(node.children().apply(place))
+
+
 def executed_plan(rows: DataFrame) -> str:
-    """The physical plan as it really ran, after adaptive changes."""
+    """The steps that really ran, after adaptive changes, one per line; shared work appears once."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return "\n".join(_steps(rows._jdf.queryExecution().executedPlan()))
+
+
+def evaluate(spark: SparkSession, expression: Callable[..., Column], types: str, *cases: object) -> list:
+    """The expression's value for each case, in order. A case is a value, or a tuple for several ``types``."""
+    kinds = {f"v{n}": kind for n, kind in enumerate(types.split())}
+    schema = ", ".join(f"{name} {kind}" for name, kind in {"place": "int", **kinds}.items())
+    rows = [dict(zip(kinds, case if len(kinds) > 1 else [case]), place=place) for place, case in enumerate(cases)]
+    table = frame(spark, schema, *rows).select("place", expression(*map(F.col, kinds)).alias("result")).toArrow()
+    return table.sort_by("place")["result"].to_pylist()
+
+
+@contextmanager
+def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in changed}
+    for key, value in changed.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def data_files(folder: object) -> set[Path]:
+    return {path for path in Path(str(folder)).rglob("part-*") if path.is_file()}
+
+
+def is_close_count(estimate: int, truth: int) -> bool:
+    return abs(estimate - truth) <= max(2, 0.05 * truth)
+
+
+def is_close_quantile(estimate: float | None, level: float, population: list[float]) -> bool:
+    """Whether an estimate lies within half a percent of ranks around the true quantile."""
+    if not population:
+        return estimate is None
+    ordered, size = sorted(population), len(population)
+    low, high = math.floor((level - 0.005) * size), math.ceil((level + 0.005) * size) + 1
+    return ordered[max(low, 1) - 1] <= estimate <= ordered[min(high, size) - 1]
