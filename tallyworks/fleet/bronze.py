@@ -89,11 +89,11 @@ def _folder_date(path: Column | str) -> Column:
 
 
 def parse_documents(lines: DataFrame) -> DataFrame:
-    """Snapshots from a batch or stream scan of bronze text, with their folder's ``ingest_date``."""
+    """Snapshots from a batch or stream scan of bronze text, with their file's ``path`` and folder's date."""
     document = evaluated_once(field(parse_strict("value"), "$", schemas.BRONZE_DOCUMENT))
     return (
-        lines.select(document.alias("document"), _folder_date("_metadata.file_path").alias(INGEST_DAY))
-        .select("document.*", INGEST_DAY, F.isnull("document").alias("corrupt"))
+        lines.select(document.alias("document"), F.col("_metadata.file_path").alias("path"))
+        .select("document.*", "path", _folder_date("path").alias(INGEST_DAY), F.isnull("document").alias("corrupt"))
         .withColumn(INGESTED, parse_instant(F.col(INGESTED)))
     )
 
@@ -117,6 +117,12 @@ def snapshots_from_polls(polls: DataFrame) -> DataFrame:
     return polls.select(POLL, INGESTED, F.col("fonte").alias("source"), body).withColumn("corrupt", ~is_object("data"))
 
 
+def split_corrupt(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The readable snapshots of bronze, and per ``path`` the number of ``documents`` that are not."""
+    damaged_files = snapshots.where("corrupt").groupBy("path").agg(F.count("*").alias("documents"))
+    return snapshots.where("NOT corrupt"), damaged_files
+
+
 def describe_documents(snapshots: DataFrame) -> DataFrame:
     """An index of bronze: each document's origin, the feed's own clock time and its number of lines."""
     return snapshots.select(

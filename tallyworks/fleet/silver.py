@@ -30,40 +30,52 @@ POSITION_COLUMNS = [
 ]
 
 
-def _line_columns(line: Column) -> dict[str, Column]:
-    return {
-        LINE: parse_integer(line["cl"]),
-        SIGN: line["c"],
-        "sentido": parse_integer(line["sl"]),
-        "qtd_veiculos_linha": parse_integer(line["qv"]),
-    }
-
+def explode_vehicles(snapshots: DataFrame) -> DataFrame:
+    """One row of text values per listed vehicle, with its line's values and both list positions.
 
-def _capture(vehicle: Column) -> Column:
-    return F.struct(
-        vehicle["p"].alias(VEHICLE),
-        vehicle["a"].try_cast("boolean").alias("acessivel"),
-        parse_instant(vehicle["ta"]).alias(CAPTURED),
-        parse_finite(vehicle["py"]).alias("latitude"),
-        parse_finite(vehicle["px"]).alias("longitude"),
+    A snapshot or line without vehicles gives one row with a null ``vehicle_pos``.
+    """
+    return (
+        snapshots.withColumn("data", field("data", "$", schemas.FEED_BODY))
+        .selectExpr("*", "data.hr AS hora_referencia_api", "data.l AS lines")
+        .selectExpr("*", "posexplode_outer(lines) AS (line_pos, line)")
+        .selectExpr(
+            "*",
+            "line.cl AS codigo_linha",
+            "line.c AS letreiro_linha",
+            "line.sl AS sentido",
+            "line.qv AS qtd_veiculos_linha",
+        )
+        .selectExpr("*", "posexplode_outer(line.vs) AS (vehicle_pos, vehicle)")
+        .selectExpr(
+            "* EXCEPT (data, lines, line, vehicle)",
+            "vehicle.p AS prefixo_veiculo",
+            "vehicle.a AS acessivel",
+            "vehicle.ta AS timestamp_captura",
+            "vehicle.py AS latitude",
+            "vehicle.px AS longitude",
+        )
     )
 
 
-def flatten_positions(snapshots: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """One typed row per listed vehicle, with its list positions. A bad value becomes null on its own.
+def coerce_types(positions: DataFrame) -> DataFrame:
+    """Type the text values of flat positions. One that cannot be read becomes null on its own."""
+    readers = {
+        LINE: parse_integer,
+        "sentido": parse_integer,
+        "qtd_veiculos_linha": parse_integer,
+        "acessivel": lambda text: text.try_cast("boolean"),
+        CAPTURED: parse_instant,
+        "latitude": parse_finite,
+        "longitude": parse_finite,
+    }
+    typed = F.struct(*[read(F.col(name)).alias(name) for name, read in readers.items()])
+    return positions.withColumn("typed", evaluated_once(typed)).drop(*readers).selectExpr("* EXCEPT (typed)", "typed.*")
 
-    With ``keep_empty``, a snapshot or line without vehicles gives a row with a null ``vehicle_pos``.
-    """
-    positions = (
-        snapshots.withColumn("data", field("data", "$", schemas.FEED_BODY))
-        .select("*", F.col("data.hr").alias("hora_referencia_api"), F.col("data.l").alias("_lines"))
-        .select("*", F.posexplode_outer("_lines").alias("line_pos", "_line"))
-        .withColumns(_line_columns(F.col("_line")))
-        .select("*", F.posexplode_outer("_line.vs").alias("vehicle_pos", "_vehicle"))
-        .withColumn("_capture", evaluated_once(_capture(F.col("_vehicle"))))
-        .select("*", "_capture.*")
-        .drop("data", "_lines", "_line", "_vehicle", "_capture")
-    )
+
+def flatten_positions(snapshots: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """One typed row per listed vehicle; with ``keep_empty``, also one per snapshot or line that lists none."""
+    positions = coerce_types(explode_vehicles(snapshots))
     return positions if keep_empty else positions.where("vehicle_pos IS NOT NULL")
 
 

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyworks.fleet.bronze import land_snapshots
+from tallyworks.fleet.bronze import land_snapshots, split_corrupt
 from tallyworks.plans.fleet import FleetLake
 from tallyworks.plans.fleet_cycle import run_cycle
 from tallyworks.sources.raw import POLLS
@@ -78,6 +78,8 @@ def test_a_rebuild_skips_and_counts_corrupt_files_of_an_outside_poller(spark, tm
     drop_file(lake, "cut_off.json", document[:-20])
 
     assert lake.rebuild_silver() == (1, 4, 1, 1, 2)
+    readable, damaged = split_corrupt(lake.snapshots())
+    assert readable.count() == 1 and [Path(path).name for path in values(damaged, "path")] == ["cut_off.json"]
     assert values(lake.silver.read(), "prefixo_veiculo", "data_particao") == [
         ("a", date(2026, 7, 10)),
         ("c", date(2026, 7, 9)),
