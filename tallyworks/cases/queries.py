@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.cases import dockets, registry, reports
-from tallyworks.cases.columns import CASE, COURT, CUSTOMER, FETCHED, NUMBER, REQUEST
+from tallyworks.cases.columns import CASE, COURT, CUSTOMER, FETCHED, NUMBER, PAYLOAD, REQUEST
 from tallyworks.cases.lookup import Search, lookup_recorded
 from tallyworks.cases.numbers import decode_requests
 from tallyworks.cases.payloads import DETAIL_COLUMNS, extract_case_fields, readable
-from tallyworks.cases.registration import resolve_customers, valid_requests
+from tallyworks.cases.registration import resolve_customers, valid_requests, vet_requests
 from tallyworks.plans.cases import FETCH_TIME, REFRESH_TIME, CaseBook
 from tallyworks.sources.raw import CASES, CUSTOMERS, REQUESTS, SEARCH_ANSWERS, STATUS_LOG, RawTables
 from tallyworks.workspace import new_workspace
@@ -37,6 +37,12 @@ def decode_case_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_requests(RawTables(spark, data_dir)[REQUESTS]).select(REQUEST, NUMBER, COURT, "outcome")
 
 
+def rejected_case_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that register nothing, as they were typed, each with its reason."""
+    requests = RawTables(spark, data_dir)[REQUESTS]
+    return vet_requests(requests).where("reason IS NOT NULL").select(*requests.columns, "reason")
+
+
 def get_or_create_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer id of every valid request, after creating each unseen customer once."""
     raw = RawTables(spark, data_dir)
@@ -71,6 +77,13 @@ def refresh_cases(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> D
     return book.registry.read().drop(REQUEST)
 
 
+def unreadable_case_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cases that a refresh skips, each with the newest payload that it cannot read."""
+    raw = RawTables(spark, data_dir)
+    book = _new_book(spark, cases=raw[CASES], statuses=raw[STATUS_LOG])
+    return book.unreadable_cases().select("id", NUMBER, "status_fetched_at", PAYLOAD)
+
+
 def cases_daily_run(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """Run the whole daily job, and show what it did to each case."""
     raw = RawTables(spark, data_dir)

@@ -41,7 +41,9 @@ def resolve_customers(valid: DataFrame, before: DataFrame, after: DataFrame) ->
         .join(_ids_by_name(after), "nome", "left")
     )
     created = F.isnull("known_cliente_id") & (F.col(REQUEST) == F.col("first_request"))
-    return lookup(valid, names, ["nome"]).select(REQUEST, "nome", "known_cliente_id", CUSTOMER, created.alias("created"))
+    return lookup(valid, names, ["nome"]).select(
+        REQUEST, "nome", "known_cliente_id", CUSTOMER, created.alias("created")
+    )
 
 
 def new_cases(valid: DataFrame, customers: DataFrame, registry: DataFrame, above: Column | int) -> DataFrame:

@@ -60,9 +60,8 @@ def case_kpis(refreshed: DataFrame, customers: DataFrame) -> DataFrame:
 
 def field_changes(log: DataFrame, fields: Sequence[str] = WATCHED_FIELDS) -> DataFrame:
     """One row per fetch and detail whose value differs from the case's previous readable fetch."""
-    fetches = extract_case_fields(readable(log)).select(
-        CASE, FETCHED, PAYLOAD, F.struct(FETCHED, *[F.col(name).cast("string").alias(name) for name in fields]).alias("new")
-    )
+    reading = F.struct(FETCHED, *[F.col(name).cast("string").alias(name) for name in fields])
+    fetches = extract_case_fields(readable(log)).select(CASE, FETCHED, PAYLOAD, reading.alias("new"))
     one_per_time = latest_per_key(fetches, [CASE, FETCHED], [PAYLOAD]).drop(PAYLOAD)
     in_time = Ordering([CASE], [FETCHED], F.struct(F.to_date(FETCHED), F.hour(FETCHED)))
     old, new = F.col("old"), F.col("new")

@@ -12,5 +12,6 @@ SELECT pedido_id, digits AS numero_processo,
             WHEN branch = '8' AND court BETWEEN 1 AND 27 THEN 'tj' || string_split(
                 'ac al ap am ba ce dft es go ma mt ms mg pa pb pr pe pi rj rn rs ro rr sc se sp to', ' '
             )[court] END AS tribunal_alias,
-       CASE WHEN digits IS NULL THEN 'bad_length' WHEN tribunal_alias IS NULL THEN 'unknown_court' ELSE 'ok' END AS outcome
+       CASE WHEN digits IS NULL THEN 'bad_length' WHEN tribunal_alias IS NULL THEN 'unknown_court'
+            ELSE 'ok' END AS outcome
 FROM numbers

@@ -15,7 +15,7 @@ from tallyworks.fleet.columns import INGEST_DAY, INGESTED, POLL
 from tallyworks.functions.dates import format_instant, parse_instant, utc_day
 from tallyworks.functions.evaluation import evaluated_once
 from tallyworks.functions.json import field, has_field, is_object, list_length, parse_strict
-from tallyworks.sources.files import exists, matching_paths
+from tallyworks.sources.files import exists, matching_names
 from tallyworks.sources.tables import no_rows
 
 # How far the clock of the storage may lag behind the clock that timed a poll.
@@ -66,7 +66,7 @@ def land_snapshots(polls: DataFrame, folder: str) -> None:
 
 def has_documents(spark: SparkSession, folder: str) -> bool:
     """Whether any dated folder of bronze holds a file."""
-    return any(matching_paths(spark, f"{folder}/{day}", "[^_.]*") for day in matching_paths(spark, folder, "*=*"))
+    return any(matching_names(spark, f"{folder}/{day}", "[^_.]*") for day in matching_names(spark, folder, "*=*"))
 
 
 def landed_poll_ids(spark: SparkSession, folder: str, days: Iterable[date], polled_since: datetime) -> DataFrame:
@@ -75,7 +75,7 @@ def landed_poll_ids(spark: SparkSession, folder: str, days: Iterable[date], poll
     No poll is stored before it is taken, so older files are not opened. A job that lands polls
     every few minutes thus looks at the last hour, not at the whole day.
     """
-    folders = {f"{INGEST_DAY}={day.isoformat()}" for day in days}.intersection(matching_paths(spark, folder, "*=*"))
+    folders = {f"{INGEST_DAY}={day.isoformat()}" for day in days}.intersection(matching_names(spark, folder, "*=*"))
     if not folders:
         return no_rows(spark, f"{POLL} bigint")
     since = min(polled_since, datetime.now(UTC)).astimezone(UTC) - CLOCK_ALLOWANCE
@@ -107,7 +107,7 @@ def read_snapshots(spark: SparkSession, folder: str, multiline: bool = False, al
     """
     if not (allow_empty or has_documents(spark, folder)):
         raise FileNotFoundError(f"there is no bronze file under {folder}")
-    days = [f"{folder}/{day}" for day in matching_paths(spark, folder, "*=*")]
+    days = [f"{folder}/{day}" for day in matching_names(spark, folder, "*=*")]
     return parse_documents(spark.read.schema("value string").text(days, wholetext=multiline, recursiveFileLookup=True))
 
 

@@ -37,6 +37,11 @@ def active_vehicles_per_line_hour(silver: DataFrame) -> DataFrame:
     )
 
 
+def first_active_hours(activity: DataFrame, count: int = 5) -> DataFrame:
+    """The first rows of the hourly counts, by hour and line."""
+    return top_rows(activity, [HOUR, LINE, SIGN], count).select("position", *activity.columns)
+
+
 def capture_gaps(silver: DataFrame) -> DataFrame:
     """Every capture with the seconds since the same vehicle's previous one, across lines and days."""
     in_time = Ordering([VEHICLE], [CAPTURED], utc_hour(CAPTURED))

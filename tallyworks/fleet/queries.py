@@ -126,6 +126,11 @@ def fleet_capture_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.capture_gaps(_silver(spark, data_dir))
 
 
+def fleet_first_active_hours(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+    """The earliest line hours with captures, which show how far back late reports reach."""
+    return gold.first_active_hours(gold.active_vehicles_per_line_hour(_silver(spark, data_dir)), count)
+
+
 def fleet_fastest_reporting_vehicles(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """The vehicle and line pairs that report most often."""
     intervals = gold.update_interval_per_vehicle(gold.gap_summaries(_silver(spark, data_dir)))

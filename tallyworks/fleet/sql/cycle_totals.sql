@@ -1,7 +1,8 @@
 -- The size of bronze, silver and gold after cycles on 2026-07-05, on 2026-07-06 and after the last poll.
 -- uses: bronze_documents, silver
 WITH cycles(cycle, ends) AS (
-    VALUES (1, TIMESTAMPTZ '2026-07-05 00:00:00+00'), (2, TIMESTAMPTZ '2026-07-06 00:00:00+00'), (3, TIMESTAMPTZ 'infinity')
+    VALUES (1, TIMESTAMPTZ '2026-07-05 00:00:00+00'), (2, TIMESTAMPTZ '2026-07-06 00:00:00+00'),
+           (3, TIMESTAMPTZ 'infinity')
 ), kept AS (
     SELECT *, lag(timestamp_captura) OVER (PARTITION BY cycle, prefixo_veiculo ORDER BY timestamp_captura) AS previous
     FROM cycles

@@ -4,7 +4,8 @@ WITH delivered AS (
     SELECT coleta_id, epoch_us(ingestion_timestamp_utc) - epoch_us(timestamp_captura) AS delay
     FROM clean_positions
     QUALIFY row_number() OVER (
-        PARTITION BY prefixo_veiculo, timestamp_captura ORDER BY ingestion_timestamp_utc, coleta_id, line_pos, vehicle_pos
+        PARTITION BY prefixo_veiculo, timestamp_captura
+        ORDER BY ingestion_timestamp_utc, coleta_id, line_pos, vehicle_pos
     ) = 1
 )
 SELECT fonte, timezone('UTC', date_trunc('hour', timezone('UTC', ingestion_timestamp_utc))) AS ingest_hour,

@@ -27,6 +27,7 @@ SELECT coleta_id, line_pos::INTEGER AS line_pos, vehicle_pos::INTEGER AS vehicle
        CASE WHEN isfinite(py) THEN py END AS latitude,
        CASE WHEN isfinite(px) THEN px END AS longitude
 FROM (
-    SELECT *, vehicle ->> 'ta' AS ta, TRY_CAST(vehicle ->> 'py' AS DOUBLE) AS py, TRY_CAST(vehicle ->> 'px' AS DOUBLE) AS px
+    SELECT *, vehicle ->> 'ta' AS ta,
+           TRY_CAST(vehicle ->> 'py' AS DOUBLE) AS py, TRY_CAST(vehicle ->> 'px' AS DOUBLE) AS px
     FROM vehicles
 )

@@ -120,6 +120,7 @@ def _sum_of(values: Column | str) -> Column:
 def build_recommendations(outlook: DataFrame, cutoff: date) -> DataFrame:
     """Per series, the stock for one order cycle: its first predicted weeks plus its tier's safety margin."""
     margin = F.col("estoque_adicional_percentual")
+    cycle_demand = _sum_of(F.slice("path", 1, ORDER_CYCLE_WEEKS))
     figures = {
         **{name: F.col(name) for name in ("media_historica", "desvio_historico", "coeficiente_variacao")},
         "total_previsto_12s": _sum_of("path"),
@@ -132,7 +133,7 @@ def build_recommendations(outlook: DataFrame, cutoff: date) -> DataFrame:
         *[two_places(value).alias(name) for name, value in figures.items()],
         TIER,
         margin,
-        two_places(_sum_of(F.slice("path", 1, ORDER_CYCLE_WEEKS)) * (100 + margin) / 100).alias("estoque_recomendado_4s"),
+        two_places(cycle_demand * (100 + margin) / 100).alias("estoque_recomendado_4s"),
         "recomendacao",
     )
 

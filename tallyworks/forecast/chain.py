@@ -103,23 +103,19 @@ def _examples(totals: DataFrame, last_monday: date, horizon: int) -> DataFrame:
     in_turn = F.pmod(F.floor(F.unix_date(WEEK) / 7) + F.col(PRODUCT) % horizon, F.lit(horizon)).cast("int") + 1
     own_steps = F.when(F.col(WEEK) == last_monday, F.lit(list(steps))).when(F.col(WEEK) < last_monday, F.array(in_turn))
     target, expected = F.element_at("ahead", F.col(STEP)), F.col("expected")
+    relative = {
+        **{f"units_{weeks}": F.col(f"units_{weeks}") / expected for weeks in _RECENT_SPANS},
+        **{f"rooms_{weeks}": (F.col("rooms") + 1) / (F.col(f"rooms_{weeks}") + 1) for weeks in _RECENT_SPANS},
+        # Whole weights and labels in 64ths add up exactly in any order, so a rerun grows the same forest.
+        "weight": F.round(F.sqrt(expected)).cast("bigint"),
+        "label": F.round(target["units"] / expected * 64) / 64,
+    }
     return (
         origins.withColumn(STEP, F.explode(own_steps))
         .withColumn("season", F.coalesce(F.try_divide(target["seasonal_rate"], "usual_rate"), F.lit(1.0)))
         .withColumn("expected", F.greatest(F.col("level") * F.col("season"), F.lit(1.0)))
-        .select(
-            PRODUCT,
-            WEEK,
-            "baseline",
-            STEP,
-            expected,
-            "season",
-            *[(F.col(f"units_{weeks}") / expected).alias(f"units_{weeks}") for weeks in _RECENT_SPANS],
-            *[((F.col("rooms") + 1) / (F.col(f"rooms_{weeks}") + 1)).alias(f"rooms_{weeks}") for weeks in _RECENT_SPANS],
-            # Whole weights and labels in 64ths add up exactly in any order, so a rerun grows the same forest.
-            F.round(F.sqrt(expected)).cast("bigint").alias("weight"),
-            (F.round(target["units"] / expected * 64) / 64).alias("label"),
-        )
+        .withColumns(relative)
+        .select(PRODUCT, WEEK, "baseline", "weight", "label", *_FEATURES)
     )
 
 

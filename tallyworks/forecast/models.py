@@ -6,7 +6,7 @@ long for a task is fitted by the whole cluster instead, with MLlib.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -96,7 +96,7 @@ class _TaskFit:
 
     def paths(self, weeks: int) -> pd.DataFrame:
         last = np.cumsum(np.bincount(self.series)) - 1
-        path = recursive_forecast(lambda inputs: self.models.predict(inputs, self.series[last]), self.inputs[last], weeks)
+        path = recursive_forecast(partial(self.models.predict, series=self.series[last]), self.inputs[last], weeks)
         return self.rows[SERIES].iloc[last].assign(mae=self._mae(), path=list(path))
 
 
@@ -129,8 +129,11 @@ class _ClusterFit:
     def paths(self, weeks: int) -> DataFrame:
         last_inputs = F.max_by(F.array(*MODEL_INPUTS), F.struct(WEEK, LOT))
         room, product, mae, inputs = self.scored.groupBy(*SERIES).agg(holdout_mae(), last_inputs).first()
-        path = recursive_forecast(lambda rows: self.model.predict(Vectors.dense(rows[0])), np.array([inputs], float), weeks)
-        return self.scored.sparkSession.createDataFrame([(room, product, mae, path[0].tolist())], _PATHS_SCHEMA)
+        [path] = recursive_forecast(self._predict, np.array([inputs], float), weeks).tolist()
+        return self.scored.sparkSession.createDataFrame([(room, product, mae, path)], _PATHS_SCHEMA)
+
+    def _predict(self, inputs: np.ndarray) -> np.ndarray:
+        return np.array([self.model.predict(Vectors.dense(row)) for row in inputs])
 
 
 def _with_models(history: History, result: Callable, schema: str) -> DataFrame:

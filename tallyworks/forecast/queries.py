@@ -9,12 +9,14 @@ from tallyworks.forecast import advice, chain, evaluation, models, predictions
 from tallyworks.forecast.columns import MODEL_INPUTS, OUTFLOW
 from tallyworks.forecast.history import History, history_window
 from tallyworks.forecast.settings import ForecastSettings
+from tallyworks.functions.dates import midnight
 from tallyworks.inventory.columns import LOT, SERIES, WEEK
 from tallyworks.inventory.dimensions import PRODUCT_DIMENSION
 from tallyworks.inventory.facts import weekly_movements
 from tallyworks.inventory.queries import REPORTING_DATE
 from tallyworks.plans.forecasts import ForecastStore
-from tallyworks.sources.raw import PRODUCTS, RawTables
+from tallyworks.plans.warehouse import Warehouse
+from tallyworks.sources.raw import LEDGER, PRODUCTS, RawTables
 from tallyworks.workspace import new_workspace
 
 SETTINGS = ForecastSettings(as_of=REPORTING_DATE)
@@ -51,6 +53,15 @@ def stock_recommendations(spark: SparkSession, data_dir: str, settings: Forecast
     return _stored_run(spark, data_dir, settings).recommendations.read().drop("id", "data_criacao")
 
 
+def learned_forecast_fact(spark: SparkSession, data_dir: str, settings: ForecastSettings = SETTINGS) -> DataFrame:
+    """One model run taken all the way to the published fact: forecasts with their advice and time key."""
+    warehouse, now = Warehouse(spark, new_workspace(spark, "warehouse")), midnight(settings.as_of)
+    warehouse.rebuild_calendar(RawTables(spark, data_dir)[LEDGER], now)
+    store = _stored_run(spark, data_dir, settings)
+    store.publish(warehouse.calendar, now)
+    return store.fact.read().drop("fact_key", "id", "createdtm", "changedtm")
+
+
 def fallback_forecast(spark: SparkSession, data_dir: str, settings: ForecastSettings = SETTINGS) -> DataFrame:
     """The flat forecasts of the series that are too short for a model."""
     history = History.of(_weekly(spark, data_dir), settings)

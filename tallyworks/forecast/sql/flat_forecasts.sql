@@ -2,7 +2,8 @@
 -- uses: forecast_history, model_features
 WITH short_series AS (
     SELECT sala_id, medicamento_id,
-           (round_even(greatest(100 * sum(f.saidas) / nullif(count(f.saidas), 0), 0), 0)::BIGINT * 0.01)::DECIMAL(10, 2) AS level
+           (round_even(greatest(100 * sum(f.saidas) / nullif(count(f.saidas), 0), 0), 0)::BIGINT
+               * 0.01)::DECIMAL(10, 2) AS level
     FROM forecast_history
     LEFT JOIN model_features f USING (sala_id, medicamento_id, semana_referencia, lote_id)
     GROUP BY sala_id, medicamento_id

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyworks.inventory.columns import LOT, PRODUCT, ROOM, SERIES, WEEK
 from tallyworks.inventory.dimensions import agreed_lots
 from tallyworks.operators.dedup import distinct_members, latest_period_rows, least_per_key
-from tallyworks.operators.joins import lookup
+from tallyworks.operators.joins import fan_out, lookup
 from tallyworks.sources.raw import LEDGER, LOTS, PRODUCTS, ROOMS, RawTables
 
 # Also the order that decides between rival rows: the lowest closing balance is the cautious choice.
@@ -59,18 +59,21 @@ def weekly_movements(raw: RawTables) -> DataFrame:
 
 
 def attach_monthly_limits(rows: DataFrame, limits: DataFrame) -> DataFrame:
-    """Left-join the limits that are dated the first day of each row's month."""
-    return lookup(rows.withColumn(_MONTH, F.trunc(WEEK, "month")), limits, [*SERIES, _MONTH]).drop(_MONTH)
+    """Add the lowest limits that are dated the first day of each row's month; they never add or remove a row."""
+    on_the_first = limits.where(F.dayofmonth(_MONTH) == 1)
+    lowest = least_per_key(on_the_first, [*SERIES, _MONTH], ["limite_inferior", "limite_superior"])
+    return lookup(rows.withColumn(_MONTH, F.trunc(WEEK, "month")), lowest, [*SERIES, _MONTH]).drop(_MONTH)
 
 
-def build_weekly_stock(ledger: DataFrame, dimensions: Dimensions, limits: DataFrame) -> DataFrame:
-    """The weekly fact: one row per series, lot and week, with the lowest limits set for its month.
+def repeat_per_lower_limit(rows: DataFrame, limits: DataFrame) -> DataFrame:
+    """Each row once per lower limit that is dated anywhere in its month, or once with none."""
+    in_month = limits.select(*SERIES, F.trunc(_MONTH, "month").alias(_MONTH), "limite_inferior")
+    return fan_out(rows.withColumn(_MONTH, F.trunc(WEEK, "month")), in_month, [*SERIES, _MONTH]).drop(_MONTH)
 
-    Only limits dated the first of the month count, and they never add or remove a row.
-    """
-    on_the_first = limits.where(F.dayofmonth(_MONTH) == 1)
-    lowest = least_per_key(on_the_first, [*SERIES, _MONTH], ["limite_inferior", "limite_superior"])
-    return attach_monthly_limits(resolved_movements(ledger, dimensions), lowest)
+
+def build_weekly_stock(ledger: DataFrame, dimensions: Dimensions, limits: DataFrame) -> DataFrame:
+    """The weekly fact: one row per series, lot and week, with the limits of its month."""
+    return attach_monthly_limits(resolved_movements(ledger, dimensions), limits)
 
 
 def build_current_stock(ledger: DataFrame, dimensions: Dimensions, limits: DataFrame) -> DataFrame:
@@ -81,5 +84,4 @@ def build_current_stock(ledger: DataFrame, dimensions: Dimensions, limits: DataF
     """
     balances = ledger.select(*SERIES, LOT, WEEK, "saldo_inicial", "entradas", "saidas", "saldo_final")
     current = resolve_dimension_keys(latest_period_rows(balances, SERIES, WEEK), dimensions)
-    in_month = limits.select(*SERIES, F.trunc(_MONTH, "month").alias(_MONTH), "limite_inferior")
-    return attach_monthly_limits(current, in_month)
+    return repeat_per_lower_limit(current, limits)

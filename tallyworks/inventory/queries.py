@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.dates import midnight, wall_clock
 from tallyworks.inventory import alerts, ledger, lots, metrics, quality
 from tallyworks.inventory.columns import GRAIN, WEEK
-from tallyworks.inventory.dimensions import PRODUCT_DIMENSION, ROOM_DIMENSION, agreed_lots
+from tallyworks.inventory.dimensions import PRODUCT_DIMENSION, ROOM_DIMENSION, agreed_lots, conflicting_lot_rows
 from tallyworks.inventory.facts import (
     Dimensions,
     build_current_stock,
@@ -84,6 +84,11 @@ def dim_lot_rebuild(spark: SparkSession, data_dir: str, as_of: date = REPORTING_
     return warehouse.lots.read()
 
 
+def conflicting_lots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw rows of the lots that the lot dimension refuses because they contradict each other."""
+    return conflicting_lot_rows(RawTables(spark, data_dir)[LOTS])
+
+
 def dim_time_rebuild(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """The time dimension over the dates found in the ledger."""
     warehouse = _new_warehouse(spark)
@@ -141,6 +146,11 @@ def ledger_extend(spark: SparkSession, data_dir: str, as_of: date = date(2026, 8
     return book.rows.read_additions()
 
 
+def series_closing_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each series of the ledger stands: its first and last week and its closing balance."""
+    return ledger.series_state(RawTables(spark, data_dir)[LEDGER])
+
+
 def ledger_unresolved_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger rows that the weekly fact leaves out, each with its reason."""
     warehouse = _new_warehouse(spark)
@@ -193,6 +203,12 @@ def lot_expiry_flags(spark: SparkSession, data_dir: str, as_of: date = REPORTING
     return lots.expiry_flags(agreed_lots(RawTables(spark, data_dir)[LOTS]), as_of)
 
 
+def recent_demand(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+    """Each series' mean outflow from four weeks before ``as_of`` on, the rate behind its days of cover."""
+    demand = alerts.trailing_outflow(weekly_movements(RawTables(spark, data_dir)), as_of)
+    return demand.withColumn("mean_outflow", F.try_divide("recent_outflow", "recent_rows"))
+
+
 def alert_summary(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """The alerts of ``as_of`` counted per level."""
     return alerts.alert_summary(_todays_alerts(RawTables(spark, data_dir), as_of))

@@ -5,7 +5,8 @@ WITH sales AS (
     FROM weekly_stock
     GROUP BY medicamento_id
 ), ranked AS (
-    SELECT *, row_number() OVER best_first AS place, sum(revenue) OVER best_first AS so_far, sum(revenue) OVER () AS overall
+    SELECT *, row_number() OVER best_first AS place,
+           sum(revenue) OVER best_first AS so_far, sum(revenue) OVER () AS overall
     FROM sales
     WINDOW best_first AS (ORDER BY revenue DESC, medicamento_id)
 )

@@ -5,7 +5,7 @@ WITH RECURSIVE drawn AS (
 ), stock AS MATERIALIZED (
     SELECT sala_id, medicamento_id, lote_id, data_validade,
            greatest(coalesce(quantidade_inicial, 0) - coalesce(units, 0), 0)::BIGINT AS remaining,
-           CASE WHEN outflow > 0 THEN outflow * (data_validade - DATE '2026-07-06') // (7 * outflow_rows)
+           CASE WHEN recent_outflow > 0 THEN recent_outflow * (data_validade - DATE '2026-07-06') // (7 * recent_rows)
                 ELSE 0 END::BIGINT AS demand,
            row_number() OVER (PARTITION BY sala_id, medicamento_id ORDER BY data_validade, lote_id) AS n
     FROM (SELECT DISTINCT sala_id, medicamento_id, lote_id FROM lotes)

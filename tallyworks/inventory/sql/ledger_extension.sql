@@ -25,5 +25,6 @@ LEFT JOIN product_dimension USING (medicamento_id)
 WHERE opening IS NOT NULL AND lote_id IS NOT NULL AND data_validade IS NOT NULL
 QUALIFY row_number() OVER (
     PARTITION BY sala_id, medicamento_id, week
-    ORDER BY data_validade < week, abs(data_validade - week), CASE WHEN data_validade < week THEN -lote_id ELSE lote_id END
+    ORDER BY data_validade < week, abs(data_validade - week),
+             CASE WHEN data_validade < week THEN -lote_id ELSE lote_id END
 ) = 1

@@ -3,8 +3,9 @@
 WITH graded AS (
     SELECT *,
            (data_validade - DATE '2026-07-06')::INTEGER AS days_left,
-           sign(saldo_final) * sign(outflow)
-               * ((140 * abs(saldo_final::HUGEINT) * outflow_rows + abs(outflow)) // nullif(2 * abs(outflow), 0)) AS tenths,
+           sign(saldo_final) * sign(recent_outflow)
+               * ((140 * abs(saldo_final::HUGEINT) * recent_rows + abs(recent_outflow))
+                   // nullif(2 * abs(recent_outflow), 0)) AS tenths,
            CASE WHEN saldo_final = 0 THEN 'RUPTURA'
                 WHEN saldo_final <= limite_inferior THEN 'CRÍTICO'
                 WHEN days_left BETWEEN 1 AND 30 THEN 'VENCIMENTO PRÓXIMO'

@@ -8,7 +8,8 @@ WITH months AS (
     FROM weekly_stock
     GROUP BY 1, 2, 3
 )
-SELECT sala_id, medicamento_id, month_start, closing AS closing_balance, outflow / nullif(weeks, 0) AS mean_weekly_outflow,
+SELECT sala_id, medicamento_id, month_start, closing AS closing_balance,
+       outflow / nullif(weeks, 0) AS mean_weekly_outflow,
        ((sign(closing) * sign(outflow)
            * ((140 * abs(closing::HUGEINT) * weeks + abs(outflow)) // nullif(2 * abs(outflow), 0)))::DECIMAL(30, 0)
            * 0.1)::DECIMAL(18, 1) AS dias_cobertura

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.workspace import materialize
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Equi-join ``rows``, in which one key may be very frequent, to a table on shared column names.
@@ -21,6 +23,18 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(probe, matches, how).drop(*copies.values())
 
 
+def fan_out(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join rows to a much larger table in which a key may be very frequent too.
+
+    A left join can neither broadcast its left side nor split its right side. An inner join can do
+    both, so the rows without a match are added separately.
+    """
+    rows = materialize(rows)
+    matched_keys = lookup(table, rows.select(*keys).distinct(), keys, "left_semi").select(*keys).distinct()
+    unmatched = lookup(rows, matched_keys, keys, "left_anti")
+    return rows.join(table, list(keys)).unionByName(unmatched, allowMissingColumns=True)
+
+
 def _by_presence(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     probe = others.select(*[F.col(key).alias(f"_other_{key}") for key in keys])
     return rows.join(probe, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys], how)

@@ -35,14 +35,15 @@ def number_in_order(rows: DataFrame, name: str, order: Sequence[str], above: Col
     """Number rows ``above + 1, above + 2, ...`` without gaps, following a total order.
 
     The rows are sorted across the cluster and stored with their place in their partition.
-    Each partition is then offset by the sizes of those before it, which takes one row per partition.
+    Each partition is then offset by the sizes of those before it. The offsets are one row per
+    shuffle partition, whatever the size of the data, so they are safe to broadcast.
     """
     places = {"_partition": F.spark_partition_id(), "_place": place_in_partition()}
     placed = materialize(rows.orderBy(*order).withColumns(places))
     rows_before = F.sum("count").over(Window.orderBy("_partition")) - F.col("count")
     offsets = placed.groupBy("_partition").count().select("_partition", rows_before.alias("_offset"))
     number = F.col("_offset") + F.col("_place") + 1 + above
-    return placed.join(offsets, "_partition").select(*rows.columns, number.alias(name))
+    return placed.join(F.broadcast(offsets), "_partition").select(*rows.columns, number.alias(name))
 
 
 def with_row_key(rows: DataFrame, name: str) -> DataFrame:

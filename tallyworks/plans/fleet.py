@@ -17,7 +17,7 @@ from tallyworks.functions.numbers import total
 from tallyworks.operators.ranking import ordered_output
 from tallyworks.operators.tally import Tally
 from tallyworks.session import prepare, run_together
-from tallyworks.sources.tables import DailyTable, Table
+from tallyworks.sources.tables import DailyTable, Table, conform
 from tallyworks.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -108,11 +108,11 @@ class FleetLake:
         Only those days are read, and no stored file changes. Merging the same snapshots again adds
         nothing but names the same days, so that a repeated job still brings gold up to date.
         """
-        arrived = build_silver(snapshots).persist()
+        arrived = conform(_from_run(build_silver(snapshots), run), schemas.SILVER).persist()
         try:
             days = sorted(day for (day,) in arrived.select(CAPTURE_DAY).distinct().collect())
             if days:
-                self.silver.append(_from_run(unseen_captures(self.silver.read(days), arrived), run))
+                self.silver.append(unseen_captures(self.silver.read(days), arrived))
         finally:
             arrived.unpersist()
         return days

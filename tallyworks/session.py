@@ -18,6 +18,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "256k",
     # Narrow rows compress so well that the default megabyte would merge seconds of sorting into one task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Let a small cached batch shrink to a few partitions, like any other shuffle output.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 STARTUP_DEFAULTS = {

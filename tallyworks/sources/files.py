@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers do not offer, on any Hadoop file system."""
 
-import re
+from collections.abc import Iterator
+from fnmatch import fnmatchcase
 
 from pyspark.sql import SparkSession
 
@@ -10,13 +11,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The sorted paths under a folder that match a glob, relative to the folder."""
-    literal_folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
-    file_system, location = _locate(spark, f"{literal_folder}/{pattern}")
-    depth = pattern.count("/") + 1
-    found = [status.getPath().toString() for status in file_system.globStatus(location) or []]
-    return sorted("/".join(path.split("/")[-depth:]) for path in found)
+def matching_names(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The names in a folder that match a shell pattern, in any order. A missing folder has none."""
+    file_system, location = _locate(spark, folder)
+    for status in file_system.listStatus(location) if file_system.exists(location) else []:
+        if fnmatchcase(name := status.getPath().getName(), pattern):
+            yield name
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from tallyworks.functions.dates import utc_hour
 from tallyworks.operators.keys import greatest_key, with_row_key
 from tallyworks.operators.tally import Tally
-from tallyworks.sources.files import create_marker, matching_paths
+from tallyworks.sources.files import create_marker, exists, matching_names
 
 _PUBLISHED = "_PUBLISHED"
 _FULL, _ADDED = "full", "added"
@@ -66,11 +66,11 @@ class Table:
 
     def exists(self) -> bool:
         """Whether anything has been published."""
-        return bool(self._published())
+        return bool(self._live())
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change the frame. A missing table is empty."""
-        live = self._live(self._published())
+        live = self._live()
         if self._initial is None or any(folder.endswith(_FULL) for folder in live):
             return self._scan(*live)
         inherited = conform(self._initial, self.schema)
@@ -78,7 +78,7 @@ class Table:
 
     def read_additions(self) -> DataFrame:
         """Only the rows that were appended since the table was last replaced."""
-        return self._scan(*[folder for folder in self._live(self._published()) if folder.endswith(_ADDED)])
+        return self._scan(*[folder for folder in self._live() if folder.endswith(_ADDED)])
 
     def replace(
         self, rows: DataFrame, *, skip_if_empty: bool = False, audit: Callable[[DataFrame], None] | None = None
@@ -119,21 +119,21 @@ class Table:
 
     def superseded_folders(self) -> list[str]:
         """Folders that no new reader will use, for a retention job to remove."""
-        published = self._published()
-        live = set(self._live(published))
-        newest = max(published, default="")
-        return [f"{self.path}/{folder}" for folder in self._attempted() if folder < newest and folder not in live]
+        live = self._live()
+        older = [folder for folder in self._attempted() if folder < max(live, default="")]
+        return [f"{self.path}/{folder}" for folder in sorted(set(older) - set(live))]
 
     def _attempted(self) -> list[str]:
-        return matching_paths(self.spark, self.path, "[0-9]*-*")
+        return sorted(matching_names(self.spark, self.path, "[0-9]*-*"))
 
-    def _published(self) -> list[str]:
-        return [path.split("/")[0] for path in matching_paths(self.spark, self.path, f"[0-9]*-*/{_PUBLISHED}")]
-
-    @staticmethod
-    def _live(published: list[str]) -> list[str]:
-        full_copies = [place for place, folder in enumerate(published) if folder.endswith(_FULL)]
-        return published[max(full_copies, default=0) :]
+    def _live(self) -> list[str]:
+        live = []
+        for folder in reversed(self._attempted()):
+            if exists(self.spark, f"{self.path}/{folder}/{_PUBLISHED}"):
+                live.append(folder)
+                if folder.endswith(_FULL):
+                    break
+        return live
 
     def _scan(self, *folders: str) -> DataFrame:
         if not folders:
@@ -198,7 +198,7 @@ class DailyTable:
         self._write(rows, "append", None)
 
     def _folders(self) -> list[str]:
-        return matching_paths(self.spark, self.path, f"{self.day_column}=*")
+        return sorted(matching_names(self.spark, self.path, f"{self.day_column}=*"))
 
     def _write(self, rows: DataFrame, mode: str, last_step: Callable[[DataFrame], DataFrame] | None) -> None:
         # Rebalancing merges quiet periods into few files and still spreads a busy one over many tasks.

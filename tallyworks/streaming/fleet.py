@@ -26,7 +26,8 @@ def _checkpoint(lake: FleetLake, name: str) -> str:
 def stream_positions(lake: FleetLake, output: str, files_per_batch: int | None = None) -> DataStreamWriter:
     """Append every complete position to the Parquet table at ``output``, exactly once. Repeats stay."""
     positions = clean_positions(_snapshots(lake, files_per_batch)).select(*POSITION_COLUMNS)
-    return positions.writeStream.format("parquet").options(path=output, checkpointLocation=_checkpoint(lake, "positions"))
+    checkpoint = _checkpoint(lake, "positions")
+    return positions.writeStream.format("parquet").options(path=output, checkpointLocation=checkpoint)
 
 
 def read_positions(spark: SparkSession, output: str) -> DataFrame:
@@ -34,7 +35,9 @@ def read_positions(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.schema(schemas.POSITIONS).parquet(output)
 
 
-def stream_merge_silver(lake: FleetLake, run: int | None = None, files_per_batch: int | None = None) -> DataStreamWriter:
+def stream_merge_silver(
+    lake: FleetLake, run: int | None = None, files_per_batch: int | None = None
+) -> DataStreamWriter:
     """Merge each batch's unseen captures into their own days of silver, marked with ``run``."""
     return each_batch(
         _snapshots(lake, files_per_batch), _checkpoint(lake, "silver"), lambda batch: lake.merge_increment(batch, run)

@@ -47,7 +47,8 @@ def test_registration_creates_each_customer_and_case_once(book, requests):
 
     assert values(book.customers.read_additions(), "nome") == ["Already Known", "Too Late", "ana"]
     assert values(book.registry.read().where("pedido_id = 1"), "cliente_id") == [2]
-    assert values(book.rejected.read(), "pedido_id", "reason") == [(5, "bad_length"), (6, "unknown_court"), (7, "no_customer")]
+    rejected = values(book.rejected.read(), "pedido_id", "reason")
+    assert rejected == [(5, "bad_length"), (6, "unknown_court"), (7, "no_customer")]
 
 
 def test_new_ids_avoid_those_that_stray_rows_refer_to(book, requests):
@@ -95,7 +96,8 @@ def test_streamed_payloads_count_by_fetch_time_and_not_by_arrival(spark, tmp_pat
     ]
     for batch in batches:
         frame(spark, STATUS_LOG, *batch).write.mode("append").parquet(inbox)
-        drain(stream_refresh_cases(arriving_rows(spark, STATUS_LOG, inbox), cases, registry, str(tmp_path / "progress")))
+        log = arriving_rows(spark, STATUS_LOG, inbox)
+        drain(stream_refresh_cases(log, cases, registry, str(tmp_path / "progress")))
     assert values(watched_registry(cases, registry).read(), "id", "status_fetched_at", "refreshed", "grau") == [
         (1, june(5), True, "G2"),
         (2, june(6), False, "stored"),

@@ -1,7 +1,7 @@
 import pytest
 
 from tallyworks.cases import queries
-from tallyworks.definitions import definition, standalone
+from tallyworks.definitions import definition
 from tallyworks.sources.raw import CASES, CUSTOMERS, RawTables
 from tests.support import assert_matches_sql, values
 
@@ -11,30 +11,16 @@ DEFINED = {
     queries.case_kpis: "case_kpis",
     queries.case_payload_fields: "payload_fields",
     queries.cases_as_of: "past_registry",
+    queries.cases_daily_run: "daily_run",
     queries.decode_case_numbers: "decoded_requests",
     queries.docket_table: "docket_entries",
     queries.latest_docket_entry: "latest_docket_entries",
     queries.new_docket_entries: "new_docket_entries",
     queries.refresh_cases: "refreshed_registry",
+    queries.rejected_case_requests: "rejected_requests",
+    queries.unreadable_case_payloads: "unreadable_payloads",
 }
 
-# Holds for data whose whole log is older than the run.
-DAILY_RUN = r"""
--- uses: registered_cases, search_outcomes, refreshed_registry
-SELECT numero_processo, c.tribunal_alias, id IS NULL AS is_new, coalesce(answer, 'error') AS outcome,
-       (SELECT count(*) FROM status_processos WHERE processo_id = id) + (found IS NOT NULL)::BIGINT AS log_rows,
-       if(found IS NULL, data_ajuizamento, try_strptime(regexp_extract(found ->> 'dataAjuizamento', '^\d{8}'), '%Y%m%d')::DATE)
-           AS data_ajuizamento,
-       if(found IS NULL, grau, found ->> 'grau') AS grau,
-       if(found IS NULL, classe_nome, found ->> '$.classe.nome') AS classe_nome,
-       if(found IS NULL, orgao_julgador_codigo, (found ->> '$.orgaoJulgador.codigo')::BIGINT) AS orgao_julgador_codigo,
-       if(found IS NULL, assunto_1_nome, found ->> '$.assuntos[0].nome') AS assunto_1_nome,
-       if(found IS NULL, ultima_atualizacao, TIMESTAMP '2026-07-06 07:00:00') AS ultima_atualizacao
-FROM registered_cases c
-LEFT JOIN search_outcomes USING (tribunal_alias, numero_processo)
-LEFT JOIN refreshed_registry USING (numero_processo)
-"""
-
 
 @pytest.mark.parametrize("query", DEFINED)
 def test_query_equals_its_sql_definition(spark, data_dir, query):
@@ -65,7 +51,3 @@ def test_lookups_follow_the_last_recorded_answer(spark, data_dir):
     lookups = queries.collect_case_statuses(spark, data_dir)
     assert_matches_sql(lookups, data_dir, definition("status_lookups"), ignore=["payload_bruto"])
     assert lookups.where("(outcome = 'hit') = (payload_bruto IS NULL)").isEmpty()
-
-
-def test_the_daily_run_refreshes_from_hits_or_else_from_older_payloads(spark, data_dir):
-    assert_matches_sql(queries.cases_daily_run(spark, data_dir), data_dir, standalone(DAILY_RUN))

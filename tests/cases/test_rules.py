@@ -9,7 +9,8 @@ from tests.support import evaluate, frame, values
 def test_the_court_follows_from_branch_and_region(spark):
     known = {"801": "tjac", "807": "tjdft", "826": "tjsp", "827": "tjto", "406": "trf6", "524": "trt24", "399": "stj"}
     expected = known | dict.fromkeys(["800", "828", "400", "407", "525", "601"])
-    assert evaluate(spark, numbers.decode_court, "string", *[number(1, code) for code in expected]) == list(expected.values())
+    courts = evaluate(spark, numbers.decode_court, "string", *[number(1, code) for code in expected])
+    assert courts == list(expected.values())
 
 
 def test_a_number_needs_exactly_twenty_ascii_digits(spark):
@@ -69,11 +70,12 @@ def test_a_past_day_counts_to_its_very_end(spark):
 
 
 def test_the_latest_entry_goes_by_text_and_ties_by_position(spark):
-    entries = [{"nome": "undated"}, {"nome": "first", "dataHora": "9"}, {"nome": "tied", "dataHora": "9"}, {"dataHora": "10"}]
-    documents = [{"movimentos": entries}, {"movimentos": [{"nome": "undated"}, {"dataHora": ""}]}, {"movimentos": []}, "[]"]
+    undated = {"nome": "undated"}
+    entries = [undated, {"nome": "first", "dataHora": "9"}, {"nome": "tied", "dataHora": "9"}, {"dataHora": "10"}]
+    documents = [{"movimentos": entries}, {"movimentos": [undated, {"dataHora": ""}]}, {"movimentos": []}, "[]"]
     log = frame(spark, STATUS_LOG, *[status(key, june(1), document) for key, document in enumerate(documents)])
-    cases = frame(spark, CASES, *map(case, range(5)))
-    assert values(dockets.latest_docket_entries(cases, log), "processo_id", "nome") == [(0, "first"), (1, "undated"), (2, None)]
+    latest = dockets.latest_docket_entries(frame(spark, CASES, *map(case, range(5))), log)
+    assert values(latest, "processo_id", "nome") == [(0, "first"), (1, "undated"), (2, None)]
 
 
 def test_an_empty_docket_starts_the_watch_but_a_missing_one_does_not(spark):
@@ -97,5 +99,6 @@ def test_changes_skip_unreadable_fetches_and_include_nulls(spark):
 
 def test_the_earlier_keyword_wins_wherever_it_stands(spark):
     names = ["Apelação CÍVEL", "Apelação Civel", "Cível e Penal", "Reclamação Trabalhista", None]
-    assert evaluate(spark, reports.classify_case_area, "string", *names) == ["CIVEL", "OTHER", "CRIMINAL", "TRABALHISTA", "OTHER"]
+    areas = evaluate(spark, reports.classify_case_area, "string", *names)
+    assert areas == ["CIVEL", "OTHER", "CRIMINAL", "TRABALHISTA", "OTHER"]
     assert evaluate(spark, lambda name: reports.classify_case_area(name, [("APELA", "X")]), "string", names[0]) == ["X"]

@@ -90,6 +90,12 @@ def test_a_hot_key_is_split_even_against_a_freshly_grouped_table(spark, how):
         assert "skew=true" in executed_plan(joins.lookup(rows, table, ["k"], how).agg(F.max(F.struct("*"))))
 
 
+def test_fanning_out_equals_a_left_join(spark):
+    rows = pairs(spark, (1, 1), (1, 1), (2, 2), (None, 3))
+    table = pairs(spark, (1, 7), (1, 7), (1, None), (4, 0), (None, 0)).withColumnRenamed("v", "w")
+    assert values(joins.fan_out(rows, table, ["k"])) == values(rows.join(table, "k", "left"))
+
+
 def test_presence_treats_nulls_as_equal_but_lookups_do_not(spark):
     rows, others = pairs(spark, (1, 1), (2, 2), (None, 3)), pairs(spark, (1, 0), (1, 0), (None, 0))
     assert values(joins.present_in(rows, others, ["k"]), "v") == [1, 3]

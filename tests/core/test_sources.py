@@ -97,7 +97,8 @@ def test_only_the_days_written_are_replaced(spark, tmp_path):
 
 
 def test_awkward_values_survive_a_csv_round_trip(spark, tmp_path):
-    names = ["", None, " x ", 'a, "b"', '"', '""', "c:\\d\\", '\\"', "one\ntwo", "one\r\ntwo\r", "#1", "ac\u0327ão", "null"]
+    names = ["", None, " x ", 'a, "b"', '"', '""', "c:\\d\\", '\\"']
+    names += ["one\ntwo", "one\r\ntwo\r", "#1", "ac\u0327ão", "null"]
     rows = [{"medicamento_id": 2**62 + n, "nome": name, "fabricante": name} for n, name in enumerate(names)]
     rows += [{}, {"preco_unitario": Decimal("0.50"), "armazenamento_refrigerado": False}]
     stamped = frame(spark, PRODUCTS, *rows, {"createdt": datetime(2018, 11, 4, 0, 30, 0, 123_999)})

@@ -161,7 +161,8 @@ def test_totals_describe_the_moment_they_were_taken(spark, lake):
     for polls in ([], [poll(1, line(1, bus("a", 0)))], [poll(2, line(1, bus("b", 0)))]):
         run_cycle(lake, frame(spark, POLLS, *polls))
         totals.append(lake.control_totals())
-    assert values(totals[0].union(totals[1]).union(totals[2]), "bronze_documents", "silver_rows") == [(0, 0), (1, 1), (2, 2)]
+    together = totals[0].union(totals[1]).union(totals[2])
+    assert values(together, "bronze_documents", "silver_rows") == [(0, 0), (1, 1), (2, 2)]
 
 
 def test_gold_is_stored_in_order(lake):
@@ -186,7 +187,9 @@ def test_streamed_positions_are_written_exactly_once(spark, lake, tmp_path):
 
 
 def test_a_late_older_capture_never_moves_a_vehicle_back(lake):
-    for arriving in (poll(3, line(3, bus("a", 60), bus("b", 0), bus("c", 0))), poll(1, line(1, bus("a", 0), bus("b", 0)))):
+    newer = poll(3, line(3, bus("a", 60), bus("b", 0), bus("c", 0)))
+    older = poll(1, line(1, bus("a", 0), bus("b", 0)))
+    for arriving in (newer, older):
         deliver(lake, arriving)
         drain(streams.stream_last_positions(lake))
     assert values(lake.last_positions.read(), "prefixo_veiculo", "codigo_linha") == [("a", 3), ("b", 1), ("c", 3)]

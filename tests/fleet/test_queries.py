@@ -1,6 +1,6 @@
 import pytest
 
-from tallyworks.definitions import definition, standalone
+from tallyworks.definitions import definition
 from tallyworks.fleet import queries
 from tests.support import assert_matches_sql, is_close_count, is_close_quantile, run_sql, values
 
@@ -11,6 +11,7 @@ DEFINED = {
     queries.fleet_day_overwrite: "reprocessed_silver_days",
     queries.fleet_fastest_reporting_vehicles: "fastest_reporting_vehicles",
     queries.fleet_feed_freshness: "feed_freshness",
+    queries.fleet_first_active_hours: "first_active_hours",
     queries.fleet_flatten_positions: "flat_positions",
     queries.fleet_gold_active_vehicles: "active_vehicles",
     queries.fleet_gold_update_intervals: "update_intervals",
@@ -19,23 +20,6 @@ DEFINED = {
     queries.fleet_vehicle_sessions: "vehicle_sessions",
 }
 
-EXACT_VEHICLES = """
--- uses: silver
-SELECT ['line_day', 'line', 'day', 'all'][grouping(codigo_linha, data_particao) + 1] AS grain,
-       codigo_linha, data_particao, count(*) AS captures, count(DISTINCT prefixo_veiculo) AS vehicles
-FROM silver
-WHERE prefixo_veiculo IS NOT NULL AND codigo_linha IS NOT NULL
-GROUP BY CUBE (codigo_linha, data_particao)
-"""
-
-GAPS_PER_LINE = """
--- uses: capture_gaps
-SELECT codigo_linha, list(gap_seconds) AS gaps
-FROM capture_gaps
-WHERE gap_seconds IS NOT NULL AND codigo_linha IS NOT NULL
-GROUP BY codigo_linha
-"""
-
 
 @pytest.mark.parametrize("query", DEFINED)
 def test_query_equals_its_sql_definition(spark, data_dir, query):
@@ -43,14 +27,15 @@ def test_query_equals_its_sql_definition(spark, data_dir, query):
 
 
 def test_vehicle_estimates_are_close_at_every_level(spark, data_dir):
-    exact = {tuple(row.values())[:-1]: row["vehicles"] for row in run_sql(data_dir, standalone(EXACT_VEHICLES)).to_pylist()}
+    counted = run_sql(data_dir, definition("exact_vehicle_counts")).to_pylist()
+    exact = {tuple(row.values())[:-1]: row["vehicles"] for row in counted}
     estimated = {row[:-1]: row[-1] for row in values(queries.approx_active_vehicles(spark, data_dir))}
     assert estimated.keys() == exact.keys()
     assert all(estimate >= 1 and is_close_count(estimate, exact[group]) for group, estimate in estimated.items())
 
 
 def test_gap_quantiles_are_close_in_rank(spark, data_dir):
-    gaps = {row["codigo_linha"]: row["gaps"] for row in run_sql(data_dir, standalone(GAPS_PER_LINE)).to_pylist()}
+    gaps = {row["codigo_linha"]: row["gaps"] for row in run_sql(data_dir, definition("gaps_per_line")).to_pylist()}
     estimated = values(queries.approx_capture_gap_quantiles(spark, data_dir))
     assert [row[:2] for row in estimated] == sorted((line, len(found)) for line, found in gaps.items())
     for line, _, *estimates in estimated:

@@ -62,7 +62,11 @@ def test_a_capture_belongs_to_its_utc_day(spark):
 
 
 def test_activity_counts_distinct_named_vehicles_on_named_lines(spark):
-    lines = [line(1, bus("a", 0), bus("a", 9), bus("0a", 9), bus("a", 3600)), line(2, bus(None, 0)), line(None, bus("b", 0))]
+    lines = [
+        line(1, bus("a", 0), bus("a", 9), bus("0a", 9), bus("a", 3600)),
+        line(2, bus(None, 0)),
+        line(None, bus("b", 0)),
+    ]
     activity = gold.active_vehicles_per_line_hour(silver_of(spark, poll(1, *lines)))
     assert values(activity) == [(1, "L1", at(0), 2), (1, "L1", at(3600), 1), (2, "L2", at(0), 0)]
 

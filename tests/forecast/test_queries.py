@@ -4,7 +4,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tallyworks.definitions import definition, standalone
+from tallyworks.definitions import definition
 from tallyworks.forecast import queries
 from tallyworks.inventory.columns import SERIES
 from tests.support import assert_matches_sql, run_sql, values
@@ -17,62 +17,6 @@ DEFINED = {
     queries.recursive_linear_forecast: "linear_forecasts",
 }
 
-MODELLED_ROWS = """
--- uses: model_features
-SELECT sala_id, medicamento_id, semana_referencia, lote_id, is_holdout, saidas
-FROM model_features
-QUALIFY count(*) OVER (PARTITION BY sala_id, medicamento_id) >= 10
-"""
-
-FORECAST_DATES = """
--- uses: forecast_history, predictability
-SELECT sala_id, medicamento_id, step AS semana_numero,
-       (SELECT max(semana_referencia) FROM forecast_history) + 7 * step AS data_previsao
-FROM (SELECT *, unnest(range(1, 13))::INTEGER AS step FROM predictability)
-"""
-
-BASELINE_ERRORS = """
--- uses: weekly_stock, linear_forecasts, predictability
-SELECT semana_numero, count(*) AS series_count, avg(actual) AS mean_actual,
-       avg(abs(actual - media_historica)) AS baseline_mae
-FROM linear_forecasts
-JOIN predictability USING (sala_id, medicamento_id)
-JOIN (SELECT sala_id, medicamento_id, semana_referencia AS data_previsao, sum(saidas) AS actual FROM weekly_stock GROUP BY ALL)
-     USING (sala_id, medicamento_id, data_previsao)
-WHERE actual IS NOT NULL
-GROUP BY semana_numero
-"""
-
-STOCK_ON_HAND = """
--- uses: weekly_stock, predictability, product_dimension
-SELECT sala_id, medicamento_id, nivel_previsibilidade, semana_referencia AS last_week,
-       greatest(saldo_final, 0) AS saldo_atual, preco_unitario
-FROM predictability
-JOIN product_dimension USING (medicamento_id)
-LEFT JOIN (SELECT * FROM weekly_stock WHERE saldo_final IS NOT NULL) USING (sala_id, medicamento_id)
-QUALIFY row_number() OVER (PARTITION BY sala_id, medicamento_id ORDER BY semana_referencia DESC, saldo_final) = 1
-"""
-
-PRODUCT_WEEKS = """
--- uses: weekly_stock
-WITH totals AS (
-    SELECT medicamento_id, date_trunc('week', semana_referencia)::DATE AS monday, coalesce(sum(saidas), 0) AS units
-    FROM weekly_stock
-    GROUP BY ALL
-), steps AS (
-    SELECT medicamento_id, sum(units) / ((DATE '2026-03-30' - min(monday)) / 7 + 1) AS baseline,
-           unnest(range(1, 13))::INTEGER AS step
-    FROM totals
-    WHERE monday BETWEEN DATE '2023-01-02' AND DATE '2026-03-30'
-    GROUP BY medicamento_id
-    HAVING count(*) >= 14
-)
-SELECT s.medicamento_id, step AS semana_numero, DATE '2026-03-30' + 7 * step AS data_previsao, baseline,
-       coalesce(units, 0)::DOUBLE AS actual
-FROM steps s
-LEFT JOIN totals t ON t.medicamento_id = s.medicamento_id AND monday = DATE '2026-03-30' + 7 * step
-"""
-
 
 @pytest.mark.parametrize("query", DEFINED)
 def test_query_equals_its_sql_definition(spark, data_dir, query):
@@ -81,7 +25,7 @@ def test_query_equals_its_sql_definition(spark, data_dir, query):
 
 def test_models_fit_their_training_rows_and_beat_the_mean_on_held_out_rows(spark, sample_data):
     scored = queries.forecast_model_scores(spark, sample_data)
-    assert_matches_sql(scored, sample_data, standalone(MODELLED_ROWS), ignore=["prediction", "mae"])
+    assert_matches_sql(scored, sample_data, definition("modelled_rows"), ignore=["prediction", "mae"])
 
     rows = scored.toPandas()
     series = [rows[name] for name in SERIES]
@@ -95,7 +39,7 @@ def test_models_fit_their_training_rows_and_beat_the_mean_on_held_out_rows(spark
 def test_every_eligible_series_gets_twelve_ordered_forecasts_that_its_recommendation_follows(spark, data_dir):
     forecasts = queries.demand_forecast(spark, data_dir)
     figures = ["limite_inferior", "previsao_saidas", "limite_superior"]
-    assert_matches_sql(forecasts, data_dir, standalone(FORECAST_DATES), ignore=figures)
+    assert_matches_sql(forecasts, data_dir, definition("forecast_dates"), ignore=figures)
     assert all(0 <= lower <= predicted <= upper for lower, predicted, upper in values(forecasts, *figures))
     assert queries.fallback_forecast(spark, data_dir).exceptAll(forecasts).isEmpty()
 
@@ -112,9 +56,19 @@ def test_every_eligible_series_gets_twelve_ordered_forecasts_that_its_recommenda
         assert abs(row.erro_medio * Decimal("1.5") - row.band) <= Decimal("0.01")
 
 
+def test_the_published_fact_holds_the_learned_forecasts_with_their_advice(spark, tiny_data):
+    fact = queries.learned_forecast_fact(spark, tiny_data)
+    shown = [*SERIES, "data_previsao", "previsao_saidas", "limite_inferior", "limite_superior", "recomendacao"]
+    advised = queries.demand_forecast(spark, tiny_data).join(queries.demand_predictability(spark, tiny_data), SERIES)
+    assert values(fact, *shown) == values(advised, *shown)
+
+    calendar = run_sql(tiny_data, definition("time_dimension")).to_pylist()
+    assert set(values(fact, "tempo_key", "data_previsao")) <= {tuple(row.values())[:2] for row in calendar}
+
+
 def test_learned_forecasts_hold_up_against_the_plain_mean(spark, sample_data):
     steps = queries.forecast_backtest(spark, sample_data)
-    assert_matches_sql(steps, sample_data, standalone(BASELINE_ERRORS), ignore=["model_mae", "band_coverage"])
+    assert_matches_sql(steps, sample_data, definition("baseline_errors"), ignore=["model_mae", "band_coverage"])
 
     rows = steps.toPandas()
     assert (rows.model_mae * rows.series_count).sum() <= 1.2 * (rows.baseline_mae * rows.series_count).sum()
@@ -124,7 +78,7 @@ def test_learned_forecasts_hold_up_against_the_plain_mean(spark, sample_data):
 def test_orders_fill_the_gap_to_the_recommended_stock(spark, data_dir):
     plan = queries.replenishment_plan(spark, data_dir)
     learned = ["estoque_recomendado_4s", "order_units", "order_value"]
-    assert_matches_sql(plan, data_dir, standalone(STOCK_ON_HAND), ignore=learned)
+    assert_matches_sql(plan, data_dir, definition("stock_on_hand"), ignore=learned)
 
     for row in plan.collect():
         assert row.order_units == max(0, math.ceil(row.estoque_recomendado_4s - row.saldo_atual))
@@ -133,7 +87,7 @@ def test_orders_fill_the_gap_to_the_recommended_stock(spark, data_dir):
 
 def test_product_forecasts_beat_the_plain_mean_and_repeat_exactly(spark, data_dir):
     forecasts = queries.product_demand_forecast(spark, data_dir)
-    weeks = standalone(PRODUCT_WEEKS)
+    weeks = definition("product_weeks")
     assert_matches_sql(forecasts, data_dir, f"SELECT * EXCLUDE (actual) FROM ({weeks})", ignore=["previsao_saidas"])
 
     actuals = run_sql(data_dir, weeks).to_pandas()[["medicamento_id", "semana_numero", "actual"]]

@@ -19,8 +19,9 @@ RUN = ForecastSettings(as_of=NOW.date())
 
 
 def series(room: int, outflows: list, ending: date = LAST_WEEK) -> list[dict]:
+    ids = {"sala_id": room, "medicamento_id": 1, "lote_id": 1}
     return [
-        {"sala_id": room, "medicamento_id": 1, "lote_id": 1, "semana_referencia": ending - timedelta(weeks=age), "saidas": units}
+        {**ids, "semana_referencia": ending - timedelta(weeks=age), "saidas": units}
         for age, units in enumerate(reversed(outflows))
     ]
 
@@ -70,7 +71,8 @@ def test_short_series_are_skipped_or_flat_and_all_share_the_same_dates(spark):
 
 def test_the_error_is_rounded_before_it_widens_the_band(spark):
     def bound(name):
-        return evaluate(spark, lambda *pair: predictions.forecast_bounds(*pair)[name], "double double", (10, 1.004), (1, 2))
+        cases = [(10, 1.004), (1, 2)]
+        return evaluate(spark, lambda *pair: predictions.forecast_bounds(*pair)[name], "double double", *cases)
 
     assert bound("limite_inferior") == [Decimal("8.50"), 0] and bound("limite_superior") == [Decimal("11.50"), 4]
 
@@ -92,7 +94,8 @@ def test_the_first_step_repeats_the_last_observed_week_of_a_cycle(spark):
 
 
 def test_series_stay_whole_across_arrow_batches(spark, monkeypatch):
-    history = History.of(weekly(spark, *[series(room, [room * n % 17 for n in range(15 + room)]) for room in range(9)]), RUN)
+    fact = weekly(spark, *[series(room, [room * n % 17 for n in range(15 + room)]) for room in range(9)])
+    history = History.of(fact, RUN)
     expected = values(models.model_paths(history))
     monkeypatch.setattr(models, "_BATCH_ROWS", 12)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
@@ -100,7 +103,8 @@ def test_series_stay_whole_across_arrow_batches(spark, monkeypatch):
 
 
 def test_an_oversized_series_is_fitted_across_the_cluster_and_changes_no_other(spark):
-    fact = weekly(spark, series(1, [10, 30, 20, 50, 40] * 20), series(2, [n * n % 23 for n in range(30)]), series(3, [1] * 5))
+    long, ordinary = series(1, [10, 30, 20, 50, 40] * 20), series(2, [n * n % 23 for n in range(30)])
+    fact = weekly(spark, long, ordinary, series(3, [1] * 5))
     roomy = replace(RUN, model=BoostingParams(trees=3))
     plain, split = History.of(fact, roomy), History.of(fact, replace(roomy, max_task_rows=50))
     assert split.has_oversized_series and values(split.features) == values(plain.features)
@@ -128,7 +132,8 @@ def test_runs_accumulate_without_revision_and_are_published_with_every_earlier_a
     assert store.run(fact, RUN) == ((0, 12), (0, 1), {"ALTA": 1})
     assert store.run(fact, replace(RUN, settling_weeks=11)) == ((2, 10), (1, 0), {"MUY BAIXA": 1})
     assert values(store.forecasts.read(), "previsao_saidas") == [10] * 12 + [30] * 2
-    assert values(store.recommendations.read(), "total_previsto_12s", "estoque_recomendado_4s") == [(120, 44), (360, 240)]
+    recommended = values(store.recommendations.read(), "total_previsto_12s", "estoque_recomendado_4s")
+    assert recommended == [(120, 44), (360, 240)]
 
     assert store.publish(warehouse.calendar, NOW) == 14 + 13
     extended = values(warehouse.calendar.read())

@@ -59,7 +59,8 @@ def test_a_failed_fact_stops_the_alerts_and_a_rerun_completes_the_schema(spark,
     assert_matches_sql(warehouse.control_totals(), tiny_data, definition("warehouse_control_totals"))
     assert +Counter(report.per_level) == Counter(values(warehouse.alerts.read(), "nivel_alerta"))
     assert report.without_balance == warehouse.current.read().count() - warehouse.alerts.read().count()
-    for table, key in [(warehouse.weekly, "fact_key"), (warehouse.current, "fact_key"), (warehouse.alerts, "alerta_key")]:
+    key_columns = {warehouse.weekly: "fact_key", warehouse.current: "fact_key", warehouse.alerts: "alerta_key"}
+    for table, key in key_columns.items():
         keys = values(table.read(), key)
         assert keys[0] > 0 and len(set(keys)) == len(keys)
         assert set(values(table.read(), "createdtm")) == {JULY}

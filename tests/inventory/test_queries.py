@@ -9,6 +9,7 @@ DEFINED = {
     queries.alert_history: "alert_history",
     queries.alert_summary: "alert_summary",
     queries.alerts_by_abc_class: "alerts_by_abc_class",
+    queries.conflicting_lots: "conflicting_lots",
     queries.constraint_violations: "constraint_violations",
     queries.current_stock_fact: "current_stock",
     queries.dim_time_rebuild: "time_dimension",
@@ -23,7 +24,9 @@ DEFINED = {
     queries.ledger_unresolved_rows: "unresolved_ledger_rows",
     queries.lot_expiry_flags: "lot_expiry_flags",
     queries.movement_trend_totals: "movement_trends",
+    queries.recent_demand: "recent_demand",
     queries.seasonality_index: "seasonality_index",
+    queries.series_closing_balances: "series_balance",
     queries.stock_alerts: "stock_alerts",
     queries.stock_coverage: "stock_coverage",
     queries.stockout_episodes: "stockout_episodes",
@@ -39,15 +42,6 @@ KEYED_DIMENSIONS = [
     (queries.dim_lot_rebuild, "lot_dimension", "lote_key"),
 ]
 
-EXACT_PROFILE = """
-SELECT medicamento_id, count(*), max(semana_referencia), count(DISTINCT sala_id), count(DISTINCT lote_id),
-       list(saidas) FILTER (saidas IS NOT NULL)
-FROM estoque_movimentacao_semanal
-WHERE medicamento_id IS NOT NULL
-GROUP BY medicamento_id
-ORDER BY medicamento_id
-"""
-
 
 @pytest.mark.parametrize("query", DEFINED)
 def test_query_equals_its_sql_definition(spark, data_dir, query):
@@ -63,7 +57,7 @@ def test_dimension_equals_its_sql_definition_and_has_unique_keys(spark, data_dir
 
 
 def test_the_product_profile_is_close_to_the_exact_one(spark, data_dir):
-    exact = [tuple(row.values()) for row in run_sql(data_dir, EXACT_PROFILE).to_pylist()]
+    exact = [tuple(row.values()) for row in run_sql(data_dir, definition("exact_product_profile")).to_pylist()]
     estimated = values(queries.approx_product_profile(spark, data_dir))
     assert [row[:3] for row in estimated] == [row[:3] for row in exact]
     for (*_, rooms, lots, median, tail), (*_, true_rooms, true_lots, outflows) in zip(estimated, exact):

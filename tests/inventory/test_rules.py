@@ -100,7 +100,9 @@ def test_balances_equal_a_week_by_week_loop(spark):
             flows.append(move(number, sala_id=room, opening=recorded, entradas=inflow, demand=demand))
             served = min(demand, balance + inflow)
             expected.append((room, week(number), balance, served, balance := balance + inflow - served, balance == 0))
-    schema = "sala_id int, medicamento_id int, lote_id int, semana_referencia date, opening int, entradas long, demand long"
+    schema = """
+        sala_id bigint, medicamento_id bigint, lote_id bigint, semana_referencia date,
+        opening int, entradas bigint, demand bigint"""
     rolled = ledger.roll_forward_balances(frame(spark, schema, *flows))
     shown = ["sala_id", "semana_referencia", "saldo_inicial", "saidas", "saldo_final", "ruptura_estoque"]
     assert values(rolled, *shown) == expected
@@ -130,8 +132,9 @@ def test_demand_is_shared_out_among_lots_of_one_date_whatever_their_ids(spark):
 
 def test_a_share_exactly_on_a_boundary_opens_the_next_abc_class(spark):
     def classes(*sales):
-        rows = [move(0, medicamento_id=n, saidas=units, valor_venda_unitario=Decimal(1)) for n, units in enumerate(sales)]
-        return "".join(name for _, name in values(metrics.abc_curve(frame(spark, LEDGER, *rows)), "position", "abc_class"))
+        rows = [move(0, medicamento_id=n, saidas=units) for n, units in enumerate(sales)]
+        curve = metrics.abc_curve(frame(spark, LEDGER, *rows).withColumn("valor_venda_unitario", F.lit(Decimal(1))))
+        return "".join(name for _, name in values(curve, "position", "abc_class"))
 
     assert classes(80, 15, 5, None) == "ABCC"
     assert classes(79, 15, 6) == "AAB"
