@@ -24,8 +24,10 @@ from tallyworks.workspace import new_workspace
 RUN_DATE = date(2026, 7, 6)
 
 
-def _new_book(spark: SparkSession, **existing: DataFrame) -> CaseBook:
-    return CaseBook(spark, new_workspace(spark, "cases"), **existing)
+def _new_book(raw: RawTables, *tables: str) -> CaseBook:
+    book = CaseBook(raw.spark, new_workspace(raw.spark, "cases"))
+    book.take_over(raw, tables)
+    return book
 
 
 def _recorded_search(raw: RawTables) -> Search:
@@ -46,7 +48,7 @@ def rejected_case_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def get_or_create_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer id of every valid request, after creating each unseen customer once."""
     raw = RawTables(spark, data_dir)
-    book = _new_book(spark, customers=raw[CUSTOMERS])
+    book = _new_book(raw, CUSTOMERS)
     book.add_customers(raw[REQUESTS])
     return resolve_customers(valid_requests(raw[REQUESTS]), raw[CUSTOMERS], book.customers.read())
 
@@ -54,7 +56,7 @@ def get_or_create_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 def register_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry after all requests are registered, with each case's customer and winning request."""
     raw = RawTables(spark, data_dir)
-    book = _new_book(spark, customers=raw[CUSTOMERS], cases=raw[CASES])
+    book = _new_book(raw, CUSTOMERS, CASES)
     book.register(raw[REQUESTS])
     return reports.with_customer_names(book.registry.read(), book.customers.read()).select(
         NUMBER, "id", CUSTOMER, F.col("nome").alias("nome_cliente"), COURT, REQUEST
@@ -64,7 +66,7 @@ def register_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 def collect_case_statuses(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """Look every case up, log the hits, and return each lookup's outcome."""
     raw = RawTables(spark, data_dir)
-    book = _new_book(spark, cases=raw[CASES], statuses=raw[STATUS_LOG])
+    book = _new_book(raw, CASES, STATUS_LOG)
     book.collect_statuses(_recorded_search(raw), datetime.combine(day, FETCH_TIME))
     return book.lookups.read().drop("http_status")
 
@@ -72,22 +74,22 @@ def collect_case_statuses(spark: SparkSession, data_dir: str, day: date = RUN_DA
 def refresh_cases(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """The registry after each case has taken the details of its newest payload."""
     raw = RawTables(spark, data_dir)
-    book = _new_book(spark, cases=raw[CASES], statuses=raw[STATUS_LOG])
-    book.refresh(datetime.combine(day, REFRESH_TIME))
+    book = _new_book(raw, CASES)
+    book.refresh(datetime.combine(day, REFRESH_TIME), raw[STATUS_LOG])
     return book.registry.read().drop(REQUEST)
 
 
 def unreadable_case_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cases that a refresh skips, each with the newest payload that it cannot read."""
     raw = RawTables(spark, data_dir)
-    book = _new_book(spark, cases=raw[CASES], statuses=raw[STATUS_LOG])
-    return book.unreadable_cases().select("id", NUMBER, "status_fetched_at", PAYLOAD)
+    skipped = registry.apply_newest_payloads(raw[CASES], raw[STATUS_LOG]).where(registry.was_unreadable())
+    return skipped.select("id", NUMBER, "status_fetched_at", PAYLOAD)
 
 
 def cases_daily_run(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """Run the whole daily job, and show what it did to each case."""
     raw = RawTables(spark, data_dir)
-    book = _new_book(spark, customers=raw[CUSTOMERS], cases=raw[CASES], statuses=raw[STATUS_LOG])
+    book = _new_book(raw, CUSTOMERS, CASES, STATUS_LOG)
     book.run_day(raw[REQUESTS], _recorded_search(raw), day)
     return (
         book.registry.read()

@@ -2,7 +2,7 @@
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.cases.columns import CASE, FETCHED, PAYLOAD
@@ -29,6 +29,11 @@ def apply_newest_payloads(cases: DataFrame, log: DataFrame, how: str = "left") -
     return cases.join(statuses, "id", how).withColumns({**details, "refreshed": refreshed}).drop("_new")
 
 
+def was_unreadable() -> Column:
+    """Whether ``apply_newest_payloads`` found a payload for a case but had to skip it."""
+    return F.isnotnull("status_fetched_at") & ~F.col("refreshed")
+
+
 def refresh_cases(cases: DataFrame, log: DataFrame, now: datetime) -> DataFrame:
     """``apply_newest_payloads``, with refreshed cases stamped ``now`` even if nothing changed."""
     stamp = F.when(F.col("refreshed"), wall_clock(now)).otherwise(F.col("ultima_atualizacao"))

@@ -111,7 +111,8 @@ def run_cases(spark: SparkSession, options: argparse.Namespace) -> None:
         search = partial(lookup_remote, transport=CourtSearch(options.search_url, os.environ[API_KEY_VARIABLE]))
     else:
         search = partial(lookup_recorded, answers=raw[tables.SEARCH_ANSWERS])
-    book = CaseBook(spark, f"{options.store}/cases", raw[tables.CUSTOMERS], raw[tables.CASES], raw[tables.STATUS_LOG])
+    book = CaseBook(spark, f"{options.store}/cases")
+    book.take_over(raw)
     book.run_day(raw[tables.REQUESTS], search, options.date)
 
 

@@ -15,7 +15,7 @@ from tallyworks.fleet.columns import INGEST_DAY, INGESTED, POLL
 from tallyworks.functions.dates import format_instant, parse_instant, utc_day
 from tallyworks.functions.evaluation import evaluated_once
 from tallyworks.functions.json import field, has_field, is_object, list_length, parse_strict
-from tallyworks.sources.files import exists, matching_names
+from tallyworks.sources.files import appending, exists, matching_names
 from tallyworks.sources.tables import no_rows
 
 # How far the clock of the storage may lag behind the clock that timed a poll.
@@ -61,7 +61,7 @@ def as_documents(polls: DataFrame) -> DataFrame:
 
 def land_snapshots(polls: DataFrame, folder: str) -> None:
     """Add polls to bronze as JSON Lines files, in one folder per UTC ingestion date."""
-    as_documents(polls).write.partitionBy(INGEST_DAY).mode("append").text(folder)
+    appending(as_documents(polls)).partitionBy(INGEST_DAY).text(folder)
 
 
 def has_documents(spark: SparkSession, folder: str) -> bool:

@@ -23,7 +23,7 @@ SETTINGS = ForecastSettings(as_of=REPORTING_DATE)
 
 
 def _weekly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weekly_movements(RawTables(spark, data_dir))
+    return weekly_movements(RawTables(spark, data_dir), [OUTFLOW])
 
 
 def _stored_run(spark: SparkSession, data_dir: str, settings: ForecastSettings) -> ForecastStore:
@@ -98,6 +98,9 @@ def product_demand_forecast(spark: SparkSession, data_dir: str, settings: Foreca
 def replenishment_plan(spark: SparkSession, data_dir: str, settings: ForecastSettings = SETTINGS) -> DataFrame:
     """The units to order for each series to reach its recommended stock, and their cost."""
     raw = RawTables(spark, data_dir)
-    weekly = weekly_movements(raw)
-    recommended = advice.build_recommendations(predictions.build_outlook(History.of(weekly, settings)), settings.cutoff)
-    return advice.replenishment_plan(recommended, weekly, PRODUCT_DIMENSION.current_members(raw[PRODUCTS]))
+    outlook = predictions.build_outlook(History.of(weekly_movements(raw, [OUTFLOW]), settings))
+    return advice.replenishment_plan(
+        advice.build_recommendations(outlook, settings.cutoff),
+        weekly_movements(raw, ["saldo_final"]),
+        PRODUCT_DIMENSION.current_members(raw[PRODUCTS]),
+    )

@@ -1,5 +1,6 @@
 """Calendar attributes and UTC arithmetic."""
 
+from collections.abc import Iterable
 from datetime import date, datetime, time
 
 from pyspark.sql import Column
@@ -9,10 +10,13 @@ MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
-_TO_THE_MINUTE = r"(?!0000)\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}"
+_TO_THE_MINUTE = r"\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}"
 _SECONDS = r":\d{2}(?:\.\d+)?"
 _OFFSET = r"(?:Z|[+-]\d{2}(?::?\d{2})?)"
 
+# The first second of the year 1 and the last of the year 9999, in UTC.
+_CALENDAR_SECONDS = (-62_135_596_800, 253_402_300_799)
+
 
 def midnight(day: date) -> datetime:
     """The first moment of a day, without a zone."""
@@ -24,6 +28,11 @@ def wall_clock(moment: datetime | None) -> Column:
     return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")
 
 
+def is_among(day: Column, days: Iterable[date]) -> Column:
+    """Whether a date is one of ``days``. They go as text, as PySpark has no literals for years below 1000."""
+    return day.isin([F.lit(listed.isoformat()).cast("date") for listed in days])
+
+
 def time_slot(instant: Column | str, seconds: int) -> Column:
     """Number of the fixed-length slot, counted from 1970 UTC, that an instant falls into."""
     micros, width = F.unix_micros(instant), F.lit(seconds * MICROS_PER_SECOND)
@@ -62,15 +71,17 @@ def format_instant(instant: Column | str) -> Column:
 def parse_instant(text: Column) -> Column:
     """Read an ISO 8601 date and time; without an offset it is UTC. Anything else gives null.
 
-    A bare cast would also accept a lone date, and would read ``12:00`` as noon today.
+    A bare cast would also accept a lone date, and would read ``12:00`` as noon today. An offset can
+    push a placeholder such as 9999-12-31 off the calendar; that gives null too.
     """
     with_seconds = F.regexp_replace(text, r"^(.{16})(?!:)", "$1:00")
     with_offset = F.regexp_replace(with_seconds, rf"^(.{{16}}{_SECONDS})\z", "$1Z")
-    return (
+    instant = (
         F.when(text.rlike(rf"^{_TO_THE_MINUTE}{_SECONDS}{_OFFSET}\z"), text)
         .when(text.rlike(rf"^{_TO_THE_MINUTE}(?:{_SECONDS})?{_OFFSET}?\z"), with_offset)
         .try_cast("timestamp")
     )
+    return F.when(F.unix_seconds(instant).between(*_CALENDAR_SECONDS), instant)
 
 
 def weekday_from_sunday(day: Column | str) -> Column:

@@ -1,18 +1,19 @@
 """The weekly and the current stock fact."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.inventory.columns import LOT, PRODUCT, ROOM, SERIES, WEEK
+from tallyworks.inventory.columns import GRAIN, LOT, PRODUCT, ROOM, SERIES, WEEK
 from tallyworks.inventory.dimensions import agreed_lots
 from tallyworks.operators.dedup import distinct_members, latest_period_rows, least_per_key
 from tallyworks.operators.joins import fan_out, lookup
 from tallyworks.sources.raw import LEDGER, LOTS, PRODUCTS, ROOMS, RawTables
 
 # Also the order that decides between rival rows: the lowest closing balance is the cautious choice.
-MEASURES = ["saldo_final", "saidas", "entradas", "saldo_inicial", "valor_venda_unitario", "ruptura_estoque"]
+MEASURES = ("saldo_final", "saidas", "entradas", "saldo_inicial", "valor_venda_unitario", "ruptura_estoque")
 
 _MONTH = "mes_referencia"
 
@@ -42,20 +43,26 @@ def resolve_dimension_keys(moves: DataFrame, dimensions: Dimensions) -> DataFram
     return moves
 
 
-def dedup_fact_grain(ledger: DataFrame) -> DataFrame:
-    """One dated ledger row per series, lot and week."""
+def dedup_fact_grain(ledger: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """One dated ledger row per series, lot and week, with the named measures.
+
+    Tie-breakers that rank below all of those cannot change them, and are neither read nor shuffled.
+    """
+    deciding = MEASURES[: max((MEASURES.index(name) + 1 for name in measures), default=0)]
+    dated = ledger.select(*GRAIN, *deciding).where(F.isnotnull(WEEK))
     # The lot leads the key because it is the most selective column, which makes the sort cheapest.
-    return least_per_key(ledger.where(F.col(WEEK).isNotNull()), [LOT, WEEK, *SERIES], MEASURES)
+    unique = least_per_key(dated, [LOT, WEEK, *SERIES], deciding) if deciding else dated.distinct()
+    return unique.select(*GRAIN, *measures)
 
 
-def resolved_movements(ledger: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """The rows of the weekly fact, without limits."""
-    return resolve_dimension_keys(dedup_fact_grain(ledger.select(*SERIES, LOT, WEEK, *MEASURES)), dimensions)
+def resolved_movements(ledger: DataFrame, dimensions: Dimensions, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """The rows of the weekly fact with the named measures, without limits."""
+    return resolve_dimension_keys(dedup_fact_grain(ledger, measures), dimensions)
 
 
-def weekly_movements(raw: RawTables) -> DataFrame:
+def weekly_movements(raw: RawTables, measures: Sequence[str] = MEASURES) -> DataFrame:
     """``resolved_movements`` straight from the raw tables."""
-    return resolved_movements(raw[LEDGER], Dimensions.from_raw(raw))
+    return resolved_movements(raw[LEDGER], Dimensions.from_raw(raw), measures)
 
 
 def attach_monthly_limits(rows: DataFrame, limits: DataFrame) -> DataFrame:

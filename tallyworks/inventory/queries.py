@@ -15,8 +15,8 @@ from tallyworks.inventory.columns import GRAIN, WEEK
 from tallyworks.inventory.dimensions import PRODUCT_DIMENSION, ROOM_DIMENSION, agreed_lots, conflicting_lot_rows
 from tallyworks.inventory.facts import (
     Dimensions,
+    attach_monthly_limits,
     build_current_stock,
-    build_weekly_stock,
     resolved_movements,
     weekly_movements,
 )
@@ -51,7 +51,7 @@ def _backfill(upsert: Callable[[DataFrame, datetime], None], exports: DataFrame,
 def _todays_alerts(raw: RawTables, as_of: date) -> DataFrame:
     known = Dimensions.from_raw(raw)
     current = build_current_stock(raw[LEDGER], known, raw[LIMITS])
-    return alerts.build_stock_alerts(current, resolved_movements(raw[LEDGER], known), known.lots, as_of)
+    return alerts.build_stock_alerts(current, resolved_movements(raw[LEDGER], known, ["saidas"]), known.lots, as_of)
 
 
 def dim_room_upsert(spark: SparkSession, data_dir: str, load_times: Sequence[datetime] = LOAD_TIMES) -> DataFrame:
@@ -118,7 +118,7 @@ def stock_alerts(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAT
     warehouse.load_dimensions(raw, now)
     warehouse.rebuild_current(raw, now)
     # Alerts need only the last weeks of the weekly fact, so it is left unstored and the date reaches the scan.
-    warehouse.rebuild_alerts(as_of, now, resolved_movements(raw[LEDGER], warehouse.dimensions()))
+    warehouse.rebuild_alerts(as_of, now, resolved_movements(raw[LEDGER], warehouse.dimensions(), ["saidas"]))
     return warehouse.alerts.read().drop(*_BOOKKEEPING)
 
 
@@ -132,7 +132,7 @@ def warehouse_refresh(spark: SparkSession, data_dir: str, as_of: date = REPORTIN
 def fact_surrogate_keys(spark: SparkSession, data_dir: str, first_load_through: date = date(2026, 4, 6)) -> DataFrame:
     """Gapless, lasting keys of the weekly fact: one load through ``first_load_through``, then one of all rows."""
     warehouse = _new_warehouse(spark)
-    weekly = materialize(weekly_movements(RawTables(spark, data_dir)).select(*GRAIN))
+    weekly = materialize(weekly_movements(RawTables(spark, data_dir), measures=[]))
     warehouse.issue_fact_keys(weekly.where(F.col(WEEK) <= first_load_through), load_number=1)
     warehouse.issue_fact_keys(weekly, load_number=2)
     return warehouse.fact_keys.read()
@@ -160,7 +160,7 @@ def ledger_unresolved_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_balance_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every weekly balance recomputed from the flows, with the demand that stock could not meet."""
-    return ledger.replay_balances(weekly_movements(RawTables(spark, data_dir)))
+    return ledger.replay_balances(weekly_movements(RawTables(spark, data_dir), ["saldo_inicial", "entradas", "saidas"]))
 
 
 def ledger_missing_weeks(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
@@ -195,7 +195,7 @@ def fefo_lot_pick(spark: SparkSession, data_dir: str) -> DataFrame:
 def fefo_expiry_loss(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """The units of each lot that will expire unsold at the recent rate of demand."""
     raw = RawTables(spark, data_dir)
-    return lots.expiry_loss(raw[LOTS], weekly_movements(raw), as_of)
+    return lots.expiry_loss(raw[LOTS], weekly_movements(raw, ["saidas"]), as_of)
 
 
 def lot_expiry_flags(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
@@ -205,7 +205,7 @@ def lot_expiry_flags(spark: SparkSession, data_dir: str, as_of: date = REPORTING
 
 def recent_demand(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """Each series' mean outflow from four weeks before ``as_of`` on, the rate behind its days of cover."""
-    demand = alerts.trailing_outflow(weekly_movements(RawTables(spark, data_dir)), as_of)
+    demand = alerts.trailing_outflow(weekly_movements(RawTables(spark, data_dir), ["saidas"]), as_of)
     return demand.withColumn("mean_outflow", F.try_divide("recent_outflow", "recent_rows"))
 
 
@@ -218,7 +218,8 @@ def alert_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert levels of all past weeks, counted per room and month."""
     raw = RawTables(spark, data_dir)
     known = Dimensions.from_raw(raw)
-    return alerts.alert_history(build_weekly_stock(raw[LEDGER], known, raw[LIMITS]), known.lots)
+    balances = attach_monthly_limits(resolved_movements(raw[LEDGER], known, ["saldo_final"]), raw[LIMITS])
+    return alerts.alert_history(balances, known.lots)
 
 
 def alerts_by_abc_class(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
@@ -234,17 +235,18 @@ def alerts_by_abc_class(spark: SparkSession, data_dir: str, as_of: date = REPORT
 
 def abc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products ranked by sales value and classed A, B or C."""
-    return metrics.abc_curve(weekly_movements(RawTables(spark, data_dir)))
+    return metrics.abc_curve(weekly_movements(RawTables(spark, data_dir), ["saidas", "valor_venda_unitario"]))
 
 
 def inventory_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each series' stock turns over per quarter."""
-    return metrics.inventory_turnover(weekly_movements(RawTables(spark, data_dir)))
+    weekly = weekly_movements(RawTables(spark, data_dir), ["saldo_inicial", "saidas", "saldo_final"])
+    return metrics.inventory_turnover(weekly)
 
 
 def stock_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days of demand covered by each series' stock at the end of each month."""
-    return metrics.stock_coverage(weekly_movements(RawTables(spark, data_dir)))
+    return metrics.stock_coverage(weekly_movements(RawTables(spark, data_dir), ["saidas", "saldo_final"]))
 
 
 def stockout_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,7 +261,7 @@ def stockout_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonality_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's demand per month of the year, relative to its overall mean."""
-    return metrics.seasonality_index(weekly_movements(RawTables(spark, data_dir)))
+    return metrics.seasonality_index(weekly_movements(RawTables(spark, data_dir), ["saidas"]))
 
 
 def movement_trend_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,21 +1,23 @@
 """The daily case job: register requests, fetch statuses, refresh the registry."""
 
 import logging
+from collections.abc import Collection
 from datetime import date, datetime, time
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.cases import schemas
-from tallyworks.cases.columns import CASE, CUSTOMER, REQUEST
+from tallyworks.cases.columns import CASE, CUSTOMER
 from tallyworks.cases.lookup import Search, classify_answers
 from tallyworks.cases.registration import new_cases, new_customers, valid_requests, vet_requests
-from tallyworks.cases.registry import apply_newest_payloads, refresh_cases
+from tallyworks.cases.registry import apply_newest_payloads, refresh_cases, was_unreadable
 from tallyworks.operators.keys import greatest_key
 from tallyworks.operators.tally import Tally
 from tallyworks.session import prepare, run_together
-from tallyworks.sources.raw import CUSTOMERS, SCHEMAS, STATUS_LOG
+from tallyworks.sources.raw import CASES, CUSTOMERS, SCHEMAS, STATUS_LOG, RawTables
 from tallyworks.sources.tables import Table, no_rows
 
 log = logging.getLogger(__name__)
@@ -23,8 +25,6 @@ log = logging.getLogger(__name__)
 FETCH_TIME = time(6)
 REFRESH_TIME = time(7)
 
-_UNREADABLE = "status_fetched_at IS NOT NULL AND NOT refreshed"
-
 
 class RegistrationReport(NamedTuple):
     """What became of the requests."""
@@ -51,27 +51,22 @@ class RefreshReport(NamedTuple):
 
 
 class CaseBook:
-    """Customers, the case registry and the status log, stored under one folder.
-
-    ``customers``, ``cases`` and ``statuses`` are existing tables to continue from; they are not changed.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        customers: DataFrame | None = None,
-        cases: DataFrame | None = None,
-        statuses: DataFrame | None = None,
-    ) -> None:
+    """Customers, the case registry and the status log, stored under one folder."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = prepare(spark)
-        cases = None if cases is None else cases.withColumn(REQUEST, F.lit(None))
-        self.customers = Table(spark, f"{folder}/clientes", SCHEMAS[CUSTOMERS], customers)
-        self.registry = Table(spark, f"{folder}/processos", schemas.REGISTRY, cases)
-        self.statuses = Table(spark, f"{folder}/status_processos", SCHEMAS[STATUS_LOG], statuses)
+        self.customers = Table(spark, f"{folder}/{CUSTOMERS}", SCHEMAS[CUSTOMERS])
+        self.registry = Table(spark, f"{folder}/{CASES}", schemas.REGISTRY)
+        self.statuses = Table(spark, f"{folder}/{STATUS_LOG}", SCHEMAS[STATUS_LOG])
         self.lookups = Table(spark, f"{folder}/last_lookups", schemas.LOOKUPS)
         self.rejected = Table(spark, f"{folder}/rejected/requests", schemas.REJECTED_REQUESTS)
 
+    def take_over(self, raw: RawTables, names: Collection[str] = (CUSTOMERS, CASES, STATUS_LOG)) -> None:
+        """Start each named table as a copy of the raw one. A table that is stored already is left alone."""
+        tables = (self.customers, self.registry, self.statuses)
+        missing = [table for table in tables if table.name in names and not table.exists()]
+        run_together(self.spark, *[partial(table.replace, _padded(raw[table.name], table)) for table in missing])
+
     def run_day(
         self, requests: DataFrame, search: Search, day: date
     ) -> tuple[RegistrationReport, LookupReport, RefreshReport]:
@@ -87,7 +82,7 @@ class CaseBook:
         customers = self.customers.read()
         # A stored case may name a customer who is missing. No newcomer may inherit that id.
         taken = F.greatest(greatest_key(customers, CUSTOMER), greatest_key(self.registry.read(), CUSTOMER))
-        return _append_with_nulls(self.customers, new_customers(valid_requests(requests), customers, taken))
+        return self.customers.append(_padded(new_customers(valid_requests(requests), customers, taken), self.customers))
 
     def register(self, requests: DataFrame) -> RegistrationReport:
         """Register the requested cases that are not known yet, and set invalid requests aside.
@@ -105,7 +100,7 @@ class CaseBook:
         # The log may hold rows of unknown cases. No new case may inherit them with its id.
         taken = F.greatest(greatest_key(registry, "id"), greatest_key(self.statuses.read(), CASE))
         cases = new_cases(valid_requests(requests), self.customers.read(), registry, taken)
-        registered = _append_with_nulls(self.registry, cases)
+        registered = self.registry.append(_padded(cases, self.registry))
         report = RegistrationReport(registered, tally.counts()["valid"] - registered, rejected, created)
         log.info("registration: %s", report)
         return report
@@ -119,10 +114,11 @@ class CaseBook:
         log.info("lookups: %s", report)
         return report
 
-    def refresh(self, now: datetime) -> RefreshReport:
-        """Update every case from its newest payload, all of them or none."""
-        tally = Tally(refreshed=F.count_if("refreshed"), unreadable=F.count_if(F.expr(_UNREADABLE)))
-        self.registry.replace(tally.watch(refresh_cases(self.registry.read(), self.statuses.read(), now)))
+    def refresh(self, now: datetime, statuses: DataFrame | None = None) -> RefreshReport:
+        """Update all cases, or none, from their newest payloads in the stored log or in the given ``statuses``."""
+        refreshed = refresh_cases(self.registry.read(), self.statuses.read() if statuses is None else statuses, now)
+        tally = Tally(refreshed=F.count_if("refreshed"), unreadable=F.count_if(was_unreadable()))
+        self.registry.replace(tally.watch(refreshed))
         report = RefreshReport(**tally.counts())
         log.info("registry: %s", report)
         return report
@@ -133,8 +129,9 @@ class CaseBook:
 
     def unreadable_cases(self) -> DataFrame:
         """The cases that a refresh skips, with the payload that it cannot read."""
-        return apply_newest_payloads(self.registry.read(), self.statuses.read()).where(_UNREADABLE)
+        return apply_newest_payloads(self.registry.read(), self.statuses.read()).where(was_unreadable())
 
 
-def _append_with_nulls(table: Table, rows: DataFrame) -> int:
-    return table.append(rows.unionByName(no_rows(table.spark, table.schema), allowMissingColumns=True))
+def _padded(rows: DataFrame, table: Table) -> DataFrame:
+    """The rows, with nulls in those of the table's columns that they lack."""
+    return rows.unionByName(no_rows(table.spark, table.schema), allowMissingColumns=True)

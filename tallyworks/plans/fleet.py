@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyworks.fleet import bronze, gold, schemas
 from tallyworks.fleet.columns import CAPTURE_DAY, CAPTURED, INGESTED, LINE, POLL, VEHICLE
 from tallyworks.fleet.silver import build_silver, sift_positions, unseen_captures
-from tallyworks.functions.dates import utc_day
+from tallyworks.functions.dates import is_among, utc_day
 from tallyworks.functions.numbers import total
 from tallyworks.operators.ranking import ordered_output
 from tallyworks.operators.tally import Tally
@@ -100,7 +100,7 @@ class FleetLake:
     def reprocess_days(self, days: Sequence[date], snapshots: DataFrame | None = None) -> None:
         """Rebuild only the named capture days. All snapshots are read, as captures may come any time late."""
         captures = build_silver(self.snapshots() if snapshots is None else snapshots)
-        self.silver.overwrite_days(_from_run(captures.where(F.col(CAPTURE_DAY).isin(list(days))), None))
+        self.silver.overwrite_days(_from_run(captures.where(is_among(F.col(CAPTURE_DAY), days)), None))
 
     def merge_increment(self, snapshots: DataFrame, run: int | None = None) -> list[date]:
         """Add the captures that silver lacks, marked with ``run``, and return the days they concern.
@@ -128,7 +128,7 @@ class FleetLake:
         days = changed_days if self.activity.exists() else None
         counts = gold.active_vehicles_per_line_hour(self.silver.read(days))
         if days is not None:
-            counts = counts.unionByName(self.activity.read().where(~utc_day(gold.HOUR).isin(list(days))))
+            counts = counts.unionByName(self.activity.read().where(~is_among(utc_day(gold.HOUR), days)))
         self.activity.replace(ordered_output(counts, [gold.HOUR, LINE]))
 
     def refresh_intervals(self, changed_days: Sequence[date] | None = None) -> None:

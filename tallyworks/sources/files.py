@@ -1,9 +1,10 @@
 """The few file operations that Spark's readers and writers do not offer, on any Hadoop file system."""
 
+import random
 from collections.abc import Iterator
 from fnmatch import fnmatchcase
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -29,3 +30,12 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file; fails if it is there already."""
     file_system, location = _locate(spark, path)
     file_system.create(location, False).close()
+
+
+def appending(rows: DataFrame) -> DataFrameWriter:
+    """A writer that adds files to a folder, and only its own.
+
+    By default all jobs stage their files in the same place, so a job would also commit whatever a
+    killed one had left there, and its rows would be stored twice.
+    """
+    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", random.randrange(1, 2**31))

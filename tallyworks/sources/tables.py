@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from tallyworks.functions.dates import utc_hour
 from tallyworks.operators.keys import greatest_key, with_row_key
 from tallyworks.operators.tally import Tally
-from tallyworks.sources.files import create_marker, exists, matching_names
+from tallyworks.sources.files import appending, create_marker, exists, matching_names
 
 _PUBLISHED = "_PUBLISHED"
 _FULL, _ADDED = "full", "added"
@@ -191,18 +191,18 @@ class DailyTable:
 
         ``last_step`` runs in the writing stage, which is the place for a ``Tally``.
         """
-        self._write(rows, "overwrite", last_step)
+        spread = self._spread(rows)
+        writer = conform(last_step(spread) if last_step else spread, self.schema).write.partitionBy(self.day_column)
+        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
 
     def append(self, rows: DataFrame) -> None:
         """Add files to the days that occur in ``rows``."""
-        self._write(rows, "append", None)
+        appending(conform(self._spread(rows), self.schema)).partitionBy(self.day_column).parquet(self.path)
 
     def _folders(self) -> list[str]:
         return sorted(matching_names(self.spark, self.path, f"{self.day_column}=*"))
 
-    def _write(self, rows: DataFrame, mode: str, last_step: Callable[[DataFrame], DataFrame] | None) -> None:
+    def _spread(self, rows: DataFrame) -> DataFrame:
         # Rebalancing merges quiet periods into few files and still spreads a busy one over many tasks.
         period = utc_hour(self.instant_column) if self.instant_column else F.col(self.day_column)
-        spread = rows.withColumn("_period", period).hint("rebalance", "_period")
-        writer = conform(last_step(spread) if last_step else spread, self.schema).write.partitionBy(self.day_column)
-        writer.option("partitionOverwriteMode", "dynamic").mode(mode).parquet(self.path)
+        return rows.withColumn("_period", period).hint("rebalance", "_period")

@@ -3,11 +3,13 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from tallyworks.session import prepare
+from tallyworks.sources.files import matching_names
 from tallyworks.sources.raw import SCHEMAS
-from tallyworks.sources.tables import Table, conform
+from tallyworks.sources.tables import Table, conform, no_rows
 
 
 def arriving_files(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
@@ -57,3 +59,12 @@ def fold_into(
 def drain(writer: DataStreamWriter) -> None:
     """Handle everything that has arrived since the last run, then stop. Raises if a batch fails."""
     writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def processed_files(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The ``path`` of every file whose batch a stream has committed; none if it never ran."""
+    committed = [int(name) for name in matching_names(spark, f"{checkpoint}/commits", "[0-9]*")]
+    if not committed:
+        return no_rows(spark, "path string")
+    seen = spark.read.schema("path string, batchId bigint").json(f"{checkpoint}/sources/0")
+    return seen.where(F.col("batchId") <= max(committed)).select("path")

@@ -3,15 +3,16 @@
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyworks.fleet import schemas
-from tallyworks.fleet.bronze import parse_documents
+from tallyworks.fleet.bronze import parse_documents, unprocessed_inputs
 from tallyworks.fleet.gold import last_positions
 from tallyworks.fleet.silver import POSITION_COLUMNS, clean_positions
 from tallyworks.plans.fleet import FleetLake
-from tallyworks.streaming.files import arriving_files, each_batch, fold_into
+from tallyworks.streaming.files import arriving_files, each_batch, fold_into, processed_files
 
 
 def _snapshots(lake: FleetLake, files_per_batch: int | None) -> DataFrame:
@@ -65,3 +66,18 @@ def stream_last_positions(lake: FleetLake, files_per_batch: int | None = None) -
     """Keep every vehicle's last known position current. Silent vehicles are never removed."""
     snapshots, checkpoint = _snapshots(lake, files_per_batch), _checkpoint(lake, "last_positions")
     return fold_into(lake.last_positions, snapshots, checkpoint, clean_positions, last_positions)
+
+
+def backlog(lake: FleetLake, stream: str = "gold") -> DataFrame:
+    """The non-empty bronze files that a stream has yet to handle.
+
+    Args:
+        stream: ``positions``, ``silver``, ``gold`` or ``last_positions``.
+    """
+
+    def within_bronze(path: str) -> Column:
+        return F.substring_index(path, "/", -2).alias("path")
+
+    files = lake.spark.read.format("binaryFile").load(lake.bronze, recursiveFileLookup=True)
+    handled = processed_files(lake.spark, _checkpoint(lake, stream))
+    return unprocessed_inputs(files.select(within_bronze("_metadata.file_path")), handled.select(within_bronze("path")))

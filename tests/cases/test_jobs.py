@@ -6,7 +6,7 @@ import pytest
 
 from tallyworks.cases.lookup import lookup_remote
 from tallyworks.plans.cases import CaseBook
-from tallyworks.sources.raw import CASES, CUSTOMERS, REQUESTS, STATUS_LOG
+from tallyworks.sources.raw import CASES, CUSTOMERS, REQUESTS, STATUS_LOG, RawTables
 from tallyworks.streaming.cases import stream_refresh_cases, watched_registry
 from tallyworks.streaming.files import arriving_rows, drain
 from tests.cases.records import case, june, number, request, status
@@ -14,14 +14,20 @@ from tests.support import frame, values
 
 
 @pytest.fixture
-def book(spark, tmp_path):
-    return CaseBook(
-        spark,
-        str(tmp_path),
-        customers=frame(spark, CUSTOMERS, {"cliente_id": 3, "nome": "Ana"}, {"cliente_id": 2, "nome": "Ana"}),
-        cases=frame(spark, CASES, case(1, cliente_id=900_000, grau="stored")),
-        statuses=frame(spark, STATUS_LOG, status(1, june(1), "{"), status(700_000, june(1), {"grau": "stray"})),
-    )
+def existing(spark, tmp_path):
+    tables = {
+        CUSTOMERS: frame(spark, CUSTOMERS, {"cliente_id": 3, "nome": "Ana"}, {"cliente_id": 2, "nome": "Ana"}),
+        CASES: frame(spark, CASES, case(1, cliente_id=900_000, grau="stored")),
+        STATUS_LOG: frame(spark, STATUS_LOG, status(1, june(1), "{"), status(700_000, june(1), {"grau": "stray"})),
+    }
+    return RawTables(spark, str(tmp_path), **tables)
+
+
+@pytest.fixture
+def book(spark, tmp_path, existing):
+    book = CaseBook(spark, str(tmp_path))
+    book.take_over(existing)
+    return book
 
 
 @pytest.fixture
@@ -57,8 +63,9 @@ def test_new_ids_avoid_those_that_stray_rows_refer_to(book, requests):
     assert min(values(book.registry.read_additions(), "id")) > 700_000
 
 
-def test_a_run_stopped_after_its_customers_picks_up_with_their_cases(book, requests):
+def test_a_run_stopped_after_its_customers_picks_up_with_their_cases(book, requests, existing):
     book.add_customers(requests)
+    book.take_over(existing)
     assert book.register(requests) == (2, 2, 3, 0)
 
 

@@ -96,6 +96,14 @@ def test_only_the_days_written_are_replaced(spark, tmp_path):
     assert days.read([]).isEmpty()
 
 
+def test_an_append_does_not_adopt_what_a_killed_job_left_behind(spark, tmp_path):
+    days = DailyTable(spark, str(tmp_path), "v string, day date", "day")
+    uncommitted = tmp_path / "_temporary" / "0" / "task_202607060000_0000_m_000000" / f"day={MONDAY}"
+    frame(spark, "v string", {"v": "left behind"}).write.parquet(str(uncommitted))
+    days.append(frame(spark, days.schema, {"v": "a", "day": MONDAY}))
+    assert values(days.read(), "v") == ["a"]
+
+
 def test_awkward_values_survive_a_csv_round_trip(spark, tmp_path):
     names = ["", None, " x ", 'a, "b"', '"', '""', "c:\\d\\", '\\"']
     names += ["one\ntwo", "one\r\ntwo\r", "#1", "ac\u0327ão", "null"]

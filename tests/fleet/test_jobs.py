@@ -127,8 +127,18 @@ def test_stored_rows_win_and_only_new_files_are_read(lake):
     assert data_files(lake.silver.path) == second_files
 
 
+def test_placeholder_times_at_the_ends_of_the_calendar_do_not_stop_the_stream(lake):
+    times = ["0001-01-01T00:00:00", "0001-01-01T00:00:00+03:00", "9999-12-31T23:59:59Z", "9999-12-31T23:59:59-03:00"]
+    for number in (1, 2):
+        deliver(lake, poll(number, line(1, *[bus("a", 0, ta=text) for text in times])))
+        drain(streams.stream_refresh_gold(lake))
+    assert lake.silver.days() == [date.min, date.max]
+    assert lake.silver.read().count() == lake.activity.read().count() == 2
+
+
 def test_a_stop_between_silver_and_gold_loses_and_repeats_nothing(lake):
     deliver(lake, poll(1, line(1, bus("a", -2 * DAY)), line(2, bus("a", 0))))
+    assert streams.backlog(lake).count() == 1
     drain(streams.stream_refresh_gold(lake))
     assert values(lake.intervals.read(), "codigo_linha", "intervalo_medio_segundos") == [(1, None), (2, 2 * DAY)]
 
@@ -137,9 +147,10 @@ def test_a_stop_between_silver_and_gold_loses_and_repeats_nothing(lake):
     with pytest.raises(StreamingQueryException, match="stopped"):
         drain(streams.stream_refresh_gold(lake))
     assert lake.silver.read().count() == 3 and lake.activity.read().count() == 2
+    assert values(streams.backlog(lake), "ingest_date") == [date(2026, 7, 10)]
 
     drain(streams.stream_refresh_gold(lake))
-    assert lake.silver.read().count() == 3
+    assert lake.silver.read().count() == 3 and streams.backlog(lake).isEmpty()
     assert values(lake.activity.read(), "data_hora", "codigo_linha") == [(at(-2 * DAY), 1), (at(-DAY), 1), (at(0), 2)]
     assert values(lake.intervals.read(), "codigo_linha", "intervalo_medio_segundos") == [(1, DAY), (2, DAY)]
 
