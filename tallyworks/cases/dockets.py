@@ -5,16 +5,16 @@ from pyspark.sql import functions as F
 
 from tallyworks.cases import schemas
 from tallyworks.cases.columns import CASE, CUSTOMER, FETCHED, NUMBER
-from tallyworks.cases.payloads import DOCUMENT, newest_payloads, readable, with_document
-from tallyworks.functions.evaluation import evaluated_once
-from tallyworks.functions.json import field
+from tallyworks.cases.payloads import DOCUMENT, newest_payloads, with_document
 from tallyworks.functions.numbers import parse_integer
 from tallyworks.operators.joins import lookup
 from tallyworks.workspace import materialize
 
 
-def _docket() -> Column:
-    return field(DOCUMENT, "$.movimentos", schemas.DOCKET)
+def _with_docket(log: DataFrame) -> DataFrame:
+    """The log rows whose payload is readable, with its list of entries, if any, as ``docket``."""
+    readable = with_document(log, schemas.DOCKET).where(F.isnotnull(DOCUMENT))
+    return readable.withColumn("docket", F.col(DOCUMENT)["movimentos"])
 
 
 def _entry_columns(entry: Column) -> list[Column]:
@@ -43,8 +43,8 @@ def latest_entry(entries: Column) -> Column:
 def latest_docket_entries(cases: DataFrame, log: DataFrame) -> DataFrame:
     """The most recent entry in each case's newest payload; nulls if that has no docket."""
     return (
-        readable(join_status_to_cases(newest_payloads(log), cases))
-        .withColumn("entry", latest_entry(_docket()))
+        _with_docket(join_status_to_cases(newest_payloads(log), cases))
+        .withColumn("entry", latest_entry(F.col("docket")))
         .select(CASE, NUMBER, FETCHED, *_entry_columns(F.col("entry")))
     )
 
@@ -52,8 +52,8 @@ def latest_docket_entries(cases: DataFrame, log: DataFrame) -> DataFrame:
 def docket_table(cases: DataFrame, log: DataFrame) -> DataFrame:
     """One row per entry in each case's newest payload, with its place in the list."""
     return (
-        with_document(join_status_to_cases(newest_payloads(log), cases))
-        .select(CASE, NUMBER, CUSTOMER, F.posexplode(_docket()).alias("entry_pos", "entry"))
+        _with_docket(join_status_to_cases(newest_payloads(log), cases))
+        .select(CASE, NUMBER, CUSTOMER, F.posexplode("docket").alias("entry_pos", "entry"))
         .select(CASE, "entry_pos", NUMBER, CUSTOMER, *_entry_columns(F.col("entry")))
     )
 
@@ -63,8 +63,7 @@ def new_docket_entries(cases: DataFrame, log: DataFrame) -> DataFrame:
     identity = [CASE, "codigo", "nome", "data_hora"]
     # An empty docket gives a row that is not ``listed``: it is no entry, but it starts the watch.
     sightings = materialize(
-        with_document(log)
-        .select(CASE, FETCHED, evaluated_once(_docket()).alias("docket"))
+        _with_docket(log)
         .where("docket IS NOT NULL")
         .select(CASE, FETCHED, F.posexplode_outer("docket").alias("place", "entry"))
         .select(CASE, FETCHED, F.isnotnull("place").alias("listed"), *_entry_columns(F.col("entry")))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyworks.cases import schemas
 from tallyworks.cases.columns import CASE, FETCHED, PAYLOAD
 from tallyworks.functions.evaluation import evaluated_once
-from tallyworks.functions.json import field, is_object, parse_strict
+from tallyworks.functions.json import parse_object
 from tallyworks.functions.numbers import parse_integer
 from tallyworks.operators.dedup import latest_per_key
 
@@ -40,14 +40,9 @@ def newest_payloads(log: DataFrame) -> DataFrame:
     return latest_per_key(log.where(F.isnotnull(PAYLOAD)), [CASE], [FETCHED, PAYLOAD])
 
 
-def with_document(log: DataFrame) -> DataFrame:
-    """Add the parsed payload as the variant ``document``; null unless it is well-formed JSON."""
-    return log.withColumn(DOCUMENT, evaluated_once(parse_strict(PAYLOAD)))
-
-
-def readable(log: DataFrame) -> DataFrame:
-    """The log rows whose payload is one JSON object, with that ``document``."""
-    return with_document(log).where(is_object(DOCUMENT))
+def with_document(log: DataFrame, fields: str) -> DataFrame:
+    """Add the declared fields of the payload as the struct ``document``; null unless it is one JSON object."""
+    return log.withColumn(DOCUMENT, evaluated_once(parse_object(PAYLOAD, fields)))
 
 
 def parse_filing_date(text: Column) -> Column:
@@ -61,9 +56,9 @@ def first_subject(subjects: Column) -> Column:
     return F.get(subjects, 0)
 
 
-def extract_case_fields(documents: DataFrame) -> DataFrame:
-    """Add the fifteen typed ``DETAIL_COLUMNS`` of each ``document``."""
-    details = F.col("_details")
+def extract_case_fields(log: DataFrame) -> DataFrame:
+    """Add whether each payload is ``readable``, and its fifteen typed ``DETAIL_COLUMNS``."""
+    details = F.col(DOCUMENT)
     coded = {
         "classe": details["classe"],
         "formato": details["formato"],
@@ -80,5 +75,6 @@ def extract_case_fields(documents: DataFrame) -> DataFrame:
         **{f"{prefix}_nome": item["nome"] for prefix, item in coded.items()},
         **{f"{prefix}_codigo": parse_integer(item["codigo"]) for prefix, item in coded.items()},
     }
-    typed = documents.withColumn("_details", field(DOCUMENT, "$", schemas.PAYLOAD_DETAILS))
-    return typed.select(*documents.columns, *[columns[name].alias(name) for name in DETAIL_COLUMNS])
+    return with_document(log, schemas.DETAILS).select(
+        *log.columns, details.isNotNull().alias("readable"), *[columns[name].alias(name) for name in DETAIL_COLUMNS]
+    )

@@ -15,7 +15,7 @@ from tallyworks.cases import dockets, registry, reports
 from tallyworks.cases.columns import CASE, COURT, CUSTOMER, FETCHED, NUMBER, PAYLOAD, REQUEST
 from tallyworks.cases.lookup import Search, lookup_recorded
 from tallyworks.cases.numbers import decode_requests
-from tallyworks.cases.payloads import DETAIL_COLUMNS, extract_case_fields, readable
+from tallyworks.cases.payloads import DETAIL_COLUMNS, extract_case_fields
 from tallyworks.cases.registration import resolve_customers, valid_requests, vet_requests
 from tallyworks.plans.cases import FETCH_TIME, REFRESH_TIME, CaseBook
 from tallyworks.sources.raw import CASES, CUSTOMERS, REQUESTS, SEARCH_ANSWERS, STATUS_LOG, RawTables
@@ -121,7 +121,8 @@ def cases_as_of(spark: SparkSession, data_dir: str, day: date = date(2026, 6, 15
 
 def case_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed case details in every readable row of the status log."""
-    return extract_case_fields(readable(RawTables(spark, data_dir)[STATUS_LOG])).select(CASE, FETCHED, *DETAIL_COLUMNS)
+    details = extract_case_fields(RawTables(spark, data_dir)[STATUS_LOG])
+    return details.where("readable").select(CASE, FETCHED, *DETAIL_COLUMNS)
 
 
 def case_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:

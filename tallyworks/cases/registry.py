@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.cases.columns import CASE, FETCHED, PAYLOAD
-from tallyworks.cases.payloads import DETAIL_COLUMNS, DOCUMENT, extract_case_fields, newest_payloads, with_document
+from tallyworks.cases.payloads import DETAIL_COLUMNS, extract_case_fields, newest_payloads
 from tallyworks.functions.dates import midnight, wall_clock
-from tallyworks.functions.json import is_object
 
 
 def apply_newest_payloads(cases: DataFrame, log: DataFrame, how: str = "left") -> DataFrame:
@@ -17,11 +16,11 @@ def apply_newest_payloads(cases: DataFrame, log: DataFrame, how: str = "left") -
     Adds ``status_fetched_at``, the payload, and whether the case was ``refreshed``. Log rows of
     unknown cases add nothing. With ``how="inner"``, cases without a payload are left out.
     """
-    statuses = extract_case_fields(with_document(newest_payloads(log))).select(
+    statuses = extract_case_fields(newest_payloads(log)).select(
         F.col(CASE).alias("id"),
         F.col(FETCHED).alias("status_fetched_at"),
         PAYLOAD,
-        F.when(is_object(DOCUMENT), F.struct(*DETAIL_COLUMNS)).alias("_new"),
+        F.when(F.col("readable"), F.struct(*DETAIL_COLUMNS)).alias("_new"),
     )
     new = F.col("_new")
     refreshed = new.isNotNull()

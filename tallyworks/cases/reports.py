@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.cases.columns import CASE, CUSTOMER, FETCHED, PAYLOAD
-from tallyworks.cases.payloads import extract_case_fields, readable
+from tallyworks.cases.payloads import extract_case_fields
 from tallyworks.functions.numbers import total
 from tallyworks.operators.dedup import latest_per_key
 from tallyworks.operators.joins import lookup
@@ -61,7 +61,7 @@ def case_kpis(refreshed: DataFrame, customers: DataFrame) -> DataFrame:
 def field_changes(log: DataFrame, fields: Sequence[str] = WATCHED_FIELDS) -> DataFrame:
     """One row per fetch and detail whose value differs from the case's previous readable fetch."""
     reading = F.struct(FETCHED, *[F.col(name).cast("string").alias(name) for name in fields])
-    fetches = extract_case_fields(readable(log)).select(CASE, FETCHED, PAYLOAD, reading.alias("new"))
+    fetches = extract_case_fields(log).where("readable").select(CASE, FETCHED, PAYLOAD, reading.alias("new"))
     one_per_time = latest_per_key(fetches, [CASE, FETCHED], [PAYLOAD]).drop(PAYLOAD)
     in_time = Ordering([CASE], [FETCHED], F.struct(F.to_date(FETCHED), F.hour(FETCHED)))
     old, new = F.col("old"), F.col("new")

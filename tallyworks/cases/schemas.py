@@ -3,16 +3,16 @@
 from tallyworks.sources.raw import CASES, SCHEMAS
 
 # Codes are declared as text because courts sometimes quote them.
-PAYLOAD_DETAILS = """
-    struct<
-        dataAjuizamento: string, grau: string, nivelSigilo: string, tribunal: string,
-        classe: struct<codigo: string, nome: string>,
-        formato: struct<codigo: string, nome: string>,
-        sistema: struct<codigo: string, nome: string>,
-        orgaoJulgador: struct<codigo: string, nome: string, codigoMunicipioIBGE: string>,
-        assuntos: array<struct<codigo: string, nome: string>>>"""
+DETAILS = """
+    dataAjuizamento: string, grau: string, nivelSigilo: string, tribunal: string,
+    classe: struct<codigo: string, nome: string>,
+    formato: struct<codigo: string, nome: string>,
+    sistema: struct<codigo: string, nome: string>,
+    orgaoJulgador: struct<codigo: string, nome: string, codigoMunicipioIBGE: string>,
+    assuntos: array<struct<codigo: string, nome: string>>"""
 
-DOCKET = "array<struct<codigo: string, nome: string, dataHora: string, orgaoJulgador: struct<nome: string>>>"
+DOCKET = """
+    movimentos: array<struct<codigo: string, nome: string, dataHora: string, orgaoJulgador: struct<nome: string>>>"""
 
 REGISTRY = f"{SCHEMAS[CASES]}, pedido_id bigint"
 

@@ -1,7 +1,7 @@
 """Bronze: vetting polls, storing them untouched, and reading them back as snapshots.
 
 A *snapshot* is a parsed poll: ``coleta_id``, ``ingestion_timestamp_utc``, ``source``, the body as
-the variant ``data``, and ``corrupt`` if it could not be read.
+the struct ``data``, and ``corrupt`` if it could not be read.
 """
 
 from collections.abc import Iterable
@@ -14,7 +14,7 @@ from tallyworks.fleet import schemas
 from tallyworks.fleet.columns import INGEST_DAY, INGESTED, POLL
 from tallyworks.functions.dates import format_instant, parse_instant, utc_day
 from tallyworks.functions.evaluation import evaluated_once
-from tallyworks.functions.json import field, has_field, is_object, list_length, parse_strict
+from tallyworks.functions.json import has_field, is_object, parse_object, parse_strict
 from tallyworks.sources.files import appending, exists, matching_names
 from tallyworks.sources.tables import no_rows
 
@@ -90,7 +90,7 @@ def _folder_date(path: Column | str) -> Column:
 
 def parse_documents(lines: DataFrame) -> DataFrame:
     """Snapshots from a batch or stream scan of bronze text, with their file's ``path`` and folder's date."""
-    document = evaluated_once(field(parse_strict("value"), "$", schemas.BRONZE_DOCUMENT))
+    document = evaluated_once(parse_object("value", schemas.BRONZE_DOCUMENT))
     return (
         lines.select(document.alias("document"), F.col("_metadata.file_path").alias("path"))
         .select("document.*", "path", _folder_date("path").alias(INGEST_DAY), F.isnull("document").alias("corrupt"))
@@ -113,8 +113,8 @@ def read_snapshots(spark: SparkSession, folder: str, multiline: bool = False, al
 
 def snapshots_from_polls(polls: DataFrame) -> DataFrame:
     """Snapshots straight from a table of polls. A body that is not one JSON object is corrupt."""
-    body = evaluated_once(parse_strict("corpo")).alias("data")
-    return polls.select(POLL, INGESTED, F.col("fonte").alias("source"), body).withColumn("corrupt", ~is_object("data"))
+    body = evaluated_once(parse_object("corpo", schemas.FEED_BODY)).alias("data")
+    return polls.select(POLL, INGESTED, F.col("fonte").alias("source"), body).withColumn("corrupt", F.isnull("data"))
 
 
 def split_corrupt(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -130,8 +130,8 @@ def describe_documents(snapshots: DataFrame) -> DataFrame:
         INGEST_DAY,
         INGESTED,
         "source",
-        field("data", "$.hr").alias("hora_referencia_api"),
-        list_length("data", "$.l").alias("line_count"),
+        F.col("data.hr").alias("hora_referencia_api"),
+        F.zeroifnull(F.array_size("data.l")).alias("line_count"),
     )
 
 

@@ -2,11 +2,12 @@
 
 # Every leaf is declared as text and typed later, by rules that are stricter than a cast.
 FEED_BODY = """
-    struct<hr: string, l: array<struct<
+    hr: string,
+    l: array<struct<
         c: string, cl: string, sl: string, qv: string,
-        vs: array<struct<p: string, a: string, ta: string, py: string, px: string>>>>>"""
+        vs: array<struct<p: string, a: string, ta: string, py: string, px: string>>>>"""
 
-BRONZE_DOCUMENT = "struct<coleta_id: bigint, ingestion_timestamp_utc: string, source: string, data: variant>"
+BRONZE_DOCUMENT = f"coleta_id: bigint, ingestion_timestamp_utc: string, source: string, data: struct<{FEED_BODY}>"
 
 QUARANTINE = """
     coleta_id bigint, ingestion_timestamp_utc timestamp, ingest_date date, fonte string, corpo string, reason string"""

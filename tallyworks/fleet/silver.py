@@ -3,11 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.fleet import schemas
 from tallyworks.fleet.columns import ARRIVAL_ORDER, CAPTURE_DAY, CAPTURE_KEY, CAPTURED, LINE, SIGN, VEHICLE
 from tallyworks.functions.dates import parse_instant, utc_day
 from tallyworks.functions.evaluation import evaluated_once
-from tallyworks.functions.json import field
 from tallyworks.functions.numbers import parse_finite, parse_integer
 from tallyworks.operators.dedup import dedup_keep_first
 from tallyworks.operators.joins import absent_from, present_in
@@ -36,8 +34,7 @@ def explode_vehicles(snapshots: DataFrame) -> DataFrame:
     A snapshot or line without vehicles gives one row with a null ``vehicle_pos``.
     """
     return (
-        snapshots.withColumn("data", field("data", "$", schemas.FEED_BODY))
-        .selectExpr("*", "data.hr AS hora_referencia_api", "data.l AS lines")
+        snapshots.selectExpr("*", "data.hr AS hora_referencia_api", "data.l AS lines")
         .selectExpr("*", "posexplode_outer(lines) AS (line_pos, line)")
         .selectExpr(
             "*",

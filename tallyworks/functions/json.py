@@ -1,27 +1,47 @@
 """Strict JSON parsing with forgiving access.
 
-``from_json`` accepts single quotes and trailing junk, and one list element of the wrong type can
-cost it the whole list. Here a text is parsed strictly into a variant, and declared types are
-applied afterwards, so a value of the wrong type becomes null and harms nothing else.
+A text counts only if it is exactly one well-formed JSON value, but a value of the wrong type inside
+it becomes null and harms nothing else. Spark's parsers stop after the first value and would accept
+trailing junk, so a text is parsed as the head of a list whose very next element must be an end mark.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _END_MARK = "end-of-text-5c1f0b7e"
+_NO_EXTENSIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def parse_strict(text: Column | str) -> Column:
-    """The text as a variant if it is exactly one well-formed JSON value, else null.
+    """The text as a variant if it is exactly one well-formed JSON value, else null."""
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    return _given(framed, lambda pair: F.when(field(pair, "$[1]") == _END_MARK, field(pair, "$[0]", "variant")))
+
 
-    Spark's parser stops after the first value. The text is therefore parsed as the head of a
-    list, and counts only if an end mark comes out as the very next element.
+def parse_object(text: Column | str, fields: str) -> Column:
+    """The text as a struct of the declared ``fields`` if it is exactly one JSON object, else null.
+
+    ``from_json`` is twice as fast as going through a variant, but one list element of the wrong type
+    can cost it the whole list. Its result is therefore used only where it met no problem at all.
     """
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    return F.transform(
-        F.array(framed),
-        lambda pair: F.when(field(pair, "$[1]") == _END_MARK, field(pair, "$[0]", "variant")),
-    )[0]
+    framed = F.from_json(
+        F.concat(F.lit('{"pair":['), text, F.lit(f',{{"_end":"{_END_MARK}"}}]}}')),
+        f"struct<pair: array<struct<{fields}, _end: string>>, problem: string>",
+        {**_NO_EXTENSIONS, "columnNameOfCorruptRecord": "problem"},
+    )
+
+    def if_flawless(parsed: Column) -> Column:
+        flawless = parsed["problem"].isNull() & (F.get(parsed["pair"], 1)["_end"] == _END_MARK)
+        return F.when(flawless, F.get(parsed["pair"], 0).dropFields("_end"))
+
+    return F.coalesce(_given(framed, if_flawless), field(parse_strict(text), "$", f"struct<{fields}>"))
 
 
 def field(document: Column | str, path: str, data_type: str = "string") -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.workspace import materialize
+from tallyworks.workspace import checkpoint
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -24,14 +24,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def fan_out(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join rows to a much larger table in which a key may be very frequent too.
+    """Left-join rows to a table in which a key may be very frequent too.
 
-    A left join can neither broadcast its left side nor split its right side. An inner join can do
-    both, so the rows without a match are added separately.
+    Spark cannot split the right side of a left join, but can split both sides of an inner one. So
+    the rows without a match are added separately.
     """
-    rows = materialize(rows)
-    matched_keys = lookup(table, rows.select(*keys).distinct(), keys, "left_semi").select(*keys).distinct()
-    unmatched = lookup(rows, matched_keys, keys, "left_anti")
+    rows = checkpoint(rows)
+    unmatched = lookup(rows, table.select(*keys).distinct(), keys, "left_anti")
     return rows.join(table, list(keys)).unionByName(unmatched, allowMissingColumns=True)
 
 

@@ -32,11 +32,20 @@ def new_workspace(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and keep them in the shared folder, where they outlive any executor.
+    """Compute distinct rows once and keep them in the shared folder, where they outlive any executor.
 
-    A written table, unlike a checkpoint, tells later plans its true size and lets them skip columns.
+    A written table tells later plans its size, and lets them skip columns and row groups.
     """
     spark = rows.sparkSession
     path = new_workspace(spark, "intermediate")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for rows that may be mostly copies.
+
+    Written as a table, any number of those would compress to a size that Spark feels free to broadcast.
+    """
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()

@@ -35,7 +35,7 @@ def test_a_bad_detail_harms_no_other(spark):
     }
     unreadable = [status(1, june(1), text) for text in ("[]", "null", "", '{"grau": "G1"', None)]
     log = frame(spark, STATUS_LOG, status(1, june(1), payload), *unreadable)
-    [details] = payloads.extract_case_fields(payloads.readable(log)).select(*payloads.DETAIL_COLUMNS).collect()
+    [details] = payloads.extract_case_fields(log).where("readable").select(*payloads.DETAIL_COLUMNS).collect()
     assert {name: value for name, value in details.asDict().items() if value is not None} == {
         "tribunal": "TJSP",
         "orgao_julgador_nome": 'Vara "1ª"',

@@ -6,7 +6,7 @@ from decimal import ROUND_HALF_UP, Decimal
 from pyspark.sql import functions as F
 
 from tallyworks.functions import dates, numbers, text
-from tallyworks.functions.json import field, has_field, is_object, list_length, parse_strict
+from tallyworks.functions.json import has_field, is_object, list_length, parse_object, parse_strict
 from tests.support import evaluate, utc
 
 
@@ -126,7 +126,33 @@ def test_shape_questions_are_never_null(spark):
 
 def test_a_value_of_the_wrong_type_harms_no_other(spark):
     body = json.dumps({"items": [5, {"n": 1}, {"n": "x"}], "item": "text", "name": "kept"})
-    declared = "struct<items: array<struct<n: int>>, item: struct<n: int>, name: string>"
-    assert evaluate(spark, lambda text: field(parse_strict(text), "$", declared), "string", body) == [
+    declared = "items: array<struct<n: int>>, item: struct<n: int>, name: string"
+    assert evaluate(spark, lambda text: parse_object(text, declared), "string", body) == [
         {"items": [None, {"n": 1}, {"n": None}], "item": None, "name": "kept"}
     ]
+
+
+def test_randomly_damaged_documents_are_read_as_a_strict_parser_reads_them(spark):
+    sound = '{"l": [{"p": "a"}, {"p": "b\\u00e3", "x": [1.5e3, true]}], "skipped": {"y": ["\\n", null, -0.1]}}'
+    splinters = ["", *'{}[],:"\'\\\n 0-.', "null", "NaN", "{}", "[]", '"l":', "/**/", "],[", "}]}"]
+    draw = random.Random(2)
+    # The damage is made up for the test.
+    cuts = [(draw.randrange(len(sound) + 1), draw.choice([0, 0, 1, 1, 3, 10, 99])) for _ in range(5000)]
+    texts = {sound[:start] + draw.choice(splinters) + sound[start + length :] for start, length in cuts}
+
+    def has_p_per_element(damaged):
+        try:
+            document = json.loads(damaged, parse_constant=int)
+        except ValueError:
+            return None
+        if not isinstance(document, dict):
+            return None
+        items = document["l"] if isinstance(document.get("l"), list) else []
+        return [isinstance(item, dict) and item.get("p") is not None for item in items]
+
+    def as_parsed(damaged):
+        document = parse_object(damaged, "l: array<struct<p: string>>")
+        found = F.transform(document["l"], lambda item: item["p"].isNotNull())
+        return F.when(document.isNotNull(), F.coalesce(found, F.array()))
+
+    check(spark, as_parsed, "string", {damaged: has_p_per_element(damaged) for damaged in texts})

@@ -39,7 +39,7 @@ READ_LEDGER_ONCE = [
 @pytest.mark.parametrize("query", PARSE_ONCE)
 def test_json_is_parsed_once_and_outside_python(spark, tiny_data, query):
     plan = executed_plan(query(spark, tiny_data))
-    assert plan.count("parseJson(") == 1
+    assert plan.count("from_json(") == plan.count("parseJson(") == 1
     assert not re.search("Python|Pandas|Arrow", plan)
 
 
