@@ -64,23 +64,27 @@ def land_snapshots(polls: DataFrame, folder: str) -> None:
     appending(as_documents(polls)).partitionBy(INGEST_DAY).text(folder)
 
 
+def _dated_folders(spark: SparkSession, folder: str) -> list[str]:
+    return sorted(f"{folder}/{name}" for name in matching_names(spark, folder, "*=*"))
+
+
 def has_documents(spark: SparkSession, folder: str) -> bool:
-    """Whether any dated folder of bronze holds a file."""
-    return any(matching_names(spark, f"{folder}/{day}", "[^_.]*") for day in matching_names(spark, folder, "*=*"))
+    """Whether any dated folder of bronze holds a file that is not hidden."""
+    return any(name for day in _dated_folders(spark, folder) for name in matching_names(spark, day, "[!_.]*"))
 
 
 def landed_poll_ids(spark: SparkSession, folder: str, days: Iterable[date], polled_since: datetime) -> DataFrame:
-    """Ids in bronze among which are those of all polls of ``days`` that were taken since ``polled_since``.
+    """The ids of stored polls: at least all those of ``days`` that were taken since ``polled_since``.
 
     No poll is stored before it is taken, so older files are not opened. A job that lands polls
     every few minutes thus looks at the last hour, not at the whole day.
     """
-    folders = {f"{INGEST_DAY}={day.isoformat()}" for day in days}.intersection(matching_names(spark, folder, "*=*"))
+    folders = {f"{folder}/{INGEST_DAY}={day.isoformat()}" for day in days}.intersection(_dated_folders(spark, folder))
     if not folders:
         return no_rows(spark, f"{POLL} bigint")
     since = min(polled_since, datetime.now(UTC)).astimezone(UTC) - CLOCK_ALLOWANCE
     reader = spark.read.options(modifiedAfter=f"{since:%Y-%m-%dT%H:%M:%S}", timeZone="UTC")
-    lines = reader.text([f"{folder}/{name}" for name in sorted(folders)])
+    lines = reader.text(sorted(folders))
     return lines.select(F.regexp_extract("value", rf'^\{{"{POLL}":(-?\d+)', 1).try_cast("bigint").alias(POLL))
 
 
@@ -107,7 +111,7 @@ def read_snapshots(spark: SparkSession, folder: str, multiline: bool = False, al
     """
     if not (allow_empty or has_documents(spark, folder)):
         raise FileNotFoundError(f"there is no bronze file under {folder}")
-    days = [f"{folder}/{day}" for day in matching_names(spark, folder, "*=*")]
+    days = _dated_folders(spark, folder)
     return parse_documents(spark.read.schema("value string").text(days, wholetext=multiline, recursiveFileLookup=True))
 
 

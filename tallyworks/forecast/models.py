@@ -22,7 +22,7 @@ from tallyworks.forecast.columns import LAGS, MODEL_INPUTS, OUTFLOW
 from tallyworks.forecast.history import History
 from tallyworks.inventory.columns import LOT, PRODUCT, ROOM, SERIES, WEEK
 from tallyworks.session import ship_with_tasks
-from tallyworks.workspace import materialize
+from tallyworks.workspace import checkpoint
 
 _SCORED = [*SERIES, WEEK, LOT, "is_holdout", OUTFLOW]
 _SCORES_SCHEMA = """
@@ -110,7 +110,7 @@ class _ClusterFit:
     @classmethod
     def of(cls, rows: DataFrame, size: int, params: BoostingParams) -> "_ClusterFit":
         tasks = size // _CLUSTER_FIT_ROWS_PER_TASK + 1
-        spread = materialize(rows.repartition(tasks, WEEK, LOT).sortWithinPartitions(WEEK, LOT))
+        spread = checkpoint(rows.repartition(tasks, WEEK, LOT).sortWithinPartitions(WEEK, LOT))
         vectors = VectorAssembler(inputCols=MODEL_INPUTS, outputCol="features").transform(spread)
         # MLlib's squared-error gradient is twice the residual, so half the step gives the same rate.
         learner = GBTRegressor(

@@ -5,6 +5,7 @@ at zero but not rounded, and its model's holdout error ``mae``.
 """
 
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from tallyworks.functions.numbers import two_places
 from tallyworks.inventory.columns import LOT, SERIES, WEEK
 
 # The limits lie this many holdout errors below and above the prediction.
-BAND_ERRORS = 1.5
+BAND_ERRORS = Decimal("1.5")
 
 # Weights of the linear baseline, from the newest lag to the oldest.
 LINEAR_WEIGHTS = (1 / 2, 1 / 4, 1 / 8, 1 / 8)
@@ -66,7 +67,7 @@ def date_forecast_steps(paths: DataFrame, last_week: date | None) -> DataFrame:
 
 def forecast_bounds(prediction: Column, mae: Column) -> dict[str, Column]:
     """The lower and upper limit of a prediction. The error is rounded first, as it is also published."""
-    band = F.bround(mae, 2) * BAND_ERRORS
+    band = two_places(mae) * BAND_ERRORS
     return {LOWER: two_places(_floored(prediction - band)), UPPER: two_places(prediction + band)}
 
 

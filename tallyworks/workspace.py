@@ -43,9 +43,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, for rows that may be mostly copies.
+    """Like ``materialize``, but keeps the partitions as they are and tells later plans nothing new.
 
-    Written as a table, any number of those would compress to a size that Spark feels free to broadcast.
+    That suits rows that may be mostly copies: as a table, any number of them would compress to a
+    size that Spark feels free to broadcast.
     """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()

@@ -175,10 +175,17 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in path
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+def session_without_shared_folder(master):
+    folders = [None]
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    return SimpleNamespace(conf={}, sparkContext=context)
+
+
+def test_only_a_local_session_may_do_without_a_shared_folder():
+    local = session_without_shared_folder("local[2]")
+    assert os.path.isdir(folder := workspace.shared_folder(local)) and workspace.shared_folder(local) == folder
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        workspace.shared_folder(cluster)
+        workspace.shared_folder(session_without_shared_folder("yarn"))
 
 
 def test_steps_that_run_together_all_finish_before_a_failure_is_raised(spark):

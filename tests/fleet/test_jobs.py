@@ -63,6 +63,7 @@ def test_bronze_keeps_bodies_intact_and_lands_no_poll_twice(spark, lake):
 
 
 def test_stages_fail_without_their_input(lake):
+    drop_file(lake, "_SUCCESS", "")
     for stage in (lake.rebuild_silver, lake.refresh_activity, lake.refresh_intervals):
         with pytest.raises(FileNotFoundError):
             stage()
