@@ -26,11 +26,14 @@ from tallyworks.plans.warehouse import Warehouse
 from tallyworks.session import build_session
 from tallyworks.sources import raw as tables
 from tallyworks.sources.court_search import CourtSearch
+from tallyworks.sources.jdbc import Database, read_sql_source, replace_rows
 from tallyworks.sources.raw import RawTables
+from tallyworks.sources.tables import conform
 from tallyworks.streaming.files import drain
 from tallyworks.streaming.fleet import stream_refresh_gold
 
 API_KEY_VARIABLE = "COURT_SEARCH_API_KEY"
+LOGIN_VARIABLES = {"user": "DATABASE_USER", "password": "DATABASE_PASSWORD"}
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -47,6 +50,15 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, f"{options.store}/warehouse")
 
 
+def _forecast_store(spark: SparkSession, options: argparse.Namespace) -> ForecastStore:
+    return ForecastStore(spark, f"{options.store}/forecasts")
+
+
+def _database(options: argparse.Namespace) -> Database:
+    login = {key: os.environ[variable] for key, variable in LOGIN_VARIABLES.items() if variable in os.environ}
+    return Database(options.database, login)
+
+
 def _ledger_book(spark: SparkSession, options: argparse.Namespace) -> LedgerBook:
     return LedgerBook(spark, f"{options.store}/ledger", RawTables(spark, options.raw)[tables.LEDGER])
 
@@ -58,6 +70,12 @@ def _stock_tables(spark: SparkSession, options: argparse.Namespace) -> RawTables
     return RawTables(spark, options.raw, **{table.name: table.read() for table in stored})
 
 
+def extract_table(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store the result of a database query as a new raw table."""
+    rows = read_sql_source(spark, _database(options), options.sql, options.split_by)
+    conform(rows, tables.SCHEMAS[options.table]).write.parquet(RawTables(spark, options.raw).path(options.table))
+
+
 def load_masters(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the room, product and customer masters from CSV exports."""
     exports = {tables.ROOMS: options.rooms, tables.PRODUCTS: options.products, tables.CUSTOMERS: options.customers}
@@ -79,12 +97,18 @@ def refresh_warehouse(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def run_forecast(spark: SparkSession, options: argparse.Namespace) -> None:
     """Forecast demand from the stored weekly fact, and publish the forecast fact."""
-    warehouse, store = _warehouse(spark, options), ForecastStore(spark, f"{options.store}/forecasts")
+    warehouse, store = _warehouse(spark, options), _forecast_store(spark, options)
     settings = ForecastSettings(options.date, options.history_start, options.settling_weeks, options.horizon)
     store.run(warehouse.weekly.read(), settings)
     store.publish(warehouse.calendar, midnight(options.date))
 
 
+def export_warehouse(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Replace the contents of the star schema's tables in a database that dashboards read."""
+    for table in [*_warehouse(spark, options).star_schema(), _forecast_store(spark, options).fact]:
+        replace_rows(table.read(), _database(options), f"{options.schema}.{table.name}")
+
+
 def refresh_fleet(spark: SparkSession, options: argparse.Namespace) -> None:
     """Land new polls, if given, and bring silver and gold up to date with bronze."""
     lake = FleetLake(spark, f"{options.store}/fleet", options.multiline)
@@ -132,6 +156,11 @@ def build_parser() -> argparse.ArgumentParser:
         "--raw": {"required": True, "help": "folder of the raw Parquet tables"},
         "--store": {"required": True, "help": "folder under which the jobs keep their tables"},
         "--date": {**day, "default": datetime.now(UTC).date(), "help": "day of the run (default: today, UTC)"},
+        "--database": {"required": True, "help": f"JDBC address; login from {', '.join(LOGIN_VARIABLES.values())}"},
+        "--sql": {"required": True, "help": "query that yields the table's columns"},
+        "--split-by": {"help": "numeric or date column by which to read in parallel"},
+        "--schema": {"default": "analytics", "help": "database schema to fill (default: %(default)s)"},
+        "table": {"choices": sorted(tables.SCHEMAS), "metavar": "TABLE", "help": "one of: %(choices)s"},
         "--rooms": {"required": True, "help": "CSV export of the stock rooms"},
         "--products": {"required": True, "help": "CSV export of the products"},
         "--customers": {"required": True, "help": "CSV export of the customers"},
@@ -146,10 +175,12 @@ def build_parser() -> argparse.ArgumentParser:
         "--output": {"help": "new folder for the result, as Parquet"},
     }
     commands = {
+        extract_table: "table --database --sql --split-by --raw",
         load_masters: "--store --rooms --products --customers",
         extend_ledger: "--raw --store --date",
         refresh_warehouse: "--raw --store --date",
         run_forecast: "--store --date --history-start --settling-weeks --horizon",
+        export_warehouse: "--store --database --schema",
         refresh_fleet: "--store --polls --multiline",
         rebuild_fleet: "--store --days --multiline",
         run_cases: "--raw --store --date --search-url",

@@ -31,7 +31,7 @@ def forecast_vs_actual(forecasts: DataFrame, weekly: DataFrame, after: date | No
 
 def backtest(history: History, weekly: DataFrame) -> DataFrame:
     """Per step, the learned models' error, that of each series' plain mean, and how often the limits held."""
-    modelled = materialize(build_outlook(history).where(F.col("usable_rows") >= history.settings.min_model_rows))
+    modelled = materialize(build_outlook(history).where(history.gets_model()))
     actual = F.col("actual")
     return (
         forecast_vs_actual(build_forecasts(modelled, history.last_week), weekly, after=history.last_week)

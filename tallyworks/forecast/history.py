@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.forecast.columns import LAGS, OUTFLOW
@@ -13,6 +13,7 @@ from tallyworks.forecast.settings import ForecastSettings
 from tallyworks.functions.dates import seasonal_features
 from tallyworks.functions.numbers import total
 from tallyworks.inventory.columns import LOT, SERIES, WEEK, dated_lot_block
+from tallyworks.operators.joins import lookup
 from tallyworks.operators.sequences import Ordering, with_lags, with_running_totals
 from tallyworks.workspace import materialize
 
@@ -20,6 +21,7 @@ from tallyworks.workspace import materialize
 HOLDOUT_ONE_IN = 5
 
 _LEAST_ROWS_PER_TASK = 2_000
+_MOST_ROWS_PER_TASK = 250_000
 
 
 def history_window(weekly: DataFrame, settings: ForecastSettings) -> DataFrame:
@@ -45,33 +47,53 @@ class History:
         per_series = rows.groupBy(*SERIES).agg(F.count("*").alias("rows"), F.max(WEEK).alias(WEEK))
         return cls(rows, settings, *per_series.agg(total("rows"), F.zeroifnull(F.max("rows")), F.max(WEEK)).first())
 
+    def gets_model(self) -> Column:
+        """Whether a row's series has enough ``usable_rows`` for a model of its own; false if it has none."""
+        return F.zeroifnull("usable_rows") >= self.settings.min_model_rows
+
     @property
-    def has_oversized_series(self) -> bool:
-        """Whether some series is too long for one task."""
-        return self.longest_series > self.settings.max_task_rows
+    def features(self) -> DataFrame:
+        """The usable rows, with lags, calendar features, ``is_holdout`` and their series' ``usable_rows``."""
+        oversized = self.oversized_features
+        return self.ordinary_features if oversized is None else self.ordinary_features.unionByName(oversized)
 
-    def by_series(self, rows: DataFrame) -> DataFrame:
-        """Deal whole series out to tasks by their work, which Spark would judge by their few bytes."""
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        worthwhile = min(cores, math.ceil(self.row_count / _LEAST_ROWS_PER_TASK))
-        needed = math.ceil(self.row_count / max(self.settings.max_task_rows, _LEAST_ROWS_PER_TASK))
-        return rows.repartition(max(1, worthwhile, needed), *SERIES)
+    @cached_property
+    def ordinary_features(self) -> DataFrame:
+        """The ``features`` of the series that fit a task, each wholly inside one partition."""
+        rows = self.rows if self._oversized is None else lookup(self.rows, self._oversized, SERIES, "left_anti")
+        whole = Ordering(SERIES, [WEEK, LOT])
+        return chronological_split(lag_features(rows.repartition(self._tasks(), *SERIES), whole), whole)
 
     @cached_property
-    def features(self) -> DataFrame:
-        """The usable rows, with lags, calendar features, ``is_holdout`` and their series' ``usable_rows``."""
-        if self.has_oversized_series:
-            in_chunks = Ordering(SERIES, [WEEK, LOT], dated_lot_block(WEEK))
-            usable = materialize(chronological_split(materialize(lag_features(self.rows, in_chunks)), in_chunks))
-        else:
-            whole = Ordering(SERIES, [WEEK, LOT])
-            usable = chronological_split(lag_features(self.by_series(self.rows), whole), whole)
-        return usable.withColumns(seasonal_features(WEEK))
+    def oversized_features(self) -> DataFrame | None:
+        """The ``features`` of the series that are too long for a task, worked out in chunks; None without any."""
+        if self._oversized is None:
+            return None
+        in_chunks = Ordering(SERIES, [WEEK, LOT], dated_lot_block(WEEK))
+        usable = materialize(lag_features(lookup(self.rows, self._oversized, SERIES, "left_semi"), in_chunks))
+        return materialize(chronological_split(usable, in_chunks))
+
+    @cached_property
+    def _oversized(self) -> DataFrame | None:
+        limit = self.settings.max_task_rows
+        if self.longest_series <= limit:
+            return None
+        return materialize(self.rows.groupBy(*SERIES).count().where(F.col("count") > limit).select(*SERIES))
+
+    def _tasks(self) -> int:
+        """How many tasks the models deserve; left to itself, Spark would judge by their few bytes."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        worthwhile = min(cores, math.ceil(self.row_count / _LEAST_ROWS_PER_TASK))
+        return max(1, worthwhile, math.ceil(self.row_count / _MOST_ROWS_PER_TASK))
 
 
 def lag_features(rows: DataFrame, ordering: Ordering) -> DataFrame:
-    """Add the outflows of the four rows before, whatever their dates, and keep the rows that have all five."""
-    return with_lags(rows, ordering, OUTFLOW, LAGS).dropna(subset=[OUTFLOW, *LAGS])
+    """Add the calendar features and the outflows of the four rows before, whatever their dates.
+
+    Only the usable rows are kept: those that have an outflow and all four lags.
+    """
+    lagged = with_lags(rows, ordering, OUTFLOW, LAGS)
+    return lagged.dropna(subset=[OUTFLOW, *LAGS]).withColumns(seasonal_features(WEEK))
 
 
 def chronological_split(rows: DataFrame, ordering: Ordering) -> DataFrame:

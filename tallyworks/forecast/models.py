@@ -136,35 +136,35 @@ class _ClusterFit:
         return np.array([self.model.predict(Vectors.dense(row)) for row in inputs])
 
 
-def _with_models(history: History, result: Callable, schema: str) -> DataFrame:
-    """Fit every series that has enough usable rows, and gather what ``result`` takes from each fit."""
-    settings, size = history.settings, F.col("usable_rows")
-    params = settings.model
-    features = history.features.where(size >= settings.min_model_rows)
-
-    parts = []
-    if history.has_oversized_series:
-        oversized = features.where(size > settings.max_task_rows).select(*SERIES, size).distinct()
-        for room, product, rows in oversized.toLocalIterator():
-            one_series = features.where((F.col(ROOM) == room) & (F.col(PRODUCT) == product))
-            parts.append(result(_ClusterFit.of(one_series, rows, params)))
-        features = history.by_series(features.where(size <= settings.max_task_rows))
+def _fit_in_tasks(history: History, result: Callable[[_TaskFit], pd.DataFrame], schema: str) -> DataFrame:
+    params = history.settings.model
 
     def fit_task(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in _whole_series(frames):
             yield result(_TaskFit.of(batch, params))
 
     ship_with_tasks()
-    parts.append(features.sortWithinPartitions(*SERIES, WEEK, LOT).mapInPandas(fit_task, schema))
-    return reduce(DataFrame.unionByName, parts)
+    modelled = history.ordinary_features.where(history.gets_model())
+    return modelled.sortWithinPartitions(*SERIES, WEEK, LOT).mapInPandas(fit_task, schema)
+
+
+def _fit_on_cluster(history: History) -> Iterator[_ClusterFit]:
+    if history.oversized_features is None:
+        return
+    modelled = history.oversized_features.where(history.gets_model())
+    for room, product, size in modelled.select(*SERIES, "usable_rows").distinct().toLocalIterator():
+        one_series = modelled.where((F.col(ROOM) == room) & (F.col(PRODUCT) == product))
+        yield _ClusterFit.of(one_series, size, history.settings.model)
 
 
 def fit_series_models(history: History) -> DataFrame:
     """Every usable row of the modelled series, with its model's ``prediction`` and holdout error ``mae``."""
-    return _with_models(history, lambda fit: fit.scores(), _SCORES_SCHEMA)
+    ordinary = _fit_in_tasks(history, _TaskFit.scores, _SCORES_SCHEMA)
+    return reduce(DataFrame.unionByName, [fit.scores() for fit in _fit_on_cluster(history)], ordinary)
 
 
 def model_paths(history: History) -> DataFrame:
     """Per modelled series, its holdout error ``mae`` and the unfloored ``path`` of its forecast."""
     weeks = history.settings.horizon
-    return _with_models(history, lambda fit: fit.paths(weeks), _PATHS_SCHEMA)
+    ordinary = _fit_in_tasks(history, partial(_TaskFit.paths, weeks=weeks), _PATHS_SCHEMA)
+    return reduce(DataFrame.unionByName, [fit.paths(weeks) for fit in _fit_on_cluster(history)], ordinary)

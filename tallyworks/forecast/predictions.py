@@ -39,7 +39,7 @@ def _flat_outlook(history: History) -> DataFrame:
 
 def fallback_outlook(history: History) -> DataFrame:
     """The outlook of series too short for a model: the mean of their usable rows, or 0, without a band."""
-    return _flat_outlook(history).where(F.zeroifnull("usable_rows") < history.settings.min_model_rows)
+    return _flat_outlook(history).where(~history.gets_model())
 
 
 def build_outlook(history: History) -> DataFrame:
@@ -93,7 +93,7 @@ def linear_forecast(history: History) -> DataFrame:
     oldest_first = F.max_by(F.array(*reversed(LAGS)), F.struct(WEEK, LOT)).cast("array<double>")
     paths = (
         history.features
-        .where(F.col("usable_rows") >= history.settings.min_model_rows)
+        .where(history.gets_model())
         .groupBy(*SERIES)
         .agg(oldest_first.alias("path"))
         .withColumn("path", F.slice(F.aggregate(F.sequence(F.lit(1), F.lit(weeks)), "path", advance), depth + 1, weeks))

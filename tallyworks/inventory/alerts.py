@@ -70,24 +70,22 @@ def trailing_outflow(weekly: DataFrame, as_of: date, days: int = RECENT_DEMAND_D
     return recent.groupBy(*SERIES).agg(F.sum("saidas").alias("recent_outflow"), F.count("saidas").alias("recent_rows"))
 
 
-def attach_expiry_and_demand(current: DataFrame, lots: DataFrame, demand: DataFrame) -> DataFrame:
-    """Add the lot's expiry date and the series' ``trailing_outflow``; rows without them stay."""
-    return lookup(lookup(current, lots.select(LOT, EXPIRY), [LOT]), demand, SERIES)
+def grade_stock(current: DataFrame, lots: DataFrame, as_of: date) -> DataFrame:
+    """Give every current stock row that has a balance its lot's days to expiry, a level and a reason."""
+    balance, limit, days_left = F.col("saldo_final"), F.col("limite_inferior"), days_to_expiry(EXPIRY, as_of)
+    level = alert_level(balance, limit, days_left)
+    return (
+        lookup(current.where(balance.isNotNull()), lots.select(LOT, EXPIRY), [LOT])
+        .withColumns({"saldo_atual": balance, "dias_para_vencer": days_left, "nivel_alerta": level})
+        .withColumn("motivo_alerta", alert_reason(F.col("nivel_alerta"), limit, days_left))
+    )
 
 
 def build_stock_alerts(current: DataFrame, weekly: DataFrame, lots: DataFrame, as_of: date) -> DataFrame:
-    """Give every current stock row that has a balance its days of cover, days to expiry, level and reason."""
-    balance, limit, days_left = F.col("saldo_final"), F.col("limite_inferior"), days_to_expiry(EXPIRY, as_of)
-    rows = attach_expiry_and_demand(current.where(balance.isNotNull()), lots, trailing_outflow(weekly, as_of))
-    graded = rows.withColumns(
-        {
-            "saldo_atual": balance,
-            "dias_cobertura": days_of_cover(balance, F.col("recent_outflow"), F.col("recent_rows")),
-            "dias_para_vencer": days_left,
-            "nivel_alerta": alert_level(balance, limit, days_left),
-        }
-    )
-    return graded.withColumn("motivo_alerta", alert_reason(F.col("nivel_alerta"), limit, days_left))
+    """``grade_stock``, with the days that each balance covers at its series' recent demand."""
+    cover = days_of_cover(F.col("saldo_atual"), F.col("recent_outflow"), F.col("recent_rows"))
+    with_demand = lookup(grade_stock(current, lots, as_of), trailing_outflow(weekly, as_of), SERIES)
+    return with_demand.withColumn("dias_cobertura", cover)
 
 
 def alert_summary(alerts: DataFrame) -> DataFrame:

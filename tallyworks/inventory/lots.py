@@ -69,7 +69,7 @@ def unexpired_stock(lots: DataFrame, weekly: DataFrame, as_of: date) -> DataFram
     """Per series and unexpired lot, the units ``remaining`` after all its recorded outflows."""
     unexpired = agreed_lots(lots).where(F.col(EXPIRY) > as_of)
     held = lookup(lots.select(*SERIES, LOT).dropna().distinct(), unexpired, [LOT], "inner")
-    drawn = weekly.groupBy(*SERIES, LOT).agg(F.sum("saidas").alias("drawn"))
+    drawn = lookup(weekly, unexpired, [LOT], "left_semi").groupBy(*SERIES, LOT).agg(F.sum("saidas").alias("drawn"))
     remaining = F.greatest(F.zeroifnull("quantidade_inicial") - F.zeroifnull("drawn"), F.lit(0))
     return held.join(drawn, [*SERIES, LOT], "left").select(*SERIES, LOT, EXPIRY, remaining.alias("remaining"))
 

@@ -50,8 +50,7 @@ def _backfill(upsert: Callable[[DataFrame, datetime], None], exports: DataFrame,
 
 def _todays_alerts(raw: RawTables, as_of: date) -> DataFrame:
     known = Dimensions.from_raw(raw)
-    current = build_current_stock(raw[LEDGER], known, raw[LIMITS])
-    return alerts.build_stock_alerts(current, resolved_movements(raw[LEDGER], known, ["saidas"]), known.lots, as_of)
+    return alerts.grade_stock(build_current_stock(raw[LEDGER], known, raw[LIMITS]), known.lots, as_of)
 
 
 def dim_room_upsert(spark: SparkSession, data_dir: str, load_times: Sequence[datetime] = LOAD_TIMES) -> DataFrame:
@@ -227,7 +226,7 @@ def alerts_by_abc_class(spark: SparkSession, data_dir: str, as_of: date = REPORT
     raw = RawTables(spark, data_dir)
     return metrics.alerts_by_abc_class(
         _todays_alerts(raw, as_of),
-        metrics.abc_curve(weekly_movements(raw)),
+        abc_curve(spark, data_dir),
         ROOM_DIMENSION.current_members(raw[ROOMS]),
         PRODUCT_DIMENSION.current_members(raw[PRODUCTS]),
     )

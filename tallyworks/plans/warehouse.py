@@ -83,6 +83,11 @@ class Warehouse:
         run_together(self.spark, partial(self.rebuild_weekly, raw, now), partial(self.rebuild_current, raw, now))
         return self.rebuild_alerts(as_of, now)
 
+    def star_schema(self) -> list[Table]:
+        """The dimensions and facts, which are what dashboards read."""
+        dimensions = [self.rooms, self.products, self.customers, self.lots, self.calendar]
+        return [*dimensions, self.weekly, self.current, self.alerts]
+
     def raw_copy(self, name: str) -> Table:
         """The typed copy of a master table that ``load_master_files`` stores."""
         return self._table(f"raw/{name}", SCHEMAS[name])

@@ -67,4 +67,8 @@ class RawTables:
     def __getitem__(self, name: str) -> DataFrame:
         if name in self._overrides:
             return self._overrides[name]
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+
+    def path(self, name: str) -> str:
+        """Where a raw table lies."""
+        return f"{self.folder}/{name}.parquet"

@@ -1,9 +1,11 @@
 import os
+import uuid
 from pathlib import Path
 
 import pytest
 
 from tallyworks.session import build_session
+from tallyworks.sources.jdbc import Database
 from tests.datasets import write_battered_copy
 
 
@@ -42,3 +44,10 @@ def battered_data(sample_data, tmp_path_factory) -> str:
 @pytest.fixture(scope="session", params=["sample_data", "battered_data"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def database(spark) -> Database:
+    """An empty in-memory database inside the session's own JVM."""
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", os.devnull)
+    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=3)

@@ -1,7 +1,6 @@
 import io
 import json
 import os
-import uuid
 from datetime import date, datetime
 from decimal import Decimal
 from types import SimpleNamespace
@@ -14,7 +13,7 @@ from tallyworks import workspace
 from tallyworks.operators.constraints import ConstraintError, Unique, enforce
 from tallyworks.session import run_together
 from tallyworks.sources import court_search
-from tallyworks.sources.jdbc import Database, append_rows, read_sql_source
+from tallyworks.sources.jdbc import append_rows, read_sql_source
 from tallyworks.sources.master_csv import read_master_csv, write_master_csv
 from tallyworks.sources.raw import PRODUCTS, SCHEMAS
 from tallyworks.sources.tables import DailyTable, Table
@@ -129,9 +128,7 @@ def test_a_wrong_header_or_value_fails_a_csv_load(spark, tmp_path, content):
         read_master_csv(spark, str(tmp_path), PAIRS).collect()
 
 
-def test_a_split_database_read_returns_every_row_once(spark):
-    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", os.devnull)
-    database = Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=3)
+def test_a_split_database_read_returns_every_row_once(spark, database):
     ids = [None, -(2**63), -5, 0, 0, 7, 2**63 - 1]
     rows = frame(spark, "k bigint, day date", *[{"k": k, "day": date(2018, 11, 4) if k else None} for k in ids])
     append_rows(rows.limit(0), database, "untouched")

@@ -107,7 +107,8 @@ def test_an_oversized_series_is_fitted_across_the_cluster_and_changes_no_other(s
     fact = weekly(spark, long, ordinary, series(3, [1] * 5))
     roomy = replace(RUN, model=BoostingParams(trees=3))
     plain, split = History.of(fact, roomy), History.of(fact, replace(roomy, max_task_rows=50))
-    assert split.has_oversized_series and values(split.features) == values(plain.features)
+    assert plain.oversized_features is None and set(values(split.oversized_features, "sala_id")) == {1}
+    assert values(split.features) == values(plain.features)
 
     scored = models.fit_series_models(split)
     assert values(scored.where("sala_id = 2")) == values(models.fit_series_models(plain).where("sala_id = 2"))

@@ -8,8 +8,9 @@ from tallyworks.plans.cases import CaseBook
 from tallyworks.plans.fleet import FleetLake
 from tallyworks.plans.forecasts import ForecastStore
 from tallyworks.plans.warehouse import Warehouse
+from tallyworks.sources.jdbc import append_rows, read_sql_source
 from tallyworks.sources.master_csv import write_master_csv
-from tallyworks.sources.raw import CUSTOMERS, PRODUCTS, ROOMS, RawTables
+from tallyworks.sources.raw import CUSTOMERS, LOTS, PRODUCTS, ROOMS, RawTables
 from tests.support import assert_matches_sql, run_sql, values
 
 
@@ -17,7 +18,7 @@ def run(command: str, **options: object) -> None:
     main([*command.split(), *[f"--{name.replace('_', '-')}={value}" for name, value in options.items()]])
 
 
-def test_the_stock_jobs_each_build_on_what_the_one_before_stored(spark, tiny_data, tmp_path):
+def test_the_stock_jobs_each_build_on_what_the_one_before_stored(spark, tiny_data, tmp_path, database):
     raw = RawTables(spark, tiny_data)
     masters = {"rooms": raw[ROOMS].where("sala_id != 1"), "products": raw[PRODUCTS], "customers": raw[CUSTOMERS]}
     for name, rows in masters.items():
@@ -33,6 +34,18 @@ def test_the_stock_jobs_each_build_on_what_the_one_before_stored(spark, tiny_dat
     published = ForecastStore(spark, f"{tmp_path}/forecasts").fact.read()
     assert set(values(published, "data_previsao")) == {date(2026, 9, 7), date(2026, 9, 14)}
 
+    for _ in range(2):
+        run("export-warehouse", store=tmp_path, database=database.url)
+    exported = read_sql_source(spark, database, "SELECT * FROM analytics.fact_alerta_estoque")
+    assert values(exported) == values(alerts)
+
+
+def test_a_raw_table_is_extracted_from_a_database(spark, tiny_data, tmp_path, database):
+    lots = RawTables(spark, tiny_data)[LOTS]
+    append_rows(lots, database, "lots")
+    run("extract-table lotes", database=database.url, sql="SELECT * FROM lots", split_by='"lote_id"', raw=tmp_path)
+    assert values(RawTables(spark, str(tmp_path))[LOTS]) == values(lots)
+
 
 def test_the_fleet_jobs_agree_with_each_other(spark, tiny_data, tmp_path):
     lake = FleetLake(spark, f"{tmp_path}/fleet")
