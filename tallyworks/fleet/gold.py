@@ -4,7 +4,7 @@ One vehicle id, such as a transmitter's factory default, may own a large share o
 So captures are ordered only within a vehicle's hour, and hours are joined up from one row each.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.fleet.columns import ARRIVAL_ORDER, CAPTURE_DAY, CAPTURED, LINE, SIGN, VEHICLE
@@ -49,47 +49,60 @@ def capture_gaps(silver: DataFrame) -> DataFrame:
     return captures.withColumn("gap_seconds", seconds_between("previous_capture", CAPTURED))
 
 
+def _merge_summaries(summaries: DataFrame, period: Column, *apart: Column) -> DataFrame:
+    """Merge gap summaries into those of longer periods, adding the gaps between the shorter ones.
+
+    A *gap summary* holds the sum and number of the gaps inside one period of a vehicle whose later
+    capture is on one line. The row of the line with the period's first capture has that time in
+    ``opened`` and the period's last capture in ``closed``; on the other rows ``opened`` is null.
+    """
+    in_period = Window.partitionBy(VEHICLE, "period", *apart).orderBy("closed")
+    bridged = summaries.withColumn("period", period).withColumns(
+        {
+            "bridge": micros_between(F.lag("closed").over(in_period), "opened"),
+            "closed": F.max("closed").over(throughout(in_period)),
+        }
+    )
+    return bridged.groupBy(VEHICLE, "period", LINE).agg(
+        (F.sum("gap_micros") + total("bridge")).alias("gap_micros"),
+        (F.sum("gaps") + F.count("bridge")).alias("gaps"),
+        F.min(F.when(F.isnull("bridge"), F.col("opened"))).alias("opened"),
+        F.max("closed").alias("closed"),
+    )
+
+
+def _unless_opening() -> Column:
+    """Keeps the rows that open no period out of the window in which the opening ones meet."""
+    return F.when(F.isnull("opened"), F.col("closed"))
+
+
 def gap_summaries(silver: DataFrame) -> DataFrame:
-    """The gaps inside each vehicle's hour, summed by the line of their later capture.
+    """The gap summaries of each vehicle's days.
 
-    The line of the hour's first capture has that time in ``hour_opened``; ``hour_closed`` is the
-    hour's last capture. A day's summaries depend on that day alone, so a late capture costs one day.
+    A day's summaries depend on that day alone, so a late capture costs one day of silver.
     """
-    in_hour = Window.partitionBy(VEHICLE, HOUR).orderBy(CAPTURED)
-    captures = _identified(silver).withColumn(HOUR, utc_hour(CAPTURED))
-    return (
-        captures.withColumns(
-            {
-                "gap": micros_between(F.lag(CAPTURED).over(in_hour), CAPTURED),
-                "hour_closed": F.max(CAPTURED).over(throughout(in_hour)),
-            }
-        )
-        .groupBy(VEHICLE, HOUR, LINE, "hour_closed")
-        .agg(
-            total("gap").alias("gap_micros"),
-            F.count("gap").alias("gaps"),
-            F.min(F.when(F.isnull("gap"), F.col(CAPTURED))).alias("hour_opened"),
-        )
-        .withColumn(CAPTURE_DAY, utc_day(HOUR))
+    instant = F.col(CAPTURED)
+    captures = _identified(silver).withColumns(
+        {"gap_micros": F.lit(0), "gaps": F.lit(0), "opened": instant, "closed": instant}
     )
+    hours = _merge_summaries(captures, utc_hour("closed"))
+    return _merge_summaries(hours, utc_day("closed"), _unless_opening()).withColumnRenamed("period", CAPTURE_DAY)
 
 
 def update_interval_per_vehicle(summaries: DataFrame) -> DataFrame:
-    """Mean seconds between captures per vehicle and line, from all ``gap_summaries``.
+    """Mean seconds between captures per vehicle and line, from the ``gap_summaries`` of all days.
 
     ``qtd_capturas_total`` is the number of gaps plus one by definition, so on every line but a
     vehicle's first it exceeds the real number of captures by one.
     """
-    # Only the row that opens an hour joins the vehicle's window; the other rows stay with their hour.
-    openers = Window.partitionBy(VEHICLE, F.when(F.isnull("hour_opened"), F.col(HOUR))).orderBy(HOUR)
-    bridged = summaries.withColumn("bridge", micros_between(F.lag("hour_closed").over(openers), "hour_opened"))
-    gaps = F.sum("gaps") + F.count("bridge")
-    mean_micros = F.try_divide(F.sum("gap_micros") + total("bridge"), gaps)
+    gaps = F.col("gaps")
     return (
-        bridged.where(F.isnotnull(LINE))
-        .groupBy(VEHICLE, LINE)
-        .agg(
-            (mean_micros / MICROS_PER_SECOND).alias("intervalo_medio_segundos"),
+        _merge_summaries(summaries, F.lit("ever"), _unless_opening())
+        .where(F.isnotnull(LINE))
+        .select(
+            VEHICLE,
+            LINE,
+            (F.try_divide("gap_micros", gaps) / MICROS_PER_SECOND).alias("intervalo_medio_segundos"),
             gaps.alias("qtd_intervalos_calculados"),
             (gaps + 1).alias("qtd_capturas_total"),
         )

@@ -73,7 +73,7 @@ def fleet_day_overwrite(
     lake.rebuild_silver(snapshots.where(F.col(INGESTED) < first_load_time))
     lake.reprocess_days(days, snapshots)
     return (
-        lake.silver.read(lake.silver.days())
+        lake.silver.read_if_any()
         .groupBy(CAPTURE_DAY)
         .agg(
             F.count("*").alias("row_count"),
@@ -145,8 +145,8 @@ def fleet_vehicle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_active_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a vehicle sketch per line and day, and estimate distinct vehicles at every level from them."""
     lake = _new_lake(spark)
-    lake.sketches.overwrite_days(gold.vehicle_sketches(_silver(spark, data_dir)))
-    return gold.estimate_active_vehicles(lake.sketches.read(lake.sketches.days()))
+    lake.sketch_vehicles(_silver(spark, data_dir))
+    return gold.estimate_active_vehicles(lake.sketches.read_if_any())
 
 
 def approx_capture_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

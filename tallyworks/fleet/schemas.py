@@ -25,8 +25,8 @@ SILVER = """
 ACTIVITY = "codigo_linha bigint, letreiro_linha string, data_hora timestamp, qtd_veiculos_ativos bigint"
 
 GAP_SUMMARIES = """
-    prefixo_veiculo string, data_hora timestamp, codigo_linha bigint, gap_micros bigint, gaps bigint,
-    hour_opened timestamp, hour_closed timestamp, data_particao date"""
+    prefixo_veiculo string, codigo_linha bigint, gap_micros bigint, gaps bigint, opened timestamp, closed timestamp,
+    data_particao date"""
 
 INTERVALS = """
     prefixo_veiculo string, codigo_linha bigint, intervalo_medio_segundos double,

@@ -12,7 +12,7 @@ from tallyworks.forecast.columns import LAGS, OUTFLOW
 from tallyworks.forecast.settings import ForecastSettings
 from tallyworks.functions.dates import seasonal_features
 from tallyworks.functions.numbers import total
-from tallyworks.inventory.columns import LOT, SERIES, WEEK, dated_lot_block
+from tallyworks.inventory.columns import LOT, PRODUCT, ROOM, SERIES, WEEK, dated_lot_block
 from tallyworks.operators.joins import lookup
 from tallyworks.operators.sequences import Ordering, with_lags, with_running_totals
 from tallyworks.workspace import materialize
@@ -61,8 +61,10 @@ class History:
     def ordinary_features(self) -> DataFrame:
         """The ``features`` of the series that fit a task, each wholly inside one partition."""
         rows = self.rows if self._oversized is None else lookup(self.rows, self._oversized, SERIES, "left_anti")
+        # A later join would add this filter to only one of the readers, and they could not share the shuffle.
+        dealt = rows.where(F.isnotnull(ROOM) & F.isnotnull(PRODUCT)).repartition(self._tasks(), *SERIES)
         whole = Ordering(SERIES, [WEEK, LOT])
-        return chronological_split(lag_features(rows.repartition(self._tasks(), *SERIES), whole), whole)
+        return chronological_split(lag_features(dealt, whole), whole)
 
     @cached_property
     def oversized_features(self) -> DataFrame | None:
@@ -81,7 +83,7 @@ class History:
         return materialize(self.rows.groupBy(*SERIES).count().where(F.col("count") > limit).select(*SERIES))
 
     def _tasks(self) -> int:
-        """How many tasks the models deserve; left to itself, Spark would judge by their few bytes."""
+        """How many tasks the models deserve; left to itself, Spark would go by their few bytes."""
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
         worthwhile = min(cores, math.ceil(self.row_count / _LEAST_ROWS_PER_TASK))
         return max(1, worthwhile, math.ceil(self.row_count / _MOST_ROWS_PER_TASK))

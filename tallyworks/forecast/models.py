@@ -32,7 +32,9 @@ _PATHS_SCHEMA = "sala_id bigint, medicamento_id bigint, mae double, path array<d
 
 # Large enough to hide NumPy's call overhead, small enough to stay in the processor's cache.
 _BATCH_ROWS = 16_000
-_CLUSTER_FIT_ROWS_PER_TASK = 50_000
+
+# MLlib runs a job per tree level, so its tasks must be large to be worth starting.
+_CLUSTER_FIT_ROWS_PER_TASK = 160_000
 
 
 def recursive_forecast(predict: Callable[[np.ndarray], np.ndarray], inputs: np.ndarray, weeks: int) -> np.ndarray:

@@ -135,12 +135,16 @@ class FleetLake:
         """Replace the mean capture intervals, from summaries that are redone for ``changed_days`` only."""
         days = changed_days if self.intervals.exists() else None
         self.gap_summaries.overwrite_days(gold.gap_summaries(self.silver.read(days)))
-        intervals = gold.update_interval_per_vehicle(self.gap_summaries.read(self.gap_summaries.days()))
+        intervals = gold.update_interval_per_vehicle(self.gap_summaries.read_if_any())
         self.intervals.replace(ordered_output(intervals, ["intervalo_medio_segundos", VEHICLE, LINE]))
 
+    def sketch_vehicles(self, silver: DataFrame) -> None:
+        """Replace the vehicle sketches of the capture days that these silver rows cover."""
+        self.sketches.overwrite_days(gold.vehicle_sketches(silver))
+
     def control_totals(self) -> DataFrame:
         """One row that sizes up the tables as they are now; a missing table counts 0."""
-        silver = self.silver.read(self.silver.days())
+        silver = self.silver.read_if_any()
         parts = [
             self.snapshots(allow_empty=True).agg(F.count("*").alias("bronze_documents")),
             silver.agg(F.count("*").alias("silver_rows"), F.count_distinct(CAPTURE_DAY).alias("silver_days")),

@@ -13,7 +13,7 @@ from tallyworks.functions.dates import midnight
 from tallyworks.functions.numbers import total
 from tallyworks.inventory import schemas
 from tallyworks.inventory.alerts import LEVELS, build_stock_alerts
-from tallyworks.inventory.columns import GRAIN, LOT
+from tallyworks.inventory.columns import GRAIN, LOT, WEEK
 from tallyworks.inventory.dimensions import (
     CUSTOMER_DIMENSION,
     PRODUCT_DIMENSION,
@@ -144,8 +144,11 @@ class Warehouse:
         return Dimensions(self.rooms.read(), self.products.read(), self.lots.read())
 
     def rebuild_weekly(self, raw: RawTables, now: datetime) -> int:
-        """Replace the weekly fact, keyed by the stored dimensions."""
-        rows = build_weekly_stock(raw[LEDGER], self.dimensions(), raw[LIMITS])
+        """Replace the weekly fact, keyed by the stored dimensions.
+
+        Each file is in date order, so that readers of recent weeks can skip most of it.
+        """
+        rows = build_weekly_stock(raw[LEDGER], self.dimensions(), raw[LIMITS]).sortWithinPartitions(WEEK)
         return self.weekly.replace(with_row_key(with_audit_columns(rows, now), "fact_key"))
 
     def rebuild_current(self, raw: RawTables, now: datetime) -> int:

@@ -186,6 +186,10 @@ class DailyTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return conform(reader.parquet(*[f"{self.path}/{folder}" for folder in folders]), self.schema)
 
+    def read_if_any(self) -> DataFrame:
+        """All days, or no rows if there are none."""
+        return self.read(self.days())
+
     def overwrite_days(self, rows: DataFrame, last_step: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """Replace the days that occur in ``rows`` and leave all other days alone.
 

@@ -24,6 +24,7 @@ def test_a_filing_date_is_eight_digits_that_form_a_date(spark):
 
 
 def test_a_bad_detail_harms_no_other(spark):
+    # Damaged on purpose, for this test.
     payload = {
         "Grau": "ignored",
         "nivelSigilo": 2**40,

@@ -106,6 +106,7 @@ def test_reprocessing_touches_only_the_named_day(lake):
 def test_stored_rows_win_and_only_new_files_are_read(lake):
     deliver(lake, poll(2, line(2, bus("a", 0), bus(None, 0))))
     drop_file(lake, "empty.json", "")
+    # Corrupt on purpose, for this test.
     corrupt = drop_file(lake, "corrupt.json", "{")
     drain(streams.stream_merge_silver(lake, run=1))
     first_files = data_files(lake.silver.path)
@@ -168,6 +169,14 @@ def test_a_cycle_retries_its_landing_twice_and_goes_no_further_if_that_fails(spa
     assert values(lake.control_totals()) == [(1, 2, 1, 1, 1, 1, 1)]
 
 
+def test_an_idle_cycle_still_replaces_both_gold_tables(spark, lake):
+    run_cycle(lake, frame(spark, POLLS, poll(1, line(1, bus("a", 0), bus("a", 30)))))
+    before = values(lake.activity.read()), values(lake.intervals.read())
+    run_cycle(lake, frame(spark, POLLS))
+    assert (values(lake.activity.read()), values(lake.intervals.read())) == before
+    assert len(lake.activity.superseded_folders()) == len(lake.intervals.superseded_folders()) == 1
+
+
 def test_totals_describe_the_moment_they_were_taken(spark, lake):
     totals = []
     for polls in ([], [poll(1, line(1, bus("a", 0)))], [poll(2, line(1, bus("b", 0)))]):
