@@ -171,7 +171,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--multiline": {"action": "store_true", "help": "bronze holds one JSON document per file"},
         "--days": {**day, "nargs": "+", "help": "capture days to rebuild"},
         "--search-url": {"help": f"live search address with {{court}} in it; its key is in ${API_KEY_VARIABLE}"},
-        "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
+        "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "one of the queries below"},
         "--output": {"help": "new folder for the result, as Parquet"},
     }
     commands = {
@@ -194,6 +194,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         for name in names.split():
             command.add_argument(name, **arguments[name])
+        if run is query:
+            command.formatter_class = argparse.RawDescriptionHelpFormatter
+            command.epilog = "\n".join(f"{name:34}{function.__doc__}" for name, function in named_queries().items())
     return parser
 
 

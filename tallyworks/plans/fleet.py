@@ -132,8 +132,9 @@ class FleetLake:
         self.activity.replace(ordered_output(counts, [gold.HOUR, LINE]))
 
     def refresh_intervals(self, changed_days: Sequence[date] | None = None) -> None:
-        """Replace the mean capture intervals, from summaries that are redone for ``changed_days`` only."""
-        days = changed_days if self.intervals.exists() else None
+        """Replace the mean capture intervals, summarising only ``changed_days`` and days that have no summary."""
+        unsummarised = set(self.silver.days()) - set(self.gap_summaries.days())
+        days = None if changed_days is None else unsummarised.union(changed_days)
         self.gap_summaries.overwrite_days(gold.gap_summaries(self.silver.read(days)))
         intervals = gold.update_interval_per_vehicle(self.gap_summaries.read_if_any())
         self.intervals.replace(ordered_output(intervals, ["intervalo_medio_segundos", VEHICLE, LINE]))

@@ -42,8 +42,10 @@ class CourtSearch:
         search = request.Request(
             self.url_template.format(court=quote(court, safe="")),
             data=json.dumps({"query": {"match": {"numeroProcesso": number}}}).encode(),
-            headers={"Authorization": f"APIKey {self.api_key}", "Content-Type": "application/json"},
+            headers={"Content-Type": "application/json"},
         )
+        # An ordinary header would follow a redirect, and take the key to whatever host that names.
+        search.add_unredirected_header("Authorization", f"APIKey {self.api_key}")
         try:
             with request.urlopen(search, timeout=self.timeout_seconds) as response:
                 return response.status, response.read().decode("utf-8", errors="replace")

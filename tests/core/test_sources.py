@@ -164,7 +164,7 @@ def test_the_court_search_asks_again_only_while_that_may_help(monkeypatch, repli
     assert search("tjsp", "123") == answer and len(asked) == len(replies)
     assert asked[0].full_url == "https://courts.invalid/tjsp/_search"
     assert json.loads(asked[0].data) == {"query": {"match": {"numeroProcesso": "123"}}}
-    assert "made-up-key" in asked[0].get_header("Authorization") and "made-up-key" not in repr(search)
+    assert "made-up-key" in asked[0].unredirected_hdrs["Authorization"] and "made-up-key" not in repr(search)
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

@@ -2,7 +2,7 @@ from datetime import date
 
 import pytest
 
-from tallyworks.cli import main
+from tallyworks.cli import main, named_queries
 from tallyworks.definitions import definition
 from tallyworks.plans.cases import CaseBook
 from tallyworks.plans.fleet import FleetLake
@@ -72,3 +72,10 @@ def test_a_query_is_run_by_name(spark, tiny_data, tmp_path):
     assert_matches_sql(spark.read.parquet(str(tmp_path / "result")), tiny_data, definition("abc_curve"))
     with pytest.raises(SystemExit):
         run("query no_such_query", raw=tiny_data)
+
+
+def test_the_help_says_what_every_query_returns(capsys):
+    with pytest.raises(SystemExit):
+        run("query --help")
+    shown = capsys.readouterr().out
+    assert all(name in shown and function.__doc__ in shown for name, function in named_queries().items())
