@@ -25,10 +25,13 @@ from tallyworks.workspace import materialize
 MIN_REPORTED_WEEKS = 14
 FOREST = {"numTrees": 20, "maxDepth": 6, "minInstancesPerNode": 20, "featureSubsetStrategy": "0.5"}
 
-_YEAR = 52
-_SEASON_YEARS = 3
+# Spans in weeks: to either side of a week for its season, to count the rooms of today, and for recent trends.
 _SEASON_REACH = 4
+_ROOM_SPAN = 6
 _RECENT_SPANS = (2, 8, 26)
+_YEAR = 52
+
+_SEASON_YEARS = 3
 _FEATURES = [STEP, "expected", "season", *[f"{name}_{weeks}" for name in ("units", "rooms") for weeks in _RECENT_SPANS]]
 _ROWS_PER_TASK = 8_000
 
@@ -95,7 +98,7 @@ def _examples(totals: DataFrame, last_monday: date, horizon: int) -> DataFrame:
         {
             "baseline": F.avg("units").over(throughout(_in_time())),
             "usual_rate": rate_since(Window.unboundedPreceding),
-            "level": rate_since(1 - _YEAR) * _mean("rooms", -5),
+            "level": rate_since(1 - _YEAR) * _mean("rooms", 1 - _ROOM_SPAN),
             "ahead": F.array(*[F.lead(F.struct("units", "seasonal_rate"), step).over(_in_time()) for step in steps]),
             **{f"{name}_{weeks}": _mean(name, 1 - weeks) for name in ("units", "rooms") for weeks in _RECENT_SPANS},
         }

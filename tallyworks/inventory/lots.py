@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.numbers import exact
 from tallyworks.inventory.alerts import days_to_expiry, trailing_outflow
 from tallyworks.inventory.columns import EXPIRY, LOT, SERIES, WEEK, dated_lot_block
-from tallyworks.inventory.dimensions import agreed_lots
+from tallyworks.inventory.facts import Dimensions, resolved_movements
 from tallyworks.operators.joins import lookup
 from tallyworks.operators.sequences import so_far, throughout
 from tallyworks.workspace import materialize
@@ -65,23 +65,27 @@ def expiry_flags(lots: DataFrame, as_of: date) -> DataFrame:
     return lots.select(LOT, EXPIRY, "quantidade_inicial", days.alias("dias_para_vencer"), flag.alias("expiry_flag"))
 
 
-def unexpired_stock(lots: DataFrame, weekly: DataFrame, as_of: date) -> DataFrame:
-    """Per series and unexpired lot, the units ``remaining`` after all its recorded outflows."""
-    unexpired = agreed_lots(lots).where(F.col(EXPIRY) > as_of)
-    held = lookup(lots.select(*SERIES, LOT).dropna().distinct(), unexpired, [LOT], "inner")
-    drawn = lookup(weekly, unexpired, [LOT], "left_semi").groupBy(*SERIES, LOT).agg(F.sum("saidas").alias("drawn"))
+def unexpired_stock(lots: DataFrame, ledger: DataFrame, dimensions: Dimensions, as_of: date) -> DataFrame:
+    """Per series and unexpired lot, the units ``remaining`` after all its outflows in the weekly fact."""
+    unexpired = materialize(dimensions.lots.where(F.col(EXPIRY) > as_of).select(LOT, EXPIRY, "quantidade_inicial"))
+    # Most of the ledger concerns lots that are long gone, and is dropped before it is deduplicated.
+    moves = resolved_movements(
+        lookup(ledger, unexpired, [LOT], "left_semi"), dimensions._replace(lots=unexpired), ["saidas"]
+    )
+    drawn = moves.groupBy(*SERIES, LOT).agg(F.sum("saidas").alias("drawn"))
+    held = lookup(lots.select(*SERIES, LOT).dropna(), unexpired, [LOT], "inner").distinct()
     remaining = F.greatest(F.zeroifnull("quantidade_inicial") - F.zeroifnull("drawn"), F.lit(0))
     return held.join(drawn, [*SERIES, LOT], "left").select(*SERIES, LOT, EXPIRY, remaining.alias("remaining"))
 
 
-def expiry_loss(lots: DataFrame, weekly: DataFrame, as_of: date) -> DataFrame:
-    """Project each lot's units sold and lost if lots are used in expiry order at the recent rate.
+def expiry_loss(stock: DataFrame, weekly: DataFrame, as_of: date) -> DataFrame:
+    """Project the units of ``unexpired_stock`` sold and lost if lots are used in expiry order at the recent rate.
 
     By any date, a series has lost the greatest excess so far of expired supply over demand. That
     running maximum is taken over blocks of lots with one expiry date, and the demand left open for
     a block is then shared out among its lots, so no task holds all lots of a series.
     """
-    stock = materialize(unexpired_stock(lots, weekly, as_of)).withColumn("_block", dated_lot_block(EXPIRY))
+    stock = materialize(stock).withColumn("_block", dated_lot_block(EXPIRY))
     blocks = stock.groupBy(*SERIES, "_block").agg(F.sum("remaining").alias("supply"))
 
     in_expiry_order = Window.partitionBy(*SERIES).orderBy("_block")

@@ -194,7 +194,8 @@ def fefo_lot_pick(spark: SparkSession, data_dir: str) -> DataFrame:
 def fefo_expiry_loss(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """The units of each lot that will expire unsold at the recent rate of demand."""
     raw = RawTables(spark, data_dir)
-    return lots.expiry_loss(raw[LOTS], weekly_movements(raw, ["saidas"]), as_of)
+    stock = lots.unexpired_stock(raw[LOTS], raw[LEDGER], Dimensions.from_raw(raw), as_of)
+    return lots.expiry_loss(stock, weekly_movements(raw, ["saidas"]), as_of)
 
 
 def lot_expiry_flags(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:

@@ -120,7 +120,9 @@ def test_a_series_closes_on_the_least_balance_of_its_last_week_even_if_there_is_
 def test_demand_is_shared_out_among_lots_of_one_date_whatever_their_ids(spark):
     stock = [(1, week(1), 30), (5, week(4), 12), (70_000, week(4), 12), (2**40, week(4), 12), (2, week(9), 20)]
     raw = frame(spark, LOTS, *[lot(key, day, quantidade_inicial=units) for key, day, units in stock], lot(6, TODAY))
-    projected = lots.expiry_loss(raw, frame(spark, LEDGER, move(0, saidas=10)), TODAY)
+    known = knowing_only_id_one(spark)._replace(lots=dimensions.agreed_lots(raw))
+    moves = frame(spark, LEDGER, move(0, saidas=10))
+    projected = lots.expiry_loss(lots.unexpired_stock(raw, moves, known, TODAY), moves, TODAY)
     assert values(projected, "lote_id", "projected_sold", "projected_loss") == [
         (1, 10, 10),
         (2, 20, 0),
