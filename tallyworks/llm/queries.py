@@ -9,13 +9,19 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.llm.decontamination import contamination_report
+from tallyworks.llm.fuzzy_lines import drop_repeated_lines
+from tallyworks.llm.minhash import Similarity, near_duplicate_groups
 from tallyworks.llm.mixing import Mix, MixSettings
 from tallyworks.llm.quality_classifier import FeatureSpace, QualityClassifier
+from tallyworks.llm.quality_rules import judge_quality
 from tallyworks.llm.repeated_spans import remove_repeated_spans
 from tallyworks.llm.secret_scan import PATTERN_KINDS, find_secrets
 from tallyworks.llm.token_counts import PieceAutomaton, count_tokens
+from tallyworks.llm.token_store import TokenStore
 from tallyworks.llm.vocabularies import tokenizer_file
 from tallyworks.session import prepare
+from tallyworks.workspace import new_workspace
 
 QUALITY_THRESHOLD = 0.3
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -43,12 +49,41 @@ def plan_mix(docs: DataFrame) -> Mix:
     return Mix(docs, lambda sources: dict(zip(sources, cycle(SOURCE_WEIGHTS))), MIX)
 
 
+def store_and_verify(docs: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write token files, by default into the shared folder, and describe each document as it reads back."""
+    store = TokenStore(docs.sparkSession, folder or new_workspace(docs.sparkSession, "tokens"))
+    stored = store.write(docs, tokenizer_file("byte_bpe_50k.json"), end_id=0).documents()
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def addressable_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document lies in the token files, with its length and the checksum of its ids."""
+    return store_and_verify(read_table(spark, data_dir, "documents"))
+
+
+def fuzzy_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that occur earlier in the corpus, exactly or nearly."""
+    return drop_repeated_lines(read_table(spark, data_dir, "documents"))
+
+
+def template_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents hold benchmark items, word for word or with other numbers, names and units."""
+    return contamination_report(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
 def apportioned_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from each document, beside its source's size and target."""
     report = plan_mix(read_table(spark, data_dir, "documents")).report()
     return report.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def likelihood_ratio_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's statistics and verdict, with the documents labelled as good for the trusted target."""
+    docs = read_table(spark, data_dir, "documents")
+    good = read_table(spark, data_dir, "labels").where(F.col("quality") == 1).select("doc_id").distinct()
+    return judge_quality(docs, docs.join(good.hint("shuffle_hash"), "doc_id", "left_semi")).drop("text_hash")
+
+
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What removing all repeated 200-byte strings does to each document, with the digest of what is left."""
     return remove_repeated_spans(read_table(spark, data_dir, "documents")).select(
@@ -66,6 +101,12 @@ def word_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_tokens(read_table(spark, data_dir, "documents"), automaton)
 
 
+def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, when documents that share 85% of their three-word shingles are linked."""
+    docs = read_table(spark, data_dir, "documents")
+    return near_duplicate_groups(docs, Similarity(shingle_words=3, percent=85)).drop("text_hash")
+
+
 def token_efficiency_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets: counts and a digest of what the patterns find, and all spans as kind:start:end."""
 
