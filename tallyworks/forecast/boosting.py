@@ -4,6 +4,10 @@ A series has a few hundred rows at most, far too few for a Spark job of its own,
 keep NumPy busy. So a task grows the trees of a whole batch of series side by side. The method is
 squared-error boosting (Friedman, 2001) with exact greedy splits and damped leaves (Chen and
 Guestrin, 2016). A series' model does not depend on which other series share its batch.
+
+Every sum here is exact, whatever the order of its terms: cuts are sought on whole numbers, and means
+and leaves are rounded to a fine binary grain. That lets ``long_series`` grow the very same trees
+from sums that Spark computes.
 """
 
 from dataclasses import dataclass
@@ -14,6 +18,7 @@ import numpy as np
 DAMPING = 1.0
 
 _PREDICTION_ROWS = 1024
+_NARROW_ROWS = 2**18
 
 
 @dataclass(frozen=True)
@@ -35,6 +40,27 @@ class Ensembles:
     threshold: np.ndarray
     leaf: np.ndarray
 
+    @classmethod
+    def untrained(cls, base: np.ndarray, params: BoostingParams) -> "Ensembles":
+        """Models that predict ``base``, with room for all their trees."""
+        shape = (len(base), params.trees, 2**params.depth)
+        return cls(base, np.zeros(shape, int), np.full(shape, np.inf), np.zeros(shape))
+
+    def part(self, trees: slice) -> "Ensembles":
+        """A view of some of the trees, without the base."""
+        arrays = (array[:, trees] for array in (self.feature, self.threshold, self.leaf))
+        return Ensembles(np.zeros_like(self.base), *arrays)
+
+    def nodes(self, inputs: np.ndarray, series: np.ndarray, levels: int) -> np.ndarray:
+        """For each row of ``inputs`` and each tree of its series, the node that it reaches after ``levels`` tests."""
+        _, trees, leaves = self.leaf.shape
+        tree = (series[:, None] * trees + np.arange(trees)) * leaves
+        node = np.ones_like(tree)
+        for _ in range(levels):
+            tested = np.take_along_axis(inputs, self.feature.take(tree + node), axis=1)
+            node = 2 * node + (tested > self.threshold.take(tree + node))
+        return node
+
     def predict(self, inputs: np.ndarray, series: np.ndarray) -> np.ndarray:
         """For each row of ``inputs``, the value of the model that ``series`` numbers."""
         _, trees, leaves = self.leaf.shape
@@ -42,14 +68,51 @@ class Ensembles:
         for start in range(0, len(inputs), _PREDICTION_ROWS):
             rows = slice(start, start + _PREDICTION_ROWS)
             tree = (series[rows, None] * trees + np.arange(trees)) * leaves
-            node = np.ones_like(tree)
-            for _ in range(leaves.bit_length() - 1):
-                tested = np.take_along_axis(inputs[rows], self.feature.take(tree + node), axis=1)
-                node = 2 * node + (tested > self.threshold.take(tree + node))
+            node = self.nodes(inputs[rows], series[rows], leaves.bit_length() - 1)
             result[rows] += self.leaf.take(tree + node - leaves).sum(axis=1)
         return result
 
 
+def grain_for(magnitude: np.ndarray) -> np.ndarray:
+    """A power of two whose multiples add up exactly in a series whose absolute targets sum to ``magnitude``."""
+    return np.ldexp(1.0, np.frexp(magnitude + 1)[1] - 50)
+
+
+def on_grain(values: np.ndarray, grain: np.ndarray) -> np.ndarray:
+    """The nearest multiples of ``grain``."""
+    return np.round(values / grain) * grain
+
+
+def pull_scale(spread: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The factor that turns a series' residuals into whole-number pulls.
+
+    ``spread`` is the sum of the absolute residuals one tree earlier, which a tree at most doubles. Pulls
+    therefore add up within 32 bits in series of up to ``_NARROW_ROWS`` rows; longer ones keep 11 bits per row.
+    """
+    return np.maximum(rows, _NARROW_ROWS) * 2**11 / np.maximum(spread, 1e-12)
+
+
+def fair_share(total: np.ndarray, size: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """The part of a node's ``total`` pull at which ``left`` of its rows would gain nothing by a cut."""
+    return total / (size + 2 * DAMPING) * (left + DAMPING)
+
+
+def gain_of(stray: np.ndarray, size: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """A cut gains with the square of how far the left sum strays from its fair share."""
+    return np.square(stray, dtype=float) / ((left + DAMPING) * (size - left + DAMPING))
+
+
+def pays(gain: np.ndarray, total: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Whether a gain outweighs the damping of one more leaf."""
+    weight = size + 2 * DAMPING
+    return gain * weight > total * total * (1 / (size + DAMPING) - 1 / weight)
+
+
+def leaf_values(residuals: np.ndarray, rows: np.ndarray, grain: np.ndarray, params: BoostingParams) -> np.ndarray:
+    """What leaves add to a prediction, from the sums of their residuals and their sizes."""
+    return on_grain(params.learning_rate * (residuals / (rows + DAMPING)), grain)
+
+
 def _best_cuts(pull: np.ndarray, rank: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each node, the feature to split on and the last position that goes left.
 
@@ -59,23 +122,21 @@ def _best_cuts(pull: np.ndarray, rank: np.ndarray, sizes: np.ndarray) -> tuple[n
     last = np.cumsum(sizes) - 1
     first = last - sizes + 1
     # Integer sums are exact even where they wrap around, so no node feels the nodes before it.
-    running = np.cumsum(pull, axis=1, dtype=np.int32)
+    running = np.cumsum(pull, axis=1, dtype=pull.dtype)
     before = running[0, first] - pull[0, first]
-    total, weight = (running[0, last] - before).astype(float), sizes + 2 * DAMPING
-    left = np.arange(pull.shape[1]) - np.repeat(first - 1 - DAMPING, sizes)
+    total, size = (running[0, last] - before).astype(float), np.repeat(sizes.astype(float), sizes)
+    left = np.arange(pull.shape[1]) - np.repeat(first - 1.0, sizes)
 
-    # A cut gains with the square of how far the left sum strays from its fair share of the total.
-    running -= (np.repeat(total / weight, sizes) * left).astype(np.int32) + np.repeat(before, sizes)
+    running -= fair_share(np.repeat(total, sizes), size, left).astype(pull.dtype) + np.repeat(before, sizes)
     stray = np.abs(running, out=running)
     stray[:, :-1] *= rank[:, :-1] != rank[:, 1:]
     stray[:, last] = 0
-    gain = np.square(stray.max(axis=0), dtype=float) / (left * (np.repeat(weight, sizes) - left))
+    gain = gain_of(stray.max(axis=0), size, left)
 
     best = np.maximum.reduceat(gain, first)
     winners = np.flatnonzero(gain == np.repeat(best, sizes))
     cut = winners[np.searchsorted(winners, first)]
-    pays = best * weight > total**2 * (1 / (sizes + DAMPING) - 1 / weight)
-    return stray[:, cut].argmax(axis=0), np.where(pays, cut, last)
+    return stray[:, cut].argmax(axis=0), np.where(pays(best, total, sizes), cut, last)
 
 
 def _informative(inputs: np.ndarray, series: np.ndarray, presorted: np.ndarray) -> np.ndarray:
@@ -103,21 +164,21 @@ def _left_then_right(order: np.ndarray, goes_right: np.ndarray) -> np.ndarray:
 def fit(inputs: np.ndarray, target: np.ndarray, series: np.ndarray, params: BoostingParams) -> Ensembles:
     """Fit one model per series. ``series`` numbers the rows' series from 0, without gaps."""
     counts, rows = np.bincount(series), len(target)
-    shape = (len(counts), params.trees, 2**params.depth)
-    base = np.bincount(series, target) / counts
-    model = Ensembles(base, np.zeros(shape, int), np.full(shape, np.inf), np.zeros(shape))
+    grain = grain_for(np.bincount(series, np.abs(target)))
+    model = Ensembles.untrained(on_grain(np.bincount(series, target) / counts, grain), params)
 
     presorted = np.array([np.lexsort((column, series)) for column in inputs.T])
     searched = _informative(inputs, series, presorted)
     values, presorted = inputs.T[searched], presorted[searched]
     ranks = np.concatenate([np.unique(column, return_inverse=True)[1] for column in values]).astype(np.int32)
     positions, feature_start = np.arange(rows), np.arange(len(searched))[:, None] * rows
-    residual = target - base[series]
+    residual = target - model.base[series]
+    spread = np.bincount(series, np.abs(residual))
+    integer = np.int32 if counts.max() <= _NARROW_ROWS else np.int64
 
     for tree in range(params.trees):
-        # Cuts are sought on residuals in fixed point, scaled so that no sum within a series overflows.
-        spread = np.maximum(np.bincount(series, np.abs(residual)), 1e-12)
-        pull = (residual * (2**29 / spread)[series]).astype(np.int32)
+        pull = (residual * pull_scale(spread, counts)[series]).astype(integer)
+        spread = np.bincount(series, np.abs(residual))
         order, sizes, nodes, leaf = presorted, counts, np.arange(len(counts)), series
         for level in range(params.depth):
             feature, cut = _best_cuts(pull.take(order), ranks.take(order + feature_start), sizes)
@@ -137,8 +198,8 @@ def fit(inputs: np.ndarray, target: np.ndarray, series: np.ndarray, params: Boos
                 sizes = np.concatenate([sizes - right_sizes, right_sizes[split]])
                 nodes = np.concatenate([2 * nodes, 2 * nodes[split] + 1])
 
-        cells = len(counts) * shape[2]
-        means = np.bincount(leaf, residual, cells) / (np.bincount(leaf, minlength=cells) + DAMPING)
-        model.leaf[:, tree] = params.learning_rate * means.reshape(len(counts), -1)
-        residual = residual - params.learning_rate * means[leaf]
+        cells = len(counts) * 2**params.depth
+        sums = (np.bincount(leaf, terms, cells).reshape(len(counts), -1) for terms in (residual, None))
+        model.leaf[:, tree] = steps = leaf_values(*sums, grain[:, None], params)
+        residual = residual - steps.take(leaf)
     return model

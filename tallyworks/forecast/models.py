@@ -1,41 +1,39 @@
 """One boosted-tree model per series.
 
-Spark deals whole series out to tasks, which fit them a batch at a time. The rare series that is too
-long for a task is fitted by the whole cluster instead, with MLlib.
+Spark deals whole series out to tasks, which fit them a batch at a time. The rare series that are too
+long for a task are fitted by the whole cluster instead. The model is the same either way.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import islice
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.linalg import Vectors
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyworks.forecast import boosting
+from tallyworks.forecast import boosting, long_series
 from tallyworks.forecast.boosting import BoostingParams, Ensembles
 from tallyworks.forecast.columns import LAGS, MODEL_INPUTS, OUTFLOW
 from tallyworks.forecast.history import History
-from tallyworks.inventory.columns import LOT, PRODUCT, ROOM, SERIES, WEEK
+from tallyworks.inventory.columns import LOT, SERIES, WEEK
 from tallyworks.session import ship_with_tasks
-from tallyworks.workspace import checkpoint
 
 _SCORED = [*SERIES, WEEK, LOT, "is_holdout", OUTFLOW]
-_SCORES_SCHEMA = """
-    sala_id bigint, medicamento_id bigint, semana_referencia date, lote_id bigint, is_holdout boolean, saidas int,
-    prediction double, mae double"""
 _PATHS_SCHEMA = "sala_id bigint, medicamento_id bigint, mae double, path array<double>"
 
 # Large enough to hide NumPy's call overhead, small enough to stay in the processor's cache.
 _BATCH_ROWS = 16_000
 
-# MLlib runs a job per tree level, so its tasks must be large to be worth starting.
+# A fit across the cluster runs a job per tree level, so its tasks must be large to be worth starting.
 _CLUSTER_FIT_ROWS_PER_TASK = 160_000
 
+# The models of one such fit are collected and sent to the executors: 40 MB with the default trees.
+_CLUSTER_FIT_SERIES = 512
+
 
 def recursive_forecast(predict: Callable[[np.ndarray], np.ndarray], inputs: np.ndarray, weeks: int) -> np.ndarray:
     """Predict ``weeks`` steps for each row of ``inputs``, shifting each unfloored prediction in as the newest lag.
@@ -104,69 +102,70 @@ class _TaskFit:
 
 @dataclass(frozen=True)
 class _ClusterFit:
-    """The model of one oversized series, fitted on all its training rows across the cluster."""
+    """The models of some oversized series, fitted together across the cluster. Rows carry their ``series``' number."""
 
-    scored: DataFrame
-    model: GBTRegressionModel
+    rows: DataFrame
+    models: Ensembles
 
     @classmethod
-    def of(cls, rows: DataFrame, size: int, params: BoostingParams) -> "_ClusterFit":
-        tasks = size // _CLUSTER_FIT_ROWS_PER_TASK + 1
-        spread = checkpoint(rows.repartition(tasks, WEEK, LOT).sortWithinPartitions(WEEK, LOT))
-        vectors = VectorAssembler(inputCols=MODEL_INPUTS, outputCol="features").transform(spread)
-        # MLlib's squared-error gradient is twice the residual, so half the step gives the same rate.
-        learner = GBTRegressor(
-            labelCol=OUTFLOW,
-            maxIter=params.trees,
-            maxDepth=params.depth,
-            stepSize=params.learning_rate / 2,
-            seed=params.seed,
-        )
-        model = learner.fit(vectors.where("NOT is_holdout"))
-        return cls(model.transform(vectors), model)
+    def of(cls, rows: DataFrame, sizes: Sequence[Row], params: BoostingParams) -> "_ClusterFit":
+        spark = rows.sparkSession
+        numbers = pd.DataFrame([size[:2] for size in sizes], columns=SERIES).assign(series=range(len(sizes)))
+        numbered = rows.join(F.broadcast(spark.createDataFrame(numbers)), SERIES)
+        tasks = sum(size.usable_rows for size in sizes) // _CLUSTER_FIT_ROWS_PER_TASK + 1
+        training = numbered.where("NOT is_holdout").repartition(tasks, *SERIES, WEEK, LOT)
+        training = training.select("series", F.array(*MODEL_INPUTS).alias("inputs"), F.col(OUTFLOW).alias("target"))
+        return cls(numbered, long_series.fit(training, params))
 
     def scores(self) -> DataFrame:
-        return self.scored.select(*_SCORED, "prediction", self.scored.agg(holdout_mae()).scalar().alias("mae"))
+        scored = self._scored()
+        errors = scored.groupBy("series").agg(holdout_mae().alias("mae"))
+        return scored.join(F.broadcast(errors), "series").select(*_SCORED, "prediction", "mae")
 
     def paths(self, weeks: int) -> DataFrame:
-        last_inputs = F.max_by(F.array(*MODEL_INPUTS), F.struct(WEEK, LOT))
-        room, product, mae, inputs = self.scored.groupBy(*SERIES).agg(holdout_mae(), last_inputs).first()
-        [path] = recursive_forecast(self._predict, np.array([inputs], float), weeks).tolist()
-        return self.scored.sparkSession.createDataFrame([(room, product, mae, path)], _PATHS_SCHEMA)
+        last_inputs = F.max_by(F.array(*MODEL_INPUTS), F.struct(WEEK, LOT)).alias("inputs")
+        ends = self._scored().groupBy("series", *SERIES).agg(holdout_mae(), last_inputs).collect()
+        predict = partial(self.models.predict, series=np.array([end.series for end in ends]))
+        paths = recursive_forecast(predict, np.array([end.inputs for end in ends], float), weeks).tolist()
+        rows = [(*end[1:-1], path) for end, path in zip(ends, paths)]
+        return self.rows.sparkSession.createDataFrame(rows, _PATHS_SCHEMA)
 
-    def _predict(self, inputs: np.ndarray) -> np.ndarray:
-        return np.array([self.model.predict(Vectors.dense(row)) for row in inputs])
+    def _scored(self) -> DataFrame:
+        models = self.models
 
+        @F.pandas_udf("double")
+        def prediction(series: pd.Series, inputs: pd.DataFrame) -> pd.Series:
+            return pd.Series(models.predict(inputs.to_numpy(float), series.to_numpy()))
 
-def _fit_in_tasks(history: History, result: Callable[[_TaskFit], pd.DataFrame], schema: str) -> DataFrame:
-    params = history.settings.model
+        return self.rows.withColumn("prediction", prediction("series", F.struct(*MODEL_INPUTS)))
 
-    def fit_task(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in _whole_series(frames):
-            yield result(_TaskFit.of(batch, params))
 
+def _in_tasks(rows: DataFrame, result: Callable[[pd.DataFrame], pd.DataFrame], schema: StructType | str) -> DataFrame:
     ship_with_tasks()
-    modelled = history.ordinary_features.where(history.gets_model())
-    return modelled.sortWithinPartitions(*SERIES, WEEK, LOT).mapInPandas(fit_task, schema)
+    ordered = rows.sortWithinPartitions(*SERIES, WEEK, LOT)
+    return ordered.mapInPandas(lambda frames: map(result, _whole_series(frames)), schema)
 
 
 def _fit_on_cluster(history: History) -> Iterator[_ClusterFit]:
     if history.oversized_features is None:
         return
     modelled = history.oversized_features.where(history.gets_model())
-    for room, product, size in modelled.select(*SERIES, "usable_rows").distinct().toLocalIterator():
-        one_series = modelled.where((F.col(ROOM) == room) & (F.col(PRODUCT) == product))
-        yield _ClusterFit.of(one_series, size, history.settings.model)
+    sizes = modelled.select(*SERIES, "usable_rows").distinct().toLocalIterator()
+    while together := list(islice(sizes, _CLUSTER_FIT_SERIES)):
+        yield _ClusterFit.of(modelled, together, history.settings.model)
 
 
 def fit_series_models(history: History) -> DataFrame:
     """Every usable row of the modelled series, with its model's ``prediction`` and holdout error ``mae``."""
-    ordinary = _fit_in_tasks(history, _TaskFit.scores, _SCORES_SCHEMA)
+    modelled, params = history.ordinary_features.where(history.gets_model()), history.settings.model
+    schema = modelled.select(*_SCORED).schema.add("prediction", "double").add("mae", "double")
+    ordinary = _in_tasks(modelled, lambda batch: _TaskFit.of(batch, params).scores(), schema)
     return reduce(DataFrame.unionByName, [fit.scores() for fit in _fit_on_cluster(history)], ordinary)
 
 
 def model_paths(history: History) -> DataFrame:
     """Per modelled series, its holdout error ``mae`` and the unfloored ``path`` of its forecast."""
+    modelled, params = history.ordinary_features.where(history.gets_model()), history.settings.model
     weeks = history.settings.horizon
-    ordinary = _fit_in_tasks(history, partial(_TaskFit.paths, weeks=weeks), _PATHS_SCHEMA)
+    ordinary = _in_tasks(modelled, lambda batch: _TaskFit.of(batch, params).paths(weeks), _PATHS_SCHEMA)
     return reduce(DataFrame.unionByName, [fit.paths(weeks) for fit in _fit_on_cluster(history)], ordinary)
