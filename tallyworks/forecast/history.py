@@ -12,9 +12,9 @@ from tallyworks.forecast.columns import LAGS, OUTFLOW
 from tallyworks.forecast.settings import ForecastSettings
 from tallyworks.functions.dates import seasonal_features
 from tallyworks.functions.numbers import total
-from tallyworks.inventory.columns import LOT, PRODUCT, ROOM, SERIES, WEEK, dated_lot_block
+from tallyworks.inventory.columns import LOT, PRODUCT, ROOM, SERIES, WEEK
 from tallyworks.operators.joins import lookup
-from tallyworks.operators.sequences import Ordering, with_lags, with_running_totals
+from tallyworks.operators.sequences import RANGE, Ordering, in_ranges, with_lags, with_running_totals
 from tallyworks.workspace import materialize
 
 # One usable row in this many, the latest ones, is held out to measure a model's error.
@@ -71,9 +71,9 @@ class History:
         """The ``features`` of the series that are too long for a task, worked out in chunks; None without any."""
         if self._oversized is None:
             return None
-        in_chunks = Ordering(SERIES, [WEEK, LOT], dated_lot_block(WEEK))
-        usable = materialize(lag_features(lookup(self.rows, self._oversized, SERIES, "left_semi"), in_chunks))
-        return materialize(chronological_split(usable, in_chunks))
+        rows, in_chunks = in_ranges(lookup(self.rows, self._oversized, SERIES, "left_semi"), SERIES, [WEEK, LOT])
+        usable = materialize(lag_features(rows, in_chunks))
+        return materialize(chronological_split(usable, in_chunks).drop(RANGE))
 
     @cached_property
     def _oversized(self) -> DataFrame | None:

@@ -13,11 +13,6 @@ SERIES = [ROOM, PRODUCT]
 GRAIN = [ROOM, PRODUCT, LOT, WEEK]
 
 
-def dated_lot_block(day: str) -> Column:
-    """Cuts a series, in order of ``day`` and lot, into chunks of at most 65,536 distinct lots."""
-    return F.struct(day, F.shiftright(LOT, 16).alias("block"))
-
-
 def month_start() -> Column:
     """First day of the month that a row's week lies in."""
     return F.trunc(WEEK, "month").alias("month_start")

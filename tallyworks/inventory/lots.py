@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import exact
 from tallyworks.inventory.alerts import days_to_expiry, trailing_outflow
-from tallyworks.inventory.columns import EXPIRY, LOT, SERIES, WEEK, dated_lot_block
+from tallyworks.inventory.columns import EXPIRY, LOT, SERIES, WEEK
 from tallyworks.inventory.facts import Dimensions, resolved_movements
 from tallyworks.operators.joins import lookup
-from tallyworks.operators.sequences import so_far, throughout
+from tallyworks.operators.sequences import RANGE, in_ranges, so_far, throughout
 from tallyworks.workspace import materialize
 
 
@@ -85,7 +85,8 @@ def expiry_loss(stock: DataFrame, weekly: DataFrame, as_of: date) -> DataFrame:
     running maximum is taken over blocks of lots with one expiry date, and the demand left open for
     a block is then shared out among its lots, so no task holds all lots of a series.
     """
-    stock = materialize(stock).withColumn("_block", dated_lot_block(EXPIRY))
+    stock, _ = in_ranges(stock, SERIES, [EXPIRY, LOT])
+    stock = stock.withColumn("_block", F.struct(EXPIRY, RANGE))
     blocks = stock.groupBy(*SERIES, "_block").agg(F.sum("remaining").alias("supply"))
 
     in_expiry_order = Window.partitionBy(*SERIES).orderBy("_block")

@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.sketches import distinct_sketch, quantiles
-from tallyworks.inventory.columns import GRAIN, LOT, PRODUCT, ROOM, SERIES, WEEK, dated_lot_block
+from tallyworks.inventory.columns import GRAIN, LOT, PRODUCT, ROOM, SERIES, WEEK
 from tallyworks.inventory.dimensions import judge_lots
 from tallyworks.operators.constraints import MaxLength, NotNull, Unique
 from tallyworks.operators.dedup import distinct_members
 from tallyworks.operators.joins import lookup
-from tallyworks.operators.sequences import Ordering, with_lags
+from tallyworks.operators.sequences import in_ranges, with_lags
 from tallyworks.sources.raw import LEDGER, LOTS, PRODUCTS, ROOMS
 
 # What a relational warehouse demands of these tables: its keys and the widths of its text columns.
@@ -52,7 +52,6 @@ def unresolved_rows(ledger: DataFrame, rooms: DataFrame, products: DataFrame, lo
 
 def audit_balances(weekly: DataFrame) -> DataFrame:
     """The fact rows whose balances do not add up, do not carry over, or contradict the stock-out flag."""
-    in_order = Ordering(SERIES, [WEEK, LOT], dated_lot_block(WEEK))
     opening, closing = F.col("saldo_inicial").cast("bigint"), F.col("saldo_final")
     checked = weekly.select(
         *GRAIN,
@@ -62,7 +61,7 @@ def audit_balances(weekly: DataFrame) -> DataFrame:
         F.coalesce(F.col("ruptura_estoque") != (closing == 0), F.lit(False)).alias("flag_wrong"),
     )
     return (
-        with_lags(checked, in_order, "saldo_final", ["carried"])
+        with_lags(*in_ranges(checked, SERIES, [WEEK, LOT]), "saldo_final", ["carried"])
         .select(*GRAIN, "sum_error", (opening - F.col("carried")).alias("carry_error"), "flag_wrong")
         .where("sum_error != 0 OR carry_error != 0 OR flag_wrong")
     )

@@ -11,6 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
+from tallyworks.workspace import materialize
+
+RANGE = "_range"
+
 
 @dataclass(frozen=True)
 class Ordering:
@@ -32,6 +36,16 @@ class Ordering:
         return Window.partitionBy(*self.keys, *within).orderBy(*self.order)
 
 
+def in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, Ordering]:
+    """Cut sequences into chunks wherever their values happen to lie; returns the rows, with ``RANGE``, and their order.
+
+    A chunk is what one range partition holds of a sequence, so a short sequence is mostly one chunk and a long one
+    has at most a chunk per partition. The rows are stored because Spark may draw other boundaries next time.
+    """
+    stored = materialize(rows.repartitionByRange(*keys, *order).withColumn(RANGE, F.spark_partition_id()))
+    return stored, Ordering(keys, order, F.col(RANGE))
+
+
 def so_far(window: WindowSpec) -> WindowSpec:
     """Frame a window from its first row through the current one."""
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.operators import constraints, dedup, joins, keys, merge, ranking
-from tallyworks.operators.sequences import Ordering, with_lags, with_running_totals
+from tallyworks.operators.sequences import RANGE, Ordering, in_ranges, with_lags, with_running_totals
 from tests.support import executed_plan, frame, settings, values
 
 PAIRS = "k int, v int"
@@ -164,3 +164,13 @@ def test_violations_are_counted_per_rule(spark):
     assert values(constraints.check_constraints(rows.limit(0), rules), "violations") == [0] * 5
     with pytest.raises(constraints.ConstraintError, match=r"unique\(k\): 1"):
         constraints.enforce(rows, rules[3:])
+
+
+def test_a_long_sequence_with_scattered_ids_is_cut_into_a_few_even_chunks(spark):
+    rows = spark.range(60_000).select(F.lit(1).alias("k"), F.xxhash64("id").alias("v"))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        chunked, ordering = in_ranges(rows, ["k"], ["v"])
+    sizes = values(chunked.groupBy(RANGE).count(), "count")
+    assert len(sizes) == 8 and max(sizes) < 15_000
+    ids = values(rows, "v")
+    assert values(with_lags(chunked, ordering, "v", ["before"]), "v", "before") == list(zip(ids, [None, *ids]))

@@ -1,7 +1,7 @@
 """A deliberately damaged copy of the sample tables, made up for the tests.
 
-It has nulls wherever they are allowed, repeated rows, and hot keys: one series, one case and one
-customer name each take a large share of their table.
+It has nulls wherever they are allowed, repeated rows, and hot keys: one series, one vehicle, one case
+and one customer name each take a large share of their table. Lot ids are spread over all 64 bits.
 """
 
 from pathlib import Path
@@ -37,10 +37,20 @@ def _overwrite(table: pa.Table, name: str, where: np.ndarray, value: object) ->
     return table.set_column(table.column_names.index(name), name, column)
 
 
+def _with_awkward_ids(table: pa.Table, name: str) -> pa.Table:
+    if name == raw.POLLS:
+        bodies = pc.replace_substring_regex(table["corpo"], r'"p": ?"\d*[0-2]"', '"p": "00000"')
+        return table.set_column(table.column_names.index("corpo"), "corpo", bodies)
+    if "lote_id" in table.column_names:
+        scattered = pc.multiply(table["lote_id"], 0x2545F4914F6CDD1D)
+        return table.set_column(table.column_names.index("lote_id"), "lote_id", scattered)
+    return table
+
+
 def write_battered_copy(source: str, target: Path) -> str:
     random = np.random.default_rng(7)
     for name in raw.SCHEMAS:
-        table = pq.read_table(f"{source}/{name}.parquet")
+        table = _with_awkward_ids(pq.read_table(f"{source}/{name}.parquet"), name)
         if name not in WITH_UNIQUE_IDS:
             table = pa.concat_tables([table, table.filter(random.random(len(table)) < 0.1)])
         hot = random.random(len(table)) < 1 / 3

@@ -109,6 +109,29 @@ def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def jobs_of(spark: SparkSession, step: Callable[[], object]) -> int:
+    """How many Spark jobs a step starts."""
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    before = scheduler.numTotalJobs()
+    step()
+    return scheduler.numTotalJobs() - before
+
+
+def plans_of(spark: SparkSession, step: Callable[[], object]) -> list[str]:
+    """The physical plans of everything that a step runs, writes included."""
+    session = spark._jsparkSession
+
+    def executions() -> list:
+        session.sparkContext().listenerBus().waitUntilEmpty()
+        store = session.sharedState().statusStore()
+        found = store.executionsList(max(0, store.executionsCount() - 100), 100)
+        return [found.apply(place) for place in range(found.size())]
+
+    last = max((execution.executionId() for execution in executions()), default=-1)
+    step()
+    return [execution.physicalPlanDescription() for execution in executions() if execution.executionId() > last]
+
+
 def data_files(folder: object) -> set[Path]:
     return {path for path in Path(str(folder)).rglob("part-*") if path.is_file()}
 
