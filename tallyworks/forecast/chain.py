@@ -33,7 +33,7 @@ _YEAR = 52
 
 _SEASON_YEARS = 3
 _FEATURES = [STEP, "expected", "season", *[f"{name}_{weeks}" for name in ("units", "rooms") for weeks in _RECENT_SPANS]]
-_ROWS_PER_TASK = 8_000
+_ROWS_PER_TASK = 50_000
 
 
 def _monday(day: date) -> date:
@@ -86,8 +86,7 @@ def _with_seasonal_rate(totals: DataFrame) -> DataFrame:
 def _examples(totals: DataFrame, last_monday: date, horizon: int) -> DataFrame:
     """What is known in an origin week about the week ``STEP`` weeks later, with the outcome as ``label``.
 
-    Every past week is the origin of one step, taking the steps in turn. The last week is the origin
-    of all steps, and has no labels.
+    Every week through the last is the origin of all steps. Those that reach beyond the history have no label.
     """
 
     def rate_since(first: int) -> Column:
@@ -103,8 +102,6 @@ def _examples(totals: DataFrame, last_monday: date, horizon: int) -> DataFrame:
             **{f"{name}_{weeks}": _mean(name, 1 - weeks) for name in ("units", "rooms") for weeks in _RECENT_SPANS},
         }
     )
-    in_turn = F.pmod(F.floor(F.unix_date(WEEK) / 7) + F.col(PRODUCT) % horizon, F.lit(horizon)).cast("int") + 1
-    own_steps = F.when(F.col(WEEK) == last_monday, F.lit(list(steps))).when(F.col(WEEK) < last_monday, F.array(in_turn))
     target, expected = F.element_at("ahead", F.col(STEP)), F.col("expected")
     relative = {
         **{f"units_{weeks}": F.col(f"units_{weeks}") / expected for weeks in _RECENT_SPANS},
@@ -114,7 +111,8 @@ def _examples(totals: DataFrame, last_monday: date, horizon: int) -> DataFrame:
         "label": F.round(target["units"] / expected * 64) / 64,
     }
     return (
-        origins.withColumn(STEP, F.explode(own_steps))
+        origins.where(F.col(WEEK) <= last_monday)
+        .withColumn(STEP, F.explode(F.lit(list(steps))))
         .withColumn("season", F.coalesce(F.try_divide(target["seasonal_rate"], "usual_rate"), F.lit(1.0)))
         .withColumn("expected", F.greatest(F.col("level") * F.col("season"), F.lit(1.0)))
         .withColumns(relative)
