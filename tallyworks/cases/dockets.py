@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyworks.cases import schemas
 from tallyworks.cases.columns import CASE, CUSTOMER, FETCHED, NUMBER
 from tallyworks.cases.payloads import DOCUMENT, newest_payloads, with_document
+from tallyworks.functions.json import scalar_text
 from tallyworks.functions.numbers import parse_integer
 from tallyworks.operators.joins import lookup
 from tallyworks.workspace import materialize
@@ -19,10 +20,10 @@ def _with_docket(log: DataFrame) -> DataFrame:
 
 def _entry_columns(entry: Column) -> list[Column]:
     return [
-        entry["nome"].alias("nome"),
-        parse_integer(entry["codigo"]).alias("codigo"),
-        entry["dataHora"].alias("data_hora"),
-        entry["orgaoJulgador"]["nome"].alias("orgao_nome"),
+        scalar_text(entry["nome"]).alias("nome"),
+        parse_integer(scalar_text(entry["codigo"])).alias("codigo"),
+        scalar_text(entry["dataHora"]).alias("data_hora"),
+        scalar_text(entry["orgaoJulgador"]["nome"]).alias("orgao_nome"),
     ]
 
 
@@ -35,9 +36,9 @@ def latest_entry(entries: Column) -> Column:
     """The entry whose ``dataHora`` is greatest as text. A missing one is least; ties go to the first listed."""
 
     def ranked(entry: Column, place: Column) -> Column:
-        return F.struct(F.coalesce(entry["dataHora"], F.lit("")), -place, entry.alias("entry"))
+        return F.struct(F.coalesce(scalar_text(entry["dataHora"]), F.lit("")), (-place).alias("earliness"))
 
-    return F.array_max(F.transform(entries, ranked))["entry"]
+    return F.get(entries, -F.array_max(F.transform(entries, ranked))["earliness"])
 
 
 def latest_docket_entries(cases: DataFrame, log: DataFrame) -> DataFrame:

@@ -18,11 +18,18 @@ from tallyworks.functions.evaluation import evaluated_once
 from tallyworks.functions.json import field, is_object, list_length, parse_strict
 from tallyworks.operators.dedup import latest_per_key
 from tallyworks.session import ship_with_tasks
+from tallyworks.sources.files import matching_names
+from tallyworks.sources.tables import no_rows
+from tallyworks.workspace import new_workspace
 
 Search = Callable[[DataFrame], DataFrame]
 Transport = Callable[[str, str], tuple[int | None, str | None]]
 
+OPEN_REQUESTS = 32
+
+_THREADS_PER_TASK = 4
 _ANSWERS_PER_BATCH = 256
+_ANSWERS = "id bigint, http_status int, corpo string"
 
 
 def lookup_recorded(cases: DataFrame, answers: DataFrame) -> DataFrame:
@@ -32,13 +39,17 @@ def lookup_recorded(cases: DataFrame, answers: DataFrame) -> DataFrame:
     return cases.join(last.hint("merge"), [NUMBER, COURT], "left").select("id", "http_status", "corpo")
 
 
-def lookup_remote(cases: DataFrame, transport: Transport, tasks: int = 8, threads: int = 4) -> DataFrame:
-    """Search by calling ``transport(court, number)`` from the executors, once per case.
+def lookup_remote(
+    cases: DataFrame, transport: Transport, open_requests: int = OPEN_REQUESTS, cases_per_task: int = 500
+) -> DataFrame:
+    """Search by calling ``transport(court, number)`` from the executors, once per case, and store the answers.
 
-    At most ``tasks * threads`` requests are open at a time, whatever the size of the cluster. Cases
-    are dealt out by number, so a large court is spread over all tasks. Every action on the result
-    asks again, so store it before using it twice.
+    Cases are asked for in waves of a few small tasks. So at most ``open_requests`` are open at a time,
+    whatever the size of the cluster, and a lost task asks again for only about ``cases_per_task``.
+    Cases are dealt out by number, so a large court is spread over all tasks.
     """
+    threads = min(open_requests, _THREADS_PER_TASK)
+    tasks = open_requests // threads
     ship_with_tasks()
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,8 +61,14 @@ def lookup_remote(cases: DataFrame, transport: Transport, tasks: int = 8, thread
                     answers = [asked["id"], pa.array(statuses, pa.int32()), pa.array(bodies, pa.string())]
                     yield pa.record_batch(answers, names=["id", "http_status", "corpo"])
 
-    dealt = cases.select("id", COURT, NUMBER).repartition(tasks, NUMBER)
-    return dealt.mapInArrow(ask, "id bigint, http_status int, corpo string")
+    spark, folder = cases.sparkSession, new_workspace(cases.sparkSession, "lookups")
+    wave = F.pmod(F.xxhash64(NUMBER), F.lit(cases.count() // (tasks * cases_per_task) + 1)).alias("wave")
+    cases.select("id", COURT, NUMBER, wave).repartition("wave").write.partitionBy("wave").parquet(f"{folder}/cases")
+    no_rows(spark, _ANSWERS).write.parquet(f"{folder}/answers")
+    for name in matching_names(spark, f"{folder}/cases", "wave=*"):
+        dealt = spark.read.parquet(f"{folder}/cases/{name}").repartition(tasks, NUMBER)
+        dealt.mapInArrow(ask, _ANSWERS).write.parquet(f"{folder}/answers", "append")
+    return spark.read.schema(_ANSWERS).parquet(f"{folder}/answers")
 
 
 def classify_answers(answers: DataFrame, now: datetime) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyworks.cases import schemas
 from tallyworks.cases.columns import CASE, FETCHED, PAYLOAD
 from tallyworks.functions.evaluation import evaluated_once
-from tallyworks.functions.json import parse_object
+from tallyworks.functions.json import parse_object, scalar_text
 from tallyworks.functions.numbers import parse_integer
 from tallyworks.operators.dedup import latest_per_key
 
@@ -67,13 +67,13 @@ def extract_case_fields(log: DataFrame) -> DataFrame:
         "assunto_1": first_subject(details["assuntos"]),
     }
     columns = {
-        "data_ajuizamento": parse_filing_date(details["dataAjuizamento"]),
-        "grau": details["grau"],
-        "nivel_sigilo": parse_integer(details["nivelSigilo"], "int"),
-        "tribunal": details["tribunal"],
-        "orgao_julgador_municipio_ibge": parse_integer(coded["orgao_julgador"]["codigoMunicipioIBGE"]),
-        **{f"{prefix}_nome": item["nome"] for prefix, item in coded.items()},
-        **{f"{prefix}_codigo": parse_integer(item["codigo"]) for prefix, item in coded.items()},
+        "data_ajuizamento": parse_filing_date(scalar_text(details["dataAjuizamento"])),
+        "grau": scalar_text(details["grau"]),
+        "nivel_sigilo": parse_integer(scalar_text(details["nivelSigilo"]), "int"),
+        "tribunal": scalar_text(details["tribunal"]),
+        "orgao_julgador_municipio_ibge": parse_integer(scalar_text(coded["orgao_julgador"]["codigoMunicipioIBGE"])),
+        **{f"{prefix}_nome": scalar_text(item["nome"]) for prefix, item in coded.items()},
+        **{f"{prefix}_codigo": parse_integer(scalar_text(item["codigo"])) for prefix, item in coded.items()},
     }
     return with_document(log, schemas.DETAILS).select(
         *log.columns, details.isNotNull().alias("readable"), *[columns[name].alias(name) for name in DETAIL_COLUMNS]

@@ -11,6 +11,7 @@ from tallyworks.functions.numbers import total
 from tallyworks.operators.dedup import latest_per_key
 from tallyworks.operators.joins import lookup
 from tallyworks.operators.sequences import Ordering, with_lags
+from tallyworks.workspace import materialize
 
 # Keywords in a class name and the area of law they stand for, in order of precedence.
 AREA_KEYWORDS = (
@@ -61,7 +62,11 @@ def case_kpis(refreshed: DataFrame, customers: DataFrame) -> DataFrame:
 def field_changes(log: DataFrame, fields: Sequence[str] = WATCHED_FIELDS) -> DataFrame:
     """One row per fetch and detail whose value differs from the case's previous readable fetch."""
     reading = F.struct(FETCHED, *[F.col(name).cast("string").alias(name) for name in fields])
-    fetches = extract_case_fields(log).where("readable").select(CASE, FETCHED, PAYLOAD, reading.alias("new"))
+    # A payload decides only between fetches at the same time, so no other is shuffled.
+    ties = materialize(log.groupBy(CASE, FETCHED).agg(F.count("*").alias("rivals")).where("rivals > 1"))
+    tie_breaker = F.when(F.isnotnull("rivals"), F.col(PAYLOAD)).alias(PAYLOAD)
+    fetches = extract_case_fields(lookup(log, ties, [CASE, FETCHED])).where("readable")
+    fetches = fetches.select(CASE, FETCHED, tie_breaker, reading.alias("new"))
     one_per_time = latest_per_key(fetches, [CASE, FETCHED], [PAYLOAD]).drop(PAYLOAD)
     in_time = Ordering([CASE], [FETCHED], F.struct(F.to_date(FETCHED), F.hour(FETCHED)))
     old, new = F.col("old"), F.col("new")

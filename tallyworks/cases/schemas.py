@@ -2,17 +2,18 @@
 
 from tallyworks.sources.raw import CASES, SCHEMAS
 
-# Codes are declared as text because courts sometimes quote them.
+# Leaves are typed later, because courts sometimes quote their codes.
 DETAILS = """
-    dataAjuizamento: string, grau: string, nivelSigilo: string, tribunal: string,
-    classe: struct<codigo: string, nome: string>,
-    formato: struct<codigo: string, nome: string>,
-    sistema: struct<codigo: string, nome: string>,
-    orgaoJulgador: struct<codigo: string, nome: string, codigoMunicipioIBGE: string>,
-    assuntos: array<struct<codigo: string, nome: string>>"""
+    dataAjuizamento: variant, grau: variant, nivelSigilo: variant, tribunal: variant,
+    classe: struct<codigo: variant, nome: variant>,
+    formato: struct<codigo: variant, nome: variant>,
+    sistema: struct<codigo: variant, nome: variant>,
+    orgaoJulgador: struct<codigo: variant, nome: variant, codigoMunicipioIBGE: variant>,
+    assuntos: array<struct<codigo: variant, nome: variant>>"""
 
 DOCKET = """
-    movimentos: array<struct<codigo: string, nome: string, dataHora: string, orgaoJulgador: struct<nome: string>>>"""
+    movimentos: array<struct<
+        codigo: variant, nome: variant, dataHora: variant, orgaoJulgador: struct<nome: variant>>>"""
 
 REGISTRY = f"{SCHEMAS[CASES]}, pedido_id bigint"
 

@@ -4,9 +4,6 @@ A *snapshot* is a parsed poll: ``coleta_id``, ``ingestion_timestamp_utc``, ``sou
 the struct ``data``, and ``corrupt`` if it could not be read.
 """
 
-from collections.abc import Iterable
-from datetime import UTC, date, datetime, timedelta
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,16 +11,15 @@ from tallyworks.fleet import schemas
 from tallyworks.fleet.columns import INGEST_DAY, INGESTED, POLL
 from tallyworks.functions.dates import format_instant, parse_instant, utc_day
 from tallyworks.functions.evaluation import evaluated_once
-from tallyworks.functions.json import has_field, is_object, parse_object, parse_strict
-from tallyworks.sources.files import appending, exists, matching_names
-from tallyworks.sources.tables import no_rows
+from tallyworks.functions.json import field, has_field, is_object, parse_object, parse_strict
+from tallyworks.sources.files import appending, matching_names
 
-# How far the clock of the storage may lag behind the clock that timed a poll.
-CLOCK_ALLOWANCE = timedelta(hours=1)
+# Stands before a body that is not one JSON value, so that no such body can complete its envelope.
+UNSOUND = "unsound "
 
 
 def judge_polls(polls: DataFrame) -> DataFrame:
-    """Add the first ``reason`` that keeps a poll out of bronze; null if it is accepted.
+    """Add the parsed body as ``data``, and the first ``reason`` that keeps a poll out of bronze, if any.
 
     Only the shape is judged: a body needs the key ``l``, whatever that holds.
     """
@@ -33,70 +29,74 @@ def judge_polls(polls: DataFrame) -> DataFrame:
         .when(~is_object("_body"), "not_object")
         .when(~has_field("_body", "$.l"), "no_lines")
     )
-    return polls.withColumn("_body", evaluated_once(parse_strict("corpo"))).withColumn("reason", reason).drop("_body")
+    parsed = polls.withColumn("_body", evaluated_once(parse_strict("corpo")))
+    data = field("_body", "$", f"struct<{schemas.FEED_BODY}>")
+    return parsed.withColumns({"reason": reason, "data": data}).drop("_body")
 
 
 def accept_payloads(polls: DataFrame) -> DataFrame:
     """The polls that may enter bronze."""
-    return judge_polls(polls).where("reason IS NULL").drop("reason")
+    return judge_polls(polls).where("reason IS NULL").drop("reason", "data")
 
 
 def rejected_polls(polls: DataFrame) -> DataFrame:
     """The polls that may not, untouched, with their ``reason`` and UTC ingestion date."""
-    return judge_polls(polls).where("reason IS NOT NULL").withColumn(INGEST_DAY, utc_day(INGESTED))
+    return judge_polls(polls).where("reason IS NOT NULL").drop("data").withColumn(INGEST_DAY, utc_day(INGESTED))
 
 
-def as_documents(polls: DataFrame) -> DataFrame:
+def as_documents(polls: DataFrame, vetted: bool = False) -> DataFrame:
     """Each poll as one line of JSON in ``value``, beside its UTC ingestion date.
 
     The body is spliced in as text, so its keys, their order and its number formats survive. Line
-    breaks become tabs, which JSON allows and forbids in exactly the same places.
+    breaks become tabs, which JSON allows and forbids in exactly the same places. A corrupt body
+    makes a corrupt document; ``vetted`` skips that test for polls that were accepted.
     """
     header = F.struct(POLL, format_instant(INGESTED).alias(INGESTED), F.col("fonte").alias("source"))
     opening = F.regexp_replace(F.to_json(header, {"ignoreNullFields": "false"}), r"\}\z", ',"data":')
     body = F.replace(F.replace("corpo", F.lit("\n"), F.lit("\t")), F.lit("\r"), F.lit("\t"))
+    if not vetted:
+        body = F.concat(F.when(parse_strict("corpo").isNull(), UNSOUND).otherwise(""), body)
     document = F.concat(opening, F.coalesce(body, F.lit("null")), F.lit("}"))
     return polls.select(document.alias("value"), utc_day(INGESTED).alias(INGEST_DAY))
 
 
-def land_snapshots(polls: DataFrame, folder: str) -> None:
+def land_snapshots(polls: DataFrame, folder: str, vetted: bool = False) -> None:
     """Add polls to bronze as JSON Lines files, in one folder per UTC ingestion date."""
-    appending(as_documents(polls)).partitionBy(INGEST_DAY).text(folder)
+    appending(as_documents(polls, vetted)).partitionBy(INGEST_DAY).text(folder)
 
 
-def _dated_folders(spark: SparkSession, folder: str) -> list[str]:
-    return sorted(f"{folder}/{name}" for name in matching_names(spark, folder, "*=*"))
+def dated_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The names of bronze's folders, which end in ``=YYYY-MM-DD``."""
+    return sorted(matching_names(spark, folder, "*=*"))
 
 
 def has_documents(spark: SparkSession, folder: str) -> bool:
     """Whether any dated folder of bronze holds a file that is not hidden."""
-    return any(name for day in _dated_folders(spark, folder) for name in matching_names(spark, day, "[!_.]*"))
-
+    return any(any(matching_names(spark, f"{folder}/{day}", "[!_.]*")) for day in dated_folders(spark, folder))
 
-def landed_poll_ids(spark: SparkSession, folder: str, days: Iterable[date], polled_since: datetime) -> DataFrame:
-    """The ids of stored polls: at least all those of ``days`` that were taken since ``polled_since``.
 
-    No poll is stored before it is taken, so older files are not opened. A job that lands polls
-    every few minutes thus looks at the last hour, not at the whole day.
-    """
-    folders = {f"{folder}/{INGEST_DAY}={day.isoformat()}" for day in days}.intersection(_dated_folders(spark, folder))
-    if not folders:
-        return no_rows(spark, f"{POLL} bigint")
-    since = min(polled_since, datetime.now(UTC)).astimezone(UTC) - CLOCK_ALLOWANCE
-    reader = spark.read.options(modifiedAfter=f"{since:%Y-%m-%dT%H:%M:%S}", timeZone="UTC")
-    lines = reader.text(sorted(folders))
-    return lines.select(F.regexp_extract("value", rf'^\{{"{POLL}":(-?\d+)', 1).try_cast("bigint").alias(POLL))
+def poll_ids(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The id and ingestion date of each poll that ``land_snapshots`` wrote to these files; no body is parsed."""
+    poll = F.regexp_extract(F.substring("value", 1, 40), rf'^\{{"{POLL}":(-?\d+)', 1).try_cast("bigint")
+    day = _folder_date("_metadata.file_path").alias(INGEST_DAY)
+    return read_lines(spark, paths).select(poll.alias(POLL), day).dropna()
 
 
 def _folder_date(path: Column | str) -> Column:
     return F.regexp_extract(path, r"=(\d{4}-\d{2}-\d{2})/[^/]*\z", 1).try_cast("date")
 
 
-def parse_documents(lines: DataFrame) -> DataFrame:
-    """Snapshots from a batch or stream scan of bronze text, with their file's ``path`` and folder's date."""
+def read_lines(spark: SparkSession, paths: list[str], multiline: bool = False) -> DataFrame:
+    """The documents in these bronze files or folders, each as one unparsed ``value``."""
+    return spark.read.schema("value string").text(paths, wholetext=multiline, recursiveFileLookup=True)
+
+
+def read_documents(spark: SparkSession, paths: list[str], multiline: bool = False) -> DataFrame:
+    """The snapshots in these bronze files or folders, with their file's ``path`` and folder's date."""
     document = evaluated_once(parse_object("value", schemas.BRONZE_DOCUMENT))
     return (
-        lines.select(document.alias("document"), F.col("_metadata.file_path").alias("path"))
+        read_lines(spark, paths, multiline)
+        .select(document.alias("document"), F.col("_metadata.file_path").alias("path"))
         .select("document.*", "path", _folder_date("path").alias(INGEST_DAY), F.isnull("document").alias("corrupt"))
         .withColumn(INGESTED, parse_instant(F.col(INGESTED)))
     )
@@ -111,8 +111,7 @@ def read_snapshots(spark: SparkSession, folder: str, multiline: bool = False, al
     """
     if not (allow_empty or has_documents(spark, folder)):
         raise FileNotFoundError(f"there is no bronze file under {folder}")
-    days = _dated_folders(spark, folder)
-    return parse_documents(spark.read.schema("value string").text(days, wholetext=multiline, recursiveFileLookup=True))
+    return read_documents(spark, [f"{folder}/{day}" for day in dated_folders(spark, folder)], multiline)
 
 
 def snapshots_from_polls(polls: DataFrame) -> DataFrame:
@@ -144,8 +143,3 @@ def unprocessed_inputs(listing: DataFrame, processed: DataFrame) -> DataFrame:
     listed = listing.groupBy("path").agg(F.count("*").alias("polls"))
     waiting = listed.join(processed.select("path").distinct(), "path", "left_anti")
     return waiting.select("path", _folder_date("path").alias(INGEST_DAY), "polls")
-
-
-def read_processed_record(spark: SparkSession, record: str) -> DataFrame:
-    """The paths in a text file, or folder of text files, with one per line. A missing record has none."""
-    return spark.read.text(record).toDF("path") if exists(spark, record) else no_rows(spark, "path string")

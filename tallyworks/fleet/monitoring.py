@@ -1,24 +1,28 @@
 """Health of the position feeds: what cleaning removes, and how late captures come."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.fleet.bronze import judge_polls, snapshots_from_polls
-from tallyworks.fleet.columns import CAPTURE_KEY, CAPTURED, INGEST_DAY, INGESTED
-from tallyworks.fleet.silver import build_silver, flatten_positions, is_complete
+from tallyworks.fleet.bronze import judge_polls
+from tallyworks.fleet.columns import ARRIVAL_ORDER, CAPTURE_KEY, CAPTURED, INGEST_DAY, INGESTED
+from tallyworks.fleet.silver import flatten_positions, is_complete
 from tallyworks.functions.dates import MICROS_PER_SECOND, micros_between, utc_day, utc_hour
 
 POLL_INTERVAL_SECONDS = 300
 
 
+def _opens_poll() -> Column:
+    """True on exactly one of the flat rows of each poll."""
+    return (F.zeroifnull("line_pos") == 0) & (F.zeroifnull("vehicle_pos") == 0)
+
+
 def cleaning_report(snapshots: DataFrame) -> DataFrame:
     """Account for every listed vehicle per ingestion day: incomplete, a duplicate, or kept.
 
     A capture is kept on the first day that reports it, and is a duplicate ever after.
     """
-    opens_poll = (F.zeroifnull("line_pos") == 0) & (F.zeroifnull("vehicle_pos") == 0)
     counts = {
-        "polls": F.count_if(opens_poll),
+        "polls": F.count_if(_opens_poll()),
         "unreadable_polls": F.count_if("corrupt"),
         "raw_rows": F.count("vehicle_pos"),
         "invalid_rows": F.count_if(F.isnotnull("vehicle_pos") & F.isnull(CAPTURED)),
@@ -43,16 +47,23 @@ def cleaning_report(snapshots: DataFrame) -> DataFrame:
 
 def feed_freshness(polls: DataFrame, late_after_seconds: int = POLL_INTERVAL_SECONDS) -> DataFrame:
     """Per feed and hour: polls taken and accepted, new captures delivered, and their delay."""
-    asked = judge_polls(polls).select("fonte", INGESTED, F.isnull("reason").alias("accepted"))
-    delivered = build_silver(snapshots_from_polls(polls)).select(
-        F.col("source").alias("fonte"), INGESTED, micros_between(CAPTURED, INGESTED).alias("delay")
+    reports = (
+        flatten_positions(judge_polls(polls), keep_empty=True)
+        .withColumns({key: F.when(is_complete(), F.col(key)) for key in CAPTURE_KEY})
+        .groupBy(*CAPTURE_KEY, "fonte", utc_hour(INGESTED).alias("ingest_hour"))
+        .agg(
+            F.count_if(_opens_poll()).alias("polls"),
+            F.count_if(_opens_poll() & F.isnull("reason")).alias("accepted_polls"),
+            F.min(F.struct(*ARRIVAL_ORDER)).alias("arrival"),
+        )
     )
+    is_first = F.col("arrival") == F.min("arrival").over(Window.partitionBy(*CAPTURE_KEY))
     return (
-        asked.unionByName(delivered, allowMissingColumns=True)
-        .groupBy("fonte", utc_hour(INGESTED).alias("ingest_hour"))
+        reports.withColumn("delay", F.when(is_first, micros_between(CAPTURED, F.col("arrival")[INGESTED])))
+        .groupBy("fonte", "ingest_hour")
         .agg(
-            F.count("accepted").alias("polls"),
-            F.count_if("accepted").alias("accepted_polls"),
+            F.sum("polls").alias("polls"),
+            F.sum("accepted_polls").alias("accepted_polls"),
             F.count("delay").alias("new_captures"),
             F.count_if(F.col("delay") > late_after_seconds * MICROS_PER_SECOND).alias("late_captures"),
             (F.avg("delay") / MICROS_PER_SECOND).alias("mean_delay_seconds"),

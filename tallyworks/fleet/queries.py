@@ -10,9 +10,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.fleet import bronze, gold, monitoring
-from tallyworks.fleet.columns import CAPTURE_DAY, CAPTURED, INGEST_DAY, INGESTED, POLL, VEHICLE
+from tallyworks.fleet import bronze, gold, monitoring, travel
+from tallyworks.fleet.columns import CAPTURE_DAY, CAPTURED, INGEST_DAY, INGESTED, LINE, POLL, SIGN, VEHICLE
 from tallyworks.fleet.silver import POSITION_COLUMNS, build_silver, flatten_positions
+from tallyworks.functions.dates import utc_day
 from tallyworks.plans.fleet import FleetLake
 from tallyworks.plans.fleet_cycle import run_cycle
 from tallyworks.sources.raw import POLLS, RawTables
@@ -89,7 +90,7 @@ def fleet_gold_active_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold table of distinct active vehicles per line and hour, built from stored silver."""
     lake = _lake_with_silver(spark, data_dir)
     lake.refresh_activity()
-    return lake.activity.read()
+    return lake.active_vehicles()
 
 
 def fleet_gold_update_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +100,20 @@ def fleet_gold_update_intervals(spark: SparkSession, data_dir: str) -> DataFrame
     return lake.intervals.read()
 
 
+def fleet_gold_after_reprocess(spark: SparkSession, data_dir: str, day: date = date(2026, 7, 5)) -> DataFrame:
+    """Both gold tables, built without the polls of ``day`` and revised after that capture day was reprocessed."""
+    lake, snapshots = _new_lake(spark), _snapshots(spark, data_dir)
+    lake.rebuild_silver(snapshots.where(utc_day(INGESTED) != day))
+    lake.refresh_gold(lake.silver.days())
+    lake.reprocess_days([day], snapshots)
+    lake.refresh_gold([day])
+    activity = lake.active_vehicles().withColumn("table_name", F.lit(lake.activity.name))
+    intervals = lake.intervals.read().withColumn("table_name", F.lit(lake.intervals.name))
+    both = activity.unionByName(intervals, allowMissingColumns=True)
+    key = ["table_name", LINE, SIGN, gold.HOUR, VEHICLE]
+    return both.select(*key, *both.drop(*key).columns)
+
+
 def fleet_refresh_cycle(spark: SparkSession, data_dir: str, cycle_times: Sequence[datetime] = CYCLE_TIMES) -> DataFrame:
     """Run one cycle at each of ``cycle_times`` and a last one, and give the lake's totals after each."""
     lake, waiting = _new_lake(spark), _polls(spark, data_dir)
@@ -142,6 +157,11 @@ def fleet_vehicle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.vehicle_sessions(_silver(spark, data_dir))
 
 
+def fleet_line_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance driven and mean speed per line and hour, without signal losses and impossible jumps."""
+    return travel.line_speeds(_silver(spark, data_dir))
+
+
 def approx_active_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a vehicle sketch per line and day, and estimate distinct vehicles at every level from them."""
     lake = _new_lake(spark)

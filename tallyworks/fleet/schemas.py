@@ -1,14 +1,17 @@
 """Schemas of the feed's documents and of the stored fleet tables."""
 
-# Every leaf is declared as text and typed later, by rules that are stricter than a cast.
+# Leaves are typed later, by rules that are stricter than a cast. Times and coordinates come out the same however
+# they are spelled, so they can take the faster way as text.
 FEED_BODY = """
-    hr: string,
+    hr: variant,
     l: array<struct<
-        c: string, cl: string, sl: string, qv: string,
-        vs: array<struct<p: string, a: string, ta: string, py: string, px: string>>>>"""
+        c: variant, cl: variant, sl: variant, qv: variant,
+        vs: array<struct<p: variant, a: variant, ta: string, py: string, px: string>>>>"""
 
 BRONZE_DOCUMENT = f"coleta_id: bigint, ingestion_timestamp_utc: string, source: string, data: struct<{FEED_BODY}>"
 
+LANDED_POLLS = "coleta_id bigint, ingest_date date"
+
 QUARANTINE = """
     coleta_id bigint, ingestion_timestamp_utc timestamp, ingest_date date, fonte string, corpo string, reason string"""
 
@@ -22,7 +25,8 @@ SILVER = """
     sentido bigint, qtd_veiculos_linha bigint, prefixo_veiculo string, acessivel boolean,
     timestamp_captura timestamp, latitude double, longitude double, data_particao date, added_in_run int"""
 
-ACTIVITY = "codigo_linha bigint, letreiro_linha string, data_hora timestamp, qtd_veiculos_ativos bigint"
+ACTIVITY = """
+    codigo_linha bigint, letreiro_linha string, data_hora timestamp, qtd_veiculos_ativos bigint, data_particao date"""
 
 GAP_SUMMARIES = """
     prefixo_veiculo string, codigo_linha bigint, gap_micros bigint, gaps bigint, opened timestamp, closed timestamp,

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyworks.fleet.columns import ARRIVAL_ORDER, CAPTURE_DAY, CAPTURE_KEY, CAPTURED, LINE, SIGN, VEHICLE
 from tallyworks.functions.dates import parse_instant, utc_day
 from tallyworks.functions.evaluation import evaluated_once
+from tallyworks.functions.json import scalar_text
 from tallyworks.functions.numbers import parse_finite, parse_integer
 from tallyworks.operators.dedup import dedup_keep_first
 from tallyworks.operators.joins import absent_from, present_in
@@ -33,21 +34,15 @@ def explode_vehicles(snapshots: DataFrame) -> DataFrame:
 
     A snapshot or line without vehicles gives one row with a null ``vehicle_pos``.
     """
+    of_line = {LINE: "line.cl", SIGN: "line.c", "sentido": "line.sl", "qtd_veiculos_linha": "line.qv"}
     return (
-        snapshots.selectExpr("*", "data.hr AS hora_referencia_api", "data.l AS lines")
-        .selectExpr("*", "posexplode_outer(lines) AS (line_pos, line)")
-        .selectExpr(
-            "*",
-            "line.cl AS codigo_linha",
-            "line.c AS letreiro_linha",
-            "line.sl AS sentido",
-            "line.qv AS qtd_veiculos_linha",
-        )
+        snapshots.withColumn("hora_referencia_api", scalar_text("data.hr"))
+        .selectExpr("*", "posexplode_outer(data.l) AS (line_pos, line)")
+        .withColumns({name: scalar_text(value) for name, value in of_line.items()})
         .selectExpr("*", "posexplode_outer(line.vs) AS (vehicle_pos, vehicle)")
+        .withColumns({VEHICLE: scalar_text("vehicle.p"), "acessivel": scalar_text("vehicle.a")})
         .selectExpr(
-            "* EXCEPT (data, lines, line, vehicle)",
-            "vehicle.p AS prefixo_veiculo",
-            "vehicle.a AS acessivel",
+            "* EXCEPT (data, line, vehicle)",
             "vehicle.ta AS timestamp_captura",
             "vehicle.py AS latitude",
             "vehicle.px AS longitude",

@@ -30,6 +30,9 @@ def parse_object(text: Column | str, fields: str) -> Column:
 
     ``from_json`` is twice as fast as going through a variant, but one list element of the wrong type
     can cost it the whole list. Its result is therefore used only where it met no problem at all.
+
+    The two routes spell numbers, lists and objects differently as ``string``. So declare a leaf whose
+    text matters as ``variant``, and read it with ``scalar_text``.
     """
     framed = F.from_json(
         F.concat(F.lit('{"pair":['), text, F.lit(f',{{"_end":"{_END_MARK}"}}]}}')),
@@ -44,6 +47,11 @@ def parse_object(text: Column | str, fields: str) -> Column:
     return F.coalesce(_given(framed, if_flawless), field(parse_strict(text), "$", f"struct<{fields}>"))
 
 
+def scalar_text(value: Column | str) -> Column:
+    """A variant's text. A number has one spelling, so ``12.0`` gives ``12``; lists and objects give null."""
+    return F.when(~is_object(value) & field(value, "$", "array<variant>").isNull(), field(value, "$"))
+
+
 def field(document: Column | str, path: str, data_type: str = "string") -> Column:
     """The value at a path as ``data_type``; null wherever it is missing or does not fit."""
     return F.try_variant_get(document, path, data_type)

@@ -1,8 +1,8 @@
 """The fleet's bronze, silver and gold tables, and the jobs that fill them."""
 
 import logging
-from collections.abc import Sequence
-from datetime import UTC, date, datetime
+from collections.abc import Collection, Iterable, Sequence
+from datetime import date
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -10,18 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.fleet import bronze, gold, schemas
-from tallyworks.fleet.columns import CAPTURE_DAY, CAPTURED, INGESTED, LINE, POLL, VEHICLE
+from tallyworks.fleet.columns import CAPTURE_DAY, CAPTURED, INGEST_DAY, INGESTED, LINE, POLL, VEHICLE
+from tallyworks.fleet.gold import HOUR
 from tallyworks.fleet.silver import build_silver, sift_positions, unseen_captures
-from tallyworks.functions.dates import is_among, utc_day
+from tallyworks.functions.dates import SECONDS_PER_HOUR, is_among, time_slot, utc_day
 from tallyworks.functions.numbers import total
+from tallyworks.operators.joins import lookup
 from tallyworks.operators.ranking import ordered_output
 from tallyworks.operators.tally import Tally
 from tallyworks.session import prepare, run_together
-from tallyworks.sources.tables import DailyTable, Table, conform
+from tallyworks.sources.inbox import Inbox
+from tallyworks.sources.tables import DailyTable, StateTable, Table, conform, no_rows
 from tallyworks.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+GOLD_TABLES = ("activity", "intervals")
+
 
 class IngestReport(NamedTuple):
     """Outcome of landing polls. Polls that were in bronze already count as neither."""
@@ -52,27 +57,49 @@ class FleetLake:
         self.folder = folder
         self.multiline = multiline
         self.bronze = f"{folder}/bronze"
+        self.inbox = Inbox(spark, self.bronze, f"{folder}/index/files")
+        self.landed_polls = DailyTable(spark, f"{folder}/index/polls", schemas.LANDED_POLLS, INGEST_DAY)
         self.quarantine = Table(spark, f"{folder}/rejected/polls", schemas.QUARANTINE)
         self.silver = DailyTable(spark, f"{folder}/silver", schemas.SILVER, CAPTURE_DAY, CAPTURED)
         self.gap_summaries = DailyTable(spark, f"{folder}/gold/gap_summaries", schemas.GAP_SUMMARIES, CAPTURE_DAY)
         self.sketches = DailyTable(spark, f"{folder}/gold/vehicle_sketches", schemas.VEHICLE_SKETCHES, CAPTURE_DAY)
-        self.activity = Table(spark, f"{folder}/gold/veiculos_ativos_por_linha_hora", schemas.ACTIVITY)
+        self.activity = DailyTable(
+            spark, f"{folder}/gold/veiculos_ativos_por_linha_hora", schemas.ACTIVITY, CAPTURE_DAY, None, (HOUR, LINE)
+        )
         self.intervals = Table(spark, f"{folder}/gold/intervalo_atualizacao_por_veiculo", schemas.INTERVALS)
-        self.last_positions = Table(spark, f"{folder}/gold/last_positions", schemas.LAST_POSITIONS)
+        self.last_positions = StateTable(
+            Table(spark, f"{folder}/gold/last_positions", schemas.LAST_POSITIONS), gold.last_positions
+        )
 
     def ingest(self, polls: DataFrame) -> IngestReport:
-        """Land the accepted polls in bronze and quarantine the others. No poll is stored twice."""
-        if self.multiline:
-            raise ValueError("this lake's bronze holds one document per file and cannot take JSON Lines")
-        tally = Tally(landed=F.count("*"))
-        accepted = tally.watch(bronze.accept_payloads(self._not_landed(polls)))
-        _, rejected = run_together(
-            self.spark, partial(bronze.land_snapshots, accepted, self.bronze), partial(self.quarantine_rejects, polls)
-        )
+        """Land the accepted polls in bronze and quarantine the others. No poll is stored twice.
+
+        The polls' days are indexed first as well, in case an earlier run stopped between landing and indexing.
+        """
+        days, tally = self._arrival_days(polls), Tally(landed=F.count("*"))
+        self.index_bronze(days)
+        accepted = tally.watch(bronze.accept_payloads(polls.join(self.landed_polls.read(days), POLL, "left_anti")))
+        land = partial(bronze.land_snapshots, accepted, self.bronze, vetted=True)
+        _, rejected = run_together(self.spark, land, partial(self.quarantine_rejects, polls))
+        self.index_bronze(days)
         report = IngestReport(rejected=rejected, **tally.counts())
         log.info("bronze: %s", report)
         return report
 
+    def index_bronze(self, days: Iterable[date] | None = None) -> None:
+        """Index the new files of these ingestion days, or of all, so that the streams see them.
+
+        ``ingest`` does so itself; call this for files from an outside poller. The ids of the polls are
+        stored before the names of their files, so a stop in between can only repeat ids.
+        """
+
+        def store_poll_ids(names: list[str]) -> None:
+            self.landed_polls.append(bronze.poll_ids(self.spark, self.inbox.locate(names)))
+
+        endings = "" if days is None else tuple(f"={day.isoformat()}" for day in days)
+        folders = [name for name in bronze.dated_folders(self.spark, self.bronze) if name.endswith(endings)]
+        self.inbox.register(folders, before=None if self.multiline else store_poll_ids)
+
     def quarantine_rejects(self, polls: DataFrame) -> int:
         """Store the polls that must not reach bronze, with their reasons, and return their number."""
         return sum(self.quarantine.insert_if_absent(bronze.rejected_polls(polls), [POLL]))
@@ -100,45 +127,59 @@ class FleetLake:
     def reprocess_days(self, days: Sequence[date], snapshots: DataFrame | None = None) -> None:
         """Rebuild only the named capture days. All snapshots are read, as captures may come any time late."""
         captures = build_silver(self.snapshots() if snapshots is None else snapshots)
-        self.silver.overwrite_days(_from_run(captures.where(is_among(F.col(CAPTURE_DAY), days)), None))
+        self.silver.replace_days(_from_run(captures.where(is_among(F.col(CAPTURE_DAY), days)), None), days)
 
     def merge_increment(self, snapshots: DataFrame, run: int | None = None) -> list[date]:
         """Add the captures that silver lacks, marked with ``run``, and return the days they concern.
 
-        Only those days are read, and no stored file changes. Merging the same snapshots again adds
-        nothing but names the same days, so that a repeated job still brings gold up to date.
+        Only the hours of those captures are read, and no stored file changes. Merging the same snapshots
+        again adds nothing but names the same days, so that a repeated job still brings gold up to date.
         """
         arrived = conform(_from_run(build_silver(snapshots), run), schemas.SILVER).persist()
         try:
-            days = sorted(day for (day,) in arrived.select(CAPTURE_DAY).distinct().collect())
-            if days:
-                self.silver.append(unseen_captures(self.silver.read(days), arrived))
+            day_of_hour = dict(arrived.select(time_slot(CAPTURED, SECONDS_PER_HOUR), CAPTURE_DAY).distinct().collect())
+            if day_of_hour:
+                self.silver.append(unseen_captures(self.silver.read(day_of_hour.values(), day_of_hour), arrived))
         finally:
             arrived.unpersist()
-        return days
+        return sorted(set(day_of_hour.values()))
 
     def refresh_gold(self, changed_days: Sequence[date] | None = None) -> None:
-        """Replace both gold tables, reading only the silver of ``changed_days`` if those are known."""
+        """Bring both gold tables in line with silver, reading only its ``changed_days`` if those are known."""
         run_together(
             self.spark, partial(self.refresh_activity, changed_days), partial(self.refresh_intervals, changed_days)
         )
 
+    def extend_gold(self, grown_days: Sequence[date], tables: Collection[str] = GOLD_TABLES) -> None:
+        """A cheaper ``refresh_gold`` of these ``tables``, for days of silver that have only gained captures."""
+        steps = {"activity": self.refresh_activity, "intervals": partial(self.refresh_intervals, only_grown=True)}
+        run_together(self.spark, *[partial(steps[table], grown_days) for table in tables])
+
     def refresh_activity(self, changed_days: Sequence[date] | None = None) -> None:
-        """Replace the hourly vehicle counts; those outside ``changed_days`` are carried over."""
-        days = changed_days if self.activity.exists() else None
-        counts = gold.active_vehicles_per_line_hour(self.silver.read(days))
-        if days is not None:
-            counts = counts.unionByName(self.activity.read().where(~is_among(utc_day(gold.HOUR), days)))
-        self.activity.replace(ordered_output(counts, [gold.HOUR, LINE]))
-
-    def refresh_intervals(self, changed_days: Sequence[date] | None = None) -> None:
-        """Replace the mean capture intervals, summarising only ``changed_days`` and days that have no summary."""
-        unsummarised = set(self.silver.days()) - set(self.gap_summaries.days())
-        days = None if changed_days is None else unsummarised.union(changed_days)
-        self.gap_summaries.overwrite_days(gold.gap_summaries(self.silver.read(days)))
-        intervals = gold.update_interval_per_vehicle(self.gap_summaries.read_if_any())
+        """Replace the hourly vehicle counts, or only those of ``changed_days`` and of days that have none."""
+        if days := self._days_to_redo(self.activity, changed_days):
+            counts = gold.active_vehicles_per_line_hour(self.silver.read(days))
+            self.activity.replace_days(counts.withColumn(CAPTURE_DAY, utc_day(HOUR)), days)
+
+    def refresh_intervals(self, changed_days: Sequence[date] | None = None, only_grown: bool = False) -> None:
+        """Replace the mean capture intervals, summarising only ``changed_days`` and days that have no summary.
+
+        If those days have ``only_grown``, vehicles that do not occur in them keep their stored rows.
+        """
+        if days := self._days_to_redo(self.gap_summaries, changed_days):
+            self.gap_summaries.replace_days(gold.gap_summaries(self.silver.read(days)), days)
+        summaries, unchanged = self.gap_summaries.read_if_any(), no_rows(self.spark, schemas.INTERVALS)
+        if only_grown and self.intervals.exists():
+            seen = self.gap_summaries.read(days).select(VEHICLE).distinct()
+            summaries = lookup(summaries, seen, [VEHICLE], "left_semi")
+            unchanged = lookup(self.intervals.read(), seen, [VEHICLE], "left_anti")
+        intervals = gold.update_interval_per_vehicle(summaries).unionByName(unchanged)
         self.intervals.replace(ordered_output(intervals, ["intervalo_medio_segundos", VEHICLE, LINE]))
 
+    def active_vehicles(self) -> DataFrame:
+        """The stored hourly vehicle counts of all days."""
+        return self.activity.read_if_any().drop(CAPTURE_DAY)
+
     def sketch_vehicles(self, silver: DataFrame) -> None:
         """Replace the vehicle sketches of the capture days that these silver rows cover."""
         self.sketches.overwrite_days(gold.vehicle_sketches(silver))
@@ -146,10 +187,11 @@ class FleetLake:
     def control_totals(self) -> DataFrame:
         """One row that sizes up the tables as they are now; a missing table counts 0."""
         silver = self.silver.read_if_any()
+        folders = self.inbox.locate(bronze.dated_folders(self.spark, self.bronze))
         parts = [
-            self.snapshots(allow_empty=True).agg(F.count("*").alias("bronze_documents")),
+            bronze.read_lines(self.spark, folders, self.multiline).agg(F.count("*").alias("bronze_documents")),
             silver.agg(F.count("*").alias("silver_rows"), F.count_distinct(CAPTURE_DAY).alias("silver_days")),
-            self.activity.read().agg(
+            self.active_vehicles().agg(
                 F.count("*").alias("activity_rows"), F.sum("qtd_veiculos_ativos").alias("vehicle_hours")
             ),
             self.intervals.read().agg(
@@ -160,12 +202,18 @@ class FleetLake:
         # Computed at once: Spark would take a later scan of the same folders for this very scan.
         return materialize(stacked.agg(*[total(name).alias(name) for name in stacked.columns]))
 
-    def _not_landed(self, polls: DataFrame) -> DataFrame:
-        if not bronze.has_documents(self.spark, self.bronze):
-            return polls
-        first_seconds = dict(polls.groupBy(utc_day(INGESTED)).agg(F.min(F.unix_seconds(INGESTED))).collect())
-        since = datetime.fromtimestamp(min(first_seconds.values(), default=0), UTC)
-        return polls.join(bronze.landed_poll_ids(self.spark, self.bronze, first_seconds, since), POLL, "left_anti")
+    def _arrival_days(self, polls: DataFrame) -> list[date]:
+        if self.multiline:
+            raise ValueError("this lake's bronze holds one document per file and cannot take JSON Lines")
+        return [day for (day,) in polls.select(utc_day(INGESTED)).distinct().collect()]
+
+    def _days_to_redo(self, table: DailyTable, changed_days: Sequence[date] | None) -> set[date]:
+        """All days, which fails without silver, or the changed ones and those that a gold table lacks."""
+        if changed_days is not None:
+            return set(self.silver.days()).difference(table.days()).union(changed_days)
+        if not self.silver.days():
+            raise FileNotFoundError(f"no day is stored under {self.silver.path}")
+        return {*self.silver.days(), *table.days()}
 
 
 def _from_run(captures: DataFrame, run: int | None) -> DataFrame:

@@ -2,8 +2,6 @@
 
 import logging
 import time
-from collections.abc import Sequence
-from datetime import date
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -37,15 +35,8 @@ def run_cycle(
     Landing skips polls that are stored, and bronze files count as processed only once gold is
     replaced. A cycle that was stopped anywhere therefore ends in the same state when run again.
     """
-    revised: list[date] = []
-
-    def refresh_gold(days: Sequence[date]) -> None:
-        lake.refresh_gold(days)
-        revised.extend(days)
-
     report = _land(lake, polls, retries, pause_seconds)
-    drain(stream_refresh_gold(lake, refresh_gold))
-    if not revised and lake.silver.days():
-        # An idle cycle replaces gold too, and so restores a gold table that has gone missing.
+    if not drain(stream_refresh_gold(lake)) and lake.silver.days():
+        # An idle cycle refreshes gold too, and so restores whatever of it has gone missing.
         lake.refresh_gold([])
     return report

@@ -1,7 +1,8 @@
 """The few file operations that Spark's readers and writers do not offer, on any Hadoop file system."""
 
 import random
-from collections.abc import Iterator
+import uuid
+from collections.abc import Iterable, Iterator
 from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -12,6 +13,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as a full URI, so that it names the same place without this session's default file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def matching_names(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
     """The names in a folder that match a shell pattern, in any order. A missing folder has none."""
     file_system, location = _locate(spark, folder)
@@ -32,6 +39,27 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it is there."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def write_lines(spark: SparkSession, path: str, lines: Iterable[str]) -> None:
+    """Write a small text file that appears whole or not at all. One that is there already stays as it is."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        return
+    _, draft = _locate(spark, f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}")
+    stream = file_system.create(draft)
+    try:
+        stream.write(bytearray("".join(f"{line}\n" for line in lines), "utf-8"))
+    finally:
+        stream.close()
+    if not file_system.rename(draft, location):
+        raise OSError(f"could not publish {path}")
+
+
 def appending(rows: DataFrame) -> DataFrameWriter:
     """A writer that adds files to a folder, and only its own.
 

@@ -7,7 +7,7 @@ a large export should come as many files.
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, TimestampNTZType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from tallyworks.operators.keys import place_in_partition
 
@@ -18,18 +18,21 @@ TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 _UNUSED_NULL_TEXT = "\x00null\x00"
 
 
-def read_master_csv(spark: SparkSession, path: str, schema: str, line_end: str = "\n") -> DataFrame:
-    """Read an export with a declared schema. A wrong header or an unreadable value fails the job."""
-    return spark.read.schema(schema).options(
-        header=True,
-        enforceSchema=False,
-        mode="FAILFAST",
-        multiLine=True,
-        lineSep=line_end,
-        escape='"',
-        nullValue=_UNUSED_NULL_TEXT,
-        timestampNTZFormat=TIME_FORMAT,
-    ).csv(path)
+def read_master_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read an export with a declared schema. A wrong header or an unreadable value fails the job.
+
+    Lines may end in LF or CRLF. Told of CRLF, the parser would also rewrite the line breaks inside
+    quotes, so lines are cut at LF and the last field loses a closing CR before it is typed.
+    """
+    *leading, last = StructType.fromDDL(schema)
+    strict = {"mode": "FAILFAST", "timestampNTZFormat": TIME_FORMAT}
+    dialect = {"multiLine": True, "lineSep": "\n", "escape": '"', "nullValue": _UNUSED_NULL_TEXT}
+    reader = spark.read.options(header=True, enforceSchema=False, **dialect, **strict)
+    rows = reader.csv(path, StructType([*leading, StructField(last.name, StringType())]))
+    value = F.when(F.col(last.name) != "\r", F.regexp_replace(last.name, r"\r\z", ""))
+    if not isinstance(last.dataType, StringType):
+        value = F.from_csv(F.nullif(value, F.lit("")), f"value {last.dataType.simpleString()}", strict)["value"]
+    return rows.withColumn(last.name, value)
 
 
 def _csv_field(field: StructField) -> Column:
@@ -41,12 +44,13 @@ def _csv_field(field: StructField) -> Column:
     return value.cast("string")
 
 
-def write_master_csv(rows: DataFrame, path: str) -> None:
+def write_master_csv(rows: DataFrame, path: str, line_end: str = "\n") -> None:
     """Write a folder of exports, one per partition, in the dialect that ``read_master_csv`` reads.
 
     Spark's CSV writer quotes the header only if it also quotes nulls, so the lines are built here.
     """
-    header = ",".join(f'"{name}"' for name in rows.columns) + "\n"
+    header = ",".join(f'"{name}"' for name in rows.columns) + line_end
     fields = [F.coalesce(_csv_field(field), F.lit("")) for field in rows.schema]
     opening = F.when(place_in_partition() == 0, header).otherwise("")
-    rows.select(F.concat(opening, F.concat_ws(",", *fields))).write.option("maxRecordsPerFile", 0).text(path)
+    lines = rows.select(F.concat(opening, F.concat_ws(",", *fields)))
+    lines.write.options(maxRecordsPerFile=0, lineSep=line_end).text(path)

@@ -1,6 +1,7 @@
-"""Stored Parquet tables: ones that change wholly or not at all, and ones that are kept by day."""
+"""Stored Parquet tables: ones that change wholly or not at all, ones that take upserts, and ones kept by day."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
+from dataclasses import dataclass
 from datetime import date
 from functools import cache
 from typing import NamedTuple
@@ -9,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyworks.functions.dates import utc_hour
+from tallyworks.functions.dates import SECONDS_PER_HOUR, time_slot
 from tallyworks.operators.keys import greatest_key, with_row_key
 from tallyworks.operators.tally import Tally
 from tallyworks.sources.files import appending, create_marker, exists, matching_names
 
 _PUBLISHED = "_PUBLISHED"
 _FULL, _ADDED = "full", "added"
+_HOUR = "epoch_hour"
 
 
 @cache
@@ -78,7 +80,11 @@ class Table:
 
     def read_additions(self) -> DataFrame:
         """Only the rows that were appended since the table was last replaced."""
-        return self._scan(*[folder for folder in self._live() if folder.endswith(_ADDED)])
+        return self._scan(*self.additions())
+
+    def additions(self) -> list[str]:
+        """The folders that were appended since the table was last replaced."""
+        return [folder for folder in self._live() if folder.endswith(_ADDED)]
 
     def replace(
         self, rows: DataFrame, *, skip_if_empty: bool = False, audit: Callable[[DataFrame], None] | None = None
@@ -145,46 +151,77 @@ class Table:
         folder = f"{number:09d}-{kind}"
         tally = Tally(written=F.count("*"))
         tally.watch(conform(rows, self.schema)).write.parquet(f"{self.path}/{folder}")
-        return folder, tally.counts()["written"]
+        return folder, tally.counts()["written"] or self._scan(folder).count()
 
     def _publish(self, folder: str) -> None:
         create_marker(self.spark, f"{self.path}/{folder}/{_PUBLISHED}")
 
 
+@dataclass(frozen=True)
+class StateTable:
+    """A table with one row per key, whose upserts cost what the new rows cost.
+
+    Upserts are appended, and ``combine`` reduces the versions of a key to one when the table is read.
+    It must ignore order and repeats, as a minimum or maximum does; then neither the order of upserts
+    nor a replay can change the outcome. The table is rewritten only after every ``compact_after`` upserts.
+    """
+
+    versions: Table
+    combine: Callable[[DataFrame], DataFrame]
+    compact_after: int = 100
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        return conform(self.combine(self.versions.read()), self.versions.schema)
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Offer new versions of some keys."""
+        self.versions.append(self.combine(conform(rows, self.versions.schema)))
+        if len(self.versions.additions()) >= self.compact_after:
+            self.versions.replace(self.read())
+
+
+@dataclass(frozen=True)
 class DailyTable:
     """A Parquet table with one ``<day_column>=YYYY-MM-DD`` folder per day, changed a day at a time.
 
-    Args:
-        instant_column: A timestamp whose hours are written in parallel, and kept together in the files.
+    Attributes:
+        instant_column: A timestamp whose hours are written in parallel and kept together. Files also hold
+            the hour as a number, because Parquet keeps no statistics for Spark's default timestamps.
+        order: Columns by which each day is stored in order.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, day_column: str, instant_column: str | None = None
-    ) -> None:
-        self.spark = spark
-        self.path = path
-        self.schema = schema
-        self.day_column = day_column
-        self.instant_column = instant_column
+    spark: SparkSession
+    path: str
+    schema: str
+    day_column: str
+    instant_column: str | None = None
+    order: Sequence[str] = ()
+
+    @property
+    def name(self) -> str:
+        """The last part of the table's path."""
+        return self.path.rsplit("/", 1)[-1]
 
     def days(self) -> list[date]:
         """The stored days, in order."""
-        return [date.fromisoformat(folder.split("=")[1]) for folder in self._folders()]
+        folders = matching_names(self.spark, self.path, f"{self.day_column}=*")
+        return sorted(date.fromisoformat(folder.split("=")[1]) for folder in folders)
 
-    def read(self, days: Iterable[date] | None = None) -> DataFrame:
+    def read(self, days: Iterable[date] | None = None, hours: Collection[int] | None = None) -> DataFrame:
         """All days, which fails if there are none, or those of the named days that are stored.
 
-        Only the named days' folders are listed and read.
+        Only the named days' folders are listed. With ``hours``, counted from 1970 UTC, the scan skips
+        the files and row groups of all other hours.
         """
-        folders = self._folders()
-        if days is not None:
-            folders = sorted({f"{self.day_column}={day.isoformat()}" for day in days}.intersection(folders))
-        elif not folders:
+        stored = self.days()
+        if days is None and not stored:
             raise FileNotFoundError(f"no day is stored under {self.path}")
-        if not folders:
+        if not (wanted := stored if days is None else sorted(set(days).intersection(stored))):
             return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return conform(reader.parquet(*[f"{self.path}/{folder}" for folder in folders]), self.schema)
+        reader = self.spark.read.schema(self._file_schema()).option("basePath", self.path)
+        rows = reader.parquet(*map(self._folder, wanted))
+        return conform(rows if hours is None else rows.where(F.isnull(_HOUR) | F.col(_HOUR).isin(*hours)), self.schema)
 
     def read_if_any(self) -> DataFrame:
         """All days, or no rows if there are none."""
@@ -196,17 +233,34 @@ class DailyTable:
         ``last_step`` runs in the writing stage, which is the place for a ``Tally``.
         """
         spread = self._spread(rows)
-        writer = conform(last_step(spread) if last_step else spread, self.schema).write.partitionBy(self.day_column)
-        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
+        writer = conform(last_step(spread) if last_step else spread, self._file_schema()).write
+        writer.partitionBy(self.day_column).option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite")
+
+    def replace_days(self, rows: DataFrame, days: Iterable[date]) -> None:
+        """Like ``overwrite_days``, but those of ``days`` that get no rows lose their old ones too."""
+        before = {day: self._files(day) for day in days}
+        self.overwrite_days(rows)
+        for day, files in before.items():
+            if files and files == self._files(day):
+                no_rows(self.spark, self.schema).drop(self.day_column).write.parquet(self._folder(day), "overwrite")
 
     def append(self, rows: DataFrame) -> None:
         """Add files to the days that occur in ``rows``."""
-        appending(conform(self._spread(rows), self.schema)).partitionBy(self.day_column).parquet(self.path)
+        appending(conform(self._spread(rows), self._file_schema())).partitionBy(self.day_column).parquet(self.path)
+
+    def _folder(self, day: date) -> str:
+        return f"{self.path}/{self.day_column}={day.isoformat()}"
+
+    def _files(self, day: date) -> set[str]:
+        return set(matching_names(self.spark, self._folder(day), "part-*"))
 
-    def _folders(self) -> list[str]:
-        return sorted(matching_names(self.spark, self.path, f"{self.day_column}=*"))
+    def _file_schema(self) -> str:
+        return f"{self.schema}, {_HOUR} bigint" if self.instant_column else self.schema
 
     def _spread(self, rows: DataFrame) -> DataFrame:
+        if self.order:
+            return rows.orderBy(self.day_column, *self.order)
         # Rebalancing merges quiet periods into few files and still spreads a busy one over many tasks.
-        period = utc_hour(self.instant_column) if self.instant_column else F.col(self.day_column)
-        return rows.withColumn("_period", period).hint("rebalance", "_period")
+        if self.instant_column:
+            return rows.withColumn(_HOUR, time_slot(self.instant_column, SECONDS_PER_HOUR)).hint("rebalance", _HOUR)
+        return rows.hint("rebalance", self.day_column)

@@ -8,27 +8,23 @@ from tallyworks.cases import schemas
 from tallyworks.cases.columns import PAYLOAD
 from tallyworks.cases.registry import apply_newest_payloads
 from tallyworks.operators.dedup import latest_per_key
-from tallyworks.sources.tables import Table
-from tallyworks.streaming.files import fold_into
+from tallyworks.sources.tables import StateTable, Table
+from tallyworks.streaming.files import Arrivals, fold_into
 
 
-def watched_registry(cases: DataFrame, path: str) -> Table:
+def watched_registry(cases: DataFrame, path: str) -> StateTable:
     """The table that ``stream_refresh_cases`` keeps: at first ``cases``, none of them fetched."""
     unfetched = cases.withColumns({"status_fetched_at": F.lit(None), "refreshed": F.lit(False), PAYLOAD: F.lit(None)})
-    return Table(cases.sparkSession, path, schemas.WATCHED_REGISTRY, unfetched)
+    versions = Table(cases.sparkSession, path, schemas.WATCHED_REGISTRY, unfetched)
+    return StateTable(versions, lambda rows: latest_per_key(rows, ["id"], ["status_fetched_at", PAYLOAD]))
 
 
-def stream_refresh_cases(log: DataFrame, cases: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
+def stream_refresh_cases(log: Arrivals, cases: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
     """Keep the ``watched_registry`` at ``path`` in line with each case's newest payload.
 
     A batch's payloads are applied to the original ``cases``, and the outcome replaces a stored row
     only if its payload is newer. So a late older payload changes nothing, and an unreadable newest
     one restores the original details, just as a refresh over the whole log would.
     """
-    return fold_into(
-        watched_registry(cases, path),
-        log,
-        checkpoint,
-        summarize=lambda batch: apply_newest_payloads(cases, batch, "inner"),
-        combine=lambda versions: latest_per_key(versions, ["id"], ["status_fetched_at", PAYLOAD]),
-    )
+    registry = watched_registry(cases, path)
+    return fold_into(registry, log, checkpoint, lambda batch: apply_newest_payloads(cases, batch, "inner"))

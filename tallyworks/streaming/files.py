@@ -1,70 +1,69 @@
-"""File streams, and the two ways in which the jobs consume them."""
+"""Streams over arriving files, and the two ways in which the jobs consume them."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter
 
 from tallyworks.session import prepare
-from tallyworks.sources.files import matching_names
+from tallyworks.sources.files import create_folder, write_lines
+from tallyworks.sources.inbox import Inbox, read_names
 from tallyworks.sources.raw import SCHEMAS
-from tallyworks.sources.tables import Table, conform, no_rows
+from tallyworks.sources.tables import StateTable
 
+ENTRIES_PER_BATCH = 100
 
-def arriving_files(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader of each file under a folder, once. A backlog is worked off ``files_per_batch`` at a time."""
-    # By default Spark would skip a delayed file that is a week older than the newest one.
-    reader = prepare(spark).readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
+@dataclass(frozen=True)
+class Arrivals:
+    """The files of an inbox, each once, and how to ``read`` them.
 
-def arriving_rows(spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The rows of a raw table, as Parquet files with them arrive in a folder."""
-    return arriving_files(spark, files_per_batch).schema(SCHEMAS[table]).parquet(folder)
+    A backlog is worked off ``entries_per_batch`` index entries at a time, which bounds the names that are collected.
+    """
+
+    inbox: Inbox
+    read: Callable[[list[str]], DataFrame]
+    entries_per_batch: int = ENTRIES_PER_BATCH
+
+
+def arriving_rows(inbox: Inbox, table: str, entries_per_batch: int = ENTRIES_PER_BATCH) -> Arrivals:
+    """The rows of a raw table, as Parquet files with them are registered in an inbox."""
+    return Arrivals(inbox, lambda paths: inbox.spark.read.schema(SCHEMAS[table]).parquet(*paths), entries_per_batch)
 
 
-def each_batch(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame], object]) -> DataStreamWriter:
-    """Hand each batch to ``handle``, and record its files in ``checkpoint`` only after that returns.
+def each_batch(arrivals: Arrivals, checkpoint: str, handle: Callable[[DataFrame, int], object]) -> DataStreamWriter:
+    """Hand each batch's rows and number to ``handle``, and record its files in ``checkpoint`` after that returns.
 
     A batch is handed over again if the job stops in between, so ``handle`` must be idempotent.
     """
+    inbox, spark = arrivals.inbox, prepare(arrivals.inbox.spark)
 
-    def handle_batch(batch: DataFrame, _number: int) -> None:
-        handle(batch)
+    def handle_batch(entries: DataFrame, number: int) -> None:
+        names = sorted(row.path for row in entries.collect())
+        handle(arrivals.read(inbox.locate(names)), number)
+        write_lines(spark, f"{checkpoint}/handled/{number}.txt", names)
 
-    return stream.writeStream.foreachBatch(handle_batch).option("checkpointLocation", checkpoint)
+    create_folder(spark, inbox.index)
+    reader = spark.readStream.schema("path string").option("maxFilesPerTrigger", arrivals.entries_per_batch)
+    entries = reader.text(inbox.index, recursiveFileLookup=True)
+    return entries.writeStream.foreachBatch(handle_batch).option("checkpointLocation", f"{checkpoint}/progress")
 
 
 def fold_into(
-    table: Table,
-    stream: DataFrame,
-    checkpoint: str,
-    summarize: Callable[[DataFrame], DataFrame],
-    combine: Callable[[DataFrame], DataFrame],
+    table: StateTable, arrivals: Arrivals, checkpoint: str, summarize: Callable[[DataFrame], DataFrame]
 ) -> DataStreamWriter:
-    """Upsert each batch into a table that holds one row per key.
-
-    ``summarize`` turns a batch into rows of the table, and ``combine`` reduces such rows to one per
-    key. If it ignores order and repeats, as a minimum or maximum does, then neither the order of the
-    batches nor a replay after a stop can change the outcome.
-    """
-
-    def upsert(batch: DataFrame) -> None:
-        table.replace(combine(conform(summarize(batch), table.schema).unionByName(table.read())))
-
-    return each_batch(stream, checkpoint, upsert)
+    """Upsert each batch into a table, after ``summarize`` has turned it into rows of that table."""
+    return each_batch(arrivals, checkpoint, lambda batch, _: table.upsert(summarize(batch)))
 
 
-def drain(writer: DataStreamWriter) -> None:
-    """Handle everything that has arrived since the last run, then stop. Raises if a batch fails."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+def drain(writer: DataStreamWriter) -> bool:
+    """Handle all that has arrived since the last run, and tell whether there was any. Raises if a batch fails."""
+    running = writer.trigger(availableNow=True).start()
+    running.awaitTermination()
+    return any(batch.numInputRows for batch in running.recentProgress)
 
 
 def processed_files(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """The ``path`` of every file whose batch a stream has committed; none if it never ran."""
-    committed = [int(name) for name in matching_names(spark, f"{checkpoint}/commits", "[0-9]*")]
-    if not committed:
-        return no_rows(spark, "path string")
-    seen = spark.read.schema("path string, batchId bigint").json(f"{checkpoint}/sources/0")
-    return seen.where(F.col("batchId") <= max(committed)).select("path")
+    """The ``path``, within its inbox, of every file that a stream has handled; none if it never ran."""
+    return read_names(spark, f"{checkpoint}/handled")

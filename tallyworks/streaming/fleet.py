@@ -1,83 +1,80 @@
-"""Streams over a fleet lake's bronze files. Each keeps its own record of processed files."""
+"""Streams over a fleet lake's indexed bronze files. Each keeps its own record of processed files."""
 
-from collections.abc import Callable, Sequence
-from datetime import date
+from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyworks.fleet import schemas
-from tallyworks.fleet.bronze import parse_documents, unprocessed_inputs
-from tallyworks.fleet.gold import last_positions
+from tallyworks.fleet.bronze import read_documents, unprocessed_inputs
 from tallyworks.fleet.silver import POSITION_COLUMNS, clean_positions
-from tallyworks.plans.fleet import FleetLake
-from tallyworks.streaming.files import arriving_files, each_batch, fold_into, processed_files
+from tallyworks.plans.fleet import GOLD_TABLES, FleetLake
+from tallyworks.sources.files import create_folder
+from tallyworks.streaming.files import ENTRIES_PER_BATCH, Arrivals, each_batch, fold_into, processed_files
 
 
-def _snapshots(lake: FleetLake, files_per_batch: int | None) -> DataFrame:
-    reader = arriving_files(lake.spark, files_per_batch).schema("value string")
-    return parse_documents(reader.text(lake.bronze, wholetext=lake.multiline))
+def _snapshots(lake: FleetLake, entries_per_batch: int) -> Arrivals:
+    return Arrivals(lake.inbox, lambda paths: read_documents(lake.spark, paths, lake.multiline), entries_per_batch)
 
 
 def _checkpoint(lake: FleetLake, name: str) -> str:
     return f"{lake.folder}/checkpoints/{name}"
 
 
-def stream_positions(lake: FleetLake, output: str, files_per_batch: int | None = None) -> DataStreamWriter:
-    """Append every complete position to the Parquet table at ``output``, exactly once. Repeats stay."""
-    positions = clean_positions(_snapshots(lake, files_per_batch)).select(*POSITION_COLUMNS)
-    checkpoint = _checkpoint(lake, "positions")
-    return positions.writeStream.format("parquet").options(path=output, checkpointLocation=checkpoint)
+def stream_positions(lake: FleetLake, output: str, entries_per_batch: int = ENTRIES_PER_BATCH) -> DataStreamWriter:
+    """Append every complete position to the Parquet table at ``output``, exactly once. Repeats stay.
+
+    Each batch is a partition of the table, so one that is handed over again takes its own place.
+    """
+
+    def store(batch: DataFrame, number: int) -> None:
+        positions = clean_positions(batch).select(*POSITION_COLUMNS, F.lit(number).alias("batch"))
+        positions.write.partitionBy("batch").option("partitionOverwriteMode", "dynamic").parquet(output, "overwrite")
+
+    create_folder(lake.spark, output)
+    return each_batch(_snapshots(lake, entries_per_batch), _checkpoint(lake, "positions"), store)
 
 
 def read_positions(spark: SparkSession, output: str) -> DataFrame:
-    """What ``stream_positions`` has committed to ``output``."""
-    return spark.read.schema(schemas.POSITIONS).parquet(output)
+    """What ``stream_positions`` has stored in ``output``."""
+    return spark.read.schema(schemas.POSITIONS).parquet(output, recursiveFileLookup=True)
 
 
 def stream_merge_silver(
-    lake: FleetLake, run: int | None = None, files_per_batch: int | None = None
+    lake: FleetLake, run: int | None = None, entries_per_batch: int = ENTRIES_PER_BATCH
 ) -> DataStreamWriter:
     """Merge each batch's unseen captures into their own days of silver, marked with ``run``."""
-    return each_batch(
-        _snapshots(lake, files_per_batch), _checkpoint(lake, "silver"), lambda batch: lake.merge_increment(batch, run)
-    )
+    snapshots = _snapshots(lake, entries_per_batch)
+    return each_batch(snapshots, _checkpoint(lake, "silver"), lambda batch, _: lake.merge_increment(batch, run))
 
 
 def stream_refresh_gold(
-    lake: FleetLake, refresh: Callable[[Sequence[date]], None] | None = None, files_per_batch: int | None = None
+    lake: FleetLake, tables: Collection[str] = GOLD_TABLES, entries_per_batch: int = ENTRIES_PER_BATCH
 ) -> DataStreamWriter:
-    """Merge each batch into silver and then revise gold for the capture days that it concerns.
+    """Merge each batch into silver and then revise the gold ``tables`` for the captures that it concerns.
 
-    Args:
-        refresh: ``lake.refresh_activity`` or ``lake.refresh_intervals``, for a lake that keeps only
-            that one of the gold tables.
+    A stream for only ``activity`` or only ``intervals`` keeps its progress under that name.
     """
 
-    def merge_and_refresh(batch: DataFrame) -> None:
+    def merge_and_refresh(batch: DataFrame, _number: int) -> None:
         if days := lake.merge_increment(batch):
-            (refresh or lake.refresh_gold)(days)
+            lake.extend_gold(days, tables)
 
-    return each_batch(_snapshots(lake, files_per_batch), _checkpoint(lake, "gold"), merge_and_refresh)
+    [name] = ["gold"] if set(tables) == set(GOLD_TABLES) else tables
+    return each_batch(_snapshots(lake, entries_per_batch), _checkpoint(lake, name), merge_and_refresh)
 
 
-def stream_last_positions(lake: FleetLake, files_per_batch: int | None = None) -> DataStreamWriter:
+def stream_last_positions(lake: FleetLake, entries_per_batch: int = ENTRIES_PER_BATCH) -> DataStreamWriter:
     """Keep every vehicle's last known position current. Silent vehicles are never removed."""
-    snapshots, checkpoint = _snapshots(lake, files_per_batch), _checkpoint(lake, "last_positions")
-    return fold_into(lake.last_positions, snapshots, checkpoint, clean_positions, last_positions)
+    snapshots, checkpoint = _snapshots(lake, entries_per_batch), _checkpoint(lake, "last_positions")
+    return fold_into(lake.last_positions, snapshots, checkpoint, clean_positions)
 
 
 def backlog(lake: FleetLake, stream: str = "gold") -> DataFrame:
-    """The non-empty bronze files that a stream has yet to handle.
+    """The indexed bronze files that a stream has yet to handle.
 
     Args:
-        stream: ``positions``, ``silver``, ``gold`` or ``last_positions``.
+        stream: ``positions``, ``silver``, ``gold``, ``activity``, ``intervals`` or ``last_positions``.
     """
-
-    def within_bronze(path: str) -> Column:
-        return F.substring_index(path, "/", -2).alias("path")
-
-    files = lake.spark.read.format("binaryFile").load(lake.bronze, recursiveFileLookup=True)
-    handled = processed_files(lake.spark, _checkpoint(lake, stream))
-    return unprocessed_inputs(files.select(within_bronze("_metadata.file_path")), handled.select(within_bronze("path")))
+    return unprocessed_inputs(lake.inbox.names(), processed_files(lake.spark, _checkpoint(lake, stream)))

@@ -1,16 +1,22 @@
 """A stream over arriving ledger rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyworks.inventory.ledger import merge_series_states, series_state
-from tallyworks.sources.tables import Table
-from tallyworks.streaming.files import fold_into
+from tallyworks.inventory.schemas import SERIES_STATE
+from tallyworks.sources.tables import StateTable, Table
+from tallyworks.streaming.files import Arrivals, fold_into
 
 
-def stream_series_state(ledger: DataFrame, states: Table, checkpoint: str) -> DataStreamWriter:
+def series_states(spark: SparkSession, path: str) -> StateTable:
+    """The table that ``stream_series_state`` keeps."""
+    return StateTable(Table(spark, path, SERIES_STATE), merge_series_states)
+
+
+def stream_series_state(ledger: Arrivals, states: StateTable, checkpoint: str) -> DataStreamWriter:
     """Keep each series' first week, last week and closing balance current in ``states``.
 
     A late row for an earlier week never changes the balance; a correction for the last week can.
     """
-    return fold_into(states, ledger, checkpoint, series_state, merge_series_states)
+    return fold_into(states, ledger, checkpoint, series_state)

@@ -82,7 +82,7 @@ def test_each_case_is_asked_for_once_and_only_hits_are_logged(spark, book, reque
         calls.add(1)
         return answers[asked] if court == "tjsp" else (None, None)
 
-    search = partial(lookup_remote, transport=service, tasks=2, threads=1)
+    search = partial(lookup_remote, transport=service, open_requests=1, cases_per_task=1)
     _, lookups, refresh = book.run_day(requests, search, date(2026, 7, 6))
     assert calls.value == 3 and lookups == (1, 1, 1) and refresh == (1, 1)
     assert [json.loads(text) for text in values(book.statuses.read_additions(), "payload_bruto")] == [document]

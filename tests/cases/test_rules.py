@@ -103,3 +103,16 @@ def test_the_earlier_keyword_wins_wherever_it_stands(spark):
     areas = evaluate(spark, reports.classify_case_area, "string", *names)
     assert areas == ["CIVEL", "OTHER", "CRIMINAL", "TRABALHISTA", "OTHER"]
     assert evaluate(spark, lambda name: reports.classify_case_area(name, [("APELA", "X")]), "string", names[0]) == ["X"]
+
+
+def test_a_detail_does_not_depend_on_its_neighbours_and_containers_give_null(spark):
+    expected = [(12.0, "12"), ("{a}", "{a}"), ([], None), ({"a": 1}, None)]
+    documents = [
+        {"grau": value, "classe": {"nome": value}, "assuntos": [{"nome": value}, *malformed]}
+        for value, _ in expected
+        for malformed in ([], ["not a subject"])
+    ]
+    log = [status(key, june(1), document) for key, document in enumerate(documents)]
+    details = payloads.extract_case_fields(frame(spark, STATUS_LOG, *log))
+    found = values(details, "processo_id", "grau", "classe_nome", "assunto_1_nome")
+    assert [row[1:] for row in found] == [(text,) * 3 for _, text in expected for _ in range(2)]

@@ -6,7 +6,7 @@ from decimal import ROUND_HALF_UP, Decimal
 from pyspark.sql import functions as F
 
 from tallyworks.functions import dates, numbers, text
-from tallyworks.functions.json import has_field, is_object, list_length, parse_object, parse_strict
+from tallyworks.functions.json import has_field, is_object, list_length, parse_object, parse_strict, scalar_text
 from tests.support import evaluate, utc
 
 
@@ -140,7 +140,7 @@ def test_randomly_damaged_documents_are_read_as_a_strict_parser_reads_them(spark
     cuts = [(draw.randrange(len(sound) + 1), draw.choice([0, 0, 1, 1, 3, 10, 99])) for _ in range(5000)]
     texts = {sound[:start] + draw.choice(splinters) + sound[start + length :] for start, length in cuts}
 
-    def has_p_per_element(damaged):
+    def p_per_element(damaged):
         try:
             document = json.loads(damaged, parse_constant=int)
         except ValueError:
@@ -148,11 +148,12 @@ def test_randomly_damaged_documents_are_read_as_a_strict_parser_reads_them(spark
         if not isinstance(document, dict):
             return None
         items = document["l"] if isinstance(document.get("l"), list) else []
-        return [isinstance(item, dict) and item.get("p") is not None for item in items]
+        found = [item.get("p") if isinstance(item, dict) else None for item in items]
+        return [str(value) if isinstance(value, str | int) else None for value in found]
 
     def as_parsed(damaged):
-        document = parse_object(damaged, "l: array<struct<p: string>>")
-        found = F.transform(document["l"], lambda item: item["p"].isNotNull())
+        document = parse_object(damaged, "l: array<struct<p: variant>>")
+        found = F.transform(document["l"], lambda item: scalar_text(item["p"]))
         return F.when(document.isNotNull(), F.coalesce(found, F.array()))
 
-    check(spark, as_parsed, "string", {damaged: has_p_per_element(damaged) for damaged in texts})
+    check(spark, as_parsed, "string", {damaged: p_per_element(damaged) for damaged in texts})

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from tallyworks import workspace
 from tallyworks.operators.constraints import ConstraintError, Unique, enforce
+from tallyworks.operators.tally import Tally
 from tallyworks.session import run_together
 from tallyworks.sources import court_search
-from tallyworks.sources.jdbc import append_rows, read_sql_source
+from tallyworks.sources.jdbc import append_rows, read_sql_source, replace_rows
 from tallyworks.sources.master_csv import read_master_csv, write_master_csv
 from tallyworks.sources.raw import PRODUCTS, SCHEMAS
-from tallyworks.sources.tables import DailyTable, Table
+from tallyworks.sources.tables import DailyTable, StateTable, Table
 from tests.support import data_files, frame, values
 
 PAIRS = "k bigint, v string"
@@ -103,7 +104,8 @@ def test_an_append_does_not_adopt_what_a_killed_job_left_behind(spark, tmp_path)
     assert values(days.read(), "v") == ["a"]
 
 
-def test_awkward_values_survive_a_csv_round_trip(spark, tmp_path):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_awkward_values_survive_a_csv_round_trip(spark, tmp_path, line_end):
     names = ["", None, " x ", 'a, "b"', '"', '""', "c:\\d\\", '\\"']
     names += ["one\ntwo", "one\r\ntwo\r", "#1", "ac\u0327ão", "null"]
     rows = [{"medicamento_id": 2**62 + n, "nome": name, "fabricante": name} for n, name in enumerate(names)]
@@ -111,14 +113,14 @@ def test_awkward_values_survive_a_csv_round_trip(spark, tmp_path):
     stamped = frame(spark, PRODUCTS, *rows, {"createdt": datetime(2018, 11, 4, 0, 30, 0, 123_999)})
     expected = frame(spark, PRODUCTS, *rows, {"createdt": datetime(2018, 11, 4, 0, 30, 0, 123_000)})
 
-    write_master_csv(stamped.repartition(3), str(tmp_path / "export"))
+    write_master_csv(stamped.repartition(3), str(tmp_path / "export"), line_end)
     assert values(read_master_csv(spark, str(tmp_path / "export"), SCHEMAS[PRODUCTS])) == values(expected)
     assert all(path.read_text("utf-8").startswith('"medicamento_id","nome",') for path in data_files(tmp_path))
 
 
 def test_csv_lines_may_end_the_windows_way(spark, tmp_path):
     (tmp_path / "export.csv").write_bytes(b'"k","v"\r\n1,"a,b"\r\n2,\r\n3,""\r\n')
-    assert values(read_master_csv(spark, str(tmp_path), PAIRS, line_end="\r\n")) == [(1, "a,b"), (2, None), (3, "")]
+    assert values(read_master_csv(spark, str(tmp_path), PAIRS)) == [(1, "a,b"), (2, None), (3, "")]
 
 
 @pytest.mark.parametrize("content", ['"v","k"\n1,2\n', '"k","v"\none,a\n'])
@@ -190,3 +192,29 @@ def test_steps_that_run_together_all_finish_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda: 1 / 0, lambda: finished.append(spark.range(5).count()))
     assert finished == [5]
+
+
+def test_an_unreadable_last_field_fails_a_csv_load(spark, tmp_path):
+    (tmp_path / "export.csv").write_bytes(b'"v","at"\r\na,yesterday\r\n')
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        read_master_csv(spark, str(tmp_path), "v string, at timestamp_ntz").collect()
+
+
+def test_exporting_an_empty_table_clears_the_old_rows(spark, database):
+    for rows in (pairs(spark, a=1), pairs(spark)):
+        replace_rows(rows, database, "alerts")
+        assert values(read_sql_source(spark, database, "SELECT * FROM alerts")) == values(rows)
+
+
+def test_rows_are_published_even_if_their_count_went_missing(spark, table, monkeypatch):
+    monkeypatch.setattr(Tally, "counts", lambda _: {"written": 0})
+    assert table.append(pairs(spark, a=1)) == 1 and values(table.read(), "v") == ["a"]
+
+
+def test_upserts_leave_stored_files_alone_until_the_table_is_compacted(spark, table):
+    state = StateTable(table, lambda rows: rows.groupBy("k").agg(F.max("v").alias("v")), compact_after=3)
+    state.upsert(pairs(spark, b=1, c=2))
+    state.upsert(pairs(spark, a=1, d=2))
+    assert values(state.read()) == [(1, "b"), (2, "d")] and not table.superseded_folders()
+    state.upsert(pairs(spark, a=1))
+    assert values(table.read()) == values(state.read()) == [(1, "b"), (2, "d")]

@@ -1,5 +1,6 @@
 import json
 import os
+import re
 from datetime import date
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from tallyworks.sources.raw import POLLS
 from tallyworks.streaming import fleet as streams
 from tallyworks.streaming.files import drain
 from tests.fleet.polls import at, bus, line, poll
-from tests.support import data_files, frame, values
+from tests.support import data_files, frame, plans_of, values
 
 DAY = 86_400
 
@@ -25,15 +26,21 @@ def lake(spark, tmp_path):
 
 def deliver(lake, *polls):
     land_snapshots(frame(lake.spark, POLLS, *polls), lake.bronze)
+    lake.index_bronze()
 
 
 def drop_file(lake, name, content):
     path = Path(lake.bronze) / "data=2026-07-10" / name
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_text(content)
+    lake.index_bronze([date(2026, 7, 10)])
     return path
 
 
+def gold_of(lake):
+    return values(lake.active_vehicles()), values(lake.intervals.read())
+
+
 def stopping_after(step, times=1):
     """Wrap a step so that the job dies right after it, the first ``times`` times."""
     left = iter(range(times))
@@ -135,7 +142,7 @@ def test_placeholder_times_at_the_ends_of_the_calendar_do_not_stop_the_stream(la
         deliver(lake, poll(number, line(1, *[bus("a", 0, ta=text) for text in times])))
         drain(streams.stream_refresh_gold(lake))
     assert lake.silver.days() == [date.min, date.max]
-    assert lake.silver.read().count() == lake.activity.read().count() == 2
+    assert lake.silver.read().count() == lake.active_vehicles().count() == 2
 
 
 def test_a_stop_between_silver_and_gold_loses_and_repeats_nothing(lake):
@@ -148,12 +155,12 @@ def test_a_stop_between_silver_and_gold_loses_and_repeats_nothing(lake):
     lake.merge_increment = stopping_after(lake.merge_increment)
     with pytest.raises(StreamingQueryException, match="stopped"):
         drain(streams.stream_refresh_gold(lake))
-    assert lake.silver.read().count() == 3 and lake.activity.read().count() == 2
+    assert lake.silver.read().count() == 3 and lake.active_vehicles().count() == 2
     assert values(streams.backlog(lake), "ingest_date") == [date(2026, 7, 10)]
 
     drain(streams.stream_refresh_gold(lake))
     assert lake.silver.read().count() == 3 and streams.backlog(lake).isEmpty()
-    assert values(lake.activity.read(), "data_hora", "codigo_linha") == [(at(-2 * DAY), 1), (at(-DAY), 1), (at(0), 2)]
+    assert values(lake.active_vehicles(), "data_hora", "codigo_linha") == [(at(-2 * DAY), 1), (at(-DAY), 1), (at(0), 2)]
     assert values(lake.intervals.read(), "codigo_linha", "intervalo_medio_segundos") == [(1, DAY), (2, DAY)]
 
 
@@ -169,12 +176,13 @@ def test_a_cycle_retries_its_landing_twice_and_goes_no_further_if_that_fails(spa
     assert values(lake.control_totals()) == [(1, 2, 1, 1, 1, 1, 1)]
 
 
-def test_an_idle_cycle_still_replaces_both_gold_tables(spark, lake):
+def test_an_idle_cycle_restores_missing_gold(spark, lake):
     run_cycle(lake, frame(spark, POLLS, poll(1, line(1, bus("a", 0), bus("a", 30)))))
-    before = values(lake.activity.read()), values(lake.intervals.read())
+    before = gold_of(lake)
+    blank = FleetLake(spark, f"{lake.folder}/elsewhere")
+    lake.activity, lake.gap_summaries, lake.intervals = blank.activity, blank.gap_summaries, blank.intervals
     run_cycle(lake, frame(spark, POLLS))
-    assert (values(lake.activity.read()), values(lake.intervals.read())) == before
-    assert len(lake.activity.superseded_folders()) == len(lake.intervals.superseded_folders()) == 1
+    assert gold_of(lake) == before != ([], [])
 
 
 def test_totals_describe_the_moment_they_were_taken(spark, lake):
@@ -191,7 +199,7 @@ def test_gold_is_stored_in_order(lake):
     deliver(lake, poll(1, *lines))
     lake.rebuild_silver()
     lake.refresh_gold()
-    assert [row.codigo_linha for row in lake.activity.read().collect()] == [2, 1, 2]
+    assert [row.codigo_linha for row in lake.active_vehicles().collect()] == [2, 1, 2]
     assert [row.prefixo_veiculo for row in lake.intervals.read().collect()] == ["fast", "slow", "lone"]
 
 
@@ -200,7 +208,7 @@ def test_streamed_positions_are_written_exactly_once(spark, lake, tmp_path):
     deliver(lake, poll(2, line(1, bus("a", 0), bus("b", 0, px=None))), poll(3, corpo="<html>"))
     drain(streams.stream_positions(lake, output))
     deliver(lake, poll(1, line(1, bus("a", 0))))
-    drain(streams.stream_positions(lake, output, files_per_batch=1))
+    drain(streams.stream_positions(lake, output, entries_per_batch=1))
     written = data_files(output)
     drain(streams.stream_positions(lake, output))
     assert values(streams.read_positions(spark, output), "coleta_id", "prefixo_veiculo") == [(1, "a"), (2, "a")]
@@ -214,3 +222,60 @@ def test_a_late_older_capture_never_moves_a_vehicle_back(lake):
         deliver(lake, arriving)
         drain(streams.stream_last_positions(lake))
     assert values(lake.last_positions.read(), "prefixo_veiculo", "codigo_linha") == [("a", 3), ("b", 1), ("c", 3)]
+
+
+def test_no_poll_lands_twice_whatever_the_file_times_or_after_a_stop_before_indexing(spark, lake):
+    polls = [poll(number, line(1, bus("a", number))) for number in (1, 2, 3)]
+    lake.ingest(frame(spark, POLLS, polls[0]))
+    land_snapshots(frame(spark, POLLS, polls[1]), lake.bronze)
+    for landed in data_files(lake.bronze):
+        os.utime(landed, (DAY, DAY))
+    assert run_cycle(lake, frame(spark, POLLS, *polls)) == (1, 0)
+    assert values(lake.snapshots(), "coleta_id") == [1, 2, 3] and lake.silver.read().count() == 3
+
+
+def test_a_corrupt_body_cannot_forge_its_envelope(lake):
+    # Corrupt on purpose, for this test.
+    deliver(lake, poll(1, corpo=poll(1, line(1, bus("a", 0)))["corpo"] + ',"coleta_id":999'))
+    assert lake.rebuild_silver() == (1, 0, 0, 0, 0)
+
+
+def test_a_file_with_an_awkward_name_is_streamed(lake):
+    drop_file(lake, "poll [1] {a,b}* 100%+.json", json.dumps({"data": {"l": [line(1, bus("a", 0))]}}))
+    assert drain(streams.stream_merge_silver(lake)) and not drain(streams.stream_merge_silver(lake))
+    assert values(lake.silver.read(), "prefixo_veiculo") == ["a"] and streams.backlog(lake, "silver").isEmpty()
+
+
+def test_a_day_that_comes_out_empty_loses_its_rows_and_gold_equals_a_rebuild(spark, lake):
+    around = poll(1, line(1, bus("a", -DAY)), line(2, bus("a", DAY)))
+    deliver(lake, around, poll(2, line(3, bus("a", 0), bus("gone", 0))))
+    lake.rebuild_silver()
+    lake.refresh_gold()
+    lake.reprocess_days([date(2026, 7, 10)], lake.snapshots().where("coleta_id = 1"))
+    lake.refresh_gold([date(2026, 7, 10)])
+
+    rebuilt = FleetLake(spark, f"{lake.folder}/rebuilt")
+    run_cycle(rebuilt, frame(spark, POLLS, around))
+    assert values(lake.silver.read()) == values(rebuilt.silver.read()) and gold_of(lake) == gold_of(rebuilt)
+
+
+def test_a_small_late_batch_reads_and_rewrites_only_what_it_concerns(spark, lake):
+    history = [bus(name, -days * DAY) for days in range(9) for name in ("a", f"only on day {days}")]
+    run_cycle(lake, frame(spark, POLLS, poll(1, line(1, *history))))
+    before, late = data_files(lake.activity.path), frame(spark, POLLS, poll(2, line(2, bus("a", 60 - 5 * DAY))))
+    plans = plans_of(spark, lambda: run_cycle(lake, late))
+
+    assert {path.parent.name for path in before ^ data_files(lake.activity.path)} == {"data_particao=2026-07-05"}
+    hour = int(at(-5 * DAY).timestamp()) // 3600
+    assert any(re.search(rf"PushedFilters: .*EqualTo\(epoch_hour,{hour}\)", plan) for plan in plans)
+    revised = gold_of(lake)
+    lake.refresh_gold()
+    assert gold_of(lake) == revised
+    assert not any("from_json" in plan for plan in plans_of(spark, lake.control_totals))
+
+
+def test_streams_for_single_gold_tables_do_not_take_each_others_files(lake):
+    deliver(lake, poll(1, line(1, bus("a", 0), bus("a", 30))))
+    for table in ("activity", "intervals"):
+        drain(streams.stream_refresh_gold(lake, [table]))
+    assert gold_of(lake) == ([(1, "L1", at(0), 1)], [("a", 1, 30.0, 1, 2)])

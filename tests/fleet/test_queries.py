@@ -14,7 +14,9 @@ DEFINED = {
     queries.fleet_first_active_hours: "first_active_hours",
     queries.fleet_flatten_positions: "flat_positions",
     queries.fleet_gold_active_vehicles: "active_vehicles",
+    queries.fleet_gold_after_reprocess: "reprocessed_gold",
     queries.fleet_gold_update_intervals: "update_intervals",
+    queries.fleet_line_speeds: "line_speeds",
     queries.fleet_refresh_cycle: "cycle_totals",
     queries.fleet_rejected_polls: "rejected_polls",
     queries.fleet_vehicle_sessions: "vehicle_sessions",

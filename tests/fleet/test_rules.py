@@ -1,6 +1,9 @@
 from datetime import date
 
-from tallyworks.fleet import bronze, gold, monitoring, silver
+import pytest
+
+from tallyworks.fleet import bronze, gold, monitoring, silver, travel
+from tallyworks.sources.inbox import read_names
 from tallyworks.sources.raw import POLLS
 from tests.fleet.polls import at, bus, line, poll
 from tests.support import frame, values
@@ -94,8 +97,31 @@ def test_the_backlog_is_every_listed_path_that_the_record_lacks(spark, tmp_path)
     listing, record = frame(spark, "path string", {"path": old}, {"path": old}, {"path": new}), tmp_path / "record.txt"
 
     def backlog():
-        return values(bronze.unprocessed_inputs(listing, bronze.read_processed_record(spark, str(record))))
+        return values(bronze.unprocessed_inputs(listing, read_names(spark, str(record))))
 
     assert len(backlog()) == 2
     record.write_text(f"{new}\n{new}\n")
     assert backlog() == [(old, date(2026, 7, 5), 2)]
+
+
+def test_a_text_value_does_not_depend_on_its_neighbours_and_containers_give_null(spark):
+    expected = [(12.0, "12"), (7, "7"), ("12.0", "12.0"), ("[x]", "[x]"), ([1, 2], None), ({"x": 1}, None)]
+    polls = [
+        poll(2 * number + len(malformed), line(1, bus(value, 0), c=value), *malformed)
+        for number, (value, _) in enumerate(expected)
+        for malformed in ([], ["not a line"])
+    ]
+    found = values(silver.flatten_positions(snapshots(spark, *polls)), "coleta_id", "prefixo_veiculo", "letreiro_linha")
+    assert [row[1:] for row in found] == [(text, text) for _, text in expected for _ in range(2)]
+
+
+def test_speeds_leave_out_jumps_silences_line_changes_and_impossible_places(spark):
+    def north(seconds, degrees):
+        return bus("a", seconds, py=degrees, px=0)
+
+    on_line = [north(0, 0), north(60, 0.01), north(90, 91), north(120, 0.01), north(180, 1), north(1081, 1)]
+    captures = silver_of(spark, poll(1, line(1, *on_line), line(2, north(1100, 1), north(1101, 2))))
+    assert values(travel.line_speeds(captures)) == [
+        (1, at(0), 2, 1, pytest.approx(1.1119493), 120.0, pytest.approx(33.358478)),
+        (2, at(0), 0, 1, 0.0, 0.0, None),
+    ]
