@@ -11,17 +11,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.cases import queries as case_queries
-from tallyworks.cases.lookup import lookup_recorded, lookup_remote
+from tallyworks.cases.lookup import OPEN_REQUESTS, lookup_recorded, lookup_remote
 from tallyworks.fleet import queries as fleet_queries
 from tallyworks.forecast import queries as forecast_queries
 from tallyworks.forecast.settings import ForecastSettings
 from tallyworks.functions.dates import midnight
 from tallyworks.inventory import queries as inventory_queries
+from tallyworks.inventory.facts import weekly_movements
 from tallyworks.plans.cases import CaseBook
 from tallyworks.plans.fleet import FleetLake
 from tallyworks.plans.fleet_cycle import run_cycle
 from tallyworks.plans.forecasts import ForecastStore
-from tallyworks.plans.ledger import LedgerBook
+from tallyworks.plans.stock_run import StockRun
 from tallyworks.plans.warehouse import Warehouse
 from tallyworks.session import build_session
 from tallyworks.sources import raw as tables
@@ -59,15 +60,16 @@ def _database(options: argparse.Namespace) -> Database:
     return Database(options.database, login)
 
 
-def _ledger_book(spark: SparkSession, options: argparse.Namespace) -> LedgerBook:
-    return LedgerBook(spark, f"{options.store}/ledger", RawTables(spark, options.raw)[tables.LEDGER])
+def _stock_run(spark: SparkSession, options: argparse.Namespace) -> StockRun:
+    return StockRun(RawTables(spark, options.raw), options.store)
 
 
-def _stock_tables(spark: SparkSession, options: argparse.Namespace) -> RawTables:
-    """The raw tables, with the ledger as extended and the masters as last loaded from CSV."""
-    copies = map(_warehouse(spark, options).raw_copy, (tables.ROOMS, tables.PRODUCTS, tables.CUSTOMERS))
-    stored = [table for table in (*copies, _ledger_book(spark, options).rows) if table.exists()]
-    return RawTables(spark, options.raw, **{table.name: table.read() for table in stored})
+def _exports(options: argparse.Namespace) -> dict[str, str]:
+    return {tables.ROOMS: options.rooms, tables.PRODUCTS: options.products, tables.CUSTOMERS: options.customers}
+
+
+def _forecast_settings(options: argparse.Namespace) -> ForecastSettings:
+    return ForecastSettings(options.date, options.history_start, options.settling_weeks, options.horizon)
 
 
 def extract_table(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -78,18 +80,24 @@ def extract_table(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def load_masters(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the room, product and customer masters from CSV exports."""
-    exports = {tables.ROOMS: options.rooms, tables.PRODUCTS: options.products, tables.CUSTOMERS: options.customers}
-    _warehouse(spark, options).load_master_files(exports)
+    _warehouse(spark, options).load_master_files(_exports(options))
 
 
 def extend_ledger(spark: SparkSession, options: argparse.Namespace) -> None:
     """Book the reported flows into the ledger."""
-    _ledger_book(spark, options).extend(_stock_tables(spark, options), options.date)
+    stock = _stock_run(spark, options)
+    stock.ledger.extend(stock.inputs(), options.date)
+
+
+def derive_limits(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Derive monthly stock limits from past demand; later refreshes use them instead of the raw ones."""
+    stock = _stock_run(spark, options)
+    stock.warehouse.derive_limits(weekly_movements(stock.inputs(), ["saidas"]))
 
 
 def refresh_warehouse(spark: SparkSession, options: argparse.Namespace) -> None:
     """Refresh the stock star schema and its alerts."""
-    warehouse, raw = _warehouse(spark, options), _stock_tables(spark, options)
+    warehouse, raw = _warehouse(spark, options), _stock_run(spark, options).inputs()
     warehouse.refresh(raw, options.date)
     warehouse.upsert_customers(raw[tables.CUSTOMERS], midnight(options.date))
     warehouse.set_aside_unresolved(raw)
@@ -98,15 +106,20 @@ def refresh_warehouse(spark: SparkSession, options: argparse.Namespace) -> None:
 def run_forecast(spark: SparkSession, options: argparse.Namespace) -> None:
     """Forecast demand from the stored weekly fact, and publish the forecast fact."""
     warehouse, store = _warehouse(spark, options), _forecast_store(spark, options)
-    settings = ForecastSettings(options.date, options.history_start, options.settling_weeks, options.horizon)
-    store.run(warehouse.weekly.read(), settings)
-    store.publish(warehouse.calendar, midnight(options.date))
+    store.run(warehouse.weekly.read(), _forecast_settings(options))
+    store.publish(warehouse, midnight(options.date))
+
+
+def run_stock(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load the masters, extend the ledger, refresh the warehouse, then forecast and publish."""
+    _stock_run(spark, options).run(_exports(options), _forecast_settings(options))
 
 
 def export_warehouse(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replace the contents of the star schema's tables in a database that dashboards read."""
     for table in [*_warehouse(spark, options).star_schema(), _forecast_store(spark, options).fact]:
-        replace_rows(table.read(), _database(options), f"{options.schema}.{table.name}")
+        if table.exists():
+            replace_rows(table.read(), _database(options), f"{options.schema}.{table.name}")
 
 
 def refresh_fleet(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -115,6 +128,7 @@ def refresh_fleet(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.polls:
         run_cycle(lake, spark.read.schema(tables.SCHEMAS[tables.POLLS]).parquet(options.polls))
     else:
+        lake.index_bronze(options.arrival_days)
         drain(stream_refresh_gold(lake))
 
 
@@ -132,7 +146,8 @@ def run_cases(spark: SparkSession, options: argparse.Namespace) -> None:
     """Register requested cases, fetch their statuses and refresh the registry."""
     raw = RawTables(spark, options.raw)
     if options.search_url:
-        search = partial(lookup_remote, transport=CourtSearch(options.search_url, os.environ[API_KEY_VARIABLE]))
+        transport = CourtSearch(options.search_url, os.environ[API_KEY_VARIABLE])
+        search = partial(lookup_remote, transport=transport, open_requests=options.open_requests)
     else:
         search = partial(lookup_recorded, answers=raw[tables.SEARCH_ANSWERS])
     book = CaseBook(spark, f"{options.store}/cases")
@@ -169,8 +184,10 @@ def build_parser() -> argparse.ArgumentParser:
         "--horizon": {"type": int, "default": ForecastSettings.horizon, "help": "weeks to forecast"},
         "--polls": {"help": "Parquet table of new polls"},
         "--multiline": {"action": "store_true", "help": "bronze holds one JSON document per file"},
+        "--arrival-days": {**day, "nargs": "+", "help": "bronze folders in which to look for new files (default: all)"},
         "--days": {**day, "nargs": "+", "help": "capture days to rebuild"},
         "--search-url": {"help": f"live search address with {{court}} in it; its key is in ${API_KEY_VARIABLE}"},
+        "--open-requests": {"type": int, "default": OPEN_REQUESTS, "help": "most searches under way at a time"},
         "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "one of the queries below"},
         "--output": {"help": "new folder for the result, as Parquet"},
     }
@@ -178,12 +195,14 @@ def build_parser() -> argparse.ArgumentParser:
         extract_table: "table --database --sql --split-by --raw",
         load_masters: "--store --rooms --products --customers",
         extend_ledger: "--raw --store --date",
+        derive_limits: "--raw --store",
         refresh_warehouse: "--raw --store --date",
         run_forecast: "--store --date --history-start --settling-weeks --horizon",
+        run_stock: "--raw --store --rooms --products --customers --date --history-start --settling-weeks --horizon",
         export_warehouse: "--store --database --schema",
-        refresh_fleet: "--store --polls --multiline",
+        refresh_fleet: "--store --polls --arrival-days --multiline",
         rebuild_fleet: "--store --days --multiline",
-        run_cases: "--raw --store --date --search-url",
+        run_cases: "--raw --store --date --search-url --open-requests",
         query: "name --raw --output",
     }
 

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.forecast.columns import CALCULATED, OUTFLOW, TIER
+from tallyworks.forecast.columns import CALCULATED, MARGIN, OUTFLOW, TIER
 from tallyworks.forecast.settings import ForecastSettings
 from tallyworks.functions.numbers import exact, two_places
 from tallyworks.inventory.columns import PRODUCT, ROOM, SERIES, WEEK
@@ -49,23 +49,28 @@ def predictability_tier(scatter: Column, outflow: Column) -> Column:
     def described(tier: Tier) -> Column:
         return F.struct(
             F.lit(tier.name).alias(TIER),
-            F.lit(tier.margin).alias("estoque_adicional_percentual"),
+            F.lit(tier.margin).alias(MARGIN),
             F.lit(tier.advice).alias("recomendacao"),
         )
 
     return F.coalesce(*[F.when(applies(tier), described(tier)) for tier in TIERS])
 
 
-def demand_statistics(history: DataFrame) -> DataFrame:
-    """Per series: its size and last week, and the mean, population deviation, variation and tier of its outflows."""
+def outflow_sums() -> list[Column]:
+    """Exact aggregates that add up across groups: ``history_rows``, ``known`` outflows, their sum and ``squares``."""
     units = F.col(OUTFLOW).cast("bigint")
-    sums = history.groupBy(*SERIES).agg(
+    square = F.coalesce(exact(F.try_multiply(units, units)), exact(units) * exact(units))
+    return [
         F.count("*").alias("history_rows"),
-        F.max(WEEK).alias("last_week"),
         F.count(units).alias("known"),
         exact(F.zeroifnull(F.sum(units))).alias("outflow"),
-        F.zeroifnull(F.sum(exact(units * units))).alias("squares"),
-    )
+        F.zeroifnull(F.sum(square)).alias("squares"),
+    ]
+
+
+def demand_statistics(history: DataFrame) -> DataFrame:
+    """Per series: its size and last week, and the mean, population deviation, variation and tier of its outflows."""
+    sums = history.groupBy(*SERIES).agg(F.max(WEEK).alias("last_week"), *outflow_sums())
     known, outflow = F.col("known"), F.col("outflow")
     scatter = known * F.col("squares") - outflow * outflow
     return sums.withColumn("tier", predictability_tier(scatter, outflow)).select(
@@ -117,32 +122,36 @@ def _sum_of(values: Column | str) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
 
-def build_recommendations(outlook: DataFrame, cutoff: date) -> DataFrame:
-    """Per series, the stock for one order cycle: its first predicted weeks plus its tier's safety margin."""
-    margin = F.col("estoque_adicional_percentual")
+def advice_figures() -> dict[str, Column]:
+    """The unrounded figures of a recommendation, from an outlook's row."""
     cycle_demand = _sum_of(F.slice("path", 1, ORDER_CYCLE_WEEKS))
-    figures = {
+    return {
         **{name: F.col(name) for name in ("media_historica", "desvio_historico", "coeficiente_variacao")},
         "total_previsto_12s": _sum_of("path"),
         "media_prevista": _sum_of("path") / F.array_size("path"),
         "erro_medio": F.col("mae"),
+        "estoque_recomendado_4s": cycle_demand * (100 + F.col(MARGIN)) / 100,
     }
-    return outlook.select(
-        *SERIES,
-        F.lit(cutoff).alias(CALCULATED),
-        *[two_places(value).alias(name) for name, value in figures.items()],
-        TIER,
-        margin,
-        two_places(cycle_demand * (100 + margin) / 100).alias("estoque_recomendado_4s"),
-        "recomendacao",
-    )
+
+
+def build_recommendations(outlook: DataFrame, cutoff: date) -> DataFrame:
+    """Per series, the stock for one order cycle: its first predicted weeks plus its tier's safety margin.
+
+    A figure of 10^8 or more does not fit its column and is null.
+    """
+    *evidence, stock = [two_places(value).alias(name) for name, value in advice_figures().items()]
+    return outlook.select(*SERIES, F.lit(cutoff).alias(CALCULATED), *evidence, TIER, MARGIN, stock, "recomendacao")
 
 
 def replenishment_plan(recommendations: DataFrame, weekly: DataFrame, products: DataFrame) -> DataFrame:
-    """The whole units that each series needs to reach its recommended stock, and their cost at list price."""
+    """The whole units that each series needs to reach its recommended stock, and their cost at list price.
+
+    Without a recommended stock the order is unknown, not 0.
+    """
     balances = series_state(weekly.where(F.isnotnull("saldo_final")))
     on_hand = F.greatest("saldo_final", F.lit(0))
-    units = F.greatest(F.ceil(F.col("estoque_recomendado_4s") - on_hand), F.lit(0)).cast("bigint")
+    gap = F.ceil(F.col("estoque_recomendado_4s") - on_hand)
+    units = F.when(gap < 0, 0).otherwise(gap).cast("bigint")
     return attach_unit_price(recommendations.join(balances, SERIES, "left"), products).select(
         *SERIES,
         TIER,

@@ -12,3 +12,4 @@ UPPER = "limite_superior"
 
 CALCULATED = "data_calculo"
 TIER = "nivel_previsibilidade"
+MARGIN = "estoque_adicional_percentual"

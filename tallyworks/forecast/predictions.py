@@ -10,7 +10,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.forecast.advice import demand_statistics, eligible_series
+from tallyworks.forecast.advice import advice_figures, demand_statistics, eligible_series
 from tallyworks.forecast.columns import FORECAST_DATE, LAGS, LOWER, OUTFLOW, PREDICTED, STEP, UPPER
 from tallyworks.forecast.history import History
 from tallyworks.forecast.models import model_paths
@@ -81,6 +81,12 @@ def build_forecasts(outlook: DataFrame, last_week: date | None) -> DataFrame:
     )
 
 
+def overflows() -> Column:
+    """Whether some forecast, limit or advice that follows from an outlook's row is too large for its column."""
+    highest_limit = forecast_bounds(F.array_max("path"), F.col("mae"))[UPPER]
+    return highest_limit.isNull() | two_places(F.greatest(*map(F.abs, advice_figures().values()))).isNull()
+
+
 def linear_forecast(history: History) -> DataFrame:
     """A yardstick for the learned models: the same recursion, with fixed weights on the lags."""
     depth = len(LAGS)

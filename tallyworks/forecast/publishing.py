@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.forecast.columns import CALCULATED, FORECAST_DATE
-from tallyworks.inventory.columns import SERIES, WEEK
+from tallyworks.inventory.columns import PRODUCT, ROOM, SERIES, WEEK
 from tallyworks.operators.joins import lookup
 
 
@@ -17,6 +17,12 @@ def match_recommendations(forecasts: DataFrame, recommendations: DataFrame) -> D
     return forecasts.join(advice, SERIES).where(F.col(CALCULATED) <= F.col(FORECAST_DATE))
 
 
+def attach_series_keys(rows: DataFrame, rooms: DataFrame, products: DataFrame) -> DataFrame:
+    """Add ``sala_key`` and ``medicamento_key`` from the stored dimensions; null for an id that they lack."""
+    rows = lookup(rows, rooms.select(ROOM, "sala_key"), [ROOM])
+    return lookup(rows, products.select(PRODUCT, "medicamento_key"), [PRODUCT])
+
+
 def attach_time_key(rows: DataFrame, calendar: DataFrame, day: str) -> DataFrame:
     """Add the ``tempo_key`` of the date in column ``day``; rows whose date the dimension lacks are dropped."""
     return lookup(rows, calendar.select(F.col(WEEK).alias(day), "tempo_key"), [day], "inner")

@@ -54,14 +54,24 @@ def stock_recommendations(spark: SparkSession, data_dir: str, settings: Forecast
 
 
 def learned_forecast_fact(spark: SparkSession, data_dir: str, settings: ForecastSettings = SETTINGS) -> DataFrame:
-    """One model run taken all the way to the published fact: forecasts with their advice and time key."""
-    warehouse, now = Warehouse(spark, new_workspace(spark, "warehouse")), midnight(settings.as_of)
-    warehouse.rebuild_calendar(RawTables(spark, data_dir)[LEDGER], now)
-    store = _stored_run(spark, data_dir, settings)
-    store.publish(warehouse.calendar, now)
+    """One model run from the stored weekly fact to the published fact: forecasts with their advice and keys."""
+    raw, folder, now = RawTables(spark, data_dir), new_workspace(spark, "warehouse"), midnight(settings.as_of)
+    warehouse, store = Warehouse(spark, folder), ForecastStore(spark, folder)
+    warehouse.load_dimensions(raw, now)
+    warehouse.rebuild_calendar(raw[LEDGER], now)
+    warehouse.rebuild_weekly(raw, now)
+    store.run(warehouse.weekly.read(), settings)
+    store.publish(warehouse, now)
     return store.fact.read().drop("fact_key", "id", "createdtm", "changedtm")
 
 
+def monthly_stock_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' lower and upper stock limit per month, from its demand before that month."""
+    warehouse = Warehouse(spark, new_workspace(spark, "warehouse"))
+    warehouse.derive_limits(_weekly(spark, data_dir))
+    return warehouse.limits.read()
+
+
 def fallback_forecast(spark: SparkSession, data_dir: str, settings: ForecastSettings = SETTINGS) -> DataFrame:
     """The flat forecasts of the series that are too short for a model."""
     history = History.of(_weekly(spark, data_dir), settings)

@@ -14,6 +14,9 @@ RECOMMENDATIONS = f"""
     nivel_previsibilidade string, estoque_adicional_percentual int, estoque_recomendado_4s decimal(10,2),
     recomendacao string, data_criacao timestamp_ntz"""
 
+SET_ASIDE = f"{_SERIES}, data_calculo date, reason string"
+
 FORECAST_FACT = f"""
-    fact_key bigint, id bigint, {_SERIES}, data_previsao date, data_calculo date, tempo_key bigint, {_FIGURES},
+    fact_key bigint, id bigint, sala_key bigint, medicamento_key bigint, {_SERIES},
+    data_previsao date, data_calculo date, tempo_key bigint, {_FIGURES},
     recomendacao string, createdtm timestamp_ntz, changedtm timestamp_ntz"""

@@ -42,6 +42,15 @@ def rounded_ratio(numerator: Column, denominator: Column, precision: int, scale:
     return (magnitude * sign).try_cast(f"decimal({precision},{scale})")
 
 
+def percent_of_ratio(percent: Column, numerator: Column, denominator: Column) -> Column:
+    """A percentage of a ratio of non-negative integers, exactly rounded like ``two_places``."""
+    dividend, divisor = exact(numerator) * percent, exact(denominator)
+    rest = dividend % divisor
+    hundredths = exact((dividend - rest) / divisor)
+    rounds_up = 2 * rest + hundredths % 2 > divisor
+    return ((hundredths + rounds_up.cast("int")) / 100).try_cast("decimal(10,2)")
+
+
 def two_places(number: Column) -> Column:
     """Round to ``decimal(10,2)``, halves to even; null if it does not fit."""
     return F.bround(number, 2).try_cast("decimal(10,2)")

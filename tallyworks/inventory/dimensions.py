@@ -88,19 +88,11 @@ def build_dim_lot(lots: DataFrame, now: datetime) -> DataFrame:
     return with_audit_columns(keyed, now, created="createdt", changed_now=True)
 
 
-def _calendar_rows(dates: DataFrame, above: Column | int, now: datetime) -> DataFrame:
+def extend_dim_time(calendar: DataFrame, rows: DataFrame, day: str, now: datetime) -> DataFrame:
+    """The rows to add to the time dimension so that it covers the dates in column ``day``. Gaps are not filled."""
+    dates = rows.select(F.col(day).alias(WEEK)).dropna().distinct().join(calendar, WEEK, "left_anti")
     # One task can number these rows: the calendar bounds them, however large the ledger is.
     numbered = dates.withColumn("tempo_key", F.row_number().over(Window.orderBy(WEEK)).cast("bigint"))
-    described = numbered.withColumns({"tempo_key": F.col("tempo_key") + above, **calendar_attributes(WEEK)})
+    key = F.col("tempo_key") + greatest_key(calendar, "tempo_key")
+    described = numbered.withColumns({"tempo_key": key, **calendar_attributes(WEEK)})
     return with_audit_columns(described, now, created="createdt", changed_now=True)
-
-
-def build_dim_time(ledger: DataFrame, now: datetime) -> DataFrame:
-    """The time dimension: the dates that occur in the ledger, numbered in order. Gaps are not filled."""
-    return _calendar_rows(ledger.select(WEEK).dropna().distinct(), 0, now)
-
-
-def extend_dim_time(calendar: DataFrame, rows: DataFrame, day: str, now: datetime) -> DataFrame:
-    """The rows to add to the time dimension so that it covers the dates in column ``day``."""
-    dates = rows.select(F.col(day).alias(WEEK)).dropna().distinct()
-    return _calendar_rows(dates.join(calendar, WEEK, "left_anti"), greatest_key(calendar, "tempo_key"), now)

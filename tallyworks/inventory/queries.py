@@ -30,6 +30,13 @@ REPORTING_DATE = date(2026, 7, 6)
 LOAD_TIMES = (datetime(2026, 6, 1), datetime(2026, 7, 6))
 
 _BOOKKEEPING = ("fact_key", "alerta_key", "sala_key", "medicamento_key", "lote_key", "createdtm", "changedtm")
+_QUANTITIES = ("saldo_inicial", "entradas", "saidas", "saldo_final", "saldo_atual")
+
+
+def _as_reported(fact: DataFrame) -> DataFrame:
+    """A fact that was built from the raw ledger, without keys and stamps and with that ledger's 32-bit quantities."""
+    narrowed = {name: F.col(name).cast("int") for name in _QUANTITIES if name in fact.columns}
+    return fact.drop(*_BOOKKEEPING).withColumns(narrowed)
 
 
 def _new_warehouse(spark: SparkSession) -> Warehouse:
@@ -100,7 +107,7 @@ def weekly_stock_fact(spark: SparkSession, data_dir: str, as_of: date = REPORTIN
     raw, warehouse = RawTables(spark, data_dir), _new_warehouse(spark)
     warehouse.load_dimensions(raw, midnight(as_of))
     warehouse.rebuild_weekly(raw, midnight(as_of))
-    return warehouse.weekly.read().drop(*_BOOKKEEPING)
+    return _as_reported(warehouse.weekly.read())
 
 
 def current_stock_fact(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
@@ -108,7 +115,7 @@ def current_stock_fact(spark: SparkSession, data_dir: str, as_of: date = REPORTI
     raw, warehouse = RawTables(spark, data_dir), _new_warehouse(spark)
     warehouse.load_dimensions(raw, midnight(as_of))
     warehouse.rebuild_current(raw, midnight(as_of))
-    return warehouse.current.read().drop(*_BOOKKEEPING)
+    return _as_reported(warehouse.current.read())
 
 
 def stock_alerts(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
@@ -118,7 +125,7 @@ def stock_alerts(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAT
     warehouse.rebuild_current(raw, now)
     # Alerts need only the last weeks of the weekly fact, so it is left unstored and the date reaches the scan.
     warehouse.rebuild_alerts(as_of, now, resolved_movements(raw[LEDGER], warehouse.dimensions(), ["saidas"]))
-    return warehouse.alerts.read().drop(*_BOOKKEEPING)
+    return _as_reported(warehouse.alerts.read())
 
 
 def warehouse_refresh(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:

@@ -26,27 +26,30 @@ _GRAIN = "sala_id bigint, medicamento_id bigint, lote_id bigint, semana_referenc
 _DIMENSION_KEYS = "sala_key bigint, medicamento_key bigint, lote_key bigint"
 _STAMPS = "createdtm timestamp_ntz, changedtm timestamp_ntz"
 
+# Sums of reported flows can exceed 32 bits, so what is stored here is wider than the raw ledger.
+_QUANTITIES = "saldo_inicial bigint, entradas bigint, saidas bigint, saldo_final bigint"
+
 WEEKLY_FACT = f"""
-    fact_key bigint, {_DIMENSION_KEYS}, {_GRAIN},
-    saldo_inicial int, entradas int, saidas int, saldo_final int, ruptura_estoque boolean,
+    fact_key bigint, {_DIMENSION_KEYS}, {_GRAIN}, {_QUANTITIES}, ruptura_estoque boolean,
     valor_venda_unitario decimal(10,2), limite_inferior decimal(10,2), limite_superior decimal(10,2), {_STAMPS}"""
 
 CURRENT_FACT = f"""
-    fact_key bigint, {_DIMENSION_KEYS}, {_GRAIN},
-    saldo_inicial int, entradas int, saidas int, saldo_final int, limite_inferior decimal(10,2), {_STAMPS}"""
+    fact_key bigint, {_DIMENSION_KEYS}, {_GRAIN}, {_QUANTITIES}, limite_inferior decimal(10,2), {_STAMPS}"""
 
 ALERT_FACT = f"""
     alerta_key bigint, {_DIMENSION_KEYS}, {_GRAIN},
-    saldo_atual int, limite_inferior decimal(10,2), dias_cobertura decimal(10,1), data_validade date,
+    saldo_atual bigint, limite_inferior decimal(10,2), dias_cobertura decimal(10,1), data_validade date,
     dias_para_vencer int, nivel_alerta string, motivo_alerta string, {_STAMPS}"""
 
 FACT_KEYS = f"{_GRAIN}, fact_key bigint, load_number int"
 
-# Sums of reported flows can exceed 32 bits, so the ledger that is kept here is wider than the raw one.
-EXTENDED_LEDGER = """
+DERIVED_LIMITS = """
+    sala_id bigint, medicamento_id bigint, mes_referencia date, estoque_adicional_percentual int,
+    limite_inferior decimal(10,2), limite_superior decimal(10,2)"""
+
+EXTENDED_LEDGER = f"""
     sala_id bigint, medicamento_id bigint, semana_referencia date, ano int, semana_numero int,
-    saldo_inicial bigint, entradas bigint, saidas bigint, saldo_final bigint, ruptura_estoque boolean,
-    lote_id bigint, valor_venda_unitario decimal(10,2)"""
+    {_QUANTITIES}, ruptura_estoque boolean, lote_id bigint, valor_venda_unitario decimal(10,2)"""
 
 SERIES_STATE = "sala_id bigint, medicamento_id bigint, first_week date, last_week date, saldo_final int"
 

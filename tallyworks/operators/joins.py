@@ -27,11 +27,12 @@ def fan_out(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame
     """Left-join rows to a table in which a key may be very frequent too.
 
     Spark cannot split the right side of a left join, but can split both sides of an inner one. So
-    the rows without a match are added separately.
+    the rows without a match are added separately. The table is scanned once.
     """
     rows = checkpoint(rows)
-    unmatched = lookup(rows, table.select(*keys).distinct(), keys, "left_anti")
-    return rows.join(table, list(keys)).unionByName(unmatched, allowMissingColumns=True)
+    matched = checkpoint(rows.join(table, list(keys)))
+    unmatched = lookup(rows, matched.select(*keys).distinct(), keys, "left_anti")
+    return matched.unionByName(unmatched, allowMissingColumns=True)
 
 
 def _by_presence(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -11,14 +11,15 @@ from tallyworks.forecast import schemas
 from tallyworks.forecast.advice import build_recommendations
 from tallyworks.forecast.columns import CALCULATED, FORECAST_DATE, TIER
 from tallyworks.forecast.history import History
-from tallyworks.forecast.predictions import build_forecasts, build_outlook
-from tallyworks.forecast.publishing import attach_time_key, match_recommendations
+from tallyworks.forecast.predictions import build_forecasts, build_outlook, overflows
+from tallyworks.forecast.publishing import attach_series_keys, attach_time_key, match_recommendations
 from tallyworks.forecast.settings import ForecastSettings
 from tallyworks.functions.dates import midnight, wall_clock
 from tallyworks.inventory.columns import SERIES
 from tallyworks.inventory.dimensions import extend_dim_time
 from tallyworks.operators.keys import with_row_key
 from tallyworks.operators.merge import with_audit_columns
+from tallyworks.plans.warehouse import Warehouse
 from tallyworks.session import prepare, run_together
 from tallyworks.sources.tables import InsertReport, Table
 from tallyworks.workspace import materialize
@@ -32,6 +33,7 @@ class RunReport(NamedTuple):
     forecasts: InsertReport
     recommendations: InsertReport
     series_per_tier: dict[str, int]
+    set_aside: int
 
 
 class ForecastStore:
@@ -45,20 +47,29 @@ class ForecastStore:
         self.forecasts = Table(spark, f"{folder}/previsoes", schemas.FORECASTS)
         self.recommendations = Table(spark, f"{folder}/recomendacoes_estoque", schemas.RECOMMENDATIONS)
         self.fact = Table(spark, f"{folder}/fact_estoque_forecast", schemas.FORECAST_FACT)
+        self.set_aside = Table(spark, f"{folder}/rejected/series", schemas.SET_ASIDE)
 
     def run(self, weekly: DataFrame, settings: ForecastSettings) -> RunReport:
-        """Fit every series once, and store both the forecasts and the recommendations of those models."""
+        """Fit every series once, and store both the forecasts and the recommendations of those models.
+
+        A series with a figure too large for its column gets neither, and is listed in ``set_aside``.
+        """
         history = History.of(weekly, settings)
         if not history.row_count:
             raise ValueError(f"there is no history from {settings.history_start} through {settings.cutoff}")
         outlook, now = materialize(build_outlook(history)), midnight(settings.as_of)
-        results = run_together(
+        fitting = outlook.where(~overflows())
+        *inserts, per_tier = run_together(
             self.spark,
-            lambda: self.store_forecasts(build_forecasts(outlook, history.last_week), settings.cutoff, now),
-            lambda: self.store_recommendations(build_recommendations(outlook, settings.cutoff), now),
-            lambda: dict(outlook.groupBy(TIER).count().collect()),
+            lambda: self.store_forecasts(build_forecasts(fitting, history.last_week), settings.cutoff, now),
+            lambda: self.store_recommendations(build_recommendations(fitting, settings.cutoff), now),
+            lambda: dict(outlook.groupBy(F.when(~overflows(), F.col(TIER))).count().collect()),
         )
-        report = RunReport(*results)
+        report = RunReport(*inserts, per_tier, per_tier.pop(None, 0))
+        if report.set_aside:
+            why = {CALCULATED: F.lit(settings.cutoff), "reason": F.lit("overflow")}
+            self.set_aside.insert_if_absent(outlook.where(overflows()).withColumns(why), [*SERIES, CALCULATED])
+            log.warning("%d series have figures too large to store; see %s", report.set_aside, self.set_aside.path)
         log.info("series per tier through %s: %s", settings.cutoff, report.series_per_tier)
         return report
 
@@ -76,12 +87,15 @@ class ForecastStore:
         log.info("recommendations: %s", report)
         return report
 
-    def publish(self, calendar: Table, now: datetime) -> int:
+    def publish(self, warehouse: Warehouse, now: datetime) -> int:
         """Add the forecast dates to the time dimension, replace the forecast fact, and return its size.
 
+        The fact carries the warehouse's room, product and time keys, which later refreshes keep.
         If no forecast has an advice, both tables stay as they are.
         """
+        calendar = warehouse.calendar
         matched = match_recommendations(self.forecasts.read(), self.recommendations.read())
         calendar.append(extend_dim_time(calendar.read(), matched, FORECAST_DATE, now))
-        rows = with_audit_columns(attach_time_key(matched, calendar.read(), FORECAST_DATE), now)
+        keyed = attach_series_keys(matched, warehouse.rooms.read(), warehouse.products.read())
+        rows = with_audit_columns(attach_time_key(keyed, calendar.read(), FORECAST_DATE), now)
         return self.fact.replace(with_row_key(rows, "fact_key"), skip_if_empty=True)

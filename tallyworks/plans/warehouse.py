@@ -6,9 +6,10 @@ from datetime import date, datetime
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.forecast.limits import monthly_limits
 from tallyworks.functions.dates import midnight
 from tallyworks.functions.numbers import total
 from tallyworks.inventory import schemas
@@ -20,8 +21,7 @@ from tallyworks.inventory.dimensions import (
     ROOM_DIMENSION,
     MasterDimension,
     build_dim_lot,
-    build_dim_time,
-    conflicting_lot_rows,
+    extend_dim_time,
 )
 from tallyworks.inventory.facts import Dimensions, build_current_stock, build_weekly_stock
 from tallyworks.inventory.quality import unresolved_rows
@@ -45,6 +45,13 @@ class LotReport(NamedTuple):
     conflicting_rows: int
 
 
+class LimitReport(NamedTuple):
+    """Outcome of deriving monthly limits; those too large for their columns are left out."""
+
+    stored: int
+    too_large: int
+
+
 class AlertReport(NamedTuple):
     """Outcome of a rebuild of the alerts."""
 
@@ -69,6 +76,7 @@ class Warehouse:
         self.weekly = self._table("fact_estoque_semanal", schemas.WEEKLY_FACT)
         self.current = self._table("fact_estoque_atual", schemas.CURRENT_FACT)
         self.alerts = self._table("fact_alerta_estoque", schemas.ALERT_FACT)
+        self.limits = self._table("limites_mensais", schemas.DERIVED_LIMITS)
         self.fact_keys = self._table("fact_keys", schemas.FACT_KEYS)
         self.conflicting_lots = self._table("rejected/conflicting_lots", SCHEMAS[LOTS])
         self.unresolved = self._table("rejected/unresolved_ledger", f"{SCHEMAS[LEDGER]}, reason string")
@@ -126,18 +134,27 @@ class Warehouse:
         if self.lots.exists() and lots.dropna(subset=[LOT]).isEmpty():
             log.warning("no lots to load; the lot dimension stays as it is")
             return LotReport(0, 0)
-        loaded, set_aside = run_together(
-            self.spark,
-            lambda: self.lots.replace(build_dim_lot(lots, now), audit=partial(enforce, rules=[Unique([LOT])])),
-            lambda: self.conflicting_lots.replace(conflicting_lot_rows(lots)),
-        )
-        report = LotReport(loaded, set_aside)
+        loaded = self.lots.replace(build_dim_lot(lots, now), audit=partial(enforce, rules=[Unique([LOT])]))
+        refused = lookup(lots.dropna(subset=[LOT]), self.lots.read().select(LOT), [LOT], "left_anti")
+        report = LotReport(loaded, self.conflicting_lots.replace(refused))
         log.info("lot dimension: %s", report)
         return report
 
     def rebuild_calendar(self, ledger: DataFrame, now: datetime) -> int:
-        """Replace the time dimension, unless the ledger has no dates."""
-        return self.calendar.replace(build_dim_time(ledger, now), skip_if_empty=True)
+        """Replace the time dimension by one that covers the ledger's dates, and return its size.
+
+        Stored dates stay with their keys, because published facts refer to them. New ones are numbered in order.
+        """
+        stored = self.calendar.read()
+        return self.calendar.replace(stored.unionByName(extend_dim_time(stored, ledger, WEEK, now)), skip_if_empty=True)
+
+    def derive_limits(self, weekly: DataFrame) -> LimitReport:
+        """Replace the ``limits`` that follow from past demand; the facts can read them in place of the raw ones."""
+        fits = F.isnotnull("limite_superior")
+        tally = Tally(too_large=F.count_if(~fits))
+        report = LimitReport(self.limits.replace(tally.watch(monthly_limits(weekly)).where(fits)), **tally.counts())
+        log.info("monthly limits: %s", report)
+        return report
 
     def dimensions(self) -> Dimensions:
         """The stored room, product and lot dimensions."""
@@ -191,33 +208,39 @@ class Warehouse:
 
     def control_totals(self) -> DataFrame:
         """Per stored table: its rows, the sum of a control column, and rows whose keys lead nowhere."""
-        dimensions = {
+        controls = {
             self.rooms: "capacidade_m3",
             self.products: "preco_unitario",
             self.lots: "quantidade_inicial",
             self.calendar: "semana_numero",
+            self.weekly: "saidas",
+            self.current: "saldo_final",
+            self.alerts: "dias_cobertura",
         }
-        facts = {self.weekly: "saidas", self.current: "saldo_final", self.alerts: "dias_cobertura"}
-        known_keys = {
-            key: members.select(key, F.lit(True).alias(f"has_{key}"))
-            for key, members in zip(("sala_key", "medicamento_key", "lote_key"), self.dimensions())
-        }
-        reports = []
-        for table, control in (dimensions | facts).items():
-            rows, orphaned = table.read(), F.lit(False)
-            if table in facts:
-                for key, known in known_keys.items():
-                    rows, orphaned = lookup(rows, known, [key]), orphaned | F.isnull(f"has_{key}")
-            reports.append(
-                rows.agg(
-                    F.lit(table.name).alias("table_name"),
-                    F.count("*").alias("row_count"),
-                    total(control).cast("decimal(38,4)").alias("control_total"),
-                    F.count_if(orphaned).alias("orphan_rows"),
-                )
-            )
+        reports = [self.control_row(table.name, table.read(), control) for table, control in controls.items()]
         return reduce(DataFrame.unionByName, reports)
 
+    def control_row(self, name: str, rows: DataFrame, control: str, *more: Column) -> DataFrame:
+        """One row of ``control_totals``, for any table. Every surrogate key among its columns is checked."""
+        owners = {
+            "sala_key": self.rooms,
+            "medicamento_key": self.products,
+            "lote_key": self.lots,
+            "tempo_key": self.calendar,
+        }
+        orphaned = F.lit(False)
+        for key, owner in owners.items():
+            if key in rows.columns and owner.name != name:
+                known = owner.read().select(key, F.lit(True).alias(f"has_{key}"))
+                rows, orphaned = lookup(rows, known, [key]), orphaned | F.isnull(f"has_{key}")
+        return rows.agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            total(control).cast("decimal(38,4)").alias("control_total"),
+            F.count_if(orphaned).alias("orphan_rows"),
+            *more,
+        )
+
     def _table(self, name: str, schema: str) -> Table:
         return Table(self.spark, f"{self.folder}/{name}", schema)
 

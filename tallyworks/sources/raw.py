@@ -69,6 +69,10 @@ class RawTables:
             return self._overrides[name]
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
+    def replacing(self, **overrides: DataFrame) -> "RawTables":
+        """The same tables, with these standing in for those of their names."""
+        return RawTables(self.spark, self.folder, **(self._overrides | overrides))
+
     def path(self, name: str) -> str:
         """Where a raw table lies."""
         return f"{self.folder}/{name}.parquet"

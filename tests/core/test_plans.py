@@ -8,7 +8,7 @@ from tallyworks.cases import queries as cases
 from tallyworks.fleet import queries as fleet
 from tallyworks.forecast import queries as forecast
 from tallyworks.inventory import queries as inventory
-from tests.support import executed_plan, settings, values
+from tests.support import executed_plan, plans_of, settings, values
 
 PARSE_ONCE = [
     cases.case_field_changes,
@@ -22,6 +22,7 @@ PARSE_ONCE = [
     fleet.fleet_cleaning_report,
     fleet.fleet_fastest_reporting_vehicles,
     fleet.fleet_flatten_positions,
+    fleet.fleet_line_speeds,
 ]
 
 READ_LEDGER_ONCE = [
@@ -61,3 +62,14 @@ def test_the_history_window_and_its_columns_reach_the_scan(spark, tiny_data):
 
 def test_lags_and_models_share_one_shuffle(spark, tiny_data):
     assert len(re.findall("^Exchange", executed_plan(forecast.forecast_model_scores(spark, tiny_data)), re.M)) == 1
+
+
+def test_feed_freshness_scans_and_parses_each_body_once(spark, tiny_data):
+    plan = executed_plan(fleet.fleet_feed_freshness(spark, tiny_data))
+    assert plan.count("FileScan") == plan.count("from_json(") + plan.count("parseJson(") == 1
+
+
+def test_a_warehouse_load_judges_lots_once_and_scans_limits_once(spark, tiny_data):
+    plans = plans_of(spark, lambda: inventory.current_stock_fact(spark, tiny_data))
+    assert sum("partial_min(data_validade" in plan for plan in plans) == 1
+    assert sum(len(re.findall("ReadSchema: .*mes_referencia", plan)) for plan in plans) == 1

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tallyworks.definitions import definition
 from tallyworks.forecast import queries
 from tallyworks.inventory.columns import SERIES
+from tests.datasets import HOT_SERIES
 from tests.support import assert_matches_sql, run_sql, values
 
 DEFINED = {
@@ -14,6 +15,7 @@ DEFINED = {
     queries.fallback_forecast: "flat_forecasts",
     queries.forecast_features: "model_features",
     queries.forecast_run_summary: "run_summary",
+    queries.monthly_stock_limits: "monthly_limits",
     queries.recursive_linear_forecast: "linear_forecasts",
 }
 
@@ -23,15 +25,17 @@ def test_query_equals_its_sql_definition(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), data_dir, definition(DEFINED[query]))
 
 
-def test_models_fit_their_training_rows_and_beat_the_mean_on_held_out_rows(spark, sample_data):
-    scored = queries.forecast_model_scores(spark, sample_data)
-    assert_matches_sql(scored, sample_data, definition("modelled_rows"), ignore=["prediction", "mae"])
+def test_models_fit_their_training_rows_and_beat_the_mean_on_held_out_rows(spark, data_dir, sample_data):
+    scored = queries.forecast_model_scores(spark, data_dir)
+    assert_matches_sql(scored, data_dir, definition("modelled_rows"), ignore=["prediction", "mae"])
 
     rows = scored.toPandas()
     series = [rows[name] for name in SERIES]
     error = (rows.saidas - rows.prediction).abs()
     naive = (rows.saidas - rows.saidas.where(~rows.is_holdout).groupby(series).transform("mean")).abs()
-    assert error[~rows.is_holdout].sum() <= 0.3 * naive[~rows.is_holdout].sum()
+    # The damaged copy's hot series is a random third of all rows, which a hundred small trees cannot memorise.
+    learnable = (data_dir == sample_data) | (rows[SERIES] != list(HOT_SERIES.values())).any(axis=1)
+    assert error[~rows.is_holdout & learnable].sum() <= 0.3 * naive[~rows.is_holdout & learnable].sum()
     assert error[rows.is_holdout].sum() <= naive[rows.is_holdout].sum()
     assert rows.mae.tolist() == pytest.approx(error.where(rows.is_holdout).groupby(series).transform("mean").tolist())
 

@@ -1,17 +1,19 @@
+import random
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from tallyworks.forecast import advice, chain, models, predictions
+from tallyworks.forecast import advice, chain, evaluation, models, predictions, schemas
 from tallyworks.forecast.boosting import BoostingParams
 from tallyworks.forecast.history import History
 from tallyworks.forecast.settings import ForecastSettings
 from tallyworks.plans.forecasts import ForecastStore
 from tallyworks.plans.warehouse import Warehouse
-from tallyworks.sources.raw import LEDGER
-from tests.support import evaluate, frame, settings, values
+from tallyworks.sources.raw import LEDGER, PRODUCTS
+from tests.support import evaluate, frame, jobs_of, settings, values
 
 LAST_WEEK = date(2026, 4, 6)
 NOW = datetime(2026, 7, 6)
@@ -102,19 +104,63 @@ def test_series_stay_whole_across_arrow_batches(spark, monkeypatch):
         assert values(models.model_paths(history)) == expected and len(expected) == 9
 
 
-def test_an_oversized_series_is_fitted_across_the_cluster_and_changes_no_other(spark):
-    long, ordinary = series(1, [10, 30, 20, 50, 40] * 20), series(2, [n * n % 23 for n in range(30)])
-    fact = weekly(spark, long, ordinary, series(3, [1] * 5))
-    roomy = replace(RUN, model=BoostingParams(trees=3))
+def noisy(room: int, weeks: int, top: int = 200) -> list[dict]:
+    draw = random.Random(room)
+    return series(room, [draw.randrange(top) for _ in range(weeks)])
+
+
+def test_oversized_series_get_the_very_models_that_a_task_would_fit(spark):
+    fact = weekly(spark, noisy(1, 160), noisy(2, 30), series(3, [1] * 5), noisy(4, 90, top=3), series(5, [7] * 60))
+    roomy = replace(RUN, model=BoostingParams(trees=7))
     plain, split = History.of(fact, roomy), History.of(fact, replace(roomy, max_task_rows=50))
-    assert plain.oversized_features is None and set(values(split.oversized_features, "sala_id")) == {1}
+    assert plain.oversized_features is None and set(values(split.oversized_features, "sala_id")) == {1, 4, 5}
     assert values(split.features) == values(plain.features)
+    assert values(models.fit_series_models(split)) == values(models.fit_series_models(plain))
+
+
+def test_three_oversized_series_need_no_more_jobs_than_one_and_get_the_same_forecasts(spark):
+    roomy, jobs = replace(RUN, model=BoostingParams(trees=2, depth=2)), []
+    for fact in (weekly(spark, noisy(1, 60)), weekly(spark, noisy(1, 60), noisy(2, 70), noisy(3, 80))):
+        split, paths = History.of(fact, replace(roomy, max_task_rows=50)), []
+        jobs.append(jobs_of(spark, lambda: paths.extend(values(models.model_paths(split)))))
+        assert paths == values(models.model_paths(History.of(fact, roomy)))
+    assert jobs[1] <= jobs[0]
+
+
+def test_a_series_too_large_for_the_columns_is_set_aside_and_never_told_to_order_nothing(spark, tmp_path):
+    fact = weekly(spark, series(1, [30_000_000] * 20), series(2, [10] * 20)).withColumn("saldo_final", F.lit(5))
+    store = ForecastStore(spark, str(tmp_path))
+    assert store.run(fact, RUN) == ((12, 0), (1, 0), {"ALTA": 1}, 1)
+    assert values(store.set_aside.read()) == [(1, 1, LAST_WEEK, "overflow")]
+    recommendations = advice.build_recommendations(predictions.build_outlook(History.of(fact, RUN)), LAST_WEEK)
+    plan = advice.replenishment_plan(recommendations, fact, frame(spark, PRODUCTS))
+    assert values(plan, "sala_id", "order_units") == [(1, None), (2, 39)]
+
+
+def test_a_months_limits_come_from_earlier_rows_and_round_halves_to_even(spark, tmp_path):
+    before_april = [[85, 115, 85, 115], [1, 2, 3], [None] * 4, [-9, 1, 1, 1], [10] * 7 + [15], [30_000_000] * 4]
+    fact = weekly(spark, *[series(room, [*outflows, 999]) for room, outflows in enumerate(before_april)])
+    warehouse = Warehouse(spark, str(tmp_path))
+    assert warehouse.derive_limits(fact) == (4, 1)
+    assert values(warehouse.limits.read().drop("medicamento_id", "mes_referencia")) == [
+        (0, 25, 100, 500),
+        (2, 10, 0, 0),
+        (3, 10, 0, 0),
+        (4, 25, Decimal("10.62"), Decimal("53.12")),
+    ]
 
-    scored = models.fit_series_models(split)
-    assert values(scored.where("sala_id = 2")) == values(models.fit_series_models(plain).where("sala_id = 2"))
-    long_rows = values(scored.where("sala_id = 1"), "saidas", "prediction", "mae")
-    assert len(long_rows) == 96 and all(abs(units - predicted) + mae < 0.01 for units, predicted, mae in long_rows)
-    assert values(models.model_paths(split), "sala_id", "path")[0][1][:3] == pytest.approx([40, 10, 30])
+
+def test_forecasts_are_held_against_the_outflow_of_all_lots(spark):
+    figures = {"previsao_saidas": Decimal("10.5"), "limite_inferior": Decimal(8), "limite_superior": Decimal(12)}
+    dated = [{"sala_id": room, "medicamento_id": 1, "data_previsao": LAST_WEEK, **figures} for room in (1, 2, 3, 4)]
+    fact = weekly(spark, series(1, [99, 5]), series(1, [7]), series(2, [7]), series(3, [None]))
+    compared = evaluation.forecast_vs_actual(frame(spark, schemas.FORECASTS, *dated), fact)
+    assert values(compared, "sala_id", "actual", "forecast_error", "within_limits") == [
+        (1, 12, -1.5, True),
+        (2, 7, 3.5, False),
+        (3, None, None, None),
+        (4, None, None, None),
+    ]
 
 
 def test_a_run_without_history_fails(spark, tmp_path):
@@ -127,16 +173,16 @@ def test_runs_accumulate_without_revision_and_are_published_with_every_earlier_a
     fact = weekly(spark, series(1, [10] * 5 + [40] * 2, ending=LAST_WEEK + timedelta(weeks=2)))
     warehouse.rebuild_calendar(fact, NOW)
     calendar = values(warehouse.calendar.read())
-    assert store.publish(warehouse.calendar, NOW) == 0 and not store.fact.exists()
+    assert store.publish(warehouse, NOW) == 0 and not store.fact.exists()
 
-    assert store.run(fact, RUN) == ((12, 0), (1, 0), {"ALTA": 1})
-    assert store.run(fact, RUN) == ((0, 12), (0, 1), {"ALTA": 1})
-    assert store.run(fact, replace(RUN, settling_weeks=11)) == ((2, 10), (1, 0), {"MUY BAIXA": 1})
+    assert store.run(fact, RUN) == ((12, 0), (1, 0), {"ALTA": 1}, 0)
+    assert store.run(fact, RUN) == ((0, 12), (0, 1), {"ALTA": 1}, 0)
+    assert store.run(fact, replace(RUN, settling_weeks=11)) == ((2, 10), (1, 0), {"MUY BAIXA": 1}, 0)
     assert values(store.forecasts.read(), "previsao_saidas") == [10] * 12 + [30] * 2
     recommended = values(store.recommendations.read(), "total_previsto_12s", "estoque_recomendado_4s")
     assert recommended == [(120, 44), (360, 240)]
 
-    assert store.publish(warehouse.calendar, NOW) == 14 + 13
+    assert store.publish(warehouse, NOW) == 14 + 13
     extended = values(warehouse.calendar.read())
     assert extended[:7] == calendar and [row[0] for row in extended] == list(range(1, 20))
     assert set(values(store.fact.read(), "tempo_key", "data_previsao")) == {row[:2] for row in extended[5:]}

@@ -5,13 +5,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.definitions import definition
-from tallyworks.inventory.schemas import SERIES_STATE
+from tallyworks.forecast.boosting import BoostingParams
+from tallyworks.forecast.settings import ForecastSettings
 from tallyworks.plans.ledger import LedgerBook
+from tallyworks.plans.stock_run import StockRun
 from tallyworks.plans.warehouse import Warehouse
+from tallyworks.sources.inbox import Inbox
 from tallyworks.sources.raw import FLOWS, LEDGER, LIMITS, LOTS, PRODUCTS, ROOMS, RawTables
-from tallyworks.sources.tables import Table
 from tallyworks.streaming.files import arriving_rows, drain
-from tallyworks.streaming.ledger import stream_series_state
+from tallyworks.streaming.ledger import series_states, stream_series_state
 from tests.support import assert_matches_sql, frame, values
 
 TODAY = date(2026, 7, 6)
@@ -70,11 +72,13 @@ def test_a_failed_fact_stops_the_alerts_and_a_rerun_completes_the_schema(spark,
     assert all(rows == orphans > 0 for rows, orphans in values(facts, "row_count", "orphan_rows"))
 
 
-def test_master_files_become_typed_tables(warehouse, tmp_path):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_master_files_become_typed_tables(warehouse, tmp_path, line_end):
     export = tmp_path / "rooms.csv"
     export.write_text(
         '"sala_id","nome","regiao","cidade","uf","capacidade_m3","createdt"\n'
-        '4,"Sala, Norte",,,SP,12.5,2026-06-01 00:00:00.000\n'
+        '4,"Sala, Norte",,,SP,12.5,2026-06-01 00:00:00.000\n',
+        newline=line_end,
     )
     assert warehouse.load_master_files({ROOMS: str(export)}) == {ROOMS: 1}
     assert values(warehouse.raw_copy(ROOMS).read()) == [(4, "Sala, Norte", None, None, "SP", 12.5, JUNE)]
@@ -100,9 +104,29 @@ def test_the_ledger_is_extended_once_and_series_without_lots_are_reported(spark,
 
 
 def test_streamed_balances_do_not_depend_on_order_or_repeats(spark, tiny_data, tmp_path):
-    rows, inbox = RawTables(spark, tiny_data)[LEDGER], str(tmp_path / "inbox")
-    states = Table(spark, str(tmp_path / "states"), SERIES_STATE)
+    rows, inbox = RawTables(spark, tiny_data)[LEDGER], Inbox(spark, f"{tmp_path}/inbox", f"{tmp_path}/index")
+    states = series_states(spark, str(tmp_path / "states"))
     for part in ("ano = 2026 AND saldo_final % 2 = 0", "ano IS DISTINCT FROM 2026", "ano >= 2025"):
-        rows.where(part).write.mode("append").parquet(inbox)
-        drain(stream_series_state(arriving_rows(spark, LEDGER, inbox), states, str(tmp_path / "checkpoint")))
+        rows.where(part).write.mode("append").parquet(inbox.folder)
+        inbox.register()
+        drain(stream_series_state(arriving_rows(inbox, LEDGER), states, str(tmp_path / "checkpoint")))
     assert_matches_sql(states.read(), tiny_data, definition("series_balance"))
+
+
+def test_a_whole_run_keeps_wide_quantities_and_its_published_keys_outlast_a_refresh(spark, tiny_data, tmp_path):
+    raw, later = RawTables(spark, tiny_data), date(2026, 8, 31)
+    job = StockRun(raw.replacing(**{FLOWS: raw[FLOWS].withColumn("entradas", F.lit(2 * 10**9))}), str(tmp_path))
+    job.run({}, ForecastSettings(later, settling_weeks=0, model=BoostingParams(trees=2)))
+    assert max(values(job.warehouse.alerts.read(), "saldo_atual")) > 2**32
+
+    def named_by_keys():
+        fact = job.forecasts.fact.read().select("fact_key", "sala_key", "medicamento_key", "tempo_key")
+        for dimension in (job.warehouse.rooms.read(), job.warehouse.products.read(), job.warehouse.calendar.read()):
+            fact = fact.join(dimension.select(dimension.columns[:2]), dimension.columns[0])
+        return values(fact, "fact_key", "sala_id", "medicamento_id", "semana_referencia")
+
+    published = values(job.forecasts.fact.read(), "fact_key", "sala_id", "medicamento_id", "data_previsao")
+    assert named_by_keys() == published != []
+    older = frame(spark, LEDGER, {"semana_referencia": date(2001, 1, 1)})
+    job.warehouse.refresh(raw.replacing(**{LEDGER: raw[LEDGER].union(older)}), later)
+    assert named_by_keys() == published

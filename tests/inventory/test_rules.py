@@ -148,3 +148,20 @@ def test_a_missing_week_ends_a_stockout_episode(spark):
     weekly = frame(spark, LEDGER, *[move(number, ruptura_estoque=flag) for number, flag in flags.items()])
     episodes = values(metrics.stockout_episodes(weekly), "first_week", "weeks", "ongoing")
     assert episodes == [(week(0), 2, False), (week(3), 1, False), (week(5), 1, True)]
+
+
+def test_dashboard_measures_worked_out_by_hand(spark):
+    weekly = frame(
+        spark,
+        LEDGER,
+        move(0, saldo_inicial=100, saidas=20, saldo_final=80),
+        move(1, saldo_inicial=80, saidas=10, saldo_final=70, ruptura_estoque=False),
+        move(1, lote_id=2, saldo_inicial=70, saidas=30, saldo_final=40, ruptura_estoque=True),
+        move(2),
+        move(4, saldo_inicial=40, saidas=60, saldo_final=0, ruptura_estoque=True),
+    )
+    july, august = date(2026, 7, 1), date(2026, 8, 1)
+    assert values(metrics.inventory_turnover(weekly)) == [(1, 1, july, 120, 60.0, 2.0)]
+    assert values(metrics.stock_coverage(weekly)) == [(1, 1, july, 40, 30, Decimal("9.3")), (1, 1, august, 0, 60, 0)]
+    assert values(metrics.stockout_rate(weekly)) == [(1, july, 4, 1, 0.25, 1), (1, august, 1, 1, 1.0, 1)]
+    assert values(metrics.seasonality_index(weekly)) == [(1, 7, 3, 20.0, 20 / 30), (1, 8, 1, 60.0, 2.0)]

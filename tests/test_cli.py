@@ -26,11 +26,14 @@ def test_the_stock_jobs_each_build_on_what_the_one_before_stored(spark, tiny_dat
 
     run("load-masters", store=tmp_path, **{name: tmp_path / name for name in masters})
     run("extend-ledger", raw=tiny_data, store=tmp_path, date="2026-08-31")
+    run("derive-limits", raw=tiny_data, store=tmp_path)
     run("refresh-warehouse", raw=tiny_data, store=tmp_path, date="2026-08-31")
     run("run-forecast", store=tmp_path, date="2026-08-31", settling_weeks=0, horizon=2)
 
     alerts = Warehouse(spark, f"{tmp_path}/warehouse").alerts.read()
     assert max(values(alerts, "semana_referencia")) == date(2026, 8, 31) and 1 not in values(alerts, "sala_id")
+    derived = values(Warehouse(spark, f"{tmp_path}/warehouse").limits.read(), "limite_inferior")
+    assert set() < set(values(alerts, "limite_inferior")) - {None} <= set(derived)
     published = ForecastStore(spark, f"{tmp_path}/forecasts").fact.read()
     assert set(values(published, "data_previsao")) == {date(2026, 9, 7), date(2026, 9, 14)}
 
@@ -58,7 +61,7 @@ def test_the_fleet_jobs_agree_with_each_other(spark, tiny_data, tmp_path):
     for command, options in jobs:
         run(command, store=tmp_path, **options)
         assert_matches_sql(lake.intervals.read(), tiny_data, definition("update_intervals"))
-        assert_matches_sql(lake.activity.read(), tiny_data, definition("active_vehicles"))
+        assert_matches_sql(lake.active_vehicles(), tiny_data, definition("active_vehicles"))
 
 
 def test_the_case_job_stores_the_whole_registry(spark, tiny_data, tmp_path):
