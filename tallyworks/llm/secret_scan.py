@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tallyworks.llm.documents import whole_text
 from tallyworks.llm.staging import prepare_python
 
-# Kind, pattern whose only group is the secret, and the secret's least length.
+# Kind, pattern, and the least length of its only group, the secret value.
 PATTERNS = (
     ("assign", re.compile(r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""), 6),
     ("access", re.compile(r"(AKIA[A-Z0-9]+)"), 20),
@@ -75,9 +75,9 @@ def is_digest_or_identifier(run: str) -> bool:
 
 
 def pattern_spans(text: str) -> Iterator[Span]:
-    """The secrets that the fixed patterns find, kind by kind. Of an assignment, the secret is the value."""
+    """The secrets that the fixed patterns find, kind by kind. An assignment is reported with its key."""
     for kind, pattern, least in PATTERNS:
-        yield from ((kind, *match.span(1)) for match in pattern.finditer(text) if len(match[1]) >= least)
+        yield from ((kind, *match.span()) for match in pattern.finditer(text) if len(match[1]) >= least)
 
 
 def random_spans(text: str, encoding: tiktoken.Encoding, test: EfficiencyTest) -> Iterator[Span]:
@@ -104,8 +104,8 @@ def find_secrets(docs: DataFrame, vocabulary: str | Path, test: EfficiencyTest =
 
         def spans_of(text: str) -> list[Span]:
             spans = list(pattern_spans(text))
-            known = {span[1:] for span in spans}
-            spans += [span for span in random_spans(text, encoding, test) if span[1:] not in known]
+            found_from = {end: start for _, start, end in reversed(spans)}
+            spans += [span for span in random_spans(text, encoding, test) if span[1] < found_from.get(span[2], span[2])]
             return sorted(spans, key=lambda span: span[1])
 
         for batch in batches:
