@@ -1,8 +1,9 @@
 """From raw documents to token files: quality filter, near-duplicates, benchmark leaks, source mix, token ids.
 
-Each stage takes (spark, docs, sf_dir), where ``sf_dir`` holds ``labels`` and ``benchmark``, and works on all that
-the stage before it kept. All but the last return rows of ``docs`` unchanged, with whatever columns they have. Null
-texts count as empty, and an empty table passes through as an empty table.
+Each stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. ``sf_dir`` holds the
+``benchmark``, and the ``documents`` and ``labels`` from which the classifier learns. All stages but the last return
+rows of ``docs`` unchanged, with whatever columns they have. Null texts count as empty, and an empty table passes
+through as an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,8 @@ from tallyworks.llm.staging import stage
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects. Repeated rows share their fate; without labels all rows stay."""
-    classifier = queries.fit_quality_classifier(docs, queries.read_table(spark, sf_dir, "labels"))
-    return classifier.keep(docs, queries.QUALITY_THRESHOLD)
+    labelled = (queries.read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    return queries.fit_quality_classifier(*labelled).keep(docs, queries.QUALITY_THRESHOLD)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

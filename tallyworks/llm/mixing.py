@@ -172,7 +172,7 @@ class Mix:
             bounds = start.alias(f"{name}_start"), end.alias(f"{name}_end")
             return rows.where(start < end).select("source", covered, *bounds, *columns)
 
-        passes = self._placed().withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(self._settings.max_passes - 1))))
+        passes = self._placed().withColumn("pass", F.explode(F.lit(list(range(self._settings.max_passes)))))
         start = F.col("pass") * F.col("source_size") + F.col("offset")
         uses = on_stretches(passes, start, F.col("size"), "use", *KEY, "pass", granted)
         quotas = self._with_source(self.quotas())

@@ -5,6 +5,7 @@ names it, and Spark commits the manifest, so what a lost or repeated task leaves
 """
 
 import os
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -22,13 +23,14 @@ from tallyworks.llm.batches import binary_array, slices
 from tallyworks.llm.documents import keyed_texts
 from tallyworks.llm.encoding import BatchEncoder
 from tallyworks.llm.staging import prepare_python, stage
+from tallyworks.sources.files import qualified
 
 MANIFEST = "file string, start bigint, n_tokens bigint, n_documents bigint"
 LOOKUP_STRETCH = 2**20
 
 
 def _locate(folder: str, name: str = "") -> tuple[FileSystem, str]:
-    file_system, path = FileSystem.from_uri(folder)
+    file_system, path = FileSystem.from_uri(re.sub(r"^s3a:", "s3:", folder))
     return file_system, f"{path}/tokens/{name}"
 
 
@@ -51,7 +53,7 @@ def _with_starts(files: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class TokenStore:
-    """The store in ``folder``, an absolute path or a URI that Spark and Arrow can reach from every executor."""
+    """The store in ``folder``, on a file system that Spark and Arrow can both reach from every executor."""
 
     spark: SparkSession
     folder: str
@@ -73,7 +75,7 @@ class TokenStore:
         """
         dac.check_widths(widths)
         prepare_python(self.spark)
-        folder, definition = self.folder, Path(tokenizer).read_text(encoding="utf-8")
+        folder, definition = qualified(self.spark, self.folder), Path(tokenizer).read_text(encoding="utf-8")
 
         def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -95,7 +97,7 @@ class TokenStore:
         waves = max(1, round(size / task_text_bytes / cores))
         ordered = texts.repartitionByRange(waves * cores, *order).sortWithinPartitions(*order)
         files = ordered.mapInArrow(write_files, "file string, place bigint, n_tokens bigint, n_documents bigint")
-        _with_starts(stage(files.withColumn("task", F.spark_partition_id()))).write.parquet(f"{folder}/manifest")
+        _with_starts(stage(files.withColumn("task", F.spark_partition_id()))).write.parquet(f"{self.folder}/manifest")
         return self
 
     def manifest(self) -> DataFrame:
@@ -105,7 +107,7 @@ class TokenStore:
     def documents(self) -> DataFrame:
         """Read the files back: ``doc_id``, ``start``, ``n_tokens`` and ``ids`` as little-endian 32-bit integers."""
         prepare_python(self.spark)
-        folder = self.folder
+        folder = qualified(self.spark, self.folder)
 
         def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for entry in (entry for batch in batches for entry in batch.to_pylist()):
@@ -123,7 +125,7 @@ class TokenStore:
     def tokens_at(self, positions: DataFrame) -> DataFrame:
         """The ``token_id`` at each distinct ``position`` of the whole corpus. Positions outside it give no row."""
         prepare_python(self.spark)
-        folder = self.folder
+        folder = qualified(self.spark, self.folder)
 
         def look_up(asked: pa.Table) -> pa.Table:
             with open_token_file(folder, asked["file"][0].as_py()) as file:
