@@ -1,5 +1,7 @@
 """Control over how often an expression is computed."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,3 +13,8 @@ def evaluated_once(value: Column) -> Column:
     expressions, whatever they cost. It moves none below a generator, even one that yields one row.
     """
     return F.explode(F.array(value))
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]

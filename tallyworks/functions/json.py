@@ -5,24 +5,19 @@ it becomes null and harms nothing else. Spark's parsers stop after the first val
 trailing junk, so a text is parsed as the head of a list whose very next element must be an end mark.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyworks.functions.evaluation import let
+
 _END_MARK = "end-of-text-5c1f0b7e"
 _NO_EXTENSIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _given(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once however often ``use`` refers to it."""
-    return F.transform(F.array(value), use)[0]
-
-
 def parse_strict(text: Column | str) -> Column:
     """The text as a variant if it is exactly one well-formed JSON value, else null."""
     framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    return _given(framed, lambda pair: F.when(field(pair, "$[1]") == _END_MARK, field(pair, "$[0]", "variant")))
+    return let(framed, lambda pair: F.when(field(pair, "$[1]") == _END_MARK, field(pair, "$[0]", "variant")))
 
 
 def parse_object(text: Column | str, fields: str) -> Column:
@@ -44,7 +39,7 @@ def parse_object(text: Column | str, fields: str) -> Column:
         flawless = parsed["problem"].isNull() & (F.get(parsed["pair"], 1)["_end"] == _END_MARK)
         return F.when(flawless, F.get(parsed["pair"], 0).dropFields("_end"))
 
-    return F.coalesce(_given(framed, if_flawless), field(parse_strict(text), "$", f"struct<{fields}>"))
+    return F.coalesce(let(framed, if_flawless), field(parse_strict(text), "$", f"struct<{fields}>"))
 
 
 def scalar_text(value: Column | str) -> Column:
