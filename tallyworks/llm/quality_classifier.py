@@ -63,9 +63,11 @@ class FeatureSpace:
         return self.word_buckets + N_STATISTICS * (1 + STATISTIC_BINS) + METADATA_BUCKETS * len(self.metadata)
 
     def tags(self, docs: DataFrame) -> Column:
-        """One bucket per metadata column. Numbers count by their order of magnitude, and null is a value."""
+        """One bucket per metadata column. Numbers count by their order of magnitude; null or missing is a value."""
 
         def value(name: str) -> Column:
+            if name not in docs.columns:
+                return F.lit(None)
             numeric = isinstance(docs.schema[name].dataType, NumericType)
             return F.floor(F.log2(F.abs(docs[name].cast("double")) + 1)) if numeric else docs[name]
 
