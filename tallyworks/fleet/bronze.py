@@ -11,7 +11,7 @@ from tallyworks.fleet import schemas
 from tallyworks.fleet.columns import INGEST_DAY, INGESTED, POLL
 from tallyworks.functions.dates import format_instant, parse_instant, utc_day
 from tallyworks.functions.evaluation import evaluated_once
-from tallyworks.functions.json import field, has_field, is_object, parse_object, parse_strict
+from tallyworks.functions.json import field, has_field, is_object, parse_object, parse_strict, scalar_text
 from tallyworks.sources.files import appending, matching_names
 
 # Stands before a body that is not one JSON value, so that no such body can complete its envelope.
@@ -133,7 +133,7 @@ def describe_documents(snapshots: DataFrame) -> DataFrame:
         INGEST_DAY,
         INGESTED,
         "source",
-        F.col("data.hr").alias("hora_referencia_api"),
+        scalar_text("data.hr").alias("hora_referencia_api"),
         F.zeroifnull(F.array_size("data.l")).alias("line_count"),
     )
 

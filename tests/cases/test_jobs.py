@@ -6,6 +6,7 @@ import pytest
 
 from tallyworks.cases.lookup import lookup_remote
 from tallyworks.plans.cases import CaseBook
+from tallyworks.sources.inbox import Inbox
 from tallyworks.sources.raw import CASES, CUSTOMERS, REQUESTS, STATUS_LOG, RawTables
 from tallyworks.streaming.cases import stream_refresh_cases, watched_registry
 from tallyworks.streaming.files import arriving_rows, drain
@@ -96,14 +97,15 @@ def test_each_case_is_asked_for_once_and_only_hits_are_logged(spark, book, reque
 
 def test_streamed_payloads_count_by_fetch_time_and_not_by_arrival(spark, tmp_path):
     cases = frame(spark, CASES, *[case(key, grau="stored") for key in (1, 2, 3, 4)])
-    inbox, registry = str(tmp_path / "inbox"), str(tmp_path / "registry")
+    inbox, registry = Inbox(spark, f"{tmp_path}/inbox", f"{tmp_path}/index"), str(tmp_path / "registry")
     batches = [
         [status(key, june(5), {"grau": "G2"}) for key in (1, 2, 3, 99)],
         [status(1, june(1), {"grau": "G9"}), status(2, june(6), "null"), status(3, june(5), {"grau": "G3"})],
     ]
     for batch in batches:
-        frame(spark, STATUS_LOG, *batch).write.mode("append").parquet(inbox)
-        log = arriving_rows(spark, STATUS_LOG, inbox)
+        frame(spark, STATUS_LOG, *batch).write.mode("append").parquet(inbox.folder)
+        inbox.register()
+        log = arriving_rows(inbox, STATUS_LOG)
         drain(stream_refresh_cases(log, cases, registry, str(tmp_path / "progress")))
     assert values(watched_registry(cases, registry).read(), "id", "status_fetched_at", "refreshed", "grau") == [
         (1, june(5), True, "G2"),
