@@ -23,7 +23,7 @@ from tallyworks.inventory.columns import LOT, SERIES, WEEK
 from tallyworks.session import ship_with_tasks
 
 _SCORED = [*SERIES, WEEK, LOT, "is_holdout", OUTFLOW]
-_PATHS_SCHEMA = "sala_id bigint, medicamento_id bigint, mae double, path array<double>"
+_PATHS_SCHEMA = "sala_id bigint, medicamento_id bigint, usable_rows bigint, mae double, path array<double>"
 
 # Large enough to hide NumPy's call overhead, small enough to stay in the processor's cache.
 _BATCH_ROWS = 16_000
@@ -97,7 +97,7 @@ class _TaskFit:
     def paths(self, weeks: int) -> pd.DataFrame:
         last = np.cumsum(np.bincount(self.series)) - 1
         path = recursive_forecast(partial(self.models.predict, series=self.series[last]), self.inputs[last], weeks)
-        return self.rows[SERIES].iloc[last].assign(mae=self._mae(), path=list(path))
+        return self.rows[[*SERIES, "usable_rows"]].iloc[last].assign(mae=self._mae(), path=list(path))
 
 
 @dataclass(frozen=True)
@@ -124,7 +124,7 @@ class _ClusterFit:
 
     def paths(self, weeks: int) -> DataFrame:
         last_inputs = F.max_by(F.array(*MODEL_INPUTS), F.struct(WEEK, LOT)).alias("inputs")
-        ends = self._scored().groupBy("series", *SERIES).agg(holdout_mae(), last_inputs).collect()
+        ends = self._scored().groupBy("series", *SERIES, "usable_rows").agg(holdout_mae(), last_inputs).collect()
         predict = partial(self.models.predict, series=np.array([end.series for end in ends]))
         paths = recursive_forecast(predict, np.array([end.inputs for end in ends], float), weeks).tolist()
         rows = [(*end[1:-1], path) for end, path in zip(ends, paths)]
@@ -163,9 +163,26 @@ def fit_series_models(history: History) -> DataFrame:
     return reduce(DataFrame.unionByName, [fit.scores() for fit in _fit_on_cluster(history)], ordinary)
 
 
+def flat_paths(features: DataFrame, weeks: int) -> DataFrame:
+    """``model_paths`` without models: each series' mean over its usable rows, and no error."""
+    path = F.array_repeat(F.avg(OUTFLOW), weeks).alias("path")
+    return features.groupBy(*SERIES, "usable_rows").agg(F.lit(0.0).alias("mae"), path)
+
+
 def model_paths(history: History) -> DataFrame:
-    """Per modelled series, its holdout error ``mae`` and the unfloored ``path`` of its forecast."""
-    modelled, params = history.ordinary_features.where(history.gets_model()), history.settings.model
-    weeks = history.settings.horizon
-    ordinary = _in_tasks(modelled, lambda batch: _TaskFit.of(batch, params).paths(weeks), _PATHS_SCHEMA)
-    return reduce(DataFrame.unionByName, [fit.paths(weeks) for fit in _fit_on_cluster(history)], ordinary)
+    """Per series with ``usable_rows``: its holdout error ``mae`` and the unfloored ``path`` of its forecast.
+
+    Series that are too short for a model get their flat path in the same pass over the lags.
+    """
+    params, weeks, least_rows = history.settings.model, history.settings.horizon, history.settings.min_model_rows
+
+    def batch_paths(batch: pd.DataFrame) -> pd.DataFrame:
+        short = batch["usable_rows"] < least_rows
+        flat = batch[short].groupby([*SERIES, "usable_rows"], as_index=False).agg(path=(OUTFLOW, "mean"))
+        flat = flat.assign(mae=0.0, path=pd.Series([[mean] * weeks for mean in flat["path"]], dtype=object))
+        return flat if short.all() else pd.concat([_TaskFit.of(batch[~short], params).paths(weeks), flat])
+
+    paths = [_in_tasks(history.ordinary_features, batch_paths, _PATHS_SCHEMA)]
+    if history.oversized_features is not None:
+        paths.append(flat_paths(history.oversized_features.where(~history.gets_model()), weeks))
+    return reduce(DataFrame.unionByName, [*paths, *(fit.paths(weeks) for fit in _fit_on_cluster(history))])

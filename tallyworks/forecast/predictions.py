@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.forecast.advice import advice_figures, demand_statistics, eligible_series
-from tallyworks.forecast.columns import FORECAST_DATE, LAGS, LOWER, OUTFLOW, PREDICTED, STEP, UPPER
+from tallyworks.forecast.columns import FORECAST_DATE, LAGS, LOWER, PREDICTED, STEP, UPPER
 from tallyworks.forecast.history import History
-from tallyworks.forecast.models import model_paths
+from tallyworks.forecast.models import flat_paths, model_paths
 from tallyworks.functions.numbers import two_places
 from tallyworks.inventory.columns import LOT, SERIES, WEEK
 
@@ -28,31 +28,20 @@ def _floored(value: Column) -> Column:
     return F.greatest(value, F.lit(0.0))
 
 
-def _flat_outlook(history: History) -> DataFrame:
-    usable = history.features.groupBy(*SERIES).agg(F.count("*").alias("usable_rows"), F.avg(OUTFLOW).alias("level"))
-    return (
-        eligible_series(demand_statistics(history.rows), history.settings)
-        .join(usable, SERIES, "left")
-        .withColumns({"path": F.array_repeat(_floored(F.col("level")), history.settings.horizon), "mae": F.lit(0.0)})
-    )
+def _outlook(history: History, paths: DataFrame) -> DataFrame:
+    path = F.coalesce(F.transform("path", _floored), F.array_repeat(F.lit(0.0), history.settings.horizon))
+    eligible = eligible_series(demand_statistics(history.rows), history.settings)
+    return eligible.join(paths, SERIES, "left").withColumns({"path": path, "mae": F.zeroifnull("mae")})
 
 
 def fallback_outlook(history: History) -> DataFrame:
     """The outlook of series too short for a model: the mean of their usable rows, or 0, without a band."""
-    return _flat_outlook(history).where(~history.gets_model())
+    return _outlook(history, flat_paths(history.features, history.settings.horizon)).where(~history.gets_model())
 
 
 def build_outlook(history: History) -> DataFrame:
     """The outlook of every eligible series, from its own model or else from the fallback."""
-    modelled = model_paths(history).withColumnsRenamed({"path": "model_path", "mae": "model_mae"})
-    return (
-        _flat_outlook(history)
-        .join(modelled, SERIES, "left")
-        .withColumns(
-            {"path": F.coalesce(F.transform("model_path", _floored), "path"), "mae": F.coalesce("model_mae", "mae")}
-        )
-        .drop("model_path", "model_mae", "level")
-    )
+    return _outlook(history, model_paths(history))
 
 
 def date_forecast_steps(paths: DataFrame, last_week: date | None) -> DataFrame:
