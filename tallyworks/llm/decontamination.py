@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm.documents import KEY, attach, keyed, keyed_texts, whole_text, without
+from tallyworks.llm.sieve import sift
 from tallyworks.llm.staging import stage
 
 TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+"
@@ -36,7 +37,6 @@ OPENERS = """a after an and are as at before but by calculate can compute did do
     he her his how if in is it its let no not of on she since so suppose that the their then there these they this
     to was we were what when where which while who why with you""".split()
 
-SIEVE_WORDS = 2**21
 ITEM = ("item_id", "item_hash", "item_tokens")
 
 
@@ -108,22 +108,6 @@ def _item_windows(items: DataFrame, widths: list[int], matching: Matching) -> Da
     return windows.where(telling).select("window", *ITEM, F.col("place").alias("item_place"), "slots")
 
 
-def _sift(windows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Drop nearly all windows that are not wanted, and none that are, before anything is shuffled.
-
-    The sieve is a Bloom filter kept as a table of at most ``SIEVE_WORDS`` rows, however large the benchmark.
-    """
-    word = F.col("window").bitwiseAND(SIEVE_WORDS - 1)
-    first, second, third = (
-        F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright("window", shift).bitwiseAND(63).cast("int"))
-        for shift in (32, 40, 48)
-    )
-    mask = first.bitwiseOR(second).bitwiseOR(third)
-    sieve = wanted.groupBy(word.alias("sieve_word")).agg(F.bit_or(mask).alias("sieve_bits"))
-    passes = (word == F.col("sieve_word")) & (F.col("sieve_bits").bitwiseAND(mask) == mask)
-    return windows.join(F.broadcast(sieve), passes, "left_semi")
-
-
 def _conflicts(fills: Column) -> Column:
     """Among distinct (kind, was, now): the extra replacements of one value, plus the names merged into another."""
     names = F.filter(fills, lambda fill: fill.kind == NAME)
@@ -149,7 +133,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     wanted = stage(_item_windows(items, widths, matching))
 
     found = F.slice("words", F.col("place") + 1, F.col("width")).alias("found")
-    windows = _sift(_windows(with_templates(keyed_texts(docs)), widths), wanted).select(*KEY, "window", "place", found)
+    windows = _windows(with_templates(keyed_texts(docs)), widths)
+    windows = sift(windows, wanted, "window").select(*KEY, "window", "place", found)
     shift = (F.col("place") - F.col("item_place")).alias("shift")
     covered = F.sequence("item_place", F.col("item_place") + F.size("found") - 1)
     fills = F.transform("slots", lambda slot: slot.withField("now", F.get("found", slot.step)).dropFields("step"))

@@ -7,28 +7,31 @@ group of lines the first occurrence stays.
 """
 
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.documents import KEY, attach, key_order, keyed_texts
+from tallyworks.functions.evaluation import evaluated_once, let
+from tallyworks.llm.documents import KEY, attach, key_order, keyed
 from tallyworks.llm.linking import link_buckets, with_components
+from tallyworks.llm.sieve import sift
 from tallyworks.llm.staging import stage
+from tallyworks.operators.joins import lookup
 
-# One 64-bit sum counts the votes for three fingerprint bits, in lanes of 21 bits.
-LANES, LANE_BITS = 3, 21
-LANE_ONES = sum(1 << (lane * LANE_BITS) for lane in range(LANES))
-MAX_VOTES = 2**LANE_BITS - 1
-FEW_EDITS = 24
+# The bits of one vote count, in a run of words and in a whole line.
+NARROW, WIDE = 7, 21
+MAX_VOTERS = 2**WIDE - 1
+PIECE_WORDS = 24
 
 
 @dataclass(frozen=True)
 class LineSimilarity:
     """Candidates are linked when ``percent`` of the longer normalised line needs no edit.
 
-    The fingerprint has ``blocks`` blocks of ``block_bits`` bits, 63 at most. More blocks find more distant lines;
-    longer blocks meet fewer strangers, and should have about log2(distinct lines) bits or more. Lines that share a
-    block but differ in over ``max_differing`` of all bits have met by chance, and are not compared.
+    The fingerprint has ``blocks`` blocks of ``block_bits`` bits, a multiple of 3 up to 63. More blocks find more
+    distant lines; longer blocks meet fewer strangers, and should have about log2(distinct lines) bits or more. Lines
+    that share a block but differ in over ``max_differing`` of all bits have met by chance, and are not compared.
     """
 
     percent: int = 80
@@ -36,90 +39,145 @@ class LineSimilarity:
     block_bits: int = 30
     max_differing: float = 0.25
 
+    def __post_init__(self) -> None:
+        if self.block_bits not in range(3, 64, 3):
+            raise ValueError("block_bits must be a multiple of 3 up to 63")
 
-def normalise(line: Column) -> Column:
-    """Lower case, every number as 0, and one space for whatever stands between letters and numbers."""
-    return F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), "[0-9]+", "0"), r"[^\p{L}\p{M}\p{N}]+", " "))
+
+def normal_words(line: Column | str) -> Column:
+    """A line's words in lower case. Numbers, punctuation and white space only separate them."""
+    return F.array_remove(F.split(F.regexp_replace(F.lower(line), r"[^\p{L} \p{M}]", " "), " "), "")
+
+
+def _in_every_lane(value: int, spacing: int) -> int:
+    return sum(value << start for start in range(0, 63, spacing))
 
 
 def simhashes(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Per distinct ``node`` of ``lines``: the ``length`` of its normalised ``line`` and its fingerprint's ``blocks``.
+    """Per ``node`` whose ``line`` has a word: its number of ``copies`` and the ``blocks`` of its fingerprint.
 
-    Words are exploded and summed in the partition that holds their line, so they are never shuffled.
+    Words are exploded and summed in the partition that holds their line, so they are never shuffled. Sums work on
+    lanes within 64 bits: one counts the votes of up to 127 words for nine bits, and those counts are then spread
+    over sums of three lanes, which hold a whole line's.
     """
-    n_sums = -(-similarity.blocks * similarity.block_bits // LANES)
-    normal = lines.dropDuplicates(["node"]).select("node", normalise(F.col("line")).alias("line"))
-    normal = normal.withColumns({"length": F.length("line"), "words": F.array_distinct(F.split("line", " "))})
-    voters = F.when(F.size("words") <= MAX_VOTES, F.col("words"))
-    words = normal.select("node", "length", F.explode(voters).alias("word"))
-    hashes = [F.xxhash64("word", F.lit(draw)).alias(f"hash_{draw}") for draw in range(-(-n_sums // LANE_BITS))]
-    sums = [
-        F.sum(F.shiftright(f"hash_{place // LANE_BITS}", place % LANE_BITS).bitwiseAND(LANE_ONES)).alias(f"votes_{place}")
-        for place in range(n_sums)
-    ]
-    votes = words.select("node", "length", *hashes).groupBy("node", "length").agg(F.count("*").alias("voters"), *sums)
-
-    def bit(place: int) -> Column:
-        ayes = F.shiftright(f"votes_{place // LANES}", place % LANES * LANE_BITS).bitwiseAND(MAX_VOTES)
-        return F.shiftleft((2 * ayes > F.col("voters")).cast("bigint"), place % similarity.block_bits)
-
-    firsts = range(0, similarity.blocks * similarity.block_bits, similarity.block_bits)
-    blocks = [sum(bit(first + step) for step in range(similarity.block_bits)) for first in firsts]
-    return votes.select("node", "length", F.array(*blocks).alias("blocks"))
-
-
-def _link_lines(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    prints = stage(simhashes(lines, similarity))
+    per_block, words = similarity.block_bits // 3, F.col("words")
+    n_wide = similarity.blocks * per_block
+    n_narrow = -(-n_wide // 3)
 
-    def describe(nodes: DataFrame) -> DataFrame:
-        wanted = prints.withColumn("sketch", F.struct("length", "blocks")).join(nodes.hint("shuffle_hash"), "node")
-        found = lines.join(wanted.hint("shuffle_hash"), "node").dropDuplicates(["node"])
-        return found.select("node", "sketch", normalise(F.col("line")).alias("content"))
+    def narrow(n: int) -> Column:
+        return F.sum(F.shiftright(f"hash_{n // NARROW}", n % NARROW).bitwiseAND(_in_every_lane(1, NARROW)))
 
-    def may_link(one: Column, other: Column) -> Column:
-        differing = sum(F.bit_count(one.blocks[n].bitwiseXOR(other.blocks[n])) for n in range(similarity.blocks))
-        shorter, longer = (pick(one.length, other.length).cast("bigint") for pick in (F.least, F.greatest))
-        lengths_fit = 100 * shorter >= similarity.percent * longer
-        return lengths_fit & (differing <= similarity.max_differing * similarity.blocks * similarity.block_bits)
+    def wide(n: int) -> Column:
+        return F.sum(F.shiftright(f"run_{n // 3}", n % 3 * NARROW).bitwiseAND(_in_every_lane(2**NARROW - 1, WIDE)))
+
+    def majorities(n: int) -> Column:
+        tops = F.shiftright(F.col(f"line_{n}") + F.col("head_start"), WIDE - 1 - n % per_block)
+        return tops.bitwiseAND(_in_every_lane(1 << n % per_block, WIDE))
 
-    def is_link(one: Column, other: Column) -> Column:
-        longer = F.greatest(F.length(one), F.length(other)).cast("bigint")
-        allowed = F.floor(longer * (100 - similarity.percent) / 100).cast("int")
+    distinct = lines.groupBy("node").agg(F.count("*").alias("copies"), F.first("line").alias("line"))
+    split = distinct.withColumn("words", F.array_distinct(normal_words("line")))
+    voters = F.when(F.size(words) <= MAX_VOTERS, words).otherwise(F.array(F.col("node").cast("string")))
+    voters = split.select("node", "copies", F.posexplode(voters).alias("place", "word"))
+    hashes = {f"hash_{draw}": F.xxhash64("hash", F.lit(draw)) for draw in range(-(-n_narrow // NARROW))}
+    voters = voters.withColumn("hash", F.xxhash64("word")).withColumns(hashes)
+    runs = voters.groupBy("node", "copies", (F.col("place") / (2**NARROW - 1)).cast("int"))
+    runs = runs.agg(F.count("*").alias("voters"), *[narrow(n).alias(f"run_{n}") for n in range(n_narrow)])
+    # With this head start, a count reaches its lane's top bit exactly if it is a majority.
+    head_start = ((MAX_VOTERS // 2 - F.shiftright(F.sum("voters"), 1)) * _in_every_lane(1, WIDE)).alias("head_start")
+    votes = runs.groupBy("node", "copies").agg(head_start, *[wide(n).alias(f"line_{n}") for n in range(n_wide)])
+    # As a step of its own, and free of null checks, the last projection is small enough for the JVM to compile.
+    votes = votes.fillna(0).withColumn("head_start", evaluated_once(F.col("head_start")))
+    parts = (map(majorities, range(first, first + per_block)) for first in range(0, n_wide, per_block))
+    blocks = [reduce(lambda bits, more: bits.bitwiseOR(more), part) for part in parts]
+    return votes.select("node", "copies", F.array(*blocks).alias("blocks"))
 
-        def within(edits: Column) -> Column:
-            return F.call_function("levenshtein", one, other, edits) >= 0
 
-        # The distance costs length times limit, so the common case of a few edits is tried first.
-        return (one == other) | within(F.least(allowed, F.lit(FEW_EDITS))) | within(allowed)
+def _spelled(words: Column) -> Column:
+    return F.concat_ws(" ", words, F.lit(""))
+
+
+def _total(edits: Column) -> Column:
+    return F.aggregate(edits, F.lit(0), lambda total, more: total + more)
+
+
+def is_edit_similar(one: Column, other: Column, percent: int) -> Column:
+    """Whether ``percent`` of the longer of two texts needs no edit to give the other.
+
+    Spark's edit distance takes quadratic time. So equal words are first cut from both ends, which leaves the distance
+    as it is, and it is not computed at all if editing the rest word for word or piece by piece is cheap enough.
+    """
+    longer = F.greatest(F.length(one), F.length(other)).cast("bigint")
+    allowed = F.floor(longer * (100 - percent) / 100).cast("int")
+
+    def cut_and_turn(pair: Column) -> Column:
+        first = F.array_position(F.zip_with(pair[0], pair[1], lambda a, b: a.eqNullSafe(b)), False).cast("int")
+        return let(first, lambda at: F.transform(pair, lambda words: F.reverse(F.slice(words, at, F.size(words)))))
+
+    def is_close(pair: Column) -> Column:
+        def cost(a: Column, b: Column) -> Column:
+            return F.when(a == b, 0).otherwise(F.greatest(F.length(a), F.length(b)) + 1)
+
+        def piece(words: Column, number: Column) -> Column:
+            start, end = (((number + step) * F.size(words) / pieces).cast("int") for step in (0, 1))
+            return _spelled(F.slice(words, start + 1, end - start))
+
+        pieces = F.floor(F.size(pair[0]) / PIECE_WORDS) + 1
+        by_word = F.zip_with(pair[0], pair[1], cost)
+        numbers = F.sequence(F.lit(0), pieces - 1)
+        by_piece = F.transform(numbers, lambda number: F.levenshtein(piece(pair[0], number), piece(pair[1], number)))
+        exact = F.call_function("levenshtein", _spelled(pair[0]), _spelled(pair[1]), allowed)
+        return (_total(by_word) <= allowed) | (_total(by_piece) <= allowed) | (exact >= 0)
+
+    pair = F.array(F.split(one, " "), F.split(other, " "))
+    return F.when(one == other, True).otherwise(let(let(let(pair, cut_and_turn), cut_and_turn), is_close))
+
+
+def _line_groups(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The ``component`` of every ``node`` that occurs more than once or is linked with another."""
+    prints = stage(simhashes(lines, similarity))
+
+    def describe(nodes: DataFrame) -> DataFrame:
+        found = sift(lines, nodes, "node").dropDuplicates(["node"]).join(nodes, "node")
+        found = found.join(sift(prints, nodes, "node"), "node").withColumnRenamed("blocks", "sketch")
+        return found.select("node", "sketch", F.concat_ws(" ", normal_words("line")).alias("content"))
+
+    def may_link(one: Column, other: Column) -> Column:
+        differing = sum(F.bit_count(one[block].bitwiseXOR(other[block])) for block in range(similarity.blocks))
+        return differing <= similarity.max_differing * similarity.blocks * similarity.block_bits
 
     blocks = prints.select("node", F.posexplode("blocks").alias("place", "block"))
-    return link_buckets(blocks.withColumn("bucket", F.xxhash64("place", "block")), describe, may_link, is_link)
+    members = blocks.withColumn("bucket", F.xxhash64("place", "block"))
+    components = link_buckets(members, describe, may_link, partial(is_edit_similar, percent=similarity.percent))
+    linked = components.select(F.explode(F.array("node", "component")))
+    return stage(with_components(prints.where(F.col("copies") > 1).select("node").union(linked).distinct(), components))
 
 
 def repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
     """Every line that goes: its document's key, its ``place`` from 0, and the ``keeper`` that stays in its stead."""
-    lines = keyed_texts(docs).select(*KEY, F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    lines = lines.where(F.col("line").rlike(r"[\p{L}\p{N}]")).withColumn("node", F.xxhash64("line"))
-    components = _link_lines(lines.select("node", "line"), similarity)
-    grouped = with_components(lines.drop("line"), components.hint("shuffle_hash"))
-    keepers = grouped.groupBy("component").agg(F.min(key_order("place")).alias("keeper"), F.count("*").alias("size"))
-    judged = grouped.join(keepers.where(F.col("size") > 1).hint("shuffle_hash"), "component")
-    later = judged.where(F.col("keeper") != key_order("place"))
+    lines = keyed(docs, "text").select(*KEY, F.posexplode(F.split("text", "\n")).alias("place", "line"))
+    lines = lines.withColumn("node", evaluated_once(F.xxhash64("line")))
+    groups = _line_groups(lines.select("node", "line"), similarity)
+    grouped = stage(sift(lines.drop("line"), groups, "node").join(groups, "node").drop("node"))
+    keepers = grouped.groupBy("component").agg(F.min(key_order("place")).alias("keeper"))
+    later = lookup(grouped, keepers, ["component"], "inner").where(F.col("keeper") != key_order("place"))
     return later.select(*KEY, "place", F.col("keeper").dropFields("unnamed").alias("keeper"))
 
 
 def drop_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
-    """Per row: ``doc_id``, ``n_lines``, ``n_removed``, the ``removed`` places and the remaining ``text``.
+    """Per row: ``doc_id``, ``n_removed``, the ``removed`` places and the remaining ``text``.
 
-    Of each group the occurrence with the smallest id and then place stays. Lines without a letter or digit always
-    stay, and a null text comes back empty. Rows equal in id and text are one document and get the same result.
+    Of each group the occurrence with the smallest id and then place stays. Lines without a letter always stay,
+    and a null text comes back empty. Rows equal in id and text are one document and get the same result.
     Equal lines are recognised by a 64-bit hash. A line of over two million distinct words, which no edit distance
     could be computed for, matches only its exact copies.
     """
+
+    def remaining(lines: Column) -> Column:
+        places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
+        return F.concat_ws("\n", F.transform(places, lambda place: F.get(lines, place)))
+
     gone = repeated_lines(docs, similarity).groupBy(*KEY).agg(F.sort_array(F.collect_set("place")).alias("removed"))
-    rows = attach(keyed_texts(docs), stage(gone))
-    rows = rows.withColumns({"lines": F.split("text", "\n"), "removed": F.coalesce("removed", F.array())})
-    staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
-    text = F.concat_ws("\n", F.transform(staying, lambda place: F.get("lines", place)))
-    counts = F.size("lines").cast("bigint").alias("n_lines"), F.size("removed").cast("bigint").alias("n_removed")
-    return rows.select("doc_id", *counts, "removed", text.alias("text"))
+    rows = attach(keyed(docs, F.coalesce("text", F.lit("")).alias("text")), stage(gone))
+    removed = F.coalesce("removed", F.array()).alias("removed")
+    text = F.when(F.isnull("removed"), F.col("text")).otherwise(let(F.split("text", "\n"), remaining))
+    return rows.select("doc_id", F.size(removed).cast("bigint").alias("n_removed"), removed, text.alias("text"))

@@ -4,6 +4,7 @@ Each bucket first compares one centre with its other members: a star, with as ma
 groups of near copies, however large. A bucket stays open only while its remaining members belong to different
 groups; it then takes more centres, and compares them only with members of other groups. In the end any two members
 of a bucket have been compared or are connected anyway, so the groups are those that all pairs would give.
+The price of that is a bucket whose members are alike but not linked: their sketches all meet, in the last step.
 
 Buckets are only ever aggregated or joined, so Spark combines or splits the large ones. No Python runs here.
 """
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm.staging import stage
+from tallyworks.operators.joins import lookup
 
 CENTRE_GROWTH = 64
 
@@ -25,13 +27,13 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    onward = edges.join(_smallest_neighbours(edges).withColumnRenamed("node", "component"), "component", "left")
+    onward = lookup(edges, _smallest_neighbours(edges).withColumnRenamed("node", "component"), ["component"])
     return onward.select("node", F.coalesce("smallest", "component").alias("component"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     moved = F.when(F.col("component") == F.col("smallest"), F.col("node")).otherwise(F.col("component"))
-    joined = edges.join(_smallest_neighbours(edges), "node")
+    joined = lookup(edges, _smallest_neighbours(edges), ["node"], "inner")
     return joined.select(moved.alias("node"), F.col("smallest").alias("component")).distinct()
 
 
@@ -66,7 +68,8 @@ def _open_buckets(members: DataFrame, centres: int) -> DataFrame:
     buckets = members.groupBy("bucket").agg(*spans).where(F.col("lowest") < F.col("highest"))
     drawn = F.pmod(F.xxhash64("node", F.lit(centres)), F.col("size")) < centres
     centre = F.col("node") == F.col("lowest") if centres == 1 else drawn
-    return members.join(buckets.hint("shuffle_hash"), "bucket").select(*members.columns, centre.alias("centre"))
+    still_open = lookup(members, buckets.hint("shuffle_hash"), ["bucket"], "inner")
+    return still_open.select(*members.columns, centre.alias("centre"))
 
 
 def _star_edges(members: DataFrame, may_link: PairTest) -> DataFrame:

@@ -3,19 +3,31 @@ import random
 from pyspark.sql import functions as F
 
 from tallyworks.llm import queries
-from tallyworks.llm.fuzzy_lines import LineSimilarity, drop_repeated_lines, repeated_lines, simhashes
+from tallyworks.llm.fuzzy_lines import LineSimilarity, drop_repeated_lines, is_edit_similar, repeated_lines, simhashes
 from tests.llm.corpus import ODD_ROWS, documents, edited, ordered, prose, stored
 from tests.support import frame, values
 
 
 def test_each_fingerprint_bit_is_the_majority_of_the_distinct_words(spark):
-    line = prose(1, 31)
-    hashes = values(spark.createDataFrame([(word,) for word in line.split()]).select(F.xxhash64("_1", F.lit(0))))
-    sources = [place // 3 + place % 3 * 21 for place in range(60)]
+    line = prose(1, 300)
+    each_word = spark.createDataFrame([(word,) for word in line.split()])
+    hashes = values(each_word.select(F.xxhash64(F.xxhash64("_1"), F.lit(0))))
+    sources = [place // 9 + place // 3 % 3 * 7 + place % 3 * 21 for place in range(60)]
     bits = [2 * sum(value >> source & 1 for (value,) in hashes) > len(hashes) for source in sources]
-    blocks = [sum(bit << place for place, bit in enumerate(bits[first : first + 30])) for first in (0, 30)]
+    blocks = [sum(bit << n // 3 + n % 3 * 21 for n, bit in enumerate(bits[first : first + 30])) for first in (0, 30)]
     lines = frame(spark, "node bigint, line string", {"node": 1, "line": f"{line}, {line.upper()}!"})
-    assert values(simhashes(lines, LineSimilarity(blocks=2))) == [(1, 2 * len(line) + 1, blocks)]
+    assert values(simhashes(lines, LineSimilarity(blocks=2))) == [(1, 1, blocks)]
+
+
+def test_the_shortcuts_of_the_edit_test_change_no_verdict(spark):
+    draw = random.Random(0)
+    texts = [" ".join(draw.choices(["a", "ab", "é", "abcab"], k=draw.randint(1, 9) + n // 100)) for n in range(6000)]
+    pairs = spark.createDataFrame(list(zip(texts, texts[1:] + texts[-1:])), "one string, other string")
+    for percent in (50, 70, 80):
+        longer = F.greatest(F.length("one"), F.length("other"))
+        plain = 100 * (longer - F.levenshtein("one", "other")) >= percent * longer
+        verdicts = values(pairs.select(plain, is_edit_similar(pairs.one, pairs.other, percent)).distinct())
+        assert verdicts == [(False, False), (True, True)]
 
 
 def test_the_first_of_similar_lines_stays_and_reordered_words_are_no_copy(spark):
