@@ -1,6 +1,6 @@
 """Preparing text corpora for language-model training: filtering, deduplication, mixing and tokenising.
 
-Operators take a DataFrame of documents with ``doc_id`` and ``text``. They agree on odd input:
+Operators take a DataFrame of documents with an integer ``doc_id`` and a ``text``. They agree on odd input:
 
 - A null text is an empty text, bytes that are not UTF-8 read as U+FFFD, and no text is ever shortened.
 - Reports have one row per input row, so an empty table gives an empty report.
