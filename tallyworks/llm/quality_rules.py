@@ -13,14 +13,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.documents import KEY, WORD, keyed_texts, whole_text, without, words_of
+from tallyworks.functions.evaluation import let
+from tallyworks.llm.documents import KEY, WORD, keyed_texts, without, words_of
+from tallyworks.llm.sieve import sift
 from tallyworks.llm.staging import stage
+from tallyworks.operators.joins import lookup
 
 SYMBOL = r"[#*$%&|<>]"
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 NGRAMS = ("unigram", "bigram", "ending")
 # Log-ratios are kept as whole millionths, so that no sum depends on the order of its terms.
 SCALE = 10**6
+# Spark's fastest way to aggregate holds only 2^16 keys by default.
+ROOM_FOR_ALL_BUCKETS = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19"}
 
 
 @dataclass(frozen=True)
@@ -39,25 +44,20 @@ class QualityRules:
     min_log_ratio: float = -0.25
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``use`` refers to it inside loops."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _twins(entries: Column, same: Callable[[Column, Column], Column]) -> Column:
     """The entries that, once sorted, are the ``same`` as a neighbour."""
 
     def beside_twin(ordered: Column) -> Column:
         return F.filter(ordered, lambda one, n: same(one, F.get(ordered, n - 1)) | same(one, F.get(ordered, n + 1)))
 
-    return _let(F.sort_array(entries), beside_twin)
+    return let(F.sort_array(entries), beside_twin)
 
 
 def _window_hashes(words: Column, window: int) -> Column:
     """A cheap hash per window, built from word pairs by doubling. Equal windows have equal hashes."""
 
     def merged(items: Column, step: int, merge: Callable[[Column, Column], Column]) -> Column:
-        return _let(items, lambda found: F.zip_with(found, F.slice(found, step + 1, F.size(found)), merge))
+        return let(items, lambda found: F.zip_with(found, F.slice(found, step + 1, F.size(found)), merge))
 
     hashes, covered = merged(words, min(1, window - 1), lambda one, other: F.xxhash64(one, other)), 2
     while 2 * covered <= window:
@@ -86,9 +86,9 @@ def repeated_words(words: Column, window: int) -> Column:
         suspects = _twins(numbers, lambda one, other: F.shiftright(one.bitwiseXOR(other), 31) == 0)
         repeats = _twins(F.transform(suspects, phrase), lambda one, other: one.phrase == other.phrase)
         all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
-        return F.when(all_differ, 0).otherwise(_let(F.sort_array(repeats.start), covered))
+        return F.when(all_differ, 0).otherwise(let(F.sort_array(repeats.start), covered))
 
-    return F.when(F.size(words) > window, _let(_window_hashes(words, window), count)).otherwise(0)
+    return F.when(F.size(words) > window, let(_window_hashes(words, window), count)).otherwise(0)
 
 
 def _with_statistics(docs: DataFrame, rules: QualityRules) -> DataFrame:
@@ -97,7 +97,7 @@ def _with_statistics(docs: DataFrame, rules: QualityRules) -> DataFrame:
         F.size("words"),
         F.length(F.concat_ws("", "words")),
         F.regexp_count("text", F.lit(SYMBOL)),
-        _let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
+        let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
         repeated_words(F.col("words"), rules.repeat_window),
     ]
     split = keyed_texts(docs).withColumn("words", words_of("text"))
@@ -116,19 +116,30 @@ def _ngram_buckets(rows: DataFrame, buckets: int) -> DataFrame:
     return placed.withColumns(hashed).drop("words", "place", "word")
 
 
+def _mark_trusted(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """Add ``trusted``, which is null for other ids. Texts that the sieve rules out are not shuffled for the join."""
+    id_hash = F.xxhash64(F.col("doc_id").cast("bigint")).alias("id_hash")
+    maybe, others = (sift(texts.select("*", id_hash), ids.select(id_hash), "id_hash", side) for side in (True, False))
+    marks = ids.select("doc_id", F.lit(1).alias("trusted")).distinct()
+    return lookup(maybe, marks.hint("shuffle_hash"), ["doc_id"]).unionByName(others, allowMissingColumns=True)
+
+
 def log_ratios(raw: DataFrame, trusted: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Per ``bucket``, the ``weight`` log(target probability / raw probability), counted over all texts of both.
 
-    The target is smoothed towards the raw corpus, so an n-gram too rare to judge weighs about nothing. Without
-    trusted words there are no weights. The table has at most ``rules.buckets`` rows.
+    ``trusted`` holds either texts of its own, or only the ``doc_id`` of raw documents, which are then read once for
+    both counts. The target is smoothed towards the raw corpus, so an n-gram too rare to judge weighs about nothing.
+    Without trusted words there are no weights. The table has at most ``rules.buckets`` rows.
     """
-
-    def counted(docs: DataFrame, name: str) -> DataFrame:
-        grams = _ngram_buckets(docs.select(words_of(whole_text()).alias("words")), rules.buckets)
-        grams = grams.select(F.explode(F.array(*NGRAMS)).alias("bucket")).dropna()
-        return grams.groupBy("bucket").agg(F.count("*").alias(name))
-
-    counts = stage(counted(raw, "raw").join(counted(trusted, "trusted"), "bucket", "full").fillna(0))
+    texts = raw.select("doc_id", "text", F.lit(1).alias("raw"))
+    if "text" in trusted.columns:
+        texts = texts.unionByName(trusted.select("text", F.lit(1).alias("trusted")), allowMissingColumns=True)
+    else:
+        texts = _mark_trusted(texts, trusted)
+    grams = _ngram_buckets(texts.select("raw", "trusted", words_of("text").alias("words")), rules.buckets)
+    grams = grams.withColumn("bucket", F.explode(F.array(*NGRAMS))).dropna(subset=["bucket"])
+    counts = grams.groupBy("bucket").agg(*[F.count(name).alias(name) for name in ("raw", "trusted")])
+    counts = stage(counts, ROOM_FOR_ALL_BUCKETS)
     n_raw, n_trusted = counts.agg(F.sum("raw"), F.sum("trusted")).first()
     if not n_raw or not n_trusted:
         return counts.select("bucket", F.lit(0).cast("bigint").alias("weight")).limit(0)
@@ -139,7 +150,7 @@ def log_ratios(raw: DataFrame, trusted: DataFrame, rules: QualityRules = Quality
 def judge_quality(docs: DataFrame, trusted: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Per row: its key, the ``STATISTICS``, ``base_failed``, ``kept`` and the mean ``log_ratio`` of its n-grams.
 
-    ``trusted`` needs only a ``text`` column. A ratio exactly at the limit is kept. Null and empty texts have zeros
+    ``trusted`` is as for ``log_ratios``. A ratio exactly at the limit is kept. Null and empty texts have zeros
     and fail the base rules. Repeated rows each count in the model, and each get the same verdict. Without trusted
     words every ratio is 0, so the base rules decide alone.
     """

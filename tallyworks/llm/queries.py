@@ -80,8 +80,8 @@ def apportioned_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def likelihood_ratio_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics and verdict, with the documents labelled as good for the trusted target."""
     docs = read_table(spark, data_dir, "documents")
-    good = read_table(spark, data_dir, "labels").where(F.col("quality") == 1).select("doc_id").distinct()
-    return judge_quality(docs, docs.join(good.hint("shuffle_hash"), "doc_id", "left_semi")).drop("text_hash")
+    good = read_table(spark, data_dir, "labels").where(F.col("quality") == 1).select("doc_id")
+    return judge_quality(docs, good).drop("text_hash")
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Session set-up and intermediate tables for jobs whose shuffles are as large as the corpus."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.session import prepare, ship_with_tasks
@@ -16,16 +18,19 @@ def prepare_python(spark: SparkSession) -> None:
         spark.conf.set(ARROW_BATCH_BYTES, "8m")
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, tuning: Mapping[str, str] | None = None) -> DataFrame:
     """Compute rows into a table in the shared folder, then let Spark drop the shuffle files that led to it.
 
     Later steps start from the table, also after an executor is lost, so those files would only fill the disks.
+    ``tuning`` holds session settings for this one job; what the session's owner has set stays as it is.
     """
     conf = prepare(rows.sparkSession).conf
-    if conf.get(SHUFFLE_CLEANUP, None) is not None:
-        return materialize(rows)
-    conf.set(SHUFFLE_CLEANUP, "true")
+    wishes = {SHUFFLE_CLEANUP: "true", **(tuning or {})}
+    changed = [key for key in wishes if conf.get(key, None) is None]
     try:
+        for key in changed:
+            conf.set(key, wishes[key])
         return materialize(rows)
     finally:
-        conf.unset(SHUFFLE_CLEANUP)
+        for key in changed:
+            conf.unset(key)

@@ -48,6 +48,7 @@ def test_the_ratio_is_the_mean_over_words_pairs_and_endings(spark):
     weight = {gram: math.log((trusted[gram] * raw.total() / trusted.total() + 3) / (raw[gram] + 3)) for gram in raw}
     docs, rules = documents(spark, list(enumerate(texts))), QualityRules(buckets=2**40, prior=3)
     report = judge_quality(docs, docs.where("doc_id < 10"), rules)
+    assert values(judge_quality(docs, docs.where("doc_id < 10").select("doc_id"), rules)) == values(report)
     ratios = [ratio for _, ratio in values(report, "doc_id", "log_ratio")]
     assert ratios == pytest.approx([mean(weight[gram] for gram in ngrams(text)) for text in texts], abs=1e-6)
     assert values(drop_low_quality(docs, docs.where("doc_id < 10"), rules)) == values(docs.where("doc_id < 20"))
