@@ -14,27 +14,33 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.llm.sieve import sift
 from tallyworks.llm.staging import stage
 from tallyworks.operators.joins import lookup
+from tallyworks.sources.tables import no_rows
 
 CENTRE_GROWTH = 64
+ROWS_PER_FILE = 1_000_000
 
 PairTest = Callable[[Column, Column], Column]
 
 
-def _smallest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("component").alias("smallest"))
+def _stage_about(rows: DataFrame, count: int) -> DataFrame:
+    """``stage`` for about ``count`` narrow rows, in as many files as they fill, not as the corpus has partitions."""
+    return stage(rows.coalesce(max(rows.sparkSession.sparkContext.defaultParallelism, count // ROWS_PER_FILE)))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    onward = lookup(edges, _smallest_neighbours(edges).withColumnRenamed("node", "component"), ["component"])
-    return onward.select("node", F.coalesce("smallest", "component").alias("component"))
+def _contract(edges: DataFrame) -> DataFrame:
+    """A node's parent is its smallest neighbour. Its edge to that skips a generation; other edges join the parents."""
+    parents = edges.groupBy("node").agg(F.min("component").alias("parent"))
+    ends = lookup(lookup(edges, parents, ["node"]), parents.toDF("component", "other_parent"), ["component"])
+    one = F.when(F.col("component") == F.col("parent"), F.col("node")).otherwise(F.col("parent"))
+    return _as_edges(ends, one, F.coalesce("other_parent", "component"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    moved = F.when(F.col("component") == F.col("smallest"), F.col("node")).otherwise(F.col("component"))
-    joined = lookup(edges, _smallest_neighbours(edges), ["node"], "inner")
-    return joined.select(moved.alias("node"), F.col("smallest").alias("component")).distinct()
+def _as_edges(links: DataFrame, one: Column | str, other: Column | str) -> DataFrame:
+    edges = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("component"))
+    return edges.where(F.col("node") != F.col("component")).distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -47,13 +53,13 @@ def _are_stars(edges: DataFrame) -> bool:
 def connected_components(links: DataFrame) -> DataFrame:
     """For links of two nodes each: every ``node`` that reaches a smaller one, with the smallest as ``component``.
 
-    Large-star and small-star steps alternate (Kiveris and others, 2014), so a long chain takes a logarithmic number
-    of steps. Each step is stored in the shared folder.
+    Each step hooks nodes to smaller neighbours and halves the paths to them (after Liu and Tarjan, 2019), so a long
+    chain takes few steps. Each is stored in the shared folder.
     """
-    ends = F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("component")
-    edges = stage(links.select(*ends).where(F.col("node") != F.col("component")).distinct())
+    count = links.count()
+    edges = _stage_about(_as_edges(links, *links.columns), count)
     while not _are_stars(edges):
-        edges = stage(_small_star(_large_star(edges)))
+        edges = _stage_about(_contract(edges), count)
     return edges
 
 
@@ -62,14 +68,16 @@ def with_components(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def _open_buckets(members: DataFrame, centres: int) -> DataFrame:
-    """The members of buckets that span several components, about ``centres`` of each marked as a ``centre``."""
+def _open_buckets(members: DataFrame, centres: int) -> DataFrame | None:
+    """The members of buckets that span several components, if any; about ``centres`` of each are a ``centre``."""
     spans = F.count("*").alias("size"), F.min("component").alias("lowest"), F.max("component").alias("highest")
-    buckets = members.groupBy("bucket").agg(*spans).where(F.col("lowest") < F.col("highest"))
+    buckets = stage(members.groupBy("bucket").agg(*spans).where(F.col("lowest") < F.col("highest")))
+    if not (count := buckets.agg(F.sum("size")).first()[0]):
+        return None
     drawn = F.pmod(F.xxhash64("node", F.lit(centres)), F.col("size")) < centres
     centre = F.col("node") == F.col("lowest") if centres == 1 else drawn
-    still_open = lookup(members, buckets.hint("shuffle_hash"), ["bucket"], "inner")
-    return still_open.select(*members.columns, centre.alias("centre"))
+    still_open = sift(members, buckets, "bucket").join(buckets, "bucket")
+    return _stage_about(still_open.select(*members.columns, centre.alias("centre")), count)
 
 
 def _star_edges(members: DataFrame, may_link: PairTest) -> DataFrame:
@@ -88,12 +96,13 @@ def link_buckets(
     ``describe`` gets the nodes that share a bucket with another, and adds a small ``sketch`` and the full ``content``
     to each. ``may_link`` tests two sketches; only pairs that pass are given their contents, for ``is_link``.
     """
-    centres = 1
-    members = stage(_open_buckets(members.select("bucket", "node", F.col("node").alias("component")), centres))
+    centres, components = 1, no_rows(members.sparkSession, "node bigint, component bigint")
+    members = _open_buckets(members.select("bucket", "node", F.col("node").alias("component")), centres)
+    if members is None:
+        return components
     nodes = stage(describe(members.select("node").distinct()))
     contents = nodes.select("node", "content")
-    components = members.select("node", "component").limit(0)
-    while not members.isEmpty():
+    while members is not None:
         edges = _star_edges(members.join(nodes.select("node", "sketch"), "node"), may_link)
         pairs = edges.join(contents.toDF("hub", "hub_content"), "hub").join(contents, "node")
         links = stage(pairs.where(is_link(F.col("hub_content"), F.col("content"))).select("node", "hub"))
@@ -101,5 +110,5 @@ def link_buckets(
             components = connected_components(components.union(links))
         centres *= CENTRE_GROWTH
         rest = with_components(members.where(~F.col("centre")).select("bucket", "node"), components)
-        members = stage(_open_buckets(rest, centres))
+        members = _open_buckets(rest, centres)
     return components

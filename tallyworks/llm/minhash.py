@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from tallyworks.llm.batches import Words, combine, differs_from_previous
 from tallyworks.llm.documents import KEY, KEY_SCHEMA, attach, key_order, keyed_rows, keyed_texts
 from tallyworks.llm.linking import link_buckets, with_components
+from tallyworks.llm.sieve import sift
 from tallyworks.llm.staging import prepare_python, stage
+from tallyworks.operators.joins import lookup
 from tallyworks.operators.keys import with_row_key
 
 PARITY_WORDS = 8
@@ -140,7 +142,7 @@ def _link_sets(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
 
     def describe(nodes: DataFrame) -> DataFrame:
         wanted = sets.select("node", "n_shingles", *KEY).join(nodes, "node")
-        found = attach(texts, wanted, "inner").dropDuplicates(["node"])
+        found = attach(sift(texts, wanted, "text_hash"), wanted, "inner").dropDuplicates(["node"])
         sketch = F.struct(F.col("n_shingles").alias("size"), parity("text").alias("parity"))
         return found.select("node", sketch.alias("sketch"), F.col("text").alias("content"))
 
@@ -162,7 +164,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     grouped = with_components(sets.select("set_hash", "node", *KEY), _link_sets(sets, texts, similarity))
     keepers = grouped.groupBy("component").agg(F.min(key_order()).alias("keeper"))
-    rows = signed.join(grouped.join(keepers, "component").select("set_hash", "keeper"), "set_hash", "left")
+    rows = lookup(signed, lookup(grouped, keepers, ["component"]).select("set_hash", "keeper"), ["set_hash"])
     keeper = F.coalesce("keeper", key_order())
     return rows.select(*KEY, "n_shingles", keeper.doc_id.alias("component_id"), (keeper == key_order()).alias("kept"))
 

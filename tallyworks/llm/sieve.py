@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SIEVE_WORDS = 2**21
+SIEVE_WORDS = 2**19
 
 
 def sift(rows: DataFrame, wanted: DataFrame, key: str, passing: bool = True) -> DataFrame:
     """Drop most rows whose 64-bit hash ``key`` is not in ``wanted``, and none whose is. A real join must follow.
 
     The sieve is a Bloom filter, broadcast as a table of at most ``SIEVE_WORDS`` rows however many keys are wanted.
-    With ten million keys it lets about 2% of the other rows through; with hundreds of millions, all of them.
+    With ten million keys it lets about a fifth of the other rows through; with a hundred million, all of them.
     With ``passing`` false, the result is the rows that would have been dropped.
     """
     word = F.col(key).bitwiseAND(SIEVE_WORDS - 1)

@@ -22,7 +22,7 @@ def link_close_numbers(members, reach: int):
 
 def test_components_of_a_long_chain_and_random_links(spark):
     draw = random.Random(0)
-    links = list(pairwise(draw.sample(range(200), 200))) + [(300, 300)]
+    links = list(pairwise(draw.sample(range(300), 300))) + [(300, 300)]
     links += [(draw.randrange(400, 700), draw.randrange(400, 700)) for _ in range(180)]
     found = connected_components(spark.createDataFrame(links, "a bigint, b bigint"))
     assert values(found) == moved(smallest_reachable(range(700), links))
