@@ -7,8 +7,10 @@ exact, so the models are bit for bit those that a task would have fitted.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +21,10 @@ from tallyworks.session import ship_with_tasks
 from tallyworks.workspace import checkpoint
 
 # Between two stored copies of the residuals, each job applies the trees grown since the last.
-_TREES_PER_COPY = 5
+_TREES_PER_COPY = 4
+_BATCHES_PER_BLOCK = 20
 
+_BLOCK = "series binary, inputs binary, residual binary"
 _SUMS = {"rows": "bigint", "pull": "bigint", "residual": "double", "spread": "double"}
 _HISTOGRAM = "node bigint, feature bigint, value double, " + ", ".join(map(" ".join, _SUMS.items()))
 _CUT = """
@@ -28,6 +32,18 @@ _CUT = """
     left_rows bigint, left_residual double"""
 
 
+def _block(series: np.ndarray, inputs: np.ndarray, residual: np.ndarray) -> pa.RecordBatch:
+    """Many rows as one, so that hundreds of jobs need not convert them one by one."""
+    cells = [[array.tobytes()] for array in (series, inputs, residual)]
+    return pa.record_batch(cells, ["series", "inputs", "residual"])
+
+
+def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    while together := list(islice(batches, _BATCHES_PER_BLOCK)):
+        series, inputs, residual = pa.Table.from_batches(together).columns
+        yield _block(series.to_numpy(), inputs.combine_chunks().flatten().to_numpy(), residual.to_numpy())
+
+
 @dataclass(frozen=True)
 class _Growth:
     """What executors need of a fit under way: the trees since the residuals were stored, the last one unfinished."""
@@ -37,24 +53,27 @@ class _Growth:
     level: int
 
     def histograms(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            series, inputs, residual = self._read(batch)
+        for series, inputs, residual in self._read(batches):
             reached = self.recent.part(slice(-1, None)).nodes(inputs, series, self.level)[:, 0]
             node = (series - 1) * 2**self.level + reached
             pull = (residual * self.scale[series]).astype(np.int64)
             terms = dict(zip(_SUMS, [np.ones_like(pull), pull, residual, np.abs(residual)]))
-            for feature, value in enumerate(inputs.T):
-                keys = {"node": node, "feature": np.full(len(node), feature), "value": value}
-                sums = pa.table(keys | terms).group_by(list(keys), use_threads=False)
-                sums = sums.aggregate([(name, "sum") for name in terms])
-                yield from sums.rename_columns([*keys, *terms]).to_batches()
+            for feature, column in enumerate(inputs.T):
+                codes, values = pd.factorize(column)
+                places, cells = pd.factorize(node * len(values) + codes)
+                nodes, codes = np.divmod(cells, len(values))
+                sums = {name: np.bincount(places, term).astype(term.dtype) for name, term in terms.items()}
+                keys = {"node": nodes, "feature": np.full(len(cells), feature), "value": values[codes]}
+                yield pa.record_batch(keys | sums)
 
     def residuals(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (batch.set_column(2, "residual", pa.array(self._read(batch)[2])) for batch in batches)
+        return (_block(*arrays) for arrays in self._read(batches))
 
-    def _read(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        series, inputs = batch["series"].to_numpy(), batch["inputs"].flatten().to_numpy().reshape(len(batch), -1)
-        return series, inputs, batch["residual"].to_numpy() - self.recent.predict(inputs, series)
+    def _read(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        for block in (block for batch in batches for block in batch.to_pylist()):
+            series = np.frombuffer(block["series"], np.int64)
+            inputs = np.frombuffer(block["inputs"]).reshape(len(series), -1)
+            yield series, inputs, np.frombuffer(block["residual"]) - self.recent.predict(inputs, series)
 
 
 def _best_cut(histogram: pa.Table) -> pa.Table:
@@ -94,8 +113,9 @@ def fit(rows: DataFrame, params: BoostingParams) -> Ensembles:
     model = Ensembles.untrained(boosting.on_grain(totals / counts, grain), params)
 
     residual = (target - F.get(F.lit(model.base.tolist()), F.col("series").cast("int"))).alias("residual")
-    rows = checkpoint(rows.select(F.col("series").cast("bigint"), F.col("inputs").cast("array<double>"), residual))
+    rows = rows.select(F.col("series").cast("bigint"), F.col("inputs").cast("array<double>"), residual)
     _, spread = np.array(sorted(rows.groupBy("series").agg(F.sum(F.abs("residual"))).collect())).T
+    rows = checkpoint(rows.mapInArrow(_in_blocks, _BLOCK))
     for tree in range(params.trees):
         recent, scale = model.part(slice(tree - tree % _TREES_PER_COPY, tree + 1)), boosting.pull_scale(spread, counts)
         for level in range(params.depth):
@@ -109,5 +129,5 @@ def fit(rows: DataFrame, params: BoostingParams) -> Ensembles:
             model.leaf[owner, tree, 2 * place + side] = boosting.leaf_values(*leaves, grain[owner], params)
         spread = np.bincount(owner, cuts["spread"])
         if (tree + 1) % _TREES_PER_COPY == 0 and tree + 1 < params.trees:
-            rows = checkpoint(rows.mapInArrow(_Growth(recent, scale, params.depth).residuals, rows.schema))
+            rows = checkpoint(rows.mapInArrow(_Growth(recent, scale, params.depth).residuals, _BLOCK))
     return model
