@@ -18,13 +18,13 @@ from tallyworks.llm.staging import stage
 
 TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+"
 CAPITALISED = r"^\p{Lu}\p{M}*\p{Ll}"
-NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
+PLACEHOLDERS = NUMBER, NAME, PRONOUN, UNIT = "<number>", "<name>", "<pronoun>", "<unit>"
 
 # Numbers that are usually written out.
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
     seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million
     billion dozen""".split()
-# Words that are a unit when they follow a number: length, mass, volume, time, money and others.
+# Units of length, mass, volume, time, money and others. A single letter is one only after a number.
 UNITS = """mm cm m km meter meters metre metres kilometer kilometers kilometre kilometres centimeter centimeters
     inch inches ft foot feet yard yards mile miles
     mg g kg gram grams kilogram kilograms ton tons tonne tonnes oz ounce ounces lb lbs pound pounds
@@ -32,9 +32,11 @@ UNITS = """mm cm m km meter meters metre metres kilometer kilometers kilometre k
     ms s sec second seconds min minute minutes h hr hour hours day days week weeks month months year years
     cent cents dollar dollars euro euros yen peso pesos rupee rupees usd eur gbp
     percent degree degrees mph kph watt watts kw volt volts joule joules kb mb gb tb""".split()
+# Words that change along with a name.
+PRONOUNS = "he him his himself she her hers herself".split()
 # Words that often open a sentence, and are no name for being capitalised.
 OPENERS = """a after an and are as at before but by calculate can compute did do does each every find for from given
-    he her his how if in is it its let no not of on she since so suppose that the their then there these they this
+    how if in is it its let no not of on since so suppose that the their then there these they this
     to was we were what when where which while who why with you""".split()
 
 ITEM = ("item_id", "item_hash", "item_tokens")
@@ -66,7 +68,8 @@ def with_templates(texts: DataFrame) -> DataFrame:
         token = F.get(tokens, place)
         return (
             F.when(is_number(word), NUMBER)
-            .when(word.isin(UNITS) & is_number(F.get(words, place - 1)), UNIT)
+            .when(word.isin(UNITS) & ((F.length(word) > 1) | is_number(F.get(words, place - 1))), UNIT)
+            .when(word.isin(PRONOUNS), PRONOUN)
             .when((token != word) & ~word.isin(OPENERS) & token.rlike(CAPITALISED), NAME)
             .otherwise(word)
         )
@@ -100,7 +103,7 @@ def _item_windows(items: DataFrame, widths: list[int], matching: Matching) -> Da
 
     slots = F.filter(
         F.transform(F.slice("template", first, width), slot),
-        lambda found: F.col("templated") & found.kind.isin(NUMBER, NAME, UNIT),
+        lambda found: F.col("templated") & found.kind.isin(*PLACEHOLDERS),
     )
     windows = _windows(items, widths).where(F.col("window").isNotNull())
     windows = windows.where(width == F.least("item_tokens", F.lit(matching.window))).withColumn("slots", slots)
@@ -110,6 +113,7 @@ def _item_windows(items: DataFrame, widths: list[int], matching: Matching) -> Da
 
 def _conflicts(fills: Column) -> Column:
     """Among distinct (kind, was, now): the extra replacements of one value, plus the names merged into another."""
+    fills = F.filter(fills, lambda fill: fill.kind != PRONOUN)
     names = F.filter(fills, lambda fill: fill.kind == NAME)
     replaced = F.array_distinct(F.transform(fills, lambda fill: F.concat(fill.kind, fill.was)))
     return F.size(fills) - F.size(replaced) + F.size(names) - F.size(F.array_distinct(names.now))

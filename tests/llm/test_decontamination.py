@@ -20,9 +20,9 @@ def embedded(seed: int, passage: str) -> tuple[int, str]:
 
 
 def test_numbers_names_and_units_become_typed_placeholders(spark):
-    text = frame(spark, "text string", {"text": "If Émile runs 1,200.5km in three hours, the HOURS fly."})
+    text = frame(spark, "text string", {"text": "If Émile runs 1,200.5m in three hours, I'm sure his HOURS fly."})
     assert values(with_templates(text), "template") == [
-        "if <name> runs <number> <unit> in <number> <unit> the hours fly".split()
+        "if <name> runs <number> <unit> in <number> <unit> i m sure <pronoun> <unit> fly".split()
     ]
 
 
@@ -46,6 +46,14 @@ def test_a_question_is_caught_with_other_parameters_if_they_are_consistent(spark
     ]
 
 
+def test_pronouns_and_units_may_change_throughout_a_question(spark):
+    question = "{0} rides {1} bike {3} {4} before {2} rests. After {5} rests, how many {4} has {2} ridden?"
+    item = question.format("Ann", "her", "she", 4, "miles", 3)
+    docs = documents(spark, [embedded(1, question.format("Tom", "his", "he", 9, "km", "six"))])
+    # The first of the 18 tokens lies only in a window that has too few fixed words to count.
+    assert values(find_leaks(docs, benchmark(spark, (7, item))), "doc_id", "matched_tokens") == [(1, 17)]
+
+
 def test_parts_edits_and_short_items(spark):
     item = prose(100, 50)
     parts = item.split()
