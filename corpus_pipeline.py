@@ -6,12 +6,16 @@ rows of ``docs`` unchanged, with whatever columns they have. Null texts count as
 through as an empty table.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.llm import queries
 from tallyworks.llm.decontamination import drop_contaminated
 from tallyworks.llm.minhash import drop_near_duplicates
 from tallyworks.llm.staging import stage
+from tallyworks.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,9 +39,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return queries.plan_mix(docs).documents()
 
 
-def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row's token ids into the shared folder, and return its start, length and checksum."""
-    return queries.store_and_verify(docs)
+def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Write every row's token ids, by default into the shared folder, and return its start, length and checksum."""
+    return queries.store_and_verify(docs, folder)
 
 
 STAGES = [
@@ -49,9 +53,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
     """Take the folder's ``documents`` through all stages, storing each result as Parquet in the shared folder."""
+    *filters, (_, write) = STAGES
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
+    for _, apply in filters:
         docs = stage(apply(spark, docs, sf_dir))
-    return docs
+    return stage(write(spark, docs, sf_dir, token_folder))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and show how much it wrote."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--raw", required=True, help="folder of the documents, labels and benchmark tables")
+    parser.add_argument("--output", required=True, help="new folder for the token files")
+    options = parser.parse_args(arguments)
+    written = run(SparkSession.getActiveSession() or build_session(), options.raw, options.output)
+    written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()

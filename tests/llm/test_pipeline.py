@@ -1,10 +1,12 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tallyworks.llm import queries
 from tallyworks.llm.staging import stage
+from tallyworks.llm.token_store import TokenStore
 from tests.core.test_lost_executors import losing_the_executor_during_every_job
 from tests.llm.corpus import ODD_ROWS, documents, stored
 from tests.support import values
@@ -31,10 +33,11 @@ def test_every_stages_decisions_take_effect(stage_results, tiny_data):
     assert values(stage_results[-1], "doc_id") == [doc_id for doc_id, _ in mixed]
 
 
-def test_a_run_gives_the_same_tokens_when_its_work_must_be_redone(spark, tiny_data, stage_results):
+def test_a_run_gives_the_same_tokens_when_its_work_must_be_redone(spark, tiny_data, stage_results, tmp_path):
     with losing_the_executor_during_every_job(spark):
-        troubled = values(corpus_pipeline.run(spark, tiny_data))
-    assert troubled == values(stage_results[-1])
+        corpus_pipeline.main(["--raw", tiny_data, "--output", f"{tmp_path}/token files"])
+    written = TokenStore(spark, f"{tmp_path}/token files").documents()
+    assert values(written.withColumn("ids", F.crc32("ids"))) == values(stage_results[-1])
 
 
 @pytest.mark.parametrize("name, apply", corpus_pipeline.STAGES)
