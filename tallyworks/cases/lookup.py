@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyworks.cases.columns import CASE, COURT, FETCHED, NUMBER, PAYLOAD
 from tallyworks.functions.dates import wall_clock
 from tallyworks.functions.evaluation import evaluated_once
-from tallyworks.functions.json import field, is_object, list_length, parse_strict
+from tallyworks.functions.json import field, is_object, list_length, parse_strict, scalar_text
 from tallyworks.operators.dedup import latest_per_key
 from tallyworks.session import ship_with_tasks
 from tallyworks.sources.files import matching_names
@@ -84,7 +84,7 @@ def classify_answers(answers: DataFrame, now: datetime) -> DataFrame:
             "outcome",
             F.when(hit, wall_clock(now)).alias(FETCHED),
             F.when(hit, F.to_json("_source")).alias(PAYLOAD),
-            F.when(hit, field("_source", "$.grau")).alias("grau"),
+            F.when(hit, scalar_text(field("_source", "$.grau", "variant"))).alias("grau"),
             F.when(hit, list_length("_source", "$.movimentos")).alias("docket_entries"),
             "http_status",
         )
