@@ -134,9 +134,14 @@ class Warehouse:
         if self.lots.exists() and lots.dropna(subset=[LOT]).isEmpty():
             log.warning("no lots to load; the lot dimension stays as it is")
             return LotReport(0, 0)
-        loaded = self.lots.replace(build_dim_lot(lots, now), audit=partial(enforce, rules=[Unique([LOT])]))
-        refused = lookup(lots.dropna(subset=[LOT]), self.lots.read().select(LOT), [LOT], "left_anti")
-        report = LotReport(loaded, self.conflicting_lots.replace(refused))
+        set_aside = []
+
+        def audit(written: DataFrame) -> None:
+            refused = lookup(lots.dropna(subset=[LOT]), written.select(LOT), [LOT], "left_anti")
+            check = partial(enforce, written, [Unique([LOT])])
+            run_together(self.spark, check, lambda: set_aside.append(self.conflicting_lots.replace(refused)))
+
+        report = LotReport(self.lots.replace(build_dim_lot(lots, now), audit=audit), *set_aside)
         log.info("lot dimension: %s", report)
         return report
 
