@@ -90,6 +90,9 @@ class TokenStore:
                     file.writelines(dac.encode(part["doc_id"], offsets + np.arange(len(offsets)), ids, widths))
                 entry = {"file": name, "place": place, "n_tokens": len(ids), "n_documents": len(part)}
                 yield pa.RecordBatch.from_pylist([entry])
+            # The worker lives on for other jobs, and Arrow would keep the memory of the encoder's memo for it.
+            del encoder
+            pa.default_memory_pool().release_unused()
 
         texts, order = keyed_texts(docs), [F.asc_nulls_last("doc_id"), "text_hash"]
         size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
