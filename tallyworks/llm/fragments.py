@@ -17,6 +17,7 @@ from tallyworks.llm.batches import combine, differs_from_previous, raw_bytes, sl
 from tallyworks.llm.documents import KEY, KEY_SCHEMA, attach
 from tallyworks.llm.staging import stage
 from tallyworks.llm.suffix_arrays import eight_bytes
+from tallyworks.operators.joins import lookup
 
 MIN_WINDOW = 8
 MAX_FRAGMENT_WINDOWS = 2048
@@ -81,7 +82,7 @@ def shared_fragments(texts: DataFrame, window: int, group_bytes: int) -> tuple[D
     shared = outlines.groupBy("anchor").agg(uses.alias("uses"), parts.alias("parts")).where(F.col("uses") > 1)
     group = F.xxhash64("anchor", F.pmod(F.xxhash64(*KEY, "start"), F.col("parts")))
     cut = F.struct("start", "length", group.alias("group"), (F.col("parts") > 1).alias("split"))
-    wanted = outlines.join(shared.hint("shuffle_hash"), "anchor")
+    wanted = lookup(outlines, shared.hint("shuffle_hash"), ["anchor"], "inner")
     cuts = stage(wanted.groupBy(*KEY).agg(F.collect_set(cut).alias("cuts")))
     split_windows = cuts.select(F.inline("cuts")).where("split").agg(F.sum(F.col("length") - window + 1)).first()[0]
 
