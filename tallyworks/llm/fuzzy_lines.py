@@ -44,9 +44,9 @@ class LineSimilarity:
             raise ValueError("block_bits must be a multiple of 3 up to 63")
 
 
-def normal_words(line: Column | str) -> Column:
-    """A line's words in lower case. Numbers, punctuation and white space only separate them."""
-    return F.array_remove(F.split(F.regexp_replace(F.lower(line), r"[^\p{L} \p{M}]", " "), " "), "")
+def _parts(line: Column | str) -> Column:
+    """A line's words in lower case, among empty strings. Numbers, punctuation and white space only separate them."""
+    return F.split(F.regexp_replace(F.lower(line), r"[^\p{L} \p{M}]", " "), " ")
 
 
 def _in_every_lane(value: int, spacing: int) -> int:
@@ -75,7 +75,7 @@ def simhashes(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         return tops.bitwiseAND(_in_every_lane(1 << n % per_block, WIDE))
 
     distinct = lines.groupBy("node").agg(F.count("*").alias("copies"), F.first("line").alias("line"))
-    split = distinct.withColumn("words", F.array_distinct(normal_words("line")))
+    split = distinct.withColumn("words", F.array_except(_parts("line"), F.lit([""])))
     voters = F.when(F.size(words) <= MAX_VOTERS, words).otherwise(F.array(F.col("node").cast("string")))
     voters = split.select("node", "copies", F.posexplode(voters).alias("place", "word"))
     hashes = {f"hash_{draw}": F.xxhash64("hash", F.lit(draw)) for draw in range(-(-n_narrow // NARROW))}
@@ -103,8 +103,8 @@ def _total(edits: Column) -> Column:
 def is_edit_similar(one: Column, other: Column, percent: int) -> Column:
     """Whether ``percent`` of the longer of two texts needs no edit to give the other.
 
-    Spark's edit distance takes quadratic time. So equal words are first cut from both ends, which leaves the distance
-    as it is, and it is not computed at all if editing the rest word for word or piece by piece is cheap enough.
+    Spark's edit distance takes quadratic time. So it is not computed if editing word for word or piece by piece is
+    cheap enough, and otherwise only after cutting equal words from both ends, which leaves it as it is.
     """
     longer = F.greatest(F.length(one), F.length(other)).cast("bigint")
     allowed = F.floor(longer * (100 - percent) / 100).cast("int")
@@ -114,22 +114,22 @@ def is_edit_similar(one: Column, other: Column, percent: int) -> Column:
         return let(first, lambda at: F.transform(pair, lambda words: F.reverse(F.slice(words, at, F.size(words)))))
 
     def is_close(pair: Column) -> Column:
-        def cost(a: Column, b: Column) -> Column:
-            return F.when(a == b, 0).otherwise(F.greatest(F.length(a), F.length(b)) + 1)
-
         def piece(words: Column, number: Column) -> Column:
             start, end = (((number + step) * F.size(words) / pieces).cast("int") for step in (0, 1))
             return _spelled(F.slice(words, start + 1, end - start))
 
         pieces = F.floor(F.size(pair[0]) / PIECE_WORDS) + 1
-        by_word = F.zip_with(pair[0], pair[1], cost)
         numbers = F.sequence(F.lit(0), pieces - 1)
         by_piece = F.transform(numbers, lambda number: F.levenshtein(piece(pair[0], number), piece(pair[1], number)))
         exact = F.call_function("levenshtein", _spelled(pair[0]), _spelled(pair[1]), allowed)
-        return (_total(by_word) <= allowed) | (_total(by_piece) <= allowed) | (exact >= 0)
+        return (_total(by_piece) <= allowed) | (exact >= 0)
+
+    def cost(a: Column, b: Column) -> Column:
+        return F.when(a == b, 0).otherwise(F.greatest(F.length(a), F.length(b)) + 1)
 
-    pair = F.array(F.split(one, " "), F.split(other, " "))
-    return F.when(one == other, True).otherwise(let(let(let(pair, cut_and_turn), cut_and_turn), is_close))
+    both = F.split(one, " "), F.split(other, " ")
+    surely = (one == other) | (_total(F.array_remove(F.zip_with(*both, cost), 0)) <= allowed)
+    return F.when(surely, True).otherwise(let(let(let(F.array(*both), cut_and_turn), cut_and_turn), is_close))
 
 
 def _line_groups(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -139,7 +139,7 @@ def _line_groups(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     def describe(nodes: DataFrame) -> DataFrame:
         found = sift(lines, nodes, "node").dropDuplicates(["node"]).join(nodes, "node")
         found = found.join(sift(prints, nodes, "node"), "node").withColumnRenamed("blocks", "sketch")
-        return found.select("node", "sketch", F.concat_ws(" ", normal_words("line")).alias("content"))
+        return found.select("node", "sketch", F.concat_ws(" ", F.array_remove(_parts("line"), "")).alias("content"))
 
     def may_link(one: Column, other: Column) -> Column:
         differing = sum(F.bit_count(one[block].bitwiseXOR(other[block])) for block in range(similarity.blocks))
