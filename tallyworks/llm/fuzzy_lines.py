@@ -23,6 +23,7 @@ from tallyworks.operators.joins import lookup
 NARROW, WIDE = 7, 21
 MAX_VOTERS = 2**WIDE - 1
 PIECE_WORDS = 24
+STRETCH_CHARS = 16_000
 
 
 @dataclass(frozen=True)
@@ -100,11 +101,28 @@ def _total(edits: Column) -> Column:
     return F.aggregate(edits, F.lit(0), lambda total, more: total + more)
 
 
+def _distance(one: Column, other: Column) -> Column:
+    """The edit distance, summed over corresponding stretches of both texts, each of ``STRETCH_CHARS`` at most."""
+
+    def summed(texts: Column) -> Column:
+        count = F.floor(F.greatest(F.length(texts[0]), F.length(texts[1])) / STRETCH_CHARS) + 1
+
+        def stretch(text: Column, number: Column) -> Column:
+            size = F.ceil(F.length(text) / count)
+            return F.substring(text, (number * size + 1).cast("int"), size.cast("int"))
+
+        numbers = F.sequence(F.lit(0), count - 1)
+        return _total(F.transform(numbers, lambda n: F.levenshtein(stretch(texts[0], n), stretch(texts[1], n))))
+
+    return let(F.array(one, other), summed)
+
+
 def is_edit_similar(one: Column, other: Column, percent: int) -> Column:
     """Whether ``percent`` of the longer of two texts needs no edit to give the other.
 
     Spark's edit distance takes quadratic time. So it is not computed if editing word for word or piece by piece is
     cheap enough, and otherwise only after cutting equal words from both ends, which leaves it as it is.
+    If over ``STRETCH_CHARS`` remain, no edit may cross from one stretch to the next, which can only overstate it.
     """
     longer = F.greatest(F.length(one), F.length(other)).cast("bigint")
     allowed = F.floor(longer * (100 - percent) / 100).cast("int")
@@ -120,16 +138,16 @@ def is_edit_similar(one: Column, other: Column, percent: int) -> Column:
 
         pieces = F.floor(F.size(pair[0]) / PIECE_WORDS) + 1
         numbers = F.sequence(F.lit(0), pieces - 1)
-        by_piece = F.transform(numbers, lambda number: F.levenshtein(piece(pair[0], number), piece(pair[1], number)))
-        exact = F.call_function("levenshtein", _spelled(pair[0]), _spelled(pair[1]), allowed)
-        return (_total(by_piece) <= allowed) | (exact >= 0)
+        by_piece = F.transform(numbers, lambda number: _distance(piece(pair[0], number), piece(pair[1], number)))
+        return (_total(by_piece) <= allowed) | (_distance(_spelled(pair[0]), _spelled(pair[1])) <= allowed)
 
     def cost(a: Column, b: Column) -> Column:
         return F.when(a == b, 0).otherwise(F.greatest(F.length(a), F.length(b)) + 1)
 
     both = F.split(one, " "), F.split(other, " ")
     surely = (one == other) | (_total(F.array_remove(F.zip_with(*both, cost), 0)) <= allowed)
-    return F.when(surely, True).otherwise(let(let(let(F.array(*both), cut_and_turn), cut_and_turn), is_close))
+    cut = let(let(F.array(*both), cut_and_turn), cut_and_turn)
+    return (F.abs(F.length(one) - F.length(other)) <= allowed) & F.when(surely, True).otherwise(let(cut, is_close))
 
 
 def _line_groups(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -168,8 +186,8 @@ def drop_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimila
 
     Of each group the occurrence with the smallest id and then place stays. Lines without a letter always stay,
     and a null text comes back empty. Rows equal in id and text are one document and get the same result.
-    Equal lines are recognised by a 64-bit hash. A line of over two million distinct words, which no edit distance
-    could be computed for, matches only its exact copies.
+    Equal lines are recognised by a 64-bit hash. A line of over two million distinct words, more than the
+    fingerprint's counters hold, matches only its exact copies.
     """
 
     def remaining(lines: Column) -> Column:

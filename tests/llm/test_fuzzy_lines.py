@@ -30,6 +30,14 @@ def test_the_shortcuts_of_the_edit_test_change_no_verdict(spark):
         assert verdicts == [(False, False), (True, True)]
 
 
+def test_very_long_lines_are_compared_whole_stretch_by_stretch(spark):
+    found = prose(1, 5000).split()
+    shifted = ["first", *found[1:1000], *prose(2, 100).split(), *found[1000:-1], "last"]
+    variants = [shifted, found[:3000] + found[:2999:-1]]
+    pairs = spark.createDataFrame([(n, " ".join(found), " ".join(variant)) for n, variant in enumerate(variants)])
+    assert values(pairs.select("_1", is_edit_similar(pairs._2, pairs._3, 80))) == [(0, True), (1, False)]
+
+
 def test_the_first_of_similar_lines_stays_and_reordered_words_are_no_copy(spark):
     long, other = prose(1, 600), prose(2, 40)
     shuffled = " ".join(random.Random(0).sample(other.split(), 40))
