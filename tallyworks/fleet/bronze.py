@@ -55,7 +55,8 @@ def as_documents(polls: DataFrame, vetted: bool = False) -> DataFrame:
     opening = F.regexp_replace(F.to_json(header, {"ignoreNullFields": "false"}), r"\}\z", ',"data":')
     body = F.replace(F.replace("corpo", F.lit("\n"), F.lit("\t")), F.lit("\r"), F.lit("\t"))
     if not vetted:
-        body = F.concat(F.when(parse_strict("corpo").isNull(), UNSOUND).otherwise(""), body)
+        is_one_value = F.json_array_length(F.concat(F.lit("["), "corpo", F.lit("]"))) == 1
+        body = F.concat(F.when(is_one_value, "").otherwise(UNSOUND), body)
     document = F.concat(opening, F.coalesce(body, F.lit("null")), F.lit("}"))
     return polls.select(document.alias("value"), utc_day(INGESTED).alias(INGEST_DAY))
 
