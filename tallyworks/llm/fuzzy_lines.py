@@ -45,9 +45,9 @@ class LineSimilarity:
             raise ValueError("block_bits must be a multiple of 3 up to 63")
 
 
-def _parts(line: Column | str) -> Column:
-    """A line's words in lower case, among empty strings. Numbers, punctuation and white space only separate them."""
-    return F.split(F.regexp_replace(F.lower(line), r"[^\p{L} \p{M}]", " "), " ")
+def _words(line: Column | str) -> Column:
+    """A line's words in lower case. Numbers, punctuation and white space only separate them."""
+    return F.regexp_extract_all(F.lower(line), F.lit(r"[\p{L}\p{M}]+"), 0)
 
 
 def _in_every_lane(value: int, spacing: int) -> int:
@@ -76,7 +76,7 @@ def simhashes(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         return tops.bitwiseAND(_in_every_lane(1 << n % per_block, WIDE))
 
     distinct = lines.groupBy("node").agg(F.count("*").alias("copies"), F.first("line").alias("line"))
-    split = distinct.withColumn("words", F.array_except(_parts("line"), F.lit([""])))
+    split = distinct.withColumn("words", F.array_distinct(_words("line")))
     voters = F.when(F.size(words) <= MAX_VOTERS, words).otherwise(F.array(F.col("node").cast("string")))
     voters = split.select("node", "copies", F.posexplode(voters).alias("place", "word"))
     hashes = {f"hash_{draw}": F.xxhash64("hash", F.lit(draw)) for draw in range(-(-n_narrow // NARROW))}
@@ -157,7 +157,7 @@ def _line_groups(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     def describe(nodes: DataFrame) -> DataFrame:
         found = sift(lines, nodes, "node").dropDuplicates(["node"]).join(nodes, "node")
         found = found.join(sift(prints, nodes, "node"), "node").withColumnRenamed("blocks", "sketch")
-        return found.select("node", "sketch", F.concat_ws(" ", F.array_remove(_parts("line"), "")).alias("content"))
+        return found.select("node", "sketch", F.concat_ws(" ", _words("line")).alias("content"))
 
     def may_link(one: Column, other: Column) -> Column:
         differing = sum(F.bit_count(one[block].bitwiseXOR(other[block])) for block in range(similarity.blocks))
