@@ -68,6 +68,12 @@ def with_components(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
+def _in_company(members: DataFrame) -> DataFrame:
+    """The members that are not alone in their bucket. Nearly all are, so buckets are counted without their nodes."""
+    shared = stage(members.groupBy("bucket").count().where(F.col("count") > 1))
+    return stage(sift(members.select("bucket", "node"), shared, "bucket").join(shared, "bucket", "left_semi"))
+
+
 def _open_buckets(members: DataFrame, centres: int) -> DataFrame | None:
     """The members of buckets that span several components, if any; about ``centres`` of each are a ``centre``."""
     spans = F.count("*").alias("size"), F.min("component").alias("lowest"), F.max("component").alias("highest")
@@ -97,7 +103,7 @@ def link_buckets(
     to each. ``may_link`` tests two sketches; only pairs that pass are given their contents, for ``is_link``.
     """
     centres, components = 1, no_rows(members.sparkSession, "node bigint, component bigint")
-    members = _open_buckets(members.select("bucket", "node", F.col("node").alias("component")), centres)
+    members = _open_buckets(_in_company(members).withColumn("component", F.col("node")), centres)
     if members is None:
         return components
     nodes = stage(describe(members.select("node").distinct()))
