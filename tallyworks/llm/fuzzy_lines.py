@@ -24,8 +24,12 @@ NARROW, WIDE = 7, 21
 MAX_VOTERS = 2**WIDE - 1
 PIECE_WORDS = 24
 STRETCH_CHARS = 16_000
-# Spark's fastest way to aggregate holds only 2^16 keys by default, fewer than a partition has lines.
-ROOM_FOR_ALL_LINES = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19"}
+FINGERPRINT_TUNING = {
+    # Spark's fastest way to aggregate holds only 2^16 keys by default, fewer than a partition has lines.
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19",
+    # The JVM lowers the case of accented text in half the time that ICU takes.
+    "spark.sql.icu.caseMappings.enabled": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -154,7 +158,7 @@ def is_edit_similar(one: Column, other: Column, percent: int) -> Column:
 
 def _line_groups(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The ``component`` of every ``node`` that occurs more than once or is linked with another."""
-    prints = stage(simhashes(lines, similarity), ROOM_FOR_ALL_LINES)
+    prints = stage(simhashes(lines, similarity), FINGERPRINT_TUNING)
 
     def describe(nodes: DataFrame) -> DataFrame:
         found = sift(lines, nodes, "node").dropDuplicates(["node"]).join(nodes, "node")
