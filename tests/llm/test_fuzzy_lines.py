@@ -55,6 +55,13 @@ def test_the_first_of_similar_lines_stays_and_reordered_words_are_no_copy(spark)
     ]
 
 
+def test_case_and_punctuation_of_any_script_do_not_count_but_accents_do(spark):
+    lines = ["größer été", "привет мир 2", "οδός προς φως", "cafe\u0301", "\U00010428\U00010429", "é" * 300_000]
+    shouted = ["GRÖẞER, ÉTÉ!", "«ПРИВЕТ»—МИР", "ΟΔΌΣ\u00a0ΠΡΟΣ ΦΩΣ", "cafe", lines[4].upper(), lines[5].upper()]
+    result = drop_repeated_lines(documents(spark, [(1, "\n".join(lines)), (2, "\n".join(shouted))]))
+    assert values(result, "doc_id", "removed") == [(1, []), (2, [0, 1, 2, 4, 5])]
+
+
 def test_most_lines_with_one_changed_word_are_found_and_unrelated_ones_never(spark):
     originals = [prose(seed, 150) for seed in range(100)]
     variants = [edited(prose(500, 200), n, tag=prose(n, 1)) for n in range(200)]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm import linking
 from tallyworks.llm.linking import connected_components, link_buckets
+from tallyworks.llm.sieve import SIEVE_WORDS
 from tests.llm.graphs import smallest_reachable
 from tests.support import values
 
@@ -37,6 +38,12 @@ def test_links_between_members_are_found_when_the_centre_links_with_nobody(spark
     assert values(link_close_numbers(members, 3)) == moved(smallest_reachable(range(-100, 5002), links))
 
 
+def test_lone_members_are_left_out_even_where_the_sieve_lets_them_through(spark):
+    members = spark.createDataFrame([(1, 10), (1, 11), (1 + SIEVE_WORDS, 12), (2, 13)], ["bucket", "node"])
+    assert values(linking._in_company(members)) == [(1, 10), (1, 11)]
+    assert values(link_close_numbers(members.where("node > 10"), 3)) == []
+
+
 def test_a_huge_bucket_of_look_alikes_costs_one_edge_per_member(spark, monkeypatch):
     counts, star_edges = [], linking._star_edges
 
