@@ -2,8 +2,9 @@
 
 Each distinct line is normalised and gets a SimHash of its distinct words (Charikar, 2002). The fingerprint is cut
 into blocks: by the pigeonhole principle, two fingerprints that differ in fewer bits than there are blocks agree on a
-whole block. Lines that agree on any block are candidates, their edit similarity decides, and of every connected
-group of lines the first occurrence stays.
+whole block. That reaches only lines with nearly the same words, so lines also get bands of their character n-grams,
+as many as the similarity asked for takes. Lines that agree on any block or band are candidates, their edit similarity
+decides, and of every connected group of lines the first occurrence stays.
 """
 
 from dataclasses import dataclass
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.evaluation import evaluated_once, let
 from tallyworks.llm.documents import KEY, attach, key_order, keyed
+from tallyworks.llm.gram_bands import GramBands
 from tallyworks.llm.linking import link_buckets, with_components
 from tallyworks.llm.sieve import sift
 from tallyworks.llm.staging import stage
@@ -38,17 +40,25 @@ class LineSimilarity:
 
     The fingerprint has ``blocks`` blocks of ``block_bits`` bits, a multiple of 3 up to 63. More blocks find more
     distant lines; longer blocks meet fewer strangers, and should have about log2(distinct lines) bits or more. Lines
-    that share a block but differ in over ``max_differing`` of all bits have met by chance, and are not compared.
+    that share a block but differ in over ``max_differing`` of all bits have met by chance, and are compared
+    only if their n-grams are alike.
+
+    The bands of n-grams are sized to find ``recall`` of the pairs right at ``percent``, where edits are about a word
+    long. With more ``band_rows`` they meet fewer strangers, and more of them are needed.
     """
 
     percent: int = 80
     blocks: int = 6
     block_bits: int = 30
     max_differing: float = 0.25
+    recall: float = 0.99
+    band_rows: int = 3
 
     def __post_init__(self) -> None:
         if self.block_bits not in range(3, 64, 3):
             raise ValueError("block_bits must be a multiple of 3 up to 63")
+        if not (0 < self.percent <= 100 and 0 < self.recall < 1 and self.band_rows > 0):
+            raise ValueError("percent must be from 1 to 100, recall between 0 and 1, and band_rows positive")
 
 
 def _words(line: Column | str) -> Column:
@@ -159,18 +169,24 @@ def is_edit_similar(one: Column, other: Column, percent: int) -> Column:
 def _line_groups(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The ``component`` of every ``node`` that occurs more than once or is linked with another."""
     prints = stage(simhashes(lines, similarity), FINGERPRINT_TUNING)
+    bands = GramBands(similarity.percent, similarity.recall, similarity.band_rows)
+    normalised = F.concat_ws(" ", _words("line"))
+    texts = lines.dropDuplicates(["node"]).select("node", normalised.alias("text"))
+    signatures = stage(bands.signatures(texts), FINGERPRINT_TUNING)
 
     def describe(nodes: DataFrame) -> DataFrame:
         found = sift(lines, nodes, "node").dropDuplicates(["node"]).join(nodes, "node")
-        found = found.join(sift(prints, nodes, "node"), "node").withColumnRenamed("blocks", "sketch")
-        return found.select("node", "sketch", F.concat_ws(" ", _words("line")).alias("content"))
+        found = found.join(sift(prints, nodes, "node"), "node").join(sift(signatures, nodes, "node"), "node")
+        sketch = F.struct("blocks", F.col("sketch").alias("grams"))
+        return found.select("node", sketch.alias("sketch"), normalised.alias("content"))
 
     def may_link(one: Column, other: Column) -> Column:
-        differing = sum(F.bit_count(one[block].bitwiseXOR(other[block])) for block in range(similarity.blocks))
-        return differing <= similarity.max_differing * similarity.blocks * similarity.block_bits
+        differing = sum(F.bit_count(one.blocks[n].bitwiseXOR(other.blocks[n])) for n in range(similarity.blocks))
+        same_words = differing <= similarity.max_differing * similarity.blocks * similarity.block_bits
+        return same_words | bands.may_be_alike(one.grams, other.grams)
 
     blocks = prints.select("node", F.posexplode("blocks").alias("place", "block"))
-    members = blocks.withColumn("bucket", F.xxhash64("place", "block"))
+    members = blocks.select(F.xxhash64("place", "block").alias("bucket"), "node").union(bands.members(signatures))
     components = link_buckets(members, describe, may_link, partial(is_edit_similar, percent=similarity.percent))
     linked = components.select(F.explode(F.array("node", "component")))
     return stage(with_components(prints.where(F.col("copies") > 1).select("node").union(linked).distinct(), components))
@@ -193,7 +209,7 @@ def drop_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimila
     Of each group the occurrence with the smallest id and then place stays. Lines without a letter always stay,
     and a null text comes back empty. Rows equal in id and text are one document and get the same result.
     Equal lines are recognised by a 64-bit hash. A line of over two million distinct words, more than the
-    fingerprint's counters hold, matches only its exact copies.
+    fingerprint's counters hold, is found by its n-grams alone.
     """
 
     def remaining(lines: Column) -> Column:

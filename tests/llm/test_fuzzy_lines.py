@@ -70,6 +70,31 @@ def test_most_lines_with_one_changed_word_are_found_and_unrelated_ones_never(spa
     assert removed[1] == 0 and removed[2] >= 80 and 195 <= removed[3] <= 199
 
 
+def test_lines_of_ordinary_length_are_found_as_by_comparing_all_pairs(spark):
+    draw, rows = random.Random(0), []
+    for n in range(240):
+        size = (10, 20, 30, 60)[n % 4]
+        line = prose(n, size)
+        # Made-up damage: one word replaced, as many words as the threshold allows, or typing errors.
+        typos = draw.sample(range(len(line)), len(line) // 14)
+        variants = (
+            edited(line, draw.randrange(size)),
+            edited(line, *draw.sample(range(size), size // 5), tag=prose(1000 + n, 1)[:5]),
+            "".join("x" if place in typos else letter for place, letter in enumerate(line)),
+        )
+        rows += [(n, line), (240 + n, variants[n % 3])]
+    docs = documents(spark, rows)
+    pairs = docs.select("doc_id", "text").crossJoin(docs.select("doc_id", "text").toDF("earlier", "other"))
+    allowed = (F.greatest(F.length("text"), F.length("other")) / 5).cast("int")
+    close = F.call_function("levenshtein", F.col("text"), F.col("other"), allowed) >= 0
+    wanted = set(values(pairs.where((F.col("earlier") < F.col("doc_id")) & close), "doc_id"))
+    found = set(values(repeated_lines(docs), "doc_id"))
+    assert len(wanted) > 220 and found <= wanted
+    for case in range(12):
+        alike = {n for n in wanted if n % 12 == case}
+        assert len(found & alike) >= 0.9 * len(alike), f"{len(found)} of {len(wanted)} found in all"
+
+
 def test_odd_rows_come_back_whole_unless_they_repeat_a_line(spark):
     extra = [(None, f"new line\n{prose(9009, 30)}\n"), (9100, "same\n" * 20_000)]
     result = values(drop_repeated_lines(documents(spark, ODD_ROWS + extra)), "doc_id", "text")
