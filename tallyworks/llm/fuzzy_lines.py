@@ -25,7 +25,7 @@ from tallyworks.operators.joins import lookup
 NARROW, WIDE = 7, 21
 MAX_VOTERS = 2**WIDE - 1
 PIECE_WORDS = 24
-STRETCH_CHARS = 16_000
+STRETCH_CHARS, ANCHOR_CHARS = 1_000, 32
 FINGERPRINT_TUNING = {
     # Spark's fastest way to aggregate holds only 2^16 keys by default, fewer than a partition has lines.
     "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19",
@@ -117,28 +117,39 @@ def _total(edits: Column) -> Column:
     return F.aggregate(edits, F.lit(0), lambda total, more: total + more)
 
 
-def _distance(one: Column, other: Column) -> Column:
-    """The edit distance, summed over corresponding stretches of both texts, each of ``STRETCH_CHARS`` at most."""
+def _distance_bound(one: Column, other: Column) -> Column:
+    """An upper bound of the edit distance: its sum over corresponding stretches of about ``STRETCH_CHARS``.
+
+    The shorter text is cut evenly, and the longer where it has the words after each cut, so an insertion is paid once.
+    """
 
     def summed(texts: Column) -> Column:
         count = F.floor(F.greatest(F.length(texts[0]), F.length(texts[1])) / STRETCH_CHARS) + 1
 
-        def stretch(text: Column, number: Column) -> Column:
-            size = F.ceil(F.length(text) / count)
-            return F.substring(text, (number * size + 1).cast("int"), size.cast("int"))
+        def even_cut(text: Column, number: Column) -> Column:
+            return (number * F.length(text) / count).cast("int") + 1
+
+        def anchored_cut(number: Column) -> Column:
+            anchor = F.substring(texts[0], even_cut(texts[0], number), ANCHOR_CHARS)
+            found = F.when(number % count > 0, F.position(anchor, texts[1]))
+            return let(found, lambda at: F.when(at > 0, at).otherwise(even_cut(texts[1], number)))
+
+        def edits(cuts: Column, n: Column) -> Column:
+            ours = F.substring(texts[0], even_cut(texts[0], n), even_cut(texts[0], n + 1) - even_cut(texts[0], n))
+            return F.levenshtein(ours, F.substring(texts[1], cuts[n], cuts[n + 1] - cuts[n]))
 
-        numbers = F.sequence(F.lit(0), count - 1)
-        return _total(F.transform(numbers, lambda n: F.levenshtein(stretch(texts[0], n), stretch(texts[1], n))))
+        anchored = F.sort_array(F.transform(F.sequence(F.lit(0), count), anchored_cut))
+        return let(anchored, lambda cuts: _total(F.transform(F.sequence(F.lit(0), count - 1), partial(edits, cuts))))
 
-    return let(F.array(one, other), summed)
+    return let(F.array_sort(F.array(one, other), lambda a, b: F.length(a) - F.length(b)), summed)
 
 
 def is_edit_similar(one: Column, other: Column, percent: int) -> Column:
     """Whether ``percent`` of the longer of two texts needs no edit to give the other.
 
-    Spark's edit distance takes quadratic time. So it is not computed if editing word for word or piece by piece is
-    cheap enough, and otherwise only after cutting equal words from both ends, which leaves it as it is.
-    If over ``STRETCH_CHARS`` remain, no edit may cross from one stretch to the next, which can only overstate it.
+    Spark's edit distance takes quadratic time. So it is not computed if editing word for word, piece by piece or
+    stretch by stretch is cheap enough, and otherwise only after cutting equal words from both ends, which leaves it
+    as it is. Those shortcuts only ever accept, so the verdict is exact at any length.
     """
     longer = F.greatest(F.length(one), F.length(other)).cast("bigint")
     allowed = F.floor(longer * (100 - percent) / 100).cast("int")
@@ -154,8 +165,10 @@ def is_edit_similar(one: Column, other: Column, percent: int) -> Column:
 
         pieces = F.floor(F.size(pair[0]) / PIECE_WORDS) + 1
         numbers = F.sequence(F.lit(0), pieces - 1)
-        by_piece = F.transform(numbers, lambda number: _distance(piece(pair[0], number), piece(pair[1], number)))
-        return (_total(by_piece) <= allowed) | (_distance(_spelled(pair[0]), _spelled(pair[1])) <= allowed)
+        by_piece = F.transform(numbers, lambda number: _distance_bound(piece(pair[0], number), piece(pair[1], number)))
+        texts = _spelled(pair[0]), _spelled(pair[1])
+        by_stretch = (F.length(texts[0]) > STRETCH_CHARS) & (_distance_bound(*texts) <= allowed)
+        return (_total(by_piece) <= allowed) | by_stretch | (F.call_function("levenshtein", *texts, allowed) >= 0)
 
     def cost(a: Column, b: Column) -> Column:
         return F.when(a == b, 0).otherwise(F.greatest(F.length(a), F.length(b)) + 1)

@@ -38,6 +38,21 @@ def test_very_long_lines_are_compared_whole_stretch_by_stretch(spark):
     assert values(pairs.select("_1", is_edit_similar(pairs._2, pairs._3, 80))) == [(0, True), (1, False)]
 
 
+def test_a_long_insertion_is_paid_once_in_a_very_long_line(spark):
+    line = prose(1, 4500)
+    longer = f"{prose(2, 800)} {line} last"
+    pairs = spark.createDataFrame([(line, longer), (longer, line)])
+    assert values(pairs.select(is_edit_similar(pairs._1, pairs._2, 80))) == [(True,), (True,)]
+
+
+def test_long_lines_without_a_shared_anchor_get_the_exact_verdict(spark):
+    line = prose(1, 700)
+    # Made-up damage: every twentieth character is replaced.
+    typed = "".join("é" if place % 20 == 0 else letter for place, letter in enumerate(line))
+    pairs = spark.createDataFrame([(n, line, f"{prose(2, n)} {typed} last") for n in (110, 160)])
+    assert values(pairs.select("_1", is_edit_similar(pairs._2, pairs._3, 80))) == [(110, True), (160, False)]
+
+
 def test_the_first_of_similar_lines_stays_and_reordered_words_are_no_copy(spark):
     long, other = prose(1, 600), prose(2, 40)
     shuffled = " ".join(random.Random(0).sample(other.split(), 40))
