@@ -21,6 +21,7 @@ from tallyworks.llm.sieve import sift
 from tallyworks.llm.staging import stage
 from tallyworks.operators.joins import lookup
 
+LETTER = r"[\p{L}\p{M}]"
 # The bits of one vote count, in a run of words and in a whole line.
 NARROW, WIDE = 7, 21
 MAX_VOTERS = 2**WIDE - 1
@@ -63,7 +64,7 @@ class LineSimilarity:
 
 def _words(line: Column | str) -> Column:
     """A line's words in lower case. Numbers, punctuation and white space only separate them."""
-    return F.regexp_extract_all(F.lower(line), F.lit(r"[\p{L}\p{M}]+"), 0)
+    return F.regexp_extract_all(F.lower(line), F.lit(f"{LETTER}+"), 0)
 
 
 def _in_every_lane(value: int, spacing: int) -> int:
@@ -202,7 +203,9 @@ def _line_groups(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     members = blocks.select(F.xxhash64("place", "block").alias("bucket"), "node").union(bands.members(signatures))
     components = link_buckets(members, describe, may_link, partial(is_edit_similar, percent=similarity.percent))
     linked = components.select(F.explode(F.array("node", "component")))
-    return stage(with_components(prints.where(F.col("copies") > 1).select("node").union(linked).distinct(), components))
+    numbers = lines.where(~F.col("line").rlike(LETTER) & F.col("line").rlike(r"\p{N}"))
+    counts = prints.select("node", "copies").union(numbers.groupBy("node").count())
+    return stage(with_components(counts.where(F.col("copies") > 1).select("node").union(linked).distinct(), components))
 
 
 def repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
@@ -219,8 +222,9 @@ def repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity(
 def drop_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
     """Per row: ``doc_id``, ``n_removed``, the ``removed`` places and the remaining ``text``.
 
-    Of each group the occurrence with the smallest id and then place stays. Lines without a letter always stay,
-    and a null text comes back empty. Rows equal in id and text are one document and get the same result.
+    Of each group the occurrence with the smallest id and then place stays. A line with digits but no letter
+    matches only its exact copies, and a line with neither always stays.
+    A null text comes back empty. Rows equal in id and text are one document and get the same result.
     Equal lines are recognised by a 64-bit hash. A line of over two million distinct words, more than the
     fingerprint's counters hold, is found by its n-grams alone.
     """

@@ -116,6 +116,13 @@ def test_odd_rows_come_back_whole_unless_they_repeat_a_line(spark):
     assert result == ordered([(n, text or "") for n, text in ODD_ROWS] + [(None, "new line\n"), (9100, "same\n")])
 
 
+def test_lines_of_numbers_go_only_where_they_repeat_exactly(spark):
+    # The phone number, address and dates are made up for the test.
+    lines = ["+1 555 0100", "192.0.2.1", "2021-03-04", "٣ | ٤", "---", ""]
+    rows = [(1, "\n".join([*lines, lines[0]])), (2, "\n".join([*lines, "2021-03-05", "2021/03/04"]))]
+    assert values(drop_repeated_lines(documents(spark, rows)), "doc_id", "removed") == [(1, [6]), (2, [0, 1, 2, 3])]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert values(drop_repeated_lines(documents(spark, []))) == []
 
