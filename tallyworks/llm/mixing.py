@@ -122,7 +122,7 @@ class Mix:
         weights = [weights.get(name, 0) for name in self._names]
         self._targets = capped_targets(self._sizes, weights, settings.volume, settings.max_passes)
         self._blocks = round(sum(self._targets) / settings.block_words)
-        self._lined_up = _line_up(sizes, max((row.rows for row in totals), default=0), settings.seed)
+        self._lined_up = stage(_line_up(sizes, max((row.rows for row in totals), default=0), settings.seed))
 
     def sources(self) -> DataFrame:
         """Per source: ``source_size``, ``target``, its ``blocks`` and the words ``granted`` by them.
@@ -150,15 +150,17 @@ class Mix:
         return shards.mapInArrow(apportion, "shard bigint, source string, first_block bigint, blocks bigint")
 
     def report(self) -> DataFrame:
-        """Per row: its key, ``source``, ``size``, ``source_size``, ``target`` and the words ``taken``, with repeats."""
-        size, granted = F.col("size"), F.col("granted")
-        passes = _whole(granted, F.col("source_size"))
-        last_pass = F.greatest(F.lit(0), F.least(size, granted - passes * F.col("source_size") - F.col("offset")))
-        taken = (passes * size + last_pass).alias("taken")
-        return self._placed().select(*KEY, "source", "size", "source_size", "target", taken)
+        """Per row: its key, ``source``, ``size``, ``source_size``, ``target`` and the words ``taken``, with repeats.
+
+        What is taken from a row is the sum of its ``pieces`` over all shards.
+        """
+        row = (*KEY, "source", "copy")
+        filled = stage(self.pieces().groupBy(*row).agg(F.sum("n_words").alias("taken")))
+        taken = F.coalesce("taken", F.lit(0)).alias("taken")
+        return attach(self._placed(), filled, on=row).select(*KEY, "source", "size", "source_size", "target", taken)
 
     def pieces(self) -> DataFrame:
-        """What fills each ``shard``: per document and ``pass``, ``n_words`` words from ``first_word`` on.
+        """What fills each ``shard``: per document, ``copy`` and ``pass``, ``n_words`` words from ``first_word`` on.
 
         Documents meet quotas on stretches of their source's words, about one shard's quota long, which spreads a
         large source over as many tasks as there are shards.
@@ -174,14 +176,14 @@ class Mix:
 
         passes = self._placed().withColumn("pass", F.explode(F.lit(list(range(self._settings.max_passes)))))
         start = F.col("pass") * F.col("source_size") + F.col("offset")
-        uses = on_stretches(passes, start, F.col("size"), "use", *KEY, "pass", granted)
+        uses = on_stretches(passes, start, F.col("size"), "use", *KEY, "copy", "pass", granted)
         quotas = self._with_source(self.quotas())
         quotas = on_stretches(quotas, F.col("first_block") * block, F.col("blocks") * block, "quota", "shard")
         first, end = F.greatest("use_start", "quota_start"), F.least("use_end", "quota_end")
         met = attach(uses, quotas, "inner", on=("source", "stretch"))
         met = met.where((first < end) & (_whole(first, stretch) == F.col("stretch")))
         words = (first - F.col("use_start")).alias("first_word"), (end - first).alias("n_words")
-        return met.select("shard", "source", *KEY, "pass", *words)
+        return met.select("shard", "source", *KEY, "copy", "pass", *words)
 
     def documents(self) -> DataFrame:
         """The input rows, each as often as the mix takes it.

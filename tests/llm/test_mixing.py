@@ -71,6 +71,15 @@ def test_pieces_fill_every_shards_quota_and_add_up_to_what_is_taken(spark):
     assert by_source[("unwanted",)] == 0
 
 
+def test_the_report_and_the_documents_hold_what_the_shards_quotas_take(spark, monkeypatch):
+    docs = documents(spark, [(n, prose(n, 8), "hot") for n in range(200)])
+    mix = Mix(docs, WEIGHTS, SMALL)
+    first_shard = mix.quotas().where("shard = 0")
+    monkeypatch.setattr(mix, "quotas", lambda: first_shard)
+    assert sum(row.taken for row in mix.report().collect()) == 50 * 8
+    assert mix.documents().count() == 50
+
+
 def test_the_plan_depends_on_the_seed_and_not_on_the_layout(spark, monkeypatch):
     plan = values(Mix(documents(spark, ROWS), WEIGHTS, SMALL).report())
     monkeypatch.setattr(mixing, "LANE_ROWS", 1)
