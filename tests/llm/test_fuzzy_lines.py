@@ -3,7 +3,14 @@ import random
 from pyspark.sql import functions as F
 
 from tallyworks.llm import queries
-from tallyworks.llm.fuzzy_lines import LineSimilarity, drop_repeated_lines, is_edit_similar, repeated_lines, simhashes
+from tallyworks.llm.fuzzy_lines import (
+    LineSimilarity,
+    drop_repeated_lines,
+    ends_differ,
+    is_edit_similar,
+    repeated_lines,
+    simhashes,
+)
 from tests.llm.corpus import ODD_ROWS, documents, edited, ordered, prose, stored
 from tests.support import frame, values
 
@@ -145,3 +152,20 @@ def test_the_query_removes_every_exact_repeat_and_otherwise_only_near_ones(spark
     assert near
     for line in near:
         assert any(len(known[line] & known[other]) >= 0.7 * len(known[line]) for other in seen - {line})
+
+
+def test_unrelated_lines_are_told_apart_by_their_ends_and_close_ones_never(spark):
+    draw, rows = random.Random(0), []
+    for n in range(300):
+        line = prose(n, 60)
+        # Made-up damage: about as many foreign characters as are allowed, all at one end.
+        foreign, lost = prose(1000 + n, 60)[: len(line) // 5 + draw.randint(-8, 30)], draw.randint(0, len(line) // 4)
+        damaged = foreign + line[lost:] if n % 2 else line[: len(line) - lost] + foreign
+        rows += [(True, line, prose(2000 + n, 60)), (False, line, damaged)]
+    pairs = spark.createDataFrame(rows, "unrelated boolean, one string, other string")
+    allowed = (F.greatest(F.length("one"), F.length("other")) / 5).cast("int")
+    close, apart = F.levenshtein("one", "other") <= allowed, ends_differ(pairs.one, pairs.other, allowed)
+    found = values(pairs.select("unrelated", close, apart, is_edit_similar(pairs.one, pairs.other, 80)))
+    assert all(similar == close and not (close and apart) for _, close, apart, similar in found)
+    assert sum(close for _, close, _, _ in found) > 100
+    assert sum(apart for unrelated, _, apart, _ in found if unrelated) > 290
