@@ -25,7 +25,9 @@ def apply_newest_payloads(cases: DataFrame, log: DataFrame, how: str = "left") -
     new = F.col("_new")
     refreshed = new.isNotNull()
     details = {name: F.when(refreshed, new[name]).otherwise(F.col(name)) for name in DETAIL_COLUMNS}
-    return cases.join(statuses, "id", how).withColumns({**details, "refreshed": refreshed}).drop("_new")
+    # Both sides grow with the registry, and compress so well that Spark would take them for small enough to broadcast.
+    joined = cases.join(statuses.hint("merge"), "id", how)
+    return joined.withColumns({**details, "refreshed": refreshed}).drop("_new")
 
 
 def was_unreadable() -> Column:

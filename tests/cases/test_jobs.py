@@ -11,7 +11,7 @@ from tallyworks.sources.raw import CASES, CUSTOMERS, REQUESTS, STATUS_LOG, RawTa
 from tallyworks.streaming.cases import stream_refresh_cases, watched_registry
 from tallyworks.streaming.files import arriving_rows, drain
 from tests.cases.records import case, june, number, request, status
-from tests.support import frame, values
+from tests.support import frame, plans_of, values
 
 
 @pytest.fixture
@@ -113,3 +113,14 @@ def test_streamed_payloads_count_by_fetch_time_and_not_by_arrival(spark, tmp_pat
         (3, june(5), True, "G3"),
         (4, None, False, "stored"),
     ]
+
+
+def test_a_streamed_refresh_broadcasts_neither_cases_nor_payloads(spark, tmp_path):
+    cases, registry = frame(spark, CASES, case(1), case(2)), f"{tmp_path}/registry"
+    inbox = Inbox(spark, f"{tmp_path}/inbox", f"{tmp_path}/index")
+    frame(spark, STATUS_LOG, status(1, june(5), {"grau": "G2"})).write.parquet(inbox.folder)
+    inbox.register()
+    job = stream_refresh_cases(arriving_rows(inbox, STATUS_LOG), cases, registry, f"{tmp_path}/progress")
+    joins = [plan for plan in plans_of(spark, lambda: drain(job)) if "Join" in plan]
+    assert joins and not any("Broadcast" in plan for plan in joins)
+    assert values(watched_registry(cases, registry).read(), "id", "grau") == [(1, "G2"), (2, None)]
