@@ -3,19 +3,22 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.inventory.columns import GRAIN, LOT, PRODUCT, ROOM, SERIES, WEEK
 from tallyworks.inventory.dimensions import agreed_lots
-from tallyworks.operators.dedup import distinct_members, latest_period_rows, least_per_key
+from tallyworks.operators.dedup import distinct_members, latest_period_rows, nulls_last
 from tallyworks.operators.joins import fan_out, lookup
+from tallyworks.operators.packing import in_runs, pack, unpack
 from tallyworks.sources.raw import LEDGER, LOTS, PRODUCTS, ROOMS, RawTables
 
 # Also the order that decides between rival rows: the lowest closing balance is the cautious choice.
 MEASURES = ("saldo_final", "saidas", "entradas", "saldo_inicial", "valor_venda_unitario", "ruptura_estoque")
 
 _MONTH = "mes_referencia"
+_LIMITS = ("limite_inferior", "limite_superior")
+_ROOM_YEAR = "_room_year"
 
 
 class Dimensions(NamedTuple):
@@ -35,24 +38,46 @@ class Dimensions(NamedTuple):
         )
 
 
+def _keys_of(members: DataFrame, natural_key: str) -> DataFrame:
+    return members.select(natural_key, *[name for name in members.columns if name.endswith("_key")])
+
+
 def resolve_dimension_keys(moves: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Keep the rows whose room, product and lot are all known, and add any surrogate keys."""
-    for members, natural_key in zip(dimensions, (ROOM, PRODUCT, LOT)):
-        surrogate = [name for name in members.columns if name.endswith("_key")]
-        moves = lookup(moves, members.select(natural_key, *surrogate), [natural_key], "inner")
-    return moves
+    """Keep the rows whose room, product and lot are all known, and add any surrogate keys.
+
+    Lots grow with the ledger, so they are never broadcast. The result is partitioned by lot.
+    """
+    moves = lookup(moves, _keys_of(dimensions.rooms, ROOM), [ROOM], "inner")
+    moves = lookup(moves, _keys_of(dimensions.products, PRODUCT), [PRODUCT], "inner")
+    return lookup(in_runs(moves, LOT), _keys_of(dimensions.lots, LOT).hint("shuffle_hash"), [LOT], "inner")
+
 
+def _deciding(measures: Sequence[str]) -> Sequence[str]:
+    """Tie-breakers that rank below all of ``measures`` cannot change them, and are neither read nor shuffled."""
+    return MEASURES[: max((MEASURES.index(name) + 1 for name in measures), default=0)]
 
-def dedup_fact_grain(ledger: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+
+def _dated(ledger: DataFrame, measures: Sequence[str]) -> DataFrame:
+    return ledger.select(WEEK, *SERIES, LOT, *_deciding(measures)).where(F.isnotnull(WEEK))
+
+
+def dedup_fact_grain(
+    ledger: DataFrame, measures: Sequence[str] = MEASURES, carried: Sequence[str] = (), first: Sequence[str] = (LOT,)
+) -> DataFrame:
     """One dated ledger row per series, lot and week, with the named measures.
 
-    Tie-breakers that rank below all of those cannot change them, and are neither read nor shuffled.
+    Rows that are partitioned by the columns in ``first`` are not shuffled again, and come out in that order.
+    Those columns, and the ``carried`` ones that are returned too, must follow from the series, lot and week.
     """
-    deciding = MEASURES[: max((MEASURES.index(name) + 1 for name in measures), default=0)]
-    dated = ledger.select(*GRAIN, *deciding).where(F.isnotnull(WEEK))
-    # The lot leads the key because it is the most selective column, which makes the sort cheapest.
-    unique = least_per_key(dated, [LOT, WEEK, *SERIES], deciding) if deciding else dated.distinct()
-    return unique.select(*GRAIN, *measures)
+    dated, keys = ledger.where(F.isnotnull(WEEK)), dict.fromkeys([*first, *GRAIN, *carried])
+    if not measures:
+        return dated.select(*keys).distinct().select(*GRAIN, *carried)
+    unique = dated.groupBy(*keys).agg(F.min(nulls_last(_deciding(measures))).alias("_least"))
+    return unique.select(*GRAIN, *[f"_least.{name}" for name in measures], *carried)
+
+
+def _added_columns(rows: DataFrame) -> list[str]:
+    return [name for name in rows.columns if name not in (*GRAIN, *MEASURES, _ROOM_YEAR)]
 
 
 def resolved_movements(ledger: DataFrame, dimensions: Dimensions, measures: Sequence[str] = MEASURES) -> DataFrame:
@@ -65,11 +90,26 @@ def weekly_movements(raw: RawTables, measures: Sequence[str] = MEASURES) -> Data
     return resolved_movements(raw[LEDGER], Dimensions.from_raw(raw), measures)
 
 
+def _room_year(day: str) -> Column:
+    """A number that orders rows by year and then by room, so that a sort seldom has to look further."""
+    return F.year(day) * F.lit(2**32) + F.pmod(ROOM, F.lit(2**32))
+
+
+def _with_limits(rows: DataFrame, limits: DataFrame) -> DataFrame:
+    """``attach_monthly_limits``, with the ``_ROOM_YEAR`` that partitions the result together with the series.
+
+    Limits are joined a year at a time, which keeps a lot's rows together in the shuffle and in what is stored.
+    """
+    lowest = [F.min(F.when(F.col("_month") == month, nulls_last(_LIMITS))) for month in range(1, 13)]
+    on_the_first = limits.where(F.dayofmonth(_MONTH) == 1).withColumn("_month", F.month(_MONTH))
+    yearly = on_the_first.groupBy(_room_year(_MONTH).alias(_ROOM_YEAR), *SERIES).agg(F.array(*lowest).alias("_months"))
+    joined = lookup(rows.withColumn(_ROOM_YEAR, _room_year(WEEK)), yearly.hint("shuffle_hash"), [_ROOM_YEAR, *SERIES])
+    return joined.withColumns({name: F.element_at("_months", F.month(WEEK))[name] for name in _LIMITS}).drop("_months")
+
+
 def attach_monthly_limits(rows: DataFrame, limits: DataFrame) -> DataFrame:
     """Add the lowest limits that are dated the first day of each row's month; they never add or remove a row."""
-    on_the_first = limits.where(F.dayofmonth(_MONTH) == 1)
-    lowest = least_per_key(on_the_first, [*SERIES, _MONTH], ["limite_inferior", "limite_superior"])
-    return lookup(rows.withColumn(_MONTH, F.trunc(WEEK, "month")), lowest, [*SERIES, _MONTH]).drop(_MONTH)
+    return _with_limits(rows, limits).drop(_ROOM_YEAR)
 
 
 def repeat_per_lower_limit(rows: DataFrame, limits: DataFrame) -> DataFrame:
@@ -79,8 +119,14 @@ def repeat_per_lower_limit(rows: DataFrame, limits: DataFrame) -> DataFrame:
 
 
 def build_weekly_stock(ledger: DataFrame, dimensions: Dimensions, limits: DataFrame) -> DataFrame:
-    """The weekly fact: one row per series, lot and week, with the limits of its month."""
-    return attach_monthly_limits(resolved_movements(ledger, dimensions), limits)
+    """The weekly fact: one row per series, lot and week, with the limits of its month.
+
+    Rivals are settled last, where the join with the limits has brought them together.
+    Each partition is in order of year and then of series.
+    """
+    resolved = resolve_dimension_keys(pack(_dated(ledger, MEASURES), MEASURES), dimensions)
+    rows = unpack(_with_limits(in_runs(resolved, LOT), limits), MEASURES)
+    return dedup_fact_grain(rows, MEASURES, _added_columns(rows), first=[_ROOM_YEAR, *SERIES])
 
 
 def build_current_stock(ledger: DataFrame, dimensions: Dimensions, limits: DataFrame) -> DataFrame:

@@ -25,6 +25,11 @@ def least_per_key(rows: DataFrame, keys: Sequence[str], columns: Sequence[str])
     return dedup_keep_first(rows, keys, [F.asc_nulls_last(name) for name in columns])
 
 
+def nulls_last(columns: Sequence[str]) -> Column:
+    """A struct that holds ``columns`` by name, and whose minimum is the row that ``least_per_key`` would choose."""
+    return F.struct(*[part for name in columns for part in (F.isnull(name).alias(f"no_{name}"), F.col(name))])
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The row of each key that is greatest by ``columns``; a null loses against any value."""
     return dedup_keep_first(rows, keys, [F.desc_nulls_last(name) for name in columns])

@@ -30,13 +30,16 @@ from tallyworks.operators.joins import lookup
 from tallyworks.operators.keys import greatest_key, number_in_order, with_row_key
 from tallyworks.operators.merge import with_audit_columns
 from tallyworks.operators.tally import Tally
-from tallyworks.session import prepare, run_together
+from tallyworks.session import prepare, run_together, task_sizes, tuned
 from tallyworks.sources.master_csv import read_master_csv
 from tallyworks.sources.raw import LEDGER, LIMITS, LOTS, PRODUCTS, ROOMS, SCHEMAS, RawTables
 from tallyworks.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+# Ledger rows take about twenty times their stored size in a sort, which larger tasks would spill.
+_SORTING_TASKS = task_sizes(read="32m", shuffled="8m")
+
 
 class LotReport(NamedTuple):
     """Outcome of a rebuild of the lot dimension."""
@@ -168,10 +171,12 @@ class Warehouse:
     def rebuild_weekly(self, raw: RawTables, now: datetime) -> int:
         """Replace the weekly fact, keyed by the stored dimensions.
 
-        Each file is in date order, so that readers of recent weeks can skip most of it.
+        Each file is in order of year, so that readers of recent weeks can skip most of it, and then of
+        series, so that ids and keys take little room.
         """
-        rows = build_weekly_stock(raw[LEDGER], self.dimensions(), raw[LIMITS]).sortWithinPartitions(WEEK)
-        return self.weekly.replace(with_row_key(with_audit_columns(rows, now), "fact_key"))
+        rows = build_weekly_stock(raw[LEDGER], self.dimensions(), raw[LIMITS])
+        with tuned(self.spark, _SORTING_TASKS):
+            return self.weekly.replace(with_row_key(with_audit_columns(rows, now), "fact_key"))
 
     def rebuild_current(self, raw: RawTables, now: datetime) -> int:
         """Replace the current stock fact, keyed by the stored dimensions."""
@@ -247,7 +252,7 @@ class Warehouse:
         )
 
     def _table(self, name: str, schema: str) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", schema)
+        return Table(self.spark, f"{self.folder}/{name}", schema, compression="zstd")
 
     @staticmethod
     def _upsert(table: Table, dimension: MasterDimension, exports: DataFrame, now: datetime) -> None:
