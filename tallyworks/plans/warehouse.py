@@ -232,22 +232,24 @@ class Warehouse:
 
     def control_row(self, name: str, rows: DataFrame, control: str, *more: Column) -> DataFrame:
         """One row of ``control_totals``, for any table. Every surrogate key among its columns is checked."""
-        owners = {
-            "sala_key": self.rooms,
-            "medicamento_key": self.products,
-            "lote_key": self.lots,
-            "tempo_key": self.calendar,
-        }
+        owners = {"sala_key": self.rooms, "medicamento_key": self.products, "tempo_key": self.calendar}
         orphaned = F.lit(False)
         for key, owner in owners.items():
             if key in rows.columns and owner.name != name:
                 known = owner.read().select(key, F.lit(True).alias(f"has_{key}"))
                 rows, orphaned = lookup(rows, known, [key]), orphaned | F.isnull(f"has_{key}")
+        orphans = F.count_if(orphaned)
+        if "lote_key" in rows.columns and name != self.lots.name:
+            # Lots are too many to broadcast, so only each lot's number of rows is shuffled to meet them.
+            per_lot = rows.where(~orphaned).groupBy("lote_key").count()
+            lots = self.lots.read().select("lote_key", F.lit(True).alias("known")).hint("merge")
+            unknown = per_lot.join(lots, "lote_key", "left").where(F.isnull("known"))
+            orphans += unknown.agg(total("count")).scalar()
         return rows.agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
             total(control).cast("decimal(38,4)").alias("control_total"),
-            F.count_if(orphaned).alias("orphan_rows"),
+            orphans.alias("orphan_rows"),
             *more,
         )
 

@@ -14,7 +14,7 @@ from tallyworks.sources.inbox import Inbox
 from tallyworks.sources.raw import FLOWS, LEDGER, LIMITS, LOTS, PRODUCTS, ROOMS, RawTables
 from tallyworks.streaming.files import arriving_rows, drain
 from tallyworks.streaming.ledger import series_states, stream_series_state
-from tests.support import assert_matches_sql, frame, values
+from tests.support import assert_matches_sql, executed_plan, frame, values
 
 TODAY = date(2026, 7, 6)
 JUNE, JULY = datetime(2026, 6, 1), datetime(2026, 7, 6)
@@ -130,3 +130,13 @@ def test_a_whole_run_keeps_wide_quantities_and_its_published_keys_outlast_a_refr
     older = frame(spark, LEDGER, {"semana_referencia": date(2001, 1, 1)})
     job.warehouse.refresh(raw.replacing(**{LEDGER: raw[LEDGER].union(older)}), later)
     assert named_by_keys() == published
+
+
+def test_orphans_count_once_and_meet_the_lots_as_one_row_per_lot(spark, warehouse):
+    warehouse.rooms.replace(frame(spark, warehouse.rooms.schema, {"sala_key": 1}))
+    warehouse.lots.replace(frame(spark, warehouse.lots.schema, {"lote_key": 1}))
+    keys = [(1, 1), (1, 1), (1, 2), (1, 2), (1, None), (2, 1), (2, 2)]
+    rows = [{"sala_key": room, "lote_key": lot, "units": 2} for room, lot in keys]
+    report = warehouse.control_row("fact", frame(spark, "sala_key bigint, lote_key bigint, units int", *rows), "units")
+    assert values(report) == [("fact", 7, 14, 5)]
+    assert "Join [lote_key" not in executed_plan(report)
