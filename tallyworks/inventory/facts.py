@@ -42,14 +42,21 @@ def _keys_of(members: DataFrame, natural_key: str) -> DataFrame:
     return members.select(natural_key, *[name for name in members.columns if name.endswith("_key")])
 
 
+def _resolve_series(moves: DataFrame, dimensions: Dimensions) -> DataFrame:
+    moves = lookup(moves, _keys_of(dimensions.rooms, ROOM), [ROOM], "inner")
+    return lookup(moves, _keys_of(dimensions.products, PRODUCT), [PRODUCT], "inner")
+
+
+def _resolve_lots(moves: DataFrame, dimensions: Dimensions) -> DataFrame:
+    return lookup(in_runs(moves, LOT), _keys_of(dimensions.lots, LOT).hint("shuffle_hash"), [LOT], "inner")
+
+
 def resolve_dimension_keys(moves: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Keep the rows whose room, product and lot are all known, and add any surrogate keys.
 
     Lots grow with the ledger, so they are never broadcast. The result is partitioned by lot.
     """
-    moves = lookup(moves, _keys_of(dimensions.rooms, ROOM), [ROOM], "inner")
-    moves = lookup(moves, _keys_of(dimensions.products, PRODUCT), [PRODUCT], "inner")
-    return lookup(in_runs(moves, LOT), _keys_of(dimensions.lots, LOT).hint("shuffle_hash"), [LOT], "inner")
+    return _resolve_lots(_resolve_series(moves, dimensions), dimensions)
 
 
 def _deciding(measures: Sequence[str]) -> Sequence[str]:
@@ -121,12 +128,13 @@ def repeat_per_lower_limit(rows: DataFrame, limits: DataFrame) -> DataFrame:
 def build_weekly_stock(ledger: DataFrame, dimensions: Dimensions, limits: DataFrame) -> DataFrame:
     """The weekly fact: one row per series, lot and week, with the limits of its month.
 
-    Rivals are settled last, where the join with the limits has brought them together.
-    Each partition is in order of year and then of series.
+    Rivals are settled where the join with the limits has brought them together. Room and product keys are added
+    after that, so that neither shuffle carries them. Each partition is in order of year and then of series.
     """
-    resolved = resolve_dimension_keys(pack(_dated(ledger, MEASURES), MEASURES), dimensions)
+    resolved = _resolve_lots(pack(_dated(ledger, MEASURES), MEASURES), dimensions)
     rows = unpack(_with_limits(in_runs(resolved, LOT), limits), MEASURES)
-    return dedup_fact_grain(rows, MEASURES, _added_columns(rows), first=[_ROOM_YEAR, *SERIES])
+    unique = dedup_fact_grain(rows, MEASURES, _added_columns(rows), first=[_ROOM_YEAR, *SERIES])
+    return _resolve_series(unique, dimensions)
 
 
 def build_current_stock(ledger: DataFrame, dimensions: Dimensions, limits: DataFrame) -> DataFrame:

@@ -28,3 +28,13 @@ def test_quantities_of_any_size_pass_unchanged(spark, schema, bits):
     weekly = facts.build_weekly_stock(moves, knowing_only_id_one(spark), frame(spark, LIMITS))
     assert weekly.select(*names).dtypes == moves.select(*names).dtypes
     assert values(weekly, "semana_referencia", *names) == values(moves, "semana_referencia", *names)
+
+
+def test_room_and_product_keys_are_added_after_both_shuffles(spark):
+    names = ("sala", "medicamento", "lote")
+    members = [frame(spark, f"{n}_id bigint, {n}_key bigint", {f"{n}_id": 1, f"{n}_key": 7}) for n in names]
+    moves, limits = frame(spark, LEDGER, move(0), move(0, sala_id=2)), frame(spark, LIMITS)
+    weekly = facts.build_weekly_stock(moves, facts.Dimensions(*members), limits)
+    plan = executed_plan(weekly)
+    assert max(plan.index("Join [sala_id"), plan.index("Join [medicamento_id")) < plan.index("Join [lote_id")
+    assert values(weekly, "sala_key", "medicamento_key", "lote_key") == [(7, 7, 7)]
