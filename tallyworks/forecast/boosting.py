@@ -17,7 +17,7 @@ import numpy as np
 # Added to the row count of every leaf, which shrinks leaves that rest on few rows.
 DAMPING = 1.0
 
-_PREDICTION_ROWS = 1024
+_PREDICTION_CELLS = 12_800
 _NARROW_ROWS = 2**18
 
 
@@ -55,18 +55,20 @@ class Ensembles:
         """For each row of ``inputs`` and each tree of its series, the node that it reaches after ``levels`` tests."""
         _, trees, leaves = self.leaf.shape
         tree = (series[:, None] * trees + np.arange(trees)) * leaves
-        node = np.ones_like(tree)
+        node, flat, row_start = np.ones_like(tree), inputs.ravel(), np.arange(len(inputs))[:, None] * inputs.shape[1]
         for _ in range(levels):
-            tested = np.take_along_axis(inputs, self.feature.take(tree + node), axis=1)
-            node = 2 * node + (tested > self.threshold.take(tree + node))
+            place = tree + node
+            tested = flat.take(self.feature.take(place) + row_start)
+            node += node
+            node += tested > self.threshold.take(place)
         return node
 
     def predict(self, inputs: np.ndarray, series: np.ndarray) -> np.ndarray:
         """For each row of ``inputs``, the value of the model that ``series`` numbers."""
         _, trees, leaves = self.leaf.shape
-        result = self.base[series]
-        for start in range(0, len(inputs), _PREDICTION_ROWS):
-            rows = slice(start, start + _PREDICTION_ROWS)
+        result, step = self.base[series], _PREDICTION_CELLS // (trees + 1) + 1
+        for start in range(0, len(inputs), step):
+            rows = slice(start, start + step)
             tree = (series[rows, None] * trees + np.arange(trees)) * leaves
             node = self.nodes(inputs[rows], series[rows], leaves.bit_length() - 1)
             result[rows] += self.leaf.take(tree + node - leaves).sum(axis=1)

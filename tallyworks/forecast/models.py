@@ -85,14 +85,15 @@ class _TaskFit:
         models = boosting.fit(inputs[train], rows[OUTFLOW].to_numpy(float)[train], series[train], params)
         return cls(rows, series, inputs, models)
 
-    def _mae(self) -> np.ndarray:
+    def _mae(self, predictions: np.ndarray | None = None) -> np.ndarray:
         held = self.rows["is_holdout"].to_numpy()
-        errors = self.models.predict(self.inputs[held], self.series[held]) - self.rows[OUTFLOW].to_numpy()[held]
+        found = self.models.predict(self.inputs[held], self.series[held]) if predictions is None else predictions[held]
+        errors = found - self.rows[OUTFLOW].to_numpy()[held]
         return np.bincount(self.series[held], np.abs(errors)) / np.bincount(self.series[held])
 
     def scores(self) -> pd.DataFrame:
         predictions = self.models.predict(self.inputs, self.series)
-        return self.rows[_SCORED].assign(prediction=predictions, mae=self._mae()[self.series])
+        return self.rows[_SCORED].assign(prediction=predictions, mae=self._mae(predictions)[self.series])
 
     def paths(self, weeks: int) -> pd.DataFrame:
         last = np.cumsum(np.bincount(self.series)) - 1

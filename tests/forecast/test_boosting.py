@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -69,3 +71,13 @@ def test_recursion_feeds_unfloored_predictions_back_and_keeps_the_calendar():
 
     assert recursive_forecast(predict, np.array([[4.0, 3, 2, 1, 0, 12, 4]]), 3).tolist() == [[-1, -6, -11]]
     assert seen == [[4, 3, 2, 1, 0, 12, 4], [-1, 4, 3, 2, 0, 12, 4], [-6, -1, 4, 3, 0, 12, 4]]
+
+
+def test_scoring_works_within_a_megabyte_so_that_it_stays_in_the_cache():
+    inputs, target, series = random_batch(0, [1500, 1500])
+    model = boosting.fit(inputs, target, series, boosting.BoostingParams())
+    tracemalloc.start()
+    model.predict(inputs, series)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 2**20
