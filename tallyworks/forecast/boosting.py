@@ -115,30 +115,39 @@ def leaf_values(residuals: np.ndarray, rows: np.ndarray, grain: np.ndarray, para
     return on_grain(params.learning_rate * (residuals / (rows + DAMPING)), grain)
 
 
-def _best_cuts(pull: np.ndarray, rank: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _best_cuts(cells: np.ndarray, sizes: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each node, the feature to split on and the last position that goes left.
 
-    ``pull`` (residuals) and ``rank`` (of the values) have a row per feature, in which the nodes lie
-    side by side, each sorted by that feature. A node that gains nothing is cut at its very end.
+    ``cells`` has a row per feature, in which the nodes lie side by side, each sorted by that feature.
+    A node that gains nothing is cut at its very end.
     """
-    last = np.cumsum(sizes) - 1
+    pull, rank = cells["pull"], cells["rank"].copy()
+    last = sizes.cumsum() - 1
     first = last - sizes + 1
     # Integer sums are exact even where they wrap around, so no node feels the nodes before it.
-    running = np.cumsum(pull, axis=1, dtype=pull.dtype)
-    before = running[0, first] - pull[0, first]
-    total, size = (running[0, last] - before).astype(float), np.repeat(sizes.astype(float), sizes)
-    left = np.arange(pull.shape[1]) - np.repeat(first - 1.0, sizes)
-
-    running -= fair_share(np.repeat(total, sizes), size, left).astype(pull.dtype) + np.repeat(before, sizes)
+    running = pull.cumsum(axis=1, dtype=pull.dtype)
+    before = running[0][first] - pull[0][first]
+    total = (running[0][last] - before).astype(float)
+
+    # These are ``fair_share`` and ``gain_of``, with whatever a node's rows have in common computed once.
+    weight = sizes + 2 * DAMPING
+    left = positions - (first - 1 - DAMPING).repeat(sizes)
+    share = (total / weight).repeat(sizes)
+    share *= left
+    running -= share.astype(pull.dtype) + before.repeat(sizes)
     stray = np.abs(running, out=running)
-    stray[:, :-1] *= rank[:, :-1] != rank[:, 1:]
-    stray[:, last] = 0
-    gain = gain_of(stray.max(axis=0), size, left)
+    stray.ravel()[:-1] *= rank.ravel()[:-1] != rank.ravel()[1:]
+    gain, sides = stray.max(axis=0).astype(float), weight.repeat(sizes)
+    gain[last] = 0
+    sides -= left
+    sides *= left
+    gain *= gain
+    gain /= sides
 
     best = np.maximum.reduceat(gain, first)
-    winners = np.flatnonzero(gain == np.repeat(best, sizes))
-    cut = winners[np.searchsorted(winners, first)]
-    return stray[:, cut].argmax(axis=0), np.where(pays(best, total, sizes), cut, last)
+    winners = np.flatnonzero(gain == best.repeat(sizes))
+    cut = winners[winners.searchsorted(first)]
+    return stray.take(cut, axis=1).argmax(axis=0), np.where(pays(best, total, sizes), cut, last)
 
 
 def _informative(inputs: np.ndarray, series: np.ndarray, presorted: np.ndarray) -> np.ndarray:
@@ -157,10 +166,28 @@ def _informative(inputs: np.ndarray, series: np.ndarray, presorted: np.ndarray)
     return np.array(kept)
 
 
-def _left_then_right(order: np.ndarray, goes_right: np.ndarray) -> np.ndarray:
-    """Rearrange each feature's rows into all left children, then all right ones; each stays together and sorted."""
-    side = goes_right.take(order).ravel()
-    return np.hstack([order.compress(half).reshape(len(order), -1) for half in (~side, side)])
+def _sorted_cells(values: np.ndarray, presorted: np.ndarray, longest: int) -> np.ndarray:
+    """Per feature and in its order: each ``row``, the ``rank`` of its value, and room for its ``pull``.
+
+    A cell of an ordinary batch has eight bytes, so moving it costs as much as moving one number.
+    """
+    place = np.uint16 if values.shape[1] <= 2**16 else np.uint32
+    integer = np.int32 if longest <= _NARROW_ROWS else np.int64
+    cells = np.zeros(values.shape, [("pull", integer), ("rank", place), ("row", place)])
+    cells["row"] = presorted
+    cells["rank"] = [np.unique(column, return_inverse=True)[1][order] for column, order in zip(values, presorted)]
+    return cells
+
+
+def _left_then_right(cells: np.ndarray, goes_right: np.ndarray, out: np.ndarray) -> np.ndarray:
+    """Rearrange each feature's cells into all left children, then all right ones; each stays together and sorted."""
+    for source, target in zip(cells, out):
+        side = goes_right.take(source["row"], mode="wrap")
+        (left,), (right,) = (~side).nonzero(), side.nonzero()
+        # No index is out of range. In its default mode, NumPy would write to a copy first.
+        source.take(left, out=target[: len(left)], mode="wrap")
+        source.take(right, out=target[len(left) :], mode="wrap")
+    return out
 
 
 def fit(inputs: np.ndarray, target: np.ndarray, series: np.ndarray, params: BoostingParams) -> Ensembles:
@@ -172,36 +199,41 @@ def fit(inputs: np.ndarray, target: np.ndarray, series: np.ndarray, params: Boos
     presorted = np.array([np.lexsort((column, series)) for column in inputs.T])
     searched = _informative(inputs, series, presorted)
     values, presorted = inputs.T[searched], presorted[searched]
-    ranks = np.concatenate([np.unique(column, return_inverse=True)[1] for column in values]).astype(np.int32)
-    positions, feature_start = np.arange(rows), np.arange(len(searched))[:, None] * rows
+    roots = _sorted_cells(values, presorted, counts.max())
+    spares, numbers, positions = (np.empty_like(roots), np.empty_like(roots)), np.arange(rows), np.arange(float(rows))
     residual = target - model.base[series]
     spread = np.bincount(series, np.abs(residual))
-    integer = np.int32 if counts.max() <= _NARROW_ROWS else np.int64
 
     for tree in range(params.trees):
-        pull = (residual * pull_scale(spread, counts)[series]).astype(integer)
+        pull = (residual * pull_scale(spread, counts).take(series)).astype(roots["pull"].dtype)
+        roots["pull"] = pull.take(presorted, mode="wrap")
         spread = np.bincount(series, np.abs(residual))
-        order, sizes, nodes, leaf = presorted, counts, np.arange(len(counts)), series
+        cells, sizes, nodes = roots, counts, np.ones_like(counts)
+        tree_start = (np.arange(len(counts)) * params.trees + tree) * 2**params.depth
+        path = np.zeros(rows, np.min_scalar_type(2**params.depth))
         for level in range(params.depth):
-            feature, cut = _best_cuts(pull.take(order), ranks.take(order + feature_start), sizes)
-            right_sizes = np.cumsum(sizes) - 1 - cut
-            split = np.flatnonzero(right_sizes)
-            owner, place = np.divmod(nodes[split], 2**level)
-            start = feature[split] * rows
-            below, above = (values.take(start + order.take(start + cut[split] + step)) for step in (0, 1))
-            model.feature[owner, tree, 2**level + place] = searched[feature[split]]
-            model.threshold[owner, tree, 2**level + place] = (below + above) / 2
-
-            goes_right = np.empty(rows, bool)
-            goes_right[order.take(np.repeat(feature * rows, sizes) + positions)] = positions > np.repeat(cut, sizes)
-            leaf = 2 * leaf + goes_right
+            feature, cut = _best_cuts(cells, sizes, positions)
+            right_sizes = sizes.cumsum() - 1 - cut
+            (split,) = right_sizes.nonzero()
+            feature, moved, parents, starts = (array.take(split) for array in (feature, right_sizes, nodes, tree_start))
+            row_at, feature_start = cells.ravel()["row"], feature * rows
+            border = feature_start + cut.take(split) + 1
+            below, above = (values.take(feature_start + row_at[place]) for place in (border - 1, border))
+            model.feature.ravel()[starts + parents] = searched.take(feature)
+            model.threshold.ravel()[starts + parents] = (below + above) / 2
+
+            beyond = (border - moved.cumsum() + moved).repeat(moved)
+            beyond += numbers[: len(beyond)]
+            goes_right = np.zeros(rows, bool)
+            goes_right[row_at[beyond].astype(int)] = True
+            path += path + goes_right.view(np.uint8)
             if level + 1 < params.depth:
-                order = _left_then_right(order, goes_right)
-                sizes = np.concatenate([sizes - right_sizes, right_sizes[split]])
-                nodes = np.concatenate([2 * nodes, 2 * nodes[split] + 1])
+                cells = _left_then_right(cells, goes_right, spares[level % 2])
+                sizes = np.concatenate([sizes - right_sizes, moved])
+                nodes, tree_start = np.concatenate([2 * nodes, 2 * parents + 1]), np.concatenate([tree_start, starts])
 
-        cells = len(counts) * 2**params.depth
-        sums = (np.bincount(leaf, terms, cells).reshape(len(counts), -1) for terms in (residual, None))
+        leaf, leaves = series * 2**params.depth + path, len(counts) * 2**params.depth
+        sums = (np.bincount(leaf, terms, leaves).reshape(len(counts), -1) for terms in (residual, None))
         model.leaf[:, tree] = steps = leaf_values(*sums, grain[:, None], params)
         residual = residual - steps.take(leaf)
     return model

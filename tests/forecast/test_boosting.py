@@ -73,6 +73,26 @@ def test_recursion_feeds_unfloored_predictions_back_and_keeps_the_calendar():
     assert seen == [[4, 3, 2, 1, 0, 12, 4], [-1, 4, 3, 2, 0, 12, 4], [-6, -1, 4, 3, 0, 12, 4]]
 
 
+def test_the_levels_of_a_tree_move_eight_byte_cells_between_two_buffers(monkeypatch):
+    rearrange, results = boosting._left_then_right, []
+
+    def watched(*arrays):
+        results.append(rearrange(*arrays))
+        return results[-1]
+
+    monkeypatch.setattr(boosting, "_left_then_right", watched)
+    boosting.fit(*random_batch(0, [40, 25]), SMALL)
+    assert len({cells.ctypes.data for cells in results}) == 2 and results[0].itemsize == 8
+
+
+@pytest.mark.parametrize("rows", [2**16, 2**16 + 1, 2**18 + 100])
+def test_a_model_does_not_depend_on_the_width_of_its_batch_s_cells(rows):
+    inputs, target, series = random_batch(0, [rows - 40, 40])
+    together = boosting.fit(inputs, target.round(), series, SMALL)
+    alone = boosting.fit(inputs[-40:], target[-40:].round(), series[:40], SMALL)
+    assert (together.predict(inputs[-40:], series[-40:]) == alone.predict(inputs[-40:], series[:40])).all()
+
+
 def test_scoring_works_within_a_megabyte_so_that_it_stays_in_the_cache():
     inputs, target, series = random_batch(0, [1500, 1500])
     model = boosting.fit(inputs, target, series, boosting.BoostingParams())
