@@ -73,3 +73,9 @@ def test_a_warehouse_load_judges_lots_once_and_scans_limits_once(spark, tiny_dat
     plans = plans_of(spark, lambda: inventory.current_stock_fact(spark, tiny_data))
     assert sum("partial_min(data_validade" in plan for plan in plans) == 1
     assert sum(len(re.findall("ReadSchema: .*mes_referencia", plan)) for plan in plans) == 1
+
+
+def test_a_published_forecast_shuffles_the_ledger_only_to_meet_lots_and_limits(spark, tiny_data):
+    plans = plans_of(spark, lambda: forecast.learned_forecast_fact(spark, tiny_data))
+    (weekly,) = [plan for plan in plans if "mes_referencia" in plan]
+    assert "ShuffledHashJoin" in weekly and not re.search("hashpartitioning[^)]*semana_referencia", weekly)
