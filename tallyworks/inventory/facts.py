@@ -88,8 +88,9 @@ def _added_columns(rows: DataFrame) -> list[str]:
 
 
 def resolved_movements(ledger: DataFrame, dimensions: Dimensions, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """The rows of the weekly fact with the named measures, without limits."""
-    return resolve_dimension_keys(dedup_fact_grain(ledger, measures), dimensions)
+    """The rows of the weekly fact with the named measures, without limits. One shuffle serves lots and rivals."""
+    resolved = resolve_dimension_keys(_dated(ledger, measures), dimensions)
+    return dedup_fact_grain(resolved, measures, _added_columns(resolved))
 
 
 def weekly_movements(raw: RawTables, measures: Sequence[str] = MEASURES) -> DataFrame:

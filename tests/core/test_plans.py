@@ -75,6 +75,11 @@ def test_a_warehouse_load_judges_lots_once_and_scans_limits_once(spark, tiny_dat
     assert sum(len(re.findall("ReadSchema: .*mes_referencia", plan)) for plan in plans) == 1
 
 
+def test_an_order_plan_settles_rival_ledger_rows_in_the_shuffle_that_finds_their_lots(spark, tiny_data):
+    plans = plans_of(spark, lambda: forecast.replenishment_plan(spark, tiny_data).collect())
+    assert plans and not any(re.search("hashpartitioning[^)]*semana_referencia", plan) for plan in plans)
+
+
 def test_a_published_forecast_shuffles_the_ledger_only_to_meet_lots_and_limits(spark, tiny_data):
     plans = plans_of(spark, lambda: forecast.learned_forecast_fact(spark, tiny_data))
     (weekly,) = [plan for plan in plans if "mes_referencia" in plan]
