@@ -8,6 +8,12 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.session import task_sizes, tuned
+from tallyworks.workspace import materialize
+
+# Nearly all keys are distinct, and a task holds every key that it counts.
+_COUNTING_TASKS = task_sizes(read="8m", shuffled="8m")
+
 
 @dataclass(frozen=True)
 class NotNull:
@@ -89,16 +95,19 @@ def check_constraints(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def check_tables(tables: Mapping[str, DataFrame], rules: Mapping[str, Sequence[Rule]]) -> DataFrame:
-    """``check_constraints`` over several tables, told apart by ``table_name``."""
+    """``check_constraints`` over several tables, told apart by ``table_name``. Counts at once, in small tasks."""
     reports = [
         check_constraints(tables[name], table_rules).select(F.lit(name).alias("table_name"), "*")
         for name, table_rules in rules.items()
     ]
-    return reduce(DataFrame.unionByName, reports)
+    report = reduce(DataFrame.unionByName, reports)
+    with tuned(report.sparkSession, _COUNTING_TASKS):
+        return materialize(report)
 
 
 def enforce(rows: DataFrame, rules: Sequence[Rule]) -> None:
     """Raise ``ConstraintError`` if any rule is broken."""
-    broken = check_constraints(rows, rules).where("violations > 0").collect()
+    with tuned(rows.sparkSession, _COUNTING_TASKS):
+        broken = check_constraints(rows, rules).where("violations > 0").collect()
     if broken:
         raise ConstraintError("; ".join(f"{row.rule}({row.column_name}): {row.violations}" for row in broken))

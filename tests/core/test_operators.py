@@ -174,3 +174,14 @@ def test_a_long_sequence_with_scattered_ids_is_cut_into_a_few_even_chunks(spark)
     assert len(sizes) == 8 and max(sizes) < 15_000
     ids = values(rows, "v")
     assert values(with_lags(chunked, ordering, "v", ["before"]), "v", "before") == list(zip(ids, [None, *ids]))
+
+
+def test_keys_are_counted_in_small_tasks_whatever_the_session_would_read_at_once(spark, tmp_path):
+    scattered = spark.range(0, 3_000_000, 1, 12).select(F.xxhash64(F.col("id") % 2_999_990).alias("k"))
+    scattered.write.parquet(f"{tmp_path}/t")
+    rules = [constraints.Unique(["k"]), constraints.FitsType("place", "decimal(6,0)")]
+    with settings(spark, {"spark.sql.files.minPartitionNum": "1", "spark.sql.files.maxPartitionBytes": "1g"}):
+        rows = spark.read.parquet(f"{tmp_path}/t").withColumn("place", keys.place_in_partition())
+        report = constraints.check_tables({"t": rows}, {"t": rules})
+        assert values(report, "rule", "violations") == [("fits_type", 0), ("unique", 10)]
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
