@@ -34,6 +34,7 @@ from tallyworks.session import prepare, run_together, task_sizes, tuned
 from tallyworks.sources.master_csv import read_master_csv
 from tallyworks.sources.raw import LEDGER, LIMITS, LOTS, PRODUCTS, ROOMS, SCHEMAS, RawTables
 from tallyworks.sources.tables import Table
+from tallyworks.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -140,7 +141,10 @@ class Warehouse:
         set_aside = []
 
         def audit(written: DataFrame) -> None:
-            refused = lookup(lots.dropna(subset=[LOT]), written.select(LOT), [LOT], "left_anti")
+            # Only ids are shuffled. Once stored, the few that are left out can be sent to the raw rows.
+            ids = lots.select(LOT).dropna().distinct()
+            left_out = materialize(ids.join(written.select(LOT).hint("merge"), LOT, "left_anti"))
+            refused = lookup(lots, left_out, [LOT], "left_semi")
             check = partial(enforce, written, [Unique([LOT])])
             run_together(self.spark, check, lambda: set_aside.append(self.conflicting_lots.replace(refused)))
 

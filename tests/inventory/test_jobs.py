@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 from datetime import date, datetime
 
@@ -14,7 +15,7 @@ from tallyworks.sources.inbox import Inbox
 from tallyworks.sources.raw import FLOWS, LEDGER, LIMITS, LOTS, PRODUCTS, ROOMS, RawTables
 from tallyworks.streaming.files import arriving_rows, drain
 from tallyworks.streaming.ledger import series_states, stream_series_state
-from tests.support import assert_matches_sql, executed_plan, frame, values
+from tests.support import assert_matches_sql, executed_plan, frame, plans_of, settings, values
 
 TODAY = date(2026, 7, 6)
 JUNE, JULY = datetime(2026, 6, 1), datetime(2026, 7, 6)
@@ -50,6 +51,18 @@ def test_lots_and_calendar_survive_an_empty_source(spark, warehouse):
     assert values(warehouse.calendar.read(), "tempo_key", "createdt") == [(1, JUNE)]
 
 
+def test_contradictory_lots_are_set_aside_without_shuffling_whole_rows(spark, warehouse):
+    many = spark.range(50_000).select(F.xxhash64("id").alias("lote_id"), F.col("id").alias("sala_id"))
+    rivals = frame(spark, LOTS, {"lote_id": 2}, {"lote_id": 2}, {"lote_id": 2, "quantidade_inicial": 9}, {"sala_id": 1})
+    lots = rivals.unionByName(many, allowMissingColumns=True)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        plans = plans_of(spark, lambda: warehouse.rebuild_lots(lots, JUNE))
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", "\n".join(plans))
+    assert shuffled and not any("sala_id" in columns for columns in shuffled)
+    assert values(warehouse.conflicting_lots.read(), "lote_id", "quantidade_inicial") == [(2, 9), (2, None), (2, None)]
+    assert warehouse.lots.read().count() == 50_000
+
+
 def test_a_failed_fact_stops_the_alerts_and_a_rerun_completes_the_schema(spark, tiny_data, warehouse):
     raw = RawTables(spark, tiny_data)
     unreadable = raw[LIMITS].withColumn("limite_inferior", F.raise_error(F.lit("lost")).cast("decimal(10,2)"))
