@@ -1,8 +1,10 @@
 import random
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from tallyworks.llm import queries
+from tallyworks.llm import fuzzy_lines, queries
 from tallyworks.llm.fuzzy_lines import (
     LineSimilarity,
     drop_repeated_lines,
@@ -11,6 +13,7 @@ from tallyworks.llm.fuzzy_lines import (
     repeated_lines,
     simhashes,
 )
+from tallyworks.workspace import shared_folder
 from tests.llm.corpus import ODD_ROWS, documents, edited, ordered, prose, stored
 from tests.support import frame, values
 
@@ -169,3 +172,24 @@ def test_unrelated_lines_are_told_apart_by_their_ends_and_close_ones_never(spark
     assert all(similar == close and not (close and apart) for _, close, apart, similar in found)
     assert sum(close for _, close, _, _ in found) > 100
     assert sum(apart for unrelated, _, apart, _ in found if unrelated) > 290
+
+
+def test_signatures_leave_the_disk_before_lines_are_compared_and_the_lines_afterwards(spark, monkeypatch):
+    def tables() -> set[Path]:
+        return set(Path(shared_folder(spark)).rglob("part-*.parquet"))
+
+    earlier, while_comparing = tables(), set()
+
+    def stored_columns() -> set[str]:
+        return {name for path in tables() - earlier for name in pq.read_schema(path).names}
+
+    def watched(*texts, percent):
+        while_comparing.update(stored_columns())
+        return is_edit_similar(*texts, percent)
+
+    monkeypatch.setattr(fuzzy_lines, "is_edit_similar", watched)
+    docs = documents(spark, [(1, prose(1, 60)), (2, edited(prose(1, 60), 7)), (3, prose(1, 60))])
+    assert values(drop_repeated_lines(docs), "doc_id", "n_removed") == [(1, 0), (2, 1), (3, 1)]
+    assert "content" in while_comparing and not while_comparing & {"bands", "blocks"}
+    assert not stored_columns() & {"bands", "blocks", "bucket", "sketch", "content"}
+    assert earlier <= tables()

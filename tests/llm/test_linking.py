@@ -7,7 +7,7 @@ from tallyworks.llm import linking
 from tallyworks.llm.linking import connected_components, link_buckets
 from tallyworks.llm.sieve import SIEVE_WORDS
 from tests.llm.graphs import smallest_reachable
-from tests.support import values
+from tests.support import plans_of, values
 
 
 def moved(components: dict) -> list[tuple]:
@@ -55,3 +55,18 @@ def test_a_huge_bucket_of_look_alikes_costs_one_edge_per_member(spark, monkeypat
     members = spark.range(30_000).select(F.explode(F.lit([1, 2])).alias("bucket"), F.col("id").alias("node"))
     assert values(link_close_numbers(members, 10**6).groupBy("component").count()) == [(0, 29_999)]
     assert counts == [29_999]
+
+
+def test_sketches_and_contents_are_copied_in_waves_and_no_link_is_lost(spark, monkeypatch):
+    monkeypatch.setattr(linking, "MIN_WAVE_ROWS", 1, raising=False)
+    draw, found = random.Random(2), []
+    nodes = draw.sample(range(120), 40)
+    buckets = [draw.sample(nodes, 30) for _ in range(6)]
+    rows = [(bucket, node) for bucket, held in enumerate(buckets) for node in held]
+    members = spark.createDataFrame(rows, ["bucket", "node"])
+    plans = plans_of(spark, lambda: found.extend(values(link_close_numbers(members, 3))))
+    links = [pair for held in buckets for pair in combinations(held, 2) if abs(pair[0] - pair[1]) <= 3]
+    assert found == moved(smallest_reachable(nodes, links))
+    # Buckets of this size are settled in two steps.
+    assert sum("hub_content" in plan for plan in plans) > 2
+    assert sum(".sketch" in plan for plan in plans) > 2
