@@ -193,3 +193,35 @@ def test_signatures_leave_the_disk_before_lines_are_compared_and_the_lines_after
     assert "content" in while_comparing and not while_comparing & {"bands", "blocks"}
     assert not stored_columns() & {"bands", "blocks", "bucket", "sketch", "content"}
     assert earlier <= tables()
+
+
+def reworded_pairs(spark):
+    draw, rows = random.Random(0), []
+    for n in range(400):
+        words = prose(n, draw.randint(3, 120)).replace("a", draw.choice("aé\U00010428")).split() * (1 + (n % 10 == 0))
+        changed = list(words)
+        # Made-up damage: words are added, dropped and replaced all over the line.
+        for word in prose(1000 + n, draw.randint(1, len(words) // 3)).split():
+            place, (dropped, added) = draw.randrange(len(changed)), draw.choice([(0, 1), (1, 0), (1, 1)])
+            changed[place : place + dropped] = [word] * added
+        rows.append((" ".join(words), " ".join(changed)))
+    pairs = spark.createDataFrame(rows, "one string, other string")
+    allowed = (F.greatest(F.length("one"), F.length("other")) / 5).cast("int")
+    return pairs.withColumns({"allowed": allowed, "distance": F.levenshtein("one", "other")})
+
+
+def test_shared_phrases_settle_most_reworded_lines_and_never_count_too_few_edits(spark):
+    pairs = reworded_pairs(spark)
+    bound = fuzzy_lines._edits_between_phrases(pairs.one, pairs.other, pairs.allowed)
+    found = pairs.select("distance", bound.alias("bound"), "allowed").collect()
+    settled, close = [row for row in found if row.bound is not None], sum(row.distance <= row.allowed for row in found)
+    assert all(row.distance <= row.bound <= row.allowed for row in settled)
+    assert 200 < close < 380 and len(settled) >= 0.95 * close
+
+
+def test_reworded_lines_get_the_exact_verdict_as_ordinary_and_as_very_long_lines(spark, monkeypatch):
+    pairs = reworded_pairs(spark)
+    for limit in (fuzzy_lines.ORDINARY_CHARS, 0):
+        monkeypatch.setattr(fuzzy_lines, "ORDINARY_CHARS", limit)
+        verdicts = pairs.select(pairs.distance <= pairs.allowed, is_edit_similar(pairs.one, pairs.other, 80))
+        assert set(values(verdicts)) == {(False, False), (True, True)}

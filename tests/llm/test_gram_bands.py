@@ -1,5 +1,6 @@
 import math
 import re
+from bisect import bisect_left
 from itertools import combinations
 
 import pytest
@@ -47,3 +48,28 @@ def test_the_search_for_partners_unpacks_nothing_per_pair(spark):
     conditions = re.findall("Join condition: (.*bit_count.*)", "\n".join(plans))
     assert set(found) == {1, 2}
     assert conditions and not any(re.search(r"sketch|struct|\[", condition) for condition in conditions)
+
+
+@pytest.mark.parametrize("percent", [70, 80, 100])
+def test_bands_hold_the_first_hash_after_each_mark_however_few_the_hashes(spark, percent):
+    bands, line = GramBands(percent, 0.99, 3), "é\U00010428" + prose(1, 400)
+    texts, marks = [line[:size] for size in (*range(1, 40), 200, 2000)], range(bands.minima)
+
+    def minima(text: str) -> list[int]:
+        units, width = f" {text} ".encode("UTF-16BE"), 2 * GRAM_CHARS
+        starts = range(0, max(len(units) - width + 1, 1), 2)
+        ring = sorted(xxhash.xxh64_intdigest(units[at : at + width], 42) ^ 2**63 | 1 for at in starts)
+        return [ring[bisect_left(ring, 2**64 * n // bands.minima) % len(ring)] - 2**63 for n in marks]
+
+    plain = spark.createDataFrame(list(enumerate(map(minima, texts))), "node bigint, least array<bigint>")
+    wanted = [F.hash(F.lit(n), *[plain.least[mark] for mark in marks[n :: bands.count]]) for n in range(bands.count)]
+    found = bands.signatures(spark.createDataFrame(list(enumerate([*texts, "", None])), TEXTS))
+    assert values(found, "node", "bands") == values(plain.select("node", F.array(*wanted)))
+
+
+def test_grams_are_hashed_in_compiled_code_and_never_shuffled(spark):
+    texts = spark.createDataFrame([(1, prose(1, 60)), (2, prose(2, 60))], TEXTS).dropDuplicates(["node"])
+    plan = GramBands(80, 0.99, 3).signatures(texts)._jdf.queryExecution().executedPlan().toString()
+    hashing = [step for step in plan.splitlines() if "xxhash64" in step]
+    assert hashing and not any("lambdafunction" in step for step in hashing)
+    assert plan.count("Exchange") == 1
